@@ -1,0 +1,98 @@
+"""Attribution without waiting: each flow sees the positions delivered no later than itself."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flowslice.feeds import FLOW_KEY, flow_period
+from flowslice.functions.clock import TICK, instant, shift
+from flowslice.functions.periods import Period
+from flowslice.operators.copies import count_copies, restore_copies
+from flowslice.operators.ordered import BLOCK, following, scan, with_time_blocks
+from flowslice.operators.overlap import overlap_join
+from flowslice.plans import attribution
+from flowslice.plans.attribution import LIVE_LIMITS, SLICE_COLUMNS, SLICE_ORDER, SLICE_SCHEMA, Limits
+from flowslice.session import materialize
+from flowslice.streaming.settling import AppendingJob, Release
+
+FLOW_ROW = [*FLOW_KEY, "flow_start_time", "flow_bytes", "received_time"]
+REPORT_ORDER = ["arrival_time", "cell_id", "known_from"]
+
+
+class ImmediateSliceJob(AppendingJob):
+    """Appends a flow's slices as soon as the delivery that holds it is complete."""
+
+    output_name = "slices"
+    output_schema = f"{SLICE_SCHEMA}, received_time timestamp_ntz"
+
+    def answer(self, release: Release) -> DataFrame:
+        flows = release.flows.where(release.delivered.contains("received_time"))
+        slices = attribute_as_delivered(flows, release.positions_of(flows), self.limits)
+        return slices.sortWithinPartitions(*SLICE_ORDER)
+
+
+def attribute_as_delivered(
+    flows: DataFrame, positions: DataFrame, limits: Limits = LIVE_LIMITS
+) -> DataFrame:
+    """Bounded slices of each flow row alone, from the positions received by its own receipt."""
+    newest_first = Window.partitionBy(*FLOW_ROW).orderBy(*map(F.desc, REPORT_ORDER))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    stay = Period("arrival_time", F.lag("arrival_time").over(newest_first))
+    ranked = _visible_positions(flows, positions, limits.max_positions).withColumns(
+        {
+            "history_rank": F.sum("reports").over(so_far) - F.col("reports"),
+            "history_age": F.max("arrival_time").over(so_far) - F.col("arrival_time"),
+            "flow_ms": flow_period().milliseconds(),
+            **flow_period().clip(stay).named("sub_flow_start_time", "sub_flow_end_time"),
+        }
+    )
+    sub_flows = attribution.name_sub_flows(ranked.where(limits.admit_stay()))
+    slices = attribution.name_slices(attribution.cut_into_slices(sub_flows, max_buckets=limits.max_buckets))
+    in_flow = Window.partitionBy(*FLOW_ROW).orderBy("interval_start_time")
+    totalled = slices.withColumn("cumulative_bytes", F.sum("interval_bytes").over(in_flow))
+    columns = [*SLICE_COLUMNS, "received_time"]
+    return restore_copies(totalled.select(*columns, "copies"), FLOW_KEY).select(*columns)
+
+
+def _visible_positions(flows: DataFrame, positions: DataFrame, depth: int) -> DataFrame:
+    """Each distinct flow row beside the positions it can see that may give it a sub-flow.
+
+    A position is of no use to a flow that can see the next one arrive by its start, or the next
+    ``depth`` arrive by its end. Ruling those out leaves few candidates even for a hot user.
+    """
+    flows = flows.where(F.col("user_id").isNotNull() & flow_period().is_nonempty())
+    # A flow that was received before it began must look back from its receipt.
+    looks_at = Period(F.least("flow_start_time", "received_time"), shift("flow_end_time", 1, TICK))
+    first, last = flows.agg(F.min(looks_at.start), F.max(looks_at.end)).first()
+    horizon = Period(instant(first or datetime.min), instant(last or datetime.min))
+    in_use = Period("arrival_time", shift(F.greatest("next.arrival_time", "next.known_from"), 1, TICK))
+
+    def sees(later: str, by: str):
+        seen = (F.col(f"{later}.arrival_time") <= F.col(by)) & (
+            F.col(f"{later}.known_from") <= F.col("received_time")
+        )
+        return F.coalesce(seen, F.lit(False))
+
+    counted = count_copies(flows.withColumnRenamed("bytes", "flow_bytes"))
+    return overlap_join(counted, _with_successors(positions, depth), "user_id", looks_at, in_use, horizon).where(
+        (F.col("known_from") <= F.col("received_time"))
+        & ~sees("next", by="flow_start_time")
+        & ~sees("burial", by="flow_end_time")
+    )
+
+
+def _with_successors(positions: DataFrame, depth: int) -> DataFrame:
+    """Distinct reports, with when the ``next`` one and all the next ``depth`` arrive and are known.
+
+    The latter, ``burial``, is only looked for within a block. Missing it costs a few candidates.
+    """
+    reports = count_copies(positions).withColumnsRenamed({"received_time": "known_from", "copies": "reports"})
+    in_block = Window.partitionBy("user_id", BLOCK).orderBy(*REPORT_ORDER)
+    burial = F.struct(
+        F.lead("arrival_time", depth).over(in_block).alias("arrival_time"),
+        F.max("known_from").over(in_block.rowsBetween(1, depth)).alias("known_from"),
+    )
+    blocked = with_time_blocks(reports, "user_id", "arrival_time", sized_by=positions)
+    linked = scan(blocked, "user_id", REPORT_ORDER, BLOCK, next=following("arrival_time", "known_from"))
+    return materialize(linked.withColumn("burial", burial).drop(BLOCK))

@@ -21,12 +21,15 @@ class Period:
         self.start = as_column(start)
         self.end = as_column(end)
 
+    def ends_after(self, time: Column) -> Column:
+        return F.isnull(self.end) | (time < self.end)
+
     def is_nonempty(self) -> Column:
         """False for empty and reversed periods."""
-        return self._ends_after(self.start)
+        return self.ends_after(self.start)
 
     def contains(self, time: ColumnOrName) -> Column:
-        return (self.start <= as_column(time)) & self._ends_after(as_column(time))
+        return (self.start <= as_column(time)) & self.ends_after(as_column(time))
 
     def overlaps(self, other: Period) -> Column:
         """Whether the two share a positive time; periods that only touch do not."""
@@ -51,6 +54,3 @@ class Period:
     def named(self, start: str, end: str) -> dict[str, Column]:
         """The two bounds as an argument for ``withColumns``."""
         return {start: self.start, end: self.end}
-
-    def _ends_after(self, time: Column) -> Column:
-        return self.end.isNull() | (time < self.end)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import date_of
-from flowslice.operators.ordered import BLOCK, following, scan, with_time_blocks
+from flowslice.operators.ordered import following, scan, with_time_blocks
 from flowslice.plans.movement import POSITION_ORDER
 from flowslice.session import materialize
 from flowslice.sources.stored import PartitionedTable
@@ -57,7 +57,7 @@ def _relink(stays: DataFrame, load: DataFrame, load_id: str) -> DataFrame:
     ).unionByName(load, allowMissingColumns=True)
     distinct = both.groupBy(*POSITION_ORDER, "user_id").agg(F.max("stored").alias("stored"))
     blocked = with_time_blocks(distinct, "user_id", "arrival_time", sized_by=both)
-    linked = scan(blocked, "user_id", POSITION_ORDER, BLOCK, after=following("arrival_time"))
+    linked = scan(blocked, "user_id", POSITION_ORDER, after=following("arrival_time"))
     departure = F.col("after.arrival_time")
     is_changed = F.col("stored").isNull() | ~departure.eqNullSafe(F.col("stored.departure_time"))
     return linked.select(

@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import DAY, bucket_number, instant
+from flowslice.functions.clock import instant
 from flowslice.functions.columns import sum_or_zero
-from flowslice.operators.ordered import earlier_max, later_min, scan
+from flowslice.operators.ordered import earlier_max, later_min, scan, with_time_blocks
 from flowslice.plans.movement import handovers
 from flowslice.session import materialize
 
@@ -56,10 +56,9 @@ def impute_cells(positions: DataFrame, held_out: Column | None = None) -> DataFr
     sighting = F.when(F.col("cell_id").isNotNull(), F.struct("arrival_time", "cell_id"))
     surrounded = materialize(
         scan(
-            instants,
+            with_time_blocks(instants, "user_id", "arrival_time", sized_by=positions),
             "user_id",
             ["arrival_time"],
-            bucket_number("arrival_time", DAY),
             before=earlier_max(sighting),
             after=later_min(sighting),
         ).select(

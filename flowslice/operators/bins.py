@@ -12,69 +12,93 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import SECOND, bucket_number, last_bucket_number
+from flowslice.functions.clock import DAY, SECOND, bucket_number, last_bucket_number
 from flowslice.functions.columns import ColumnOrName
 from flowslice.functions.periods import Period
 
-# Bounds the broadcast table of widths (two longs a row). A crowded span that misses the list
+# Bounds the broadcast table of widths (two longs a row). A crowded slot that misses the list
 # holds under 1/200,000 of the rows and is processed as a single bin.
-MAX_CROWDED_SPANS = 200_000
+MAX_CROWDED_SLOTS = 200_000
 NARROWEST_BIN_SECONDS = 60
+ROWS_PER_DAILY_BIN = 64
+
+DAY_NUMBER = "_day"
+BIN = "_bin"
+
+_DAY_SECONDS = DAY // SECOND
+_DAY_START = f"({DAY_NUMBER} * {_DAY_SECONDS})"
+
+
+def bin_widths(counts: DataFrame, slot: Column, span: timedelta, rows_per_bin: int) -> DataFrame:
+    """The ``_width`` in seconds that cuts each crowded ``_slot`` into bins of the wanted size.
+
+    ``counts`` has one row per slot, with the ``count`` of rows that are spread over ``span``.
+    """
+    width = f"greatest(ceil({span // SECOND * rows_per_bin} / count), {NARROWEST_BIN_SECONDS})"
+    crowded = counts.where(f"count > {2 * rows_per_bin}").select(slot.alias("_slot"), "count")
+    listed = crowded.orderBy(F.desc("count"), "_slot").limit(MAX_CROWDED_SLOTS)
+    return F.broadcast(listed.groupBy("_slot").agg(F.expr(f"min({width}) AS _width")))
+
+
+def list_by_day(rows: DataFrame, period: Period) -> DataFrame:
+    """Repeat each row for every day, in `DAY_NUMBER`, that its closed period overlaps."""
+    days = F.explode(period.bucket_numbers(DAY))
+    return rows.where(period.start < period.end).withColumn(DAY_NUMBER, days)
 
 
 @dataclass(frozen=True)
-class TimeBins:
-    """Cuts time into fixed spans, and a key's crowded spans into narrower bins."""
+class DailyBins:
+    """One bin per key and day, or several where the day is crowded.
+
+    A bin is named by its first second since the epoch. The methods take rows with `DAY_NUMBER`.
+    """
 
     key: str
-    span: timedelta
     widths: DataFrame
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, key: str, time: ColumnOrName, span: timedelta, rows_per_bin: int
-    ) -> TimeBins:
-        """Size the bins so that each holds about ``rows_per_bin`` of ``rows``."""
-        width = F.ceil(F.lit(span.total_seconds() * rows_per_bin) / F.col("count"))
-        widths = (
-            rows.groupBy(F.xxhash64(key, bucket_number(time, span)).alias("_slot"))
-            .count()
-            .where(F.col("count") > 2 * rows_per_bin)
-            .orderBy(F.desc("count"), "_slot")
-            .limit(MAX_CROWDED_SPANS)
-            .select("_slot", F.greatest(width, F.lit(NARROWEST_BIN_SECONDS)).alias("_width"))
-        )
-        return cls(key, span, widths)
-
-    def assign(self, rows: DataFrame, time: ColumnOrName, name: str) -> DataFrame:
-        """Add the bin that holds ``time``. A key's bins sort in time order."""
-        span_number = bucket_number(time, self.span)
-        holding = self._bin_of(bucket_number(time, SECOND), span_number)
-        return self._with_width(rows, span_number).withColumn(name, holding).drop("_slot", "_width")
-
-    def cover(self, rows: DataFrame, period: Period, span_number: Column, name: str) -> DataFrame:
-        """Repeat each row for every bin of the given span that its period overlaps."""
-        span_start = span_number * self._span_seconds
-        first = F.greatest(bucket_number(period.start, SECOND), span_start)
-        last = F.least(last_bucket_number(period.end, SECOND), span_start + self._span_seconds - 1)
-        bins = F.when(F.col("_width").isNull(), F.array(span_start)).otherwise(
-            F.sequence(self._bin_of(first, span_number), last, F.col("_width"))
-        )
+    def fit(cls, rows: DataFrame, key: str, time: ColumnOrName) -> DailyBins:
+        counts = rows.groupBy(key, bucket_number(time, DAY).alias(DAY_NUMBER)).count()
+        return cls.from_counts(counts, key, DAY_NUMBER)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, day: ColumnOrName) -> DailyBins:
+        return cls(key, bin_widths(counts, F.xxhash64(key, day), DAY, ROWS_PER_DAILY_BIN))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows on quiet days and those on crowded ones."""
+        listed = self._is_listed()
+        return rows.join(self.widths, listed, "left_anti"), rows.join(self.widths, listed, "left_semi")
+
+    def assign(self, rows: DataFrame, time: ColumnOrName) -> DataFrame:
+        """Replace the day by the `BIN` that holds ``time``."""
+        return self._binned(rows, {"_first": bucket_number(time, SECOND)}, _bin_of("_first")).drop("_first")
+
+    def cover(self, rows: DataFrame, period: Period, begins: str = "_begins") -> DataFrame:
+        """Replace the day by each `BIN` of it that the period overlaps, one row per bin.
+
+        The column ``begins`` tells whether the period begins in that bin.
+        """
+        seconds = {
+            "_first": bucket_number(period.start, SECOND),
+            "_last": last_bucket_number(period.end, SECOND),
+        }
+        first = _bin_of(f"greatest(_first, {_DAY_START})")
+        last = f"least(_last, {_DAY_START} + {_DAY_SECONDS - 1})"
+        bins = f"explode(if(_width IS NULL, array({_DAY_START}), sequence({first}, {last}, _width)))"
+        binned = self._binned(rows, seconds, bins)
+        return binned.selectExpr("* EXCEPT (_first, _last)", f"_first >= {BIN} AS {begins}")
+
+    def _is_listed(self) -> Column:
+        return F.expr(f"xxhash64(`{self.key}`, {DAY_NUMBER}) = _slot")
+
+    def _binned(self, rows: DataFrame, seconds: dict[str, Column], bins: str) -> DataFrame:
         return (
-            self._with_width(rows, span_number)
-            .withColumn(name, F.explode(bins))
-            .drop("_slot", "_width")
+            rows.join(self.widths, self._is_listed(), "left")
+            .withColumns(seconds)
+            .selectExpr(f"* EXCEPT ({DAY_NUMBER}, _slot, _width)", f"{bins} AS {BIN}")
         )
 
-    @property
-    def _span_seconds(self) -> int:
-        return self.span // SECOND
-
-    def _with_width(self, rows: DataFrame, span_number: Column) -> DataFrame:
-        slot = F.xxhash64(self.key, span_number)
-        return rows.join(F.broadcast(self.widths), slot == F.col("_slot"), "left")
 
-    def _bin_of(self, second: Column, span_number: Column) -> Column:
-        """A bin is named by its first second since the epoch."""
-        width = F.coalesce("_width", F.lit(self._span_seconds))
-        return second - (second - span_number * self._span_seconds) % width
+def _bin_of(second: str) -> str:
+    return f"{second} - ({second} - {_DAY_START}) % coalesce(_width, {_DAY_SECONDS})"

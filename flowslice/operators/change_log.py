@@ -1,23 +1,24 @@
 """As-of and interval joins against a change log.
 
 A change log says that a key took a value at some time; the value holds until the key's next
-change. The log is first reduced to one row per key and instant, so a day of even the busiest
-key has no more rows than its clock has ticks. Days are then ordered independently, and only
-the last change of each day is sent on to find its end in a later day.
+change. Each day of a key is ordered on its own. Crowded days are first reduced to one row per
+instant, so even the busiest key never gives a task more rows than a day has clock ticks. The
+last change of a day takes its end from a calendar that has one row per key and day.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, bucket_number, bucket_start
 from flowslice.functions.periods import Period
-from flowslice.operators.bins import TimeBins
-from flowslice.operators.overlap import DAY_NUMBER, daily_bins, join_within_days, list_by_day
+from flowslice.operators.bins import BIN, DAY_NUMBER, DailyBins, list_by_day
+from flowslice.operators.overlap import join_on_bins
 
 
 def validity() -> Period:
@@ -30,11 +31,8 @@ class ChangeLog:
     """A table of changes and the names of its key, time and value columns.
 
     Among the changes of one instant the greatest value wins, null lowest. Null keys never
-    match. Every method returns or adds these columns:
-
-    - the value column;
-    - ``valid_from`` and ``valid_to``, the latter null for a key's last value;
-    - ``change_count``, the number of log rows at ``valid_from``.
+    match. Joins add the value column, ``valid_from`` and ``valid_to``; the latter is null for
+    a key's last value.
     """
 
     rows: DataFrame
@@ -49,8 +47,7 @@ class ChangeLog:
 
     def periods(self) -> DataFrame:
         """The nonempty periods for which each key held a value."""
-        closed, last_of_day = self._ordered_by_day()
-        return closed.unionByName(self._close_across_days(last_of_day)).drop(DAY_NUMBER)
+        return self._periods_by_day().drop(DAY_NUMBER)
 
     def as_of(
         self, facts: DataFrame, time: str, how: str = "inner", tolerance: timedelta | None = None
@@ -72,94 +69,108 @@ class ChangeLog:
 
         ``times`` maps a prefix for the added columns to the time column to look up.
         """
-        days = F.explode(F.array(*(bucket_number(time, DAY) for time in times.values())))
-        bins = self._bins()
-        by_day = self._periods_by_day(facts.select(self.key, days.alias(DAY_NUMBER)))
-        periods = bins.cover(by_day, validity(), F.col(DAY_NUMBER), "_bin").drop(DAY_NUMBER)
-        added = (self.value, "valid_from", "valid_to", "change_count")
+        days = {time: bucket_number(time, DAY) for time in times.values()}
+        asked = facts.select(self.key, F.explode(F.array(*days.values())).alias(DAY_NUMBER))
+        added = [self.value, "valid_from", "valid_to"]
+        periods = self._bins.cover(self._periods_by_day(asked), validity()).select(
+            F.col(self.key).alias("_key"), F.col(BIN).alias("_period_bin"), *added
+        )
         for prefix, time in times.items():
-            matches = validity().contains(time)
+            matches = F.expr(f"`{self.key}` = _key AND {BIN} = _period_bin") & validity().contains(time)
             if tolerance is not None:
                 matches &= F.col(time) - F.col("valid_from") <= F.lit(tolerance)
-            same_bin = (F.col(self.key) == F.col("_key")) & (F.col("_fact_bin") == F.col("_bin"))
             facts = (
-                bins.assign(facts, time, "_fact_bin")
-                .join(periods.withColumnRenamed(self.key, "_key"), same_bin & matches, how)
-                .drop("_key", "_bin", "_fact_bin")
-                .withColumnsRenamed({name: prefix + name for name in added})
+                self._bins.assign(facts.withColumn(DAY_NUMBER, days[time]), time)
+                .join(periods, matches, how)
+                .select(*facts.columns, *(F.col(name).alias(prefix + name) for name in added))
             )
         return facts
 
-    def during(self, facts: DataFrame, period: Period, depth: int | None = None) -> DataFrame:
-        """Pair each fact with every value that held at some time in its closed ``period``.
+    def during(self, facts: DataFrame, period: Period) -> DataFrame:
+        """Pair each fact with every value that held at some time in its closed ``period``."""
+        by_day = list_by_day(self._keyed(facts), period)
+        return self._join(by_day, self._periods_by_day(by_day), period)
+
+    def changes_during(self, facts: DataFrame, period: Period, depth: int | None = None) -> DataFrame:
+        """Like `during`, but accounting for every log row, so that callers can rank them.
+
+        A change that another overrides at the same instant either has its own row, with an empty
+        period, or is included in the winner's ``change_count``.
 
-        ``depth`` is for callers that only look at a fact's first value and its ``depth`` newest:
+        ``depth`` is for callers that only look at a fact's first row and its ``depth`` newest:
         those are always returned, while most of the ones in between are never produced.
         """
         by_day = list_by_day(self._keyed(facts), period)
-        periods = self._periods_by_day(by_day, depth)
-        pairs = join_within_days(by_day, periods, period, validity(), self._bins())
+        pairs = self._join(by_day, self._changes_by_day(by_day, depth), period)
         if depth is None:
             return pairs
         buried = (F.col("_buried_at") < period.end) & (F.col("valid_from") > period.start)
         return pairs.where(~F.coalesce(buried, F.lit(False))).drop("_buried_at")
 
+    @cached_property
+    def _dated(self) -> DataFrame:
+        day = bucket_number(self.time, DAY).alias(DAY_NUMBER)
+        return self._keyed(self.rows).select(F.col(self.time).alias("valid_from"), self.key, day, self.value)
+
+    @cached_property
+    def _days(self) -> DataFrame:
+        """One row per key and day. The bins and the calendar use the same columns and one scan."""
+        totals = F.count("*").alias("count"), F.min("valid_from").alias("_opens")
+        return self._dated.groupBy(self.key, DAY_NUMBER).agg(*totals).where("count > 0 AND _opens IS NOT NULL")
+
+    @cached_property
+    def _bins(self) -> DailyBins:
+        return DailyBins.from_counts(self._days, self.key, DAY_NUMBER)
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(self.key).isNotNull())
-
-    def _bins(self) -> TimeBins:
-        return daily_bins(self.rows, self.key, self.time)
-
-    def _ordered_by_day(self, depth: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The periods that end on the day they begin, and the still open last of each day."""
-        day = Window.partitionBy(self.key, DAY_NUMBER).orderBy("valid_from")
-        neighbours = {
-            "valid_to": F.lead("valid_from").over(day),
-            "_day_opens": F.first("valid_from").over(day.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-        if depth is not None:
-            neighbours["_buried_at"] = F.lead("valid_from", depth).over(day)
-        ordered = (
-            self._keyed(self.rows)
-            .where(F.col(self.time).isNotNull())
-            .groupBy(F.col(self.time).alias("valid_from"), self.key)
-            .agg(F.max(self.value).alias(self.value), F.count("*").alias("change_count"))
-            .withColumn(DAY_NUMBER, bucket_number("valid_from", DAY))
-            .withColumns(neighbours)
-        )
-        is_last = F.col("valid_to").isNull()
-        return ordered.where(~is_last).drop("_day_opens"), ordered.where(is_last)
-
-    def _close_across_days(self, last_of_day: DataFrame) -> DataFrame:
-        later_days = (
-            Window.partitionBy(self.key)
-            .orderBy(F.desc(DAY_NUMBER))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        next_change = F.min("_day_opens").over(later_days)
-        return last_of_day.withColumn("valid_to", next_change).drop("_day_opens")
+        return rows.where(F.isnotnull(self.key))
+
+    def _join(self, facts: DataFrame, changes: DataFrame, period: Period) -> DataFrame:
+        held = validity()
+        meets = (held.start < period.end) & held.ends_after(period.start)
+        return join_on_bins(facts, changes, period, held, self._bins).where(meets)
+
+    def _periods_by_day(self, asked: DataFrame | None = None) -> DataFrame:
+        return self._changes_by_day(asked).where(validity().is_nonempty()).drop("change_count")
 
-    def _periods_by_day(self, fact_days: DataFrame, depth: int | None = None) -> DataFrame:
-        """Each period under the day it begins, and under each later day that a fact asks for.
+    def _changes_by_day(self, asked: DataFrame | None = None, depth: int | None = None) -> DataFrame:
+        """Each change under its own day, and under each day in ``asked`` that it lasts into.
 
         Listing on demand keeps open periods and long silences from being spread over days that
         nobody looks at.
         """
-        closed, last_of_day = self._ordered_by_day(depth)
-        asked = self._keyed(fact_days).select(self.key, DAY_NUMBER).distinct()
-        days = self._close_across_days(last_of_day.unionByName(asked, allowMissingColumns=True))
-        so_far = (
-            Window.partitionBy(self.key)
-            .orderBy(DAY_NUMBER, F.asc_nulls_first("valid_from"))
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-        carried = days.withColumns(
-            {
-                name: F.max_by(name, "valid_from").over(so_far)
-                for name in closed.columns
-                if name not in asked.columns
-            }
+        quiet, crowded = self._bins.split(self._dated)
+        instants = crowded.groupBy("valid_from", self.key, DAY_NUMBER).agg(F.max(self.value), F.count("*"))
+        in_day = Window.partitionBy(self.key, DAY_NUMBER).orderBy("valid_from", self.value)
+        later = {"valid_to": F.lead("valid_from").over(in_day)}
+        if depth is not None:
+            later["_buried_at"] = F.lead("valid_from", depth).over(in_day)
+        changes = quiet.selectExpr("*", "1L AS change_count").union(instants).withColumns(later)
+        closes_day = F.expr(f"`{self.key}` = _key AND {DAY_NUMBER} = _from_day AND valid_to IS NULL")
+        # The window leaves the rows partitioned and sorted just as a merge join needs them.
+        return (
+            changes.join(self._calendar(asked).hint("merge"), closes_day, "left")
+            .withColumns(
+                {
+                    "valid_to": F.coalesce("valid_to", "_next_change"),
+                    DAY_NUMBER: F.coalesce("_into_day", DAY_NUMBER),
+                }
+            )
+            .select(*changes.columns)
         )
-        day_start = bucket_start(DAY_NUMBER, DAY)
-        reaches_day = F.col("valid_to").isNull() | (F.col("valid_to") > day_start)
-        return closed.unionByName(carried.where(F.col("valid_from").isNotNull() & reaches_day))
+
+    def _calendar(self, asked: DataFrame | None) -> DataFrame:
+        """For the last change of each day: when it ends, and the days to list it under."""
+        days = self._days.drop("count")
+        if asked is not None:
+            asked = self._keyed(asked).select(self.key, DAY_NUMBER).distinct()
+            days = days.unionByName(asked, allowMissingColumns=True)
+        # An asked day has no ``_opens`` and so sorts before the same day of the log.
+        in_time = Window.partitionBy(self.key).orderBy(DAY_NUMBER, "_opens")
+        links = days.select(
+            self.key,
+            F.expr(f"max(if(_opens IS NULL, NULL, {DAY_NUMBER}))").over(in_time),
+            DAY_NUMBER,
+            F.expr("lead(_opens) IGNORE NULLS").over(in_time),
+        ).toDF("_key", "_from_day", "_into_day", "_next_change")
+        return links.where(Period(bucket_start("_into_day", DAY), "_next_change").is_nonempty())

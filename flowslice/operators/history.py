@@ -15,7 +15,7 @@ from flowslice.functions.columns import quotient
 from flowslice.operators.change_log import ChangeLog
 from flowslice.operators.copies import count_copies, restore_copies
 from flowslice.operators.grid import fan_out
-from flowslice.operators.ordered import BLOCK, earlier_sum, following, scan, with_time_blocks
+from flowslice.operators.ordered import BLOCK, earlier_sum, following, is_split, scan, with_time_blocks
 from flowslice.session import materialize
 
 
@@ -36,24 +36,26 @@ class HistoryColumns:
         return [f"{self.time_prefix}_{rank:02d}" for rank in range(self.depth)]
 
 
-def distinct_changes(log: ChangeLog) -> DataFrame:
-    """The log's distinct rows with their ``copies``, cut into blocks for `scan`."""
+def blocked_changes(log: ChangeLog) -> DataFrame:
+    """The log cut into blocks for `scan`. A hot key's identical rows become one, with ``copies``."""
     rows = log.rows.where(F.col(log.key).isNotNull()).select(log.key, log.time, log.value)
-    return with_time_blocks(count_copies(rows), log.key, log.time, sized_by=rows)
+    blocked = with_time_blocks(rows, log.key, log.time, sized_by=rows)
+    quiet = blocked.where(~is_split()).selectExpr("*", "1L AS copies")
+    return quiet.union(count_copies(blocked.where(is_split())))
 
 
 def number_changes(log: ChangeLog) -> DataFrame:
     """Every row with its ``change_no``, from 1 per key, and the ``next_time`` in that order."""
     ordered = scan(
-        distinct_changes(log),
+        blocked_changes(log),
         log.key,
         [log.time, log.value],
-        BLOCK,
         before=earlier_sum("copies"),
         after=following(log.time),
     )
     is_last_copy = F.col("copy_index") == F.col("copies") - 1
-    return restore_copies(ordered, [log.key, log.time]).select(
+    quiet = ordered.where(~is_split()).selectExpr("*", "0L AS copy_index")
+    return quiet.union(restore_copies(ordered.where(is_split()), [log.key, log.time])).select(
         log.key,
         log.time,
         log.value,
@@ -107,14 +109,14 @@ def lag_history(log: ChangeLog, columns: HistoryColumns, within: timedelta) -> D
     """Every row beside its predecessors, newest first; places too far back in time are null.
 
     Most rows find all their predecessors in their own block. Only the first and last few rows
-    of each block meet again, per key, to complete the first few.
+    of a hot key's blocks meet again to complete the first few.
     """
     depth = columns.depth
-    counted = distinct_changes(log)
+    counted = blocked_changes(log)
     rows = fan_out(counted, F.least("copies", F.lit(depth)), "_copy")
     order = [log.time, log.value, "_copy"]
     in_block = Window.partitionBy(log.key, BLOCK).orderBy(*order)
-    opens_block = (F.row_number().over(in_block) < depth).alias("_opens_block")
+    opens_block = (is_split() & (F.row_number().over(in_block) < depth)).alias("_opens_block")
     closes_block = F.lead(log.time, depth - 1).over(in_block).isNull().alias("_closes_block")
 
     def history(partition: list[str]) -> list[Column]:
@@ -131,13 +133,15 @@ def lag_history(log: ChangeLog, columns: HistoryColumns, within: timedelta) -> D
 
     inner = rows.select(log.key, *history([log.key, BLOCK]), opens_block).where("NOT _opens_block")
     opening = (
-        rows.select("*", opens_block, closes_block)
+        rows.where(is_split())
+        .select("*", opens_block, closes_block)
         .where("_opens_block OR _closes_block")
         .select(log.key, *history([log.key]), "_opens_block")
         .where("_opens_block")
     )
     # Beyond ``depth`` copies of a row, its history holds nothing but that row.
-    surplus = restore_copies(counted.withColumn("copies", F.col("copies") - depth), order[:2])
+    beyond_depth = counted.where(is_split()).withColumn("copies", F.col("copies") - depth)
+    surplus = restore_copies(beyond_depth, [log.key, log.time])
     saturated = surplus.selectExpr(
         _quoted(log.key),
         *(f"{_quoted(log.value)} AS {_quoted(name)}" for name in columns.values),

@@ -1,23 +1,26 @@
 """Window functions over a key's ordered rows that do not send the whole key to one task.
 
-`scan` cuts each key into consecutive blocks. It evaluates the window inside every block,
-evaluates it again over one summary row per block, and combines the two. The result is that of
-``Window.partitionBy(key).orderBy(*order)``.
+`with_time_blocks` cuts the hot keys into consecutive blocks. `scan` evaluates the window inside
+every block, evaluates it again over one summary row per block of a hot key, and combines the
+two. The result is that of ``Window.partitionBy(key).orderBy(*order)``.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowslice.functions.columns import ColumnOrName, as_column
-from flowslice.operators.bins import TimeBins
+from flowslice.functions.clock import DAY, epoch_seconds
+from flowslice.functions.columns import ColumnOrName, as_column, quotient
+from flowslice.operators.bins import bin_widths
 
 BLOCK = "_block"
-BLOCK_SPAN = timedelta(days=28)
+WHOLE_KEY = -(2**63)
 ROWS_PER_BLOCK = 5_000
+# Blocks are sized as if a key's rows were spread over this long. In a longer log they come out
+# smaller and in a shorter one larger, and a hundredfold either way does no harm.
+NOMINAL_SPAN = 14 * DAY
 
 
 @dataclass(frozen=True)
@@ -62,41 +65,42 @@ def later_min(value: ColumnOrName) -> Measure:
 
 
 def with_time_blocks(rows: DataFrame, key: str, time: str, sized_by: DataFrame) -> DataFrame:
-    """Add the column `BLOCK`: four weeks for a quiet key, down to a minute for a hot one.
+    """Add the column `BLOCK`: one for all rows of a quiet key, down to a minute for a hot one.
 
     Rows are counted in ``sized_by``, normally the table that ``rows`` was derived from.
     """
-    return TimeBins.fit(sized_by, key, time, BLOCK_SPAN, ROWS_PER_BLOCK).assign(rows, time, BLOCK)
+    widths = bin_widths(sized_by.groupBy(key).count(), F.xxhash64(key), NOMINAL_SPAN, ROWS_PER_BLOCK)
+    block = F.coalesce(quotient(epoch_seconds(time), F.col("_width")), F.lit(WHOLE_KEY))
+    return rows.join(widths, F.xxhash64(key) == F.col("_slot"), "left").select(
+        *rows.columns, block.alias(BLOCK)
+    )
+
 
+def is_split() -> Column:
+    """Whether a row's key may have other blocks than the row's own."""
+    return F.col(BLOCK) != WHOLE_KEY
 
-def scan(
-    rows: DataFrame, key: str, order: list[str], block: ColumnOrName, **measures: Measure
-) -> DataFrame:
-    """Add one column per measure. Rows with a null key are dropped.
 
-    ``order`` must tell a key's rows apart. ``block`` is a number that never decreases along
-    that order, such as the day for rows that are unique per instant, or `BLOCK`.
+def scan(rows: DataFrame, key: str, order: list[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure. Scans can be chained without shuffling the rows again.
+
+    The key must not be null and ``order`` must tell its rows apart. `BLOCK` comes from
+    `with_time_blocks`, or is any number that never decreases along that order.
     """
-    # A column that is known not to be null gets no inferred filter from the join below, which
-    # lets the window and the summary read the same shuffle.
-    blocked = (
-        rows.where(F.col(key).isNotNull())
-        .withColumn("_scan_block", F.coalesce(as_column(block), F.lit(0)))
-        .repartition(key, "_scan_block")
-    )
-    block_key = [key, "_scan_block"]
+    block_key = [key, BLOCK]
     inside, summaries, outside, combined = {}, [], [], []
     for name, measure in measures.items():
         carried = f"_carried_{name}"
         inside[name] = measure.over(measure.value, _window(block_key, order, measure))
         summaries.append(measure.summarize(measure.value, F.struct(*order)).alias(name))
-        across = _window([key], ["_scan_block"], measure)
+        across = _window([key], [BLOCK], measure)
         outside.append(measure.over(F.col(name), across).alias(carried))
         combined.append(measure.combine(F.col(name), F.col(carried)).alias(name))
-    from_other_blocks = blocked.groupBy(*block_key).agg(*summaries).select(*block_key, *outside)
+    per_block = rows.where(is_split()).groupBy(*block_key).agg(*summaries)
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
     return (
-        blocked.withColumns(inside)
-        .join(from_other_blocks.hint("merge"), block_key)
+        rows.withColumns(inside)
+        .join(per_block.select(*block_key, *outside).hint("merge"), block_key, "left")
         .select(*rows.columns, *combined)
     )
 

@@ -4,16 +4,10 @@ Both sides are listed under every time bin they reach and joined on key and bin.
 shares several bins is kept only in the bin where its later period begins.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowslice.functions.clock import DAY, SECOND, bucket_number
-from flowslice.functions.columns import ColumnOrName
 from flowslice.functions.periods import Period
-from flowslice.operators.bins import TimeBins
-
-DAY_NUMBER = "_day"
-PERIODS_PER_BIN = 64
+from flowslice.operators.bins import BIN, DailyBins, list_by_day
 
 
 def overlap_join(
@@ -30,41 +24,23 @@ def overlap_join(
     Only ``key`` may name a column of both sides.
     """
     left_period, right_period = left_period.clip(within), right_period.clip(within)
-    return join_within_days(
+    neighbours = join_on_bins(
         list_by_day(left, left_period),
         list_by_day(right, right_period),
         left_period,
         right_period,
-        daily_bins(right, key, right_period.start),
+        DailyBins.fit(right, key, right_period.start),
     )
+    return neighbours.where(left_period.overlaps(right_period))
 
 
-def daily_bins(rows: DataFrame, key: str, start: ColumnOrName) -> TimeBins:
-    return TimeBins.fit(rows, key, start, DAY, PERIODS_PER_BIN)
-
-
-def list_by_day(rows: DataFrame, period: Period) -> DataFrame:
-    """Repeat each row for every day that its closed period overlaps."""
-    days = F.explode(period.bucket_numbers(DAY))
-    return rows.where(period.start < period.end).withColumn(DAY_NUMBER, days)
-
-
-def join_within_days(
-    left: DataFrame, right: DataFrame, left_period: Period, right_period: Period, bins: TimeBins
+def join_on_bins(
+    left: DataFrame, right: DataFrame, left_period: Period, right_period: Period, bins: DailyBins
 ) -> DataFrame:
-    """The overlap join of two sides that are already listed by day."""
-
-    def by_bin(rows: DataFrame, period: Period, begins: str) -> DataFrame:
-        binned = bins.cover(rows, period, F.col(DAY_NUMBER), "_bin").drop(DAY_NUMBER)
-        return binned.withColumn(begins, _begins_in_bin(period))
-
+    """Pair, once each, the rows that share a bin. Both sides are already listed by day."""
     return (
-        by_bin(left, left_period, "_left_begins")
-        .join(by_bin(right, right_period, "_right_begins"), [bins.key, "_bin"])
-        .where((F.col("_left_begins") | F.col("_right_begins")) & left_period.overlaps(right_period))
-        .drop("_bin", "_left_begins", "_right_begins")
+        bins.cover(left, left_period, "_left_begins")
+        .join(bins.cover(right, right_period, "_right_begins"), [bins.key, BIN])
+        .where("_left_begins OR _right_begins")
+        .drop(BIN, "_left_begins", "_right_begins")
     )
-
-
-def _begins_in_bin(period: Period) -> Column:
-    return bucket_number(period.start, SECOND) >= F.col("_bin")

@@ -7,10 +7,10 @@ have to be ordered are bounded by the clock, not by the number of periods.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import DAY, EPOCH, bucket_number, date_of, duration_ms, instant
+from flowslice.functions.clock import DAY, EPOCH, date_of, duration_ms, instant
 from flowslice.functions.periods import Period
 from flowslice.operators.grid import interval, split_on_grid
-from flowslice.operators.ordered import earlier_max, earlier_sum, scan
+from flowslice.operators.ordered import earlier_max, earlier_sum, scan, with_time_blocks
 from flowslice.session import materialize
 
 
@@ -24,10 +24,9 @@ def with_overlap_totals(rows: DataFrame, key: str, period: Period) -> DataFrame:
     change = F.col("starts") - F.col("ends")
     now_ms = duration_ms(instant(EPOCH), "time").cast("decimal(15,0)")
     swept = scan(
-        _ends_per_instant(rows, [key], period),
+        with_time_blocks(_ends_per_instant(rows, [key], period), key, "time", sized_by=rows),
         key,
         ["time"],
-        bucket_number("time", DAY),
         begun=earlier_sum("starts"),
         ended=earlier_sum("ends"),
         moment=earlier_sum(change * now_ms),
@@ -54,17 +53,17 @@ def merge_periods(rows: DataFrame, key: str, period: Period, **sums: Column) ->
 
     Returns the key, ``period_start``, ``period_end``, the sums and ``previous_end``.
     """
-    day = bucket_number("_start", DAY)
     per_start = (
         _usable(rows, key, period)
         .groupBy(key, period.start.alias("_start"))
         .agg(F.max(period.end).alias("_end"), *(F.sum(v).alias(name) for name, v in sums.items()))
     )
-    reached = scan(per_start, key, ["_start"], day, previous_end=earlier_max("_end"))
+    blocked = with_time_blocks(per_start, key, "_start", sized_by=rows)
+    reached = scan(blocked, key, ["_start"], previous_end=earlier_max("_end"))
     opens = F.col("previous_end").isNull() | (F.col("_start") > F.col("previous_end"))
     opening = F.when(opens, F.col("_start"))
     return (
-        scan(reached, key, ["_start"], day, _opened=earlier_max(opening))
+        scan(reached, key, ["_start"], _opened=earlier_max(opening))
         .groupBy(key, F.coalesce(opening, "_opened").alias("period_start"))
         .agg(
             F.max("_end").alias("period_end"),

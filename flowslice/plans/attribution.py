@@ -130,13 +130,13 @@ def ranked_stays(flows: DataFrame, positions: DataFrame, depth: int | None = Non
     counted = count_copies(flows.select(*FLOWS.columns).where(flow_period().is_nonempty()))
     through_end = Period("flow_start_time", shift("flow_end_time", 1, TICK))
     newest_first = Window.partitionBy(*FLOW_KEY, "flow_start_time", "bytes").orderBy(
-        F.desc("valid_from")
+        F.desc("valid_from"), F.desc_nulls_first("valid_to")
     )
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
     # One shuffle by flow key serves this window and the running total of `slice_table`.
     return _clip_to_stay(
         position_log(positions)
-        .during(counted, through_end, depth)
+        .changes_during(counted, through_end, depth)
         .repartition(*FLOW_KEY)
         .withColumns(
             {

@@ -11,8 +11,8 @@ from flowslice.functions.clock import duration_ms
 from flowslice.functions.periods import Period
 from flowslice.operators import ordered
 from flowslice.operators.change_log import ChangeLog
-from flowslice.operators.history import distinct_changes, number_changes
-from flowslice.operators.ordered import BLOCK, Measure, scan
+from flowslice.operators.history import blocked_changes, number_changes
+from flowslice.operators.ordered import Measure, scan
 
 POSITION_ORDER = ["arrival_time", "cell_id"]
 
@@ -106,7 +106,6 @@ def visits(positions: DataFrame) -> DataFrame:
         last_reports,
         "user_id",
         POSITION_ORDER,
-        BLOCK,
         before=ordered.previous("cell_id", "exit_time"),
         counted=ordered.previous("reports"),
         visits_before=ordered.earlier_sum(F.lit(1)),
@@ -123,5 +122,5 @@ def visits(positions: DataFrame) -> DataFrame:
 
 
 def _scan_positions(positions: DataFrame, **measures: Measure) -> DataFrame:
-    rows = distinct_changes(position_log(positions))
-    return scan(rows, "user_id", POSITION_ORDER, BLOCK, **measures)
+    rows = blocked_changes(position_log(positions))
+    return scan(rows, "user_id", POSITION_ORDER, **measures)

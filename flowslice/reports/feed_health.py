@@ -10,7 +10,7 @@ from flowslice.feeds import FLOWS, MAX_ID_LENGTH, POSITIONS, Feed, flow_period
 from flowslice.functions.clock import DAY, bucket_number, date_of
 from flowslice.functions.columns import sum_or_zero
 from flowslice.operators.copies import count_copies
-from flowslice.operators.ordered import earlier_max, scan
+from flowslice.operators.ordered import BLOCK, earlier_max, scan
 
 WAIT_MINUTES = (0, 5, 15, 60, 120, 360, 1440)
 
@@ -20,15 +20,9 @@ def disorder_profile(rows: DataFrame, feed: Feed, waits: Sequence[int] = WAIT_MI
     deliveries = (
         rows.groupBy("received_time")
         .agg(F.max(feed.event_time).alias("newest"))
-        .withColumn("feed", F.lit(feed.name))
-    )
-    fronts = scan(
-        deliveries,
-        "feed",
-        ["received_time"],
-        bucket_number("received_time", DAY),
-        front=earlier_max("newest"),
+        .withColumns({"feed": F.lit(feed.name), BLOCK: bucket_number("received_time", DAY)})
     )
+    fronts = scan(deliveries, "feed", ["received_time"], front=earlier_max("newest"))
     lag = F.col("front") - F.col(feed.event_time)
     per_user = (
         rows.join(fronts, "received_time")

@@ -5,12 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import DAY, HALF_HOUR, HOUR, bucket_number, date_of, duration_ms
-from flowslice.functions.clock import duration_seconds
+from flowslice.feeds import flow_period
+from flowslice.functions.clock import HALF_HOUR, HOUR, date_of, duration_ms, duration_seconds
 from flowslice.operators.copies import count_copies
-from flowslice.operators.ordered import BLOCK, earlier_max, previous, scan, with_time_blocks
+from flowslice.operators.ordered import earlier_max, previous, scan, with_time_blocks
 from flowslice.operators.ranking import top_overall
-from flowslice.feeds import flow_period
 from flowslice.plans.movement import handovers, position_log, visits
 from flowslice.session import materialize
 
@@ -82,13 +81,9 @@ def trip_matrix(positions: DataFrame, cells: DataFrame, min_stop: timedelta = HA
         .where(F.col("cell_id").isNotNull() & is_stop)
         .select("user_id", "cell_id", "entry_time", "exit_time")
     )
-    trips = scan(
-        stops,
-        "user_id",
-        ["entry_time"],
-        bucket_number("entry_time", DAY),
-        origin=previous("cell_id", "exit_time"),
-    ).where(F.col("origin.cell_id") != F.col("cell_id"))
+    blocked = with_time_blocks(stops, "user_id", "entry_time", sized_by=stops)
+    linked = scan(blocked, "user_id", ["entry_time"], origin=previous("cell_id", "exit_time"))
+    trips = linked.where(F.col("origin.cell_id") != F.col("cell_id"))
     areas = cells.where(F.col("area_id").isNotNull()).select("cell_id", "area_id")
     return (
         trips.withColumn("origin_cell_id", F.col("origin.cell_id"))
@@ -140,7 +135,6 @@ def _mark_handovers_in_flow(flows: DataFrame, positions: DataFrame) -> DataFrame
         with_time_blocks(events, "user_id", "time", sized_by=moves),
         "user_id",
         ["time", "flow_end_time", "to_cell_id"],
-        BLOCK,
         flowing_until=earlier_max("flow_end_time"),
     )
     return swept.where(F.col("to_cell_id").isNotNull()).withColumn(

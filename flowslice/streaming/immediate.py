@@ -94,5 +94,5 @@ def _with_successors(positions: DataFrame, depth: int) -> DataFrame:
         F.max("known_from").over(in_block.rowsBetween(1, depth)).alias("known_from"),
     )
     blocked = with_time_blocks(reports, "user_id", "arrival_time", sized_by=positions)
-    linked = scan(blocked, "user_id", REPORT_ORDER, BLOCK, next=following("arrival_time", "known_from"))
+    linked = scan(blocked, "user_id", REPORT_ORDER, next=following("arrival_time", "known_from"))
     return materialize(linked.withColumn("burial", burial).drop(BLOCK))

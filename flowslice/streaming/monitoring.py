@@ -103,8 +103,8 @@ class CellPopulationJob(FeedJob):
 
     feeds = (POSITIONS,)
 
-    def __init__(self, stream: DataFrame, folder: str, shards: int = 16):
-        super().__init__(stream, folder)
+    def __init__(self, stream: DataFrame, folder: str, shards: int = 16, **settings):
+        super().__init__(stream, folder, **settings)
         self.shard = F.pmod(F.hash("user_id"), shards)
         self.current = PartitionedTable(
             self.spark, folder, "current_positions", f"{POSITIONS.schema}, shard int"

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowslice.feeds import FLOWS, Feed
 from flowslice.functions.clock import SECOND, duration_ms, epoch_seconds, floor_to_grid
+from flowslice.session import materialize
 from flowslice.sources.stored import StoredTable
 from flowslice.streaming.job import FeedJob
 
@@ -98,4 +99,5 @@ class DeduplicationJob(FeedJob):
             F.min("received_time").alias("first_received_time"),
             (F.count("received_time") == F.max("copies_so_far")).alias("is_new"),
         )
-        self.output.append(records.where("is_new"), batch_id)
+        # Spark saves the counts only if the batch is read, also when it was appended before.
+        self.output.append(materialize(records.where("is_new")), batch_id)

@@ -54,11 +54,14 @@ def cell_types(profiles: DataFrame, seed: int = 1) -> DataFrame:
     cells = materialize(
         profiles.withColumns({"peak_hour": _place_of_max(F.col("profile")), "by_quarter": _place_of_max(quarters)})
     )
-    grouping = "by_quarter"
-    if not cells.isEmpty():
+    grouping, cost_to_beat = "by_quarter", grouping_cost(cells, "by_quarter")
+    # Without a cost there is nothing to improve, and k-means needs two different profiles.
+    if cost_to_beat:
         points = cells.withColumn("features", array_to_vector("profile"))
-        cells = KMeans(k=CELL_TYPES, seed=seed, predictionCol="learned").fit(points).transform(points)
-        grouping = min(("learned", "by_quarter"), key=lambda name: grouping_cost(cells, name))
+        model = KMeans(k=CELL_TYPES, seed=seed, predictionCol="learned").fit(points)
+        cells = model.transform(points)
+        if grouping_cost(cells, "learned") < cost_to_beat:
+            grouping = "learned"
     return cells.select("cell_id", "peak_hour", F.col(grouping).alias("cluster_no"))
 
 
@@ -68,7 +71,7 @@ def grouping_cost(profiles: DataFrame, group: str) -> float:
         profiles.select(group, F.posexplode("profile").alias("hour", "share"))
         .groupBy(group, "hour")
         .agg((F.var_pop("share") * F.count("*")).alias("cost"))
-        .agg(F.sum("cost"))
+        .agg(F.zeroifnull(F.sum("cost")))
         .first()[0]
     )
 

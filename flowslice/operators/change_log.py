@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flowslice.functions.clock import DAY, bucket_number, bucket_start
 from flowslice.functions.periods import Period
 from flowslice.operators.bins import BIN, DAY_NUMBER, DailyBins, list_by_day
+from flowslice.operators.copies import count_copies
 from flowslice.operators.overlap import join_on_bins
 
 
@@ -92,16 +93,18 @@ class ChangeLog:
         return self._join(by_day, self._periods_by_day(by_day), period)
 
     def changes_during(self, facts: DataFrame, period: Period, depth: int | None = None) -> DataFrame:
-        """Like `during`, but accounting for every log row, so that callers can rank them.
+        """Like `during`, but in a form that lets callers rank the log rows of each fact.
 
-        A change that another overrides at the same instant either has its own row, with an empty
-        period, or is included in the winner's ``change_count``.
+        Identical facts are joined once and get a number of ``copies``. A change that another
+        overrides at the same instant either has its own row, with an empty period, or is included
+        in the winner's ``change_count``.
 
         ``depth`` is for callers that only look at a fact's first row and its ``depth`` newest:
         those are always returned, while most of the ones in between are never produced.
         """
-        by_day = list_by_day(self._keyed(facts), period)
-        pairs = self._join(by_day, self._changes_by_day(by_day, depth), period)
+        facts = self._keyed(facts)
+        changes = self._changes_by_day(list_by_day(facts, period), depth)
+        pairs = self._join(list_by_day(count_copies(facts), period), changes, period)
         if depth is None:
             return pairs
         buried = (F.col("_buried_at") < period.end) & (F.col("valid_from") > period.start)

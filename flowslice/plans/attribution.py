@@ -17,7 +17,7 @@ from flowslice.functions.columns import lineage_id
 from flowslice.functions.periods import Period
 from flowslice.functions.shares import prorate, prorate_exactly
 from flowslice.operators.change_log import validity
-from flowslice.operators.copies import count_copies, restore_copies
+from flowslice.operators.copies import restore_copies
 from flowslice.operators.grid import interval, split_on_grid
 from flowslice.plans.movement import position_log
 
@@ -36,6 +36,9 @@ SUB_FLOW_COLUMNS = [field.split()[0] for field in SUB_FLOW_SCHEMA.split(", ")]
 SLICE_COLUMNS = [field.split()[0] for field in SLICE_SCHEMA.split(", ")]
 SLICE_ORDER = ["rowtime", "flow_id", "interval_start_time"]
 
+# The flow key with its end time first: sorts are faster when the leading column rarely ties.
+BY_FLOW = FLOW_KEY[::-1]
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -127,17 +130,17 @@ def ranked_stays(flows: DataFrame, positions: DataFrame, depth: int | None = Non
     returned too, with an empty sub-flow. With a ``depth``, only ranks below it are exact and
     complete.
     """
-    counted = count_copies(flows.select(*FLOWS.columns).where(flow_period().is_nonempty()))
+    lasting = flows.select(*FLOWS.columns).where(flow_period().is_nonempty())
     through_end = Period("flow_start_time", shift("flow_end_time", 1, TICK))
-    newest_first = Window.partitionBy(*FLOW_KEY, "flow_start_time", "bytes").orderBy(
+    newest_first = Window.partitionBy(*BY_FLOW, "flow_start_time", "bytes").orderBy(
         F.desc("valid_from"), F.desc_nulls_first("valid_to")
     )
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
     # One shuffle by flow key serves this window and the running total of `slice_table`.
     return _clip_to_stay(
         position_log(positions)
-        .changes_during(counted, through_end, depth)
-        .repartition(*FLOW_KEY)
+        .changes_during(lasting, through_end, depth)
+        .repartition(*BY_FLOW)
         .withColumns(
             {
                 "history_rank": F.sum("change_count").over(so_far) - F.col("change_count"),
@@ -190,7 +193,7 @@ def slice_table(
     and each copy then subtracts the copies that come after it.
     """
     so_far = (
-        Window.partitionBy(*FLOW_KEY)
+        Window.partitionBy(*BY_FLOW)
         .orderBy("interval_start_time", "flow_start_time", "flow_bytes")
         .rowsBetween(Window.unboundedPreceding, 0)
     )

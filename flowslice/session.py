@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Recommended for speed and housekeeping. No result depends on them.
+SETTINGS = {
+    # Lookups by user or cell rely on adaptive execution to split the partition of a hot key.
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.skewJoin.enabled": True,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    # The rows compress well, so a megabyte of a micro-batch is already seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Live jobs build the same plans for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+}
+
 
 def get_session(name: str = "flowslice") -> SparkSession:
-    """A session for the command line. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    """A session with `SETTINGS`. Master, memory and partitions come from spark-submit."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

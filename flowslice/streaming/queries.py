@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowslice.plans.attribution import LIVE_LIMITS, sub_flows
-from flowslice.session import materialize, scratch_folder
-from flowslice.sources.tables import read_feeds, read_table
+from flowslice.session import scratch_folder
+from flowslice.sources.tables import read_table
 from flowslice.streaming.attribution import CellTrafficJob, SliceJob, SlicingStage, SubFlowJob
 from flowslice.streaming.events import as_events
 from flowslice.streaming.immediate import ImmediateSliceJob
-from flowslice.streaming.job import FeedJob
+from flowslice.streaming.job import FeedJob, LiveJob
 from flowslice.streaming.lookups import PositionHistoryJob, PositionMatchJob, UnlocatedFlowJob
 from flowslice.streaming.monitoring import CellPopulationJob, HandoverRateJob, UsageAlertJob
 from flowslice.streaming.replay import replay, replay_files
@@ -17,69 +16,70 @@ from flowslice.streaming.staging import DeduplicationJob, StagingJob
 
 def stream_attribute_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of all on-time flows, under the live limits."""
-    return _replay_feeds(spark, data_dir, SliceJob)
+    return _replay(spark, data_dir, SliceJob).result()
 
 
 def sink_sub_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sub-flow table of all on-time flows."""
-    return _replay_feeds(spark, data_dir, SubFlowJob)
+    return _replay(spark, data_dir, SubFlowJob).result()
 
 
 def stream_attribute_without_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices that each flow gets from the positions delivered by then."""
-    return _replay_feeds(spark, data_dir, ImmediateSliceJob)
+    return _replay(spark, data_dir, ImmediateSliceJob).result()
 
 
 def stream_cell_half_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuously revised traffic per cell and half hour."""
-    return _replay_feeds(spark, data_dir, CellTrafficJob)
+    return _replay(spark, data_dir, CellTrafficJob).result()
 
 
 def stream_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each on-time flow with its user's position at its end."""
-    return _replay_feeds(spark, data_dir, PositionMatchJob)
+    return _replay(spark, data_dir, PositionMatchJob).result()
 
 
 def stream_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each on-time position with its user's recent history."""
-    return _replay_feeds(spark, data_dir, PositionHistoryJob)
+    return _replay(spark, data_dir, PositionHistoryJob).result()
 
 
 def stream_unlocated_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time flows that cannot be fully placed, and why."""
-    return _replay_feeds(spark, data_dir, UnlocatedFlowJob)
+    return _replay(spark, data_dir, UnlocatedFlowJob).result()
 
 
 def stream_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each user reached a gigabyte in a day."""
-    return _replay_feeds(spark, data_dir, UsageAlertJob)
+    return _replay(spark, data_dir, UsageAlertJob).result()
 
 
 def stream_handover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves into and out of each cell over a sliding hour."""
-    return _replay_feeds(spark, data_dir, HandoverRateJob)
+    return _replay(spark, data_dir, HandoverRateJob).result()
 
 
 def stream_cell_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's current head count."""
-    return _replay_feeds(spark, data_dir, CellPopulationJob)
+    return _replay(spark, data_dir, CellPopulationJob).result()
 
 
 def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's on-time and late rows per half hour of event time."""
-    return _replay_feeds(spark, data_dir, StagingJob)
+    return _replay(spark, data_dir, StagingJob).result()
 
 
 def stream_dedupe_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first on-time copy of every flow record."""
-    return _replay_feeds(spark, data_dir, DeduplicationJob)
+    return _replay(spark, data_dir, DeduplicationJob).result()
 
 
 def stream_emit_per_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slices that the slicing stage releases when stored sub-flows reach it by flow end."""
-    stored = materialize(sub_flows(*read_feeds(spark, data_dir), LIVE_LIMITS))
-    folder = scratch_folder(spark, "replay")
-    return replay(stored, SlicingStage, folder, order_by="flow_end_time").result()
+    """The slices that a second stream releases, flow by flow, from the live sub-flow table."""
+    first = _replay(spark, data_dir, SubFlowJob)
+    second = SlicingStage(first.output.read_stream(), first.folder)
+    second.finish()
+    return second.result()
 
 
 def stream_csv_feeds_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +88,6 @@ def stream_csv_feeds_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_files(lines, scratch_folder(spark, "replay")).result()
 
 
-def _replay_feeds(spark: SparkSession, data_dir: str, job: type[FeedJob]) -> DataFrame:
-    events = as_events({feed: read_table(spark, data_dir, feed.name) for feed in job.feeds})
-    return replay(events, job, scratch_folder(spark, "replay")).result()
+def _replay(spark: SparkSession, data_dir: str, job: type[FeedJob]) -> LiveJob:
+    feeds = {feed: read_table(spark, data_dir, feed.name) for feed in job.feeds}
+    return replay(feeds, job, scratch_folder(spark, "replay"))

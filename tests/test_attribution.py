@@ -11,7 +11,6 @@ from flowslice.plans.attribution import in_emit_order
 from flowslice.plans.lookups import recent_positions
 from flowslice.sources.tables import read_feeds
 from flowslice.streaming.attribution import SliceJob
-from flowslice.streaming.events import as_events
 from flowslice.streaming.replay import replay
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -166,7 +165,7 @@ def test_worked_example_live(example, tmp_path):
         feed: rows.withColumn("received_time", F.col(feed.event_time))
         for feed, rows in zip((FLOWS, POSITIONS), example)
     }
-    job = replay(as_events(delivered), SliceJob, str(tmp_path), loads=2)
+    job = replay(delivered, SliceJob, str(tmp_path), loads=2)
     assert_is_example_output(job.result())
 
 

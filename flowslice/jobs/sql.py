@@ -1,6 +1,12 @@
 """What the batch jobs return, in DuckDB SQL; see `flowslice.plans.sql`."""
 
-from flowslice.plans.sql import BOUNDED_SLICES, DEFINITIONS, OVER_ALL_ROWS, POSITION_ORDER, SELECT_SLICES
+from flowslice.plans.sql import (
+    BOUNDED_SLICES,
+    DEFINITIONS,
+    OVER_ALL_ROWS,
+    POSITION_ORDER,
+    SELECT_SLICES,
+)
 
 ON_TIME_ROWS = """
 p AS (FROM positions WHERE received_time <= arrival_time + INTERVAL 2 HOUR),
@@ -19,7 +25,7 @@ checked_lines AS MATERIALIZED (
         WHEN len(field) <> if(is_flow, 5, 3) THEN 'field_count'
         WHEN list_contains(times, '') THEN 'missing_time'
         WHEN len([t FOR t IN times IF length(t) <> 19 OR starts_with(t, '0000')
-                  OR strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM t]) > 0
+                  OR try_cast(t AS TIMESTAMP)::TEXT IS DISTINCT FROM t]) > 0
             THEN 'bad_time'
         WHEN len([id FOR id IN ids IF length(id) > 8]) > 0 THEN 'id_too_long'
         WHEN field[5] <> '' AND NOT (regexp_full_match(field[5], '[+-]?[0-9]+')

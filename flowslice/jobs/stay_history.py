@@ -47,7 +47,8 @@ class StayHistory:
             .when(F.col("changed_by") == load_id, "updated")
             .otherwise("unchanged")
         )
-        return self.table.read().select(*POSITION_KEY, "departure_time", action.alias("merge_action"))
+        stays = self.table.read().withColumn("merge_action", action)
+        return stays.select(*POSITION_KEY, "departure_time", "merge_action")
 
 
 def _relink(stays: DataFrame, load: DataFrame, load_id: str) -> DataFrame:

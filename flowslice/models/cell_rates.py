@@ -56,6 +56,7 @@ def _legs(flows: DataFrame, positions: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("bytes").cast("double")).alias("bytes"), F.count("*").alias("flows"))
     )
     whole = Window.partitionBy(*JOURNEY)
+    located_share = F.sum("seconds").over(whole) / flow_period().seconds()
     return (
         locate(journeys, positions)
         .where(F.col("cell_id").isNotNull())
@@ -67,7 +68,7 @@ def _legs(flows: DataFrame, positions: DataFrame) -> DataFrame:
             "cell_id",
             "seconds",
             (F.col("seconds") * F.col("flows")).alias("active_seconds"),
-            (F.col("flow_bytes") * F.sum("seconds").over(whole) / flow_period().seconds()).alias("located_bytes"),
+            (F.col("flow_bytes") * located_share).alias("located_bytes"),
             (F.count("*").over(whole) > 1).alias("moves"),
         )
     )

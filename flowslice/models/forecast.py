@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, HALF_HOUR, date_of, instant, shift
+from flowslice.functions.columns import sum_or_zero
 from flowslice.operators.grid import fan_out
 from flowslice.reports.cells import HALF_HOURS_PER_DAY, half_hour_of_day
 
@@ -15,7 +16,9 @@ NEARBY_HALF_HOURS = [-1, 0, 1]
 SATURDAY = 5
 
 
-def forecast_traffic(totals: DataFrame, learn_from: date, forecast_from: date, days: int) -> DataFrame:
+def forecast_traffic(
+    totals: DataFrame, learn_from: date, forecast_from: date, days: int
+) -> DataFrame:
     """Predict ``days`` days of half hours for every cell seen in the learning period.
 
     The prediction is a weighted mean of ``ln(1 + bytes)`` at that time of day and the half hours
@@ -25,33 +28,44 @@ def forecast_traffic(totals: DataFrame, learn_from: date, forecast_from: date, d
     traffic = totals.withColumn("actual_bytes", F.greatest("total_bytes", F.lit(0)))
     day = date_of("bucket_start")
     learning = traffic.where((day >= learn_from) & (day < forecast_from))
-    level, weekend = F.log1p("actual_bytes"), F.weekday(day) >= SATURDAY
-    pattern = (
-        learning.withColumn("offset", F.explode(F.lit(NEARBY_HALF_HOURS)))
-        .groupBy("cell_id", F.pmod(half_hour_of_day() + F.col("offset"), HALF_HOURS_PER_DAY).alias("slot"))
-        .agg(F.sum(F.when(weekend, level)).alias("weekends"), F.sum(F.when(~weekend, level)).alias("weekdays"))
-    )
-
-    learned_days = [learn_from + DAY * offset for offset in range((forecast_from - learn_from).days)]
-    weekend_days = sum(learned.weekday() >= SATURDAY for learned in learned_days)
-    day_counts = {"weekends": weekend_days, "weekdays": len(learned_days) - weekend_days}
-
-    def mean_level(own: str, other: str) -> Column:
-        samples = len(NEARBY_HALF_HOURS) * (day_counts[own] + OTHER_KIND_WEIGHT * day_counts[other])
-        return (F.zeroifnull(own) + OTHER_KIND_WEIGHT * F.zeroifnull(other)) / samples
-
-    expected = F.when(weekend, mean_level("weekends", "weekdays")).otherwise(mean_level("weekdays", "weekends"))
+    dates = [learn_from + DAY * offset for offset in range((forecast_from - learn_from).days)]
+    level = F.when(_is_weekend(), F.col("weekend_level")).otherwise(F.col("weekday_level"))
     start = instant(datetime.combine(forecast_from, time.min))
     return (
         fan_out(learning.select("cell_id").distinct(), days * HALF_HOURS_PER_DAY, "step")
         .withColumn("bucket_start", shift(start, F.col("step"), HALF_HOUR))
         .withColumn("slot", half_hour_of_day())
-        .join(pattern, ["cell_id", "slot"], "left")
+        .join(_daily_pattern(learning, dates), ["cell_id", "slot"], "left")
         .join(traffic.where(day >= forecast_from), ["cell_id", "bucket_start"], "left")
         .select(
             "cell_id",
             "bucket_start",
             F.zeroifnull("actual_bytes").alias("actual_bytes"),
-            F.expm1(expected).alias("forecast_bytes"),
+            F.expm1(F.zeroifnull(level)).alias("forecast_bytes"),
+        )
+    )
+
+
+def _is_weekend() -> Column:
+    return F.weekday(date_of("bucket_start")) >= SATURDAY
+
+
+def _daily_pattern(learning: DataFrame, dates: list[date]) -> DataFrame:
+    """Per cell and half hour of the day, the mean log traffic for weekends and for weekdays."""
+
+    def mean_level(weekend_weight: float, weekday_weight: float) -> Column:
+        weight = F.when(_is_weekend(), weekend_weight).otherwise(weekday_weight)
+        # Half hours without traffic have no row, so the divisor comes from the calendar.
+        weights = [weekend_weight if d.weekday() >= SATURDAY else weekday_weight for d in dates]
+        samples = sum(weights) * len(NEARBY_HALF_HOURS)
+        return sum_or_zero(weight * F.log1p("actual_bytes")) / samples
+
+    slot = F.pmod(half_hour_of_day() + F.col("offset"), HALF_HOURS_PER_DAY)
+    return (
+        learning.withColumn("offset", F.explode(F.lit(NEARBY_HALF_HOURS)))
+        .groupBy("cell_id", slot.alias("slot"))
+        .agg(
+            mean_level(1.0, OTHER_KIND_WEIGHT).alias("weekend_level"),
+            mean_level(OTHER_KIND_WEIGHT, 1.0).alias("weekday_level"),
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.operators import graph
+from flowslice.operators.grouping import bounded_groups
 from flowslice.plans.movement import handover_counts
 from flowslice.session import materialize
 
@@ -37,7 +38,7 @@ def tuning_clusters(edges: DataFrame, min_percent: int = 10) -> DataFrame:
 
 def paging_areas(edges: DataFrame, max_cells: int = 30) -> DataFrame:
     """Areas of at most ``max_cells`` cells, drawn so that few handovers cross a border."""
-    areas = graph.bounded_groups(edges, max_cells).toDF("cell_id", "paging_area_id")
+    areas = bounded_groups(edges, max_cells).toDF("cell_id", "paging_area_id")
     return _loads(edges).join(areas, "cell_id")
 
 

@@ -20,7 +20,10 @@ def activity_profiles(flows: DataFrame, positions: DataFrame, min_sub_flows: int
         split_on_grid(locate(flows, positions), sub_flow_period(), HOUR)
         .where(F.col("cell_id").isNotNull())
         .groupBy("cell_id", F.hour("bucket_start").alias("hour"))
-        .agg(F.sum(interval().milliseconds()).alias("ms"), F.count_if(F.col("bucket_index") == 0).alias("begun"))
+        .agg(
+            F.sum(interval().milliseconds()).alias("ms"),
+            F.count_if(F.col("bucket_index") == 0).alias("begun"),
+        )
     )
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(HOURS - 1)),
@@ -52,7 +55,9 @@ def cell_types(profiles: DataFrame, seed: int = 1) -> DataFrame:
         )
     )
     cells = materialize(
-        profiles.withColumns({"peak_hour": _place_of_max(F.col("profile")), "by_quarter": _place_of_max(quarters)})
+        profiles.withColumns(
+            {"peak_hour": _place_of_max(F.col("profile")), "by_quarter": _place_of_max(quarters)}
+        )
     )
     grouping, cost_to_beat = "by_quarter", grouping_cost(cells, "by_quarter")
     # Without a cost there is nothing to improve, and k-means needs two different profiles.

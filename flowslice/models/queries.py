@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from flowslice.feeds import FLOWS
 from flowslice.functions.clock import instant
-from flowslice.models import cell_rates, forecast, network, profiles, unusual_users, volumes, whereabouts
+from flowslice.models import (
+    cell_rates,
+    forecast,
+    network,
+    profiles,
+    unusual_users,
+    volumes,
+    whereabouts,
+)
 from flowslice.reports.cells import half_hour_totals
 from flowslice.session import materialize
 from flowslice.sources.tables import read_feeds, read_flows, read_positions
@@ -38,7 +46,10 @@ def plan_paging_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_cell_traffic(
-    spark: SparkSession, data_dir: str, learn_from: date = LEARN_FROM, test_from: datetime = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    learn_from: date = LEARN_FROM,
+    test_from: datetime = TEST_FROM,
 ) -> DataFrame:
     """Every cell's forecast and actual traffic for the three days from ``test_from``."""
     totals = materialize(half_hour_totals(*read_feeds(spark, data_dir)))
@@ -50,7 +61,9 @@ def cluster_cell_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cell_types(profiles.activity_profiles(*read_feeds(spark, data_dir)))
 
 
-def predict_next_cell(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def predict_next_cell(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """The cell each user is expected to move to from each cell, and how often they then did."""
     return whereabouts.predict_next_cell(read_positions(spark, data_dir), test_from)
 
@@ -61,7 +74,9 @@ def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return whereabouts.impute_cells(read_positions(spark, data_dir), held_out)
 
 
-def impute_flow_bytes(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def impute_flow_bytes(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Estimated bytes for flows with missing or negative bytes, and for the held-out flows."""
     flows = read_flows(spark, data_dir).select(*FLOWS.columns)
     is_early, volume = F.col("flow_end_time") < instant(test_from), F.col("bytes")
@@ -70,5 +85,5 @@ def impute_flow_bytes(spark: SparkSession, data_dir: str, test_from: datetime =
 
 
 def detect_unusual_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand user days that depart most from that user's normal."""
-    return unusual_users.most_unusual_days(*read_feeds(spark, data_dir))
+    """The days that depart from their user's normal, the most unusual first."""
+    return unusual_users.unusual_days(*read_feeds(spark, data_dir))

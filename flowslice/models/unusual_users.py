@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import date_of
-from flowslice.operators.ranking import top_overall
+from flowslice.operators.ordered import BLOCK, earlier_sum, scan
+from flowslice.session import materialize
 
-SIGNALS = ["positions", "cells", "unfamiliar_cells", "flows", "bytes", "night_bytes"]
+USER_DAY = ["user_id", "activity_date"]
 NIGHT_ENDS_AT_HOUR = 6
 
-# Turns a median absolute deviation into a standard deviation for normal data.
-MAD_TO_SIGMA = 1.4826
-# On the log scale. Without it, any change in a very regular user would be infinitely surprising.
-MIN_SPREAD = {signal: 1.5 if signal.endswith("bytes") else 0.4 for signal in SIGNALS}
+# The daily signals, each with the amount below which differences are just noise.
+SIGNAL_UNITS = {
+    "positions": 5,
+    "cells": 5,
+    "unfamiliar_cells": 5,
+    "flows": 5,
+    "bytes": 100_000_000,
+    "night_bytes": 100_000_000,
+}
+# A user's own variance is blended with everyone's as if by this many typical days.
+PRIOR_DAYS = 10
 
 
 def daily_signals(flows: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row of `SIGNALS` per user and active date.
+    """One row of signals per user and active date.
 
     An unfamiliar cell is one in which the user was seen on no other date.
     """
@@ -24,7 +32,7 @@ def daily_signals(flows: DataFrame, positions: DataFrame) -> DataFrame:
         positions.groupBy("user_id", "cell_id", date_of("arrival_time").alias("activity_date"))
         .count()
         .withColumn("dates_there", F.count("*").over(Window.partitionBy("user_id", "cell_id")))
-        .groupBy("user_id", "activity_date")
+        .groupBy(*USER_DAY)
         .agg(
             F.sum("count").alias("positions"),
             F.count("cell_id").alias("cells"),
@@ -37,39 +45,56 @@ def daily_signals(flows: DataFrame, positions: DataFrame) -> DataFrame:
         F.sum(volume).alias("bytes"),
         F.sum(F.when(F.hour("flow_end_time") < NIGHT_ENDS_AT_HOUR, volume)).alias("night_bytes"),
     )
-    both = movement.join(usage, ["user_id", "activity_date"], "full")
-    return both.where(F.col("user_id").isNotNull()).fillna(0)
+    return movement.join(usage, USER_DAY, "full").where(F.col("user_id").isNotNull()).fillna(0)
 
 
 def score_days(signals: DataFrame, min_days: int = 5) -> DataFrame:
-    """Score every day of the users with at least ``min_days`` days against their own normal.
+    """Score every day of the users with at least ``min_days`` days against their other days.
 
-    Each signal is compared, on a log scale, with the user's median and in units of their median
-    absolute deviation; a few odd days do not move either. The score is the length of the vector
-    of those deviations, and ``main_signal`` is its largest part.
+    Each signal is compared, on a log scale, with the user's mean and in units of their standard
+    deviation. Both leave the day itself out, so that it cannot hide behind its own effect. The
+    score is the length of the vector of deviations, and ``main_signal`` is its largest part.
     """
     own_days = Window.partitionBy("user_id", "signal")
-    level = F.log1p("observed")
-    floor = F.map_from_arrays(F.lit(list(MIN_SPREAD)), F.lit(list(MIN_SPREAD.values())))[F.col("signal")]
-    spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(level - F.col("usual"))).over(own_days), floor)
-    main = F.max(F.struct(F.abs("deviation"), "signal", "observed", "usual"))
+    readings = [
+        F.struct(F.lit(name), F.col(name).alias("observed"), F.lit(unit))
+        for name, unit in SIGNAL_UNITS.items()
+    ]
+    level, days, offset = F.log1p(F.expr("observed / unit")), F.col("days"), F.col("offset")
+    centred = materialize(
+        signals.select(*USER_DAY, F.inline(F.array(*readings)).alias("signal", "observed", "unit"))
+        .withColumn("days", F.count("*").over(own_days))
+        .withColumn("offset", level - F.avg(level).over(own_days))
+        .withColumn("squares", F.sum(offset * offset).over(own_days))
+        .where(days >= min_days)
+    )
+    # One row per signal, whatever the size of the input.
+    typical = centred.groupBy("signal").agg(F.avg(offset * offset).alias("typical_variance"))
+
+    from_others = offset * days / (days - 1)
+    others_squares = F.greatest(F.col("squares") - offset * from_others, F.lit(0.0))
+    variance = (others_squares + PRIOR_DAYS * F.col("typical_variance")) / (days - 2 + PRIOR_DAYS)
+    deviation = F.zeroifnull(F.try_divide(from_others, F.sqrt(variance)))
+    usual = F.round(F.expm1(level - from_others) * F.col("unit")).cast("long").alias("usual")
+    main = F.max(F.struct(F.abs(deviation), "signal", "observed", usual))
     return (
-        signals.unpivot(["user_id", "activity_date"], SIGNALS, "signal", "observed")
-        .repartition("user_id")
-        .withColumns({"usual": F.median(level).over(own_days), "days": F.count("*").over(own_days)})
-        .where(F.col("days") >= min_days)
-        .withColumn("deviation", (level - F.col("usual")) / spread)
-        .groupBy("user_id", "activity_date")
+        centred.join(F.broadcast(typical), "signal")
+        .groupBy(*USER_DAY)
         .agg(
-            F.round(F.sqrt(F.sum(F.pow("deviation", 2))), 6).alias("score"),
+            F.round(F.sqrt(F.sum(deviation * deviation)), 6).alias("score"),
             main["signal"].alias("main_signal"),
             main["observed"].alias("observed_value"),
-            F.round(F.expm1(main["usual"])).cast("long").alias("usual_value"),
+            main["usual"].alias("usual_value"),
         )
     )
 
 
-def most_unusual_days(flows: DataFrame, positions: DataFrame, count: int = 1000) -> DataFrame:
-    """The review queue: the highest-scoring user days, ranked from 1."""
-    scored = score_days(daily_signals(flows, positions))
-    return top_overall(scored, [F.desc("score"), "user_id", "activity_date"], count, "review_rank")
+def unusual_days(flows: DataFrame, positions: DataFrame, min_score: float = 7.0) -> DataFrame:
+    """All user days that score at least ``min_score``, ranked from 1 with the highest first."""
+    flagged = score_days(daily_signals(flows, positions)).where(F.col("score") >= min_score)
+    descending = -F.col("score")
+    queue = materialize(flagged).withColumns(
+        {"queue": F.lit(0), "descending": descending, BLOCK: F.floor(descending * 1000)}
+    )
+    ranked = scan(queue, "queue", ["descending", *USER_DAY], ahead=earlier_sum(F.lit(1)))
+    return ranked.select((F.col("ahead") + 1).alias("review_rank"), *flagged.columns)

@@ -19,8 +19,11 @@ def predict_bytes(training: DataFrame, flows: DataFrame) -> DataFrame:
     log_rate = F.log(F.col("bytes") / seconds)
     usable = training.where(flow_period().is_nonempty() & (F.col("bytes") > 0))
     overall = usable.agg(F.zeroifnull(F.avg(log_rate))).scalar()
-    per_user = usable.groupBy("user_id").agg(F.sum(log_rate).alias("log_rates"), F.count("*").alias("seen"))
-    expected = (F.zeroifnull("log_rates") + PRIOR_FLOWS * overall) / (F.zeroifnull("seen") + PRIOR_FLOWS)
+    per_user = usable.groupBy("user_id").agg(
+        F.sum(log_rate).alias("log_rates"), F.count("*").alias("seen")
+    )
+    evidence = F.zeroifnull("log_rates") + PRIOR_FLOWS * overall
+    expected = evidence / (F.zeroifnull("seen") + PRIOR_FLOWS)
     return (
         flows.where(flow_period().is_nonempty())
         .join(per_user, "user_id", "left")

@@ -29,11 +29,13 @@ def predict_next_cell(positions: DataFrame, test_from: datetime) -> DataFrame:
     origin = ["user_id", "from_cell_id"]
     moves = materialize(handovers(positions).groupBy(*origin, "to_cell_id", is_test).count())
     training = moves.where(~F.col("is_test"))
+    own = _most_common(training, origin, "to_cell_id", "own_habit")
+    common = _most_common(training, ["from_cell_id"], "to_cell_id", "common_habit")
     hits = F.when(F.col("to_cell_id") == F.col("predicted_cell_id"), F.col("count"))
     return (
         moves.where("is_test")
-        .join(_most_common(training, origin, "to_cell_id", "own_habit"), origin, "left")
-        .join(_most_common(training, ["from_cell_id"], "to_cell_id", "common_habit"), "from_cell_id", "left")
+        .join(own, origin, "left")
+        .join(common, "from_cell_id", "left")
         .withColumn("predicted_cell_id", F.coalesce("own_habit", "common_habit"))
         .groupBy(*origin, "predicted_cell_id")
         .agg(F.sum("count").alias("test_count"), sum_or_zero(hits).alias("hit_count"))
@@ -69,7 +71,8 @@ def impute_cells(positions: DataFrame, held_out: Column | None = None) -> DataFr
     )
     contexts = F.posexplode(F.array(*map(_context_key, SURROUNDINGS))).alias("level", "context")
     known = surrounded.where(F.col("cell_id").isNotNull()).withColumn("count", F.lit(1))
-    habits = _most_common(known.select("cell_id", "count", contexts), ["level", "context"], "cell_id", "habit")
+    examples = known.select("cell_id", "count", contexts)
+    habits = _most_common(examples, ["level", "context"], "cell_id", "habit")
     busiest_cell = _most_common(known, [], "cell_id", "busiest").scalar()
     level_with_habit = F.when(F.col("habit").isNotNull(), F.col("level"))
     return (
@@ -78,7 +81,8 @@ def impute_cells(positions: DataFrame, held_out: Column | None = None) -> DataFr
         .join(habits, ["level", "context"], "left")
         .groupBy("user_id", "arrival_time")
         .agg(F.min_by("habit", level_with_habit).alias("habit"))
-        .select("user_id", "arrival_time", F.coalesce("habit", busiest_cell).alias("predicted_cell_id"))
+        .withColumn("predicted_cell_id", F.coalesce("habit", busiest_cell))
+        .drop("habit")
     )
 
 

@@ -68,11 +68,13 @@ class DailyBins:
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows on quiet days and those on crowded ones."""
         listed = self._is_listed()
-        return rows.join(self.widths, listed, "left_anti"), rows.join(self.widths, listed, "left_semi")
+        quiet = rows.join(self.widths, listed, "left_anti")
+        return quiet, rows.join(self.widths, listed, "left_semi")
 
     def assign(self, rows: DataFrame, time: ColumnOrName) -> DataFrame:
         """Replace the day by the `BIN` that holds ``time``."""
-        return self._binned(rows, {"_first": bucket_number(time, SECOND)}, _bin_of("_first")).drop("_first")
+        seconds = {"_second": bucket_number(time, SECOND)}
+        return self._binned(rows, seconds, _bin_of("_second")).drop("_second")
 
     def cover(self, rows: DataFrame, period: Period, begins: str = "_begins") -> DataFrame:
         """Replace the day by each `BIN` of it that the period overlaps, one row per bin.
@@ -85,7 +87,8 @@ class DailyBins:
         }
         first = _bin_of(f"greatest(_first, {_DAY_START})")
         last = f"least(_last, {_DAY_START} + {_DAY_SECONDS - 1})"
-        bins = f"explode(if(_width IS NULL, array({_DAY_START}), sequence({first}, {last}, _width)))"
+        narrow = f"sequence({first}, {last}, _width)"
+        bins = f"explode(if(_width IS NULL, array({_DAY_START}), {narrow}))"
         binned = self._binned(rows, seconds, bins)
         return binned.selectExpr("* EXCEPT (_first, _last)", f"_first >= {BIN} AS {begins}")
 

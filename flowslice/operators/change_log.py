@@ -76,13 +76,14 @@ class ChangeLog:
         periods = self._bins.cover(self._periods_by_day(asked), validity()).select(
             F.col(self.key).alias("_key"), F.col(BIN).alias("_period_bin"), *added
         )
+        same_bin = F.expr(f"`{self.key}` = _key AND {BIN} = _period_bin")
         for prefix, time in times.items():
-            matches = F.expr(f"`{self.key}` = _key AND {BIN} = _period_bin") & validity().contains(time)
+            matches = same_bin & validity().contains(time)
             if tolerance is not None:
                 matches &= F.col(time) - F.col("valid_from") <= F.lit(tolerance)
             facts = (
                 self._bins.assign(facts.withColumn(DAY_NUMBER, days[time]), time)
-                .join(periods, matches, how)
+                .join(periods.hint("merge"), matches, how)
                 .select(*facts.columns, *(F.col(name).alias(prefix + name) for name in added))
             )
         return facts
@@ -92,7 +93,9 @@ class ChangeLog:
         by_day = list_by_day(self._keyed(facts), period)
         return self._join(by_day, self._periods_by_day(by_day), period)
 
-    def changes_during(self, facts: DataFrame, period: Period, depth: int | None = None) -> DataFrame:
+    def changes_during(
+        self, facts: DataFrame, period: Period, depth: int | None = None
+    ) -> DataFrame:
         """Like `during`, but in a form that lets callers rank the log rows of each fact.
 
         Identical facts are joined once and get a number of ``copies``. A change that another
@@ -113,13 +116,18 @@ class ChangeLog:
     @cached_property
     def _dated(self) -> DataFrame:
         day = bucket_number(self.time, DAY).alias(DAY_NUMBER)
-        return self._keyed(self.rows).select(F.col(self.time).alias("valid_from"), self.key, day, self.value)
+        valid_from = F.col(self.time).alias("valid_from")
+        return self._keyed(self.rows).select(valid_from, self.key, day, self.value)
 
     @cached_property
     def _days(self) -> DataFrame:
-        """One row per key and day. The bins and the calendar use the same columns and one scan."""
+        """One row per key and day, for the bins and the calendar.
+
+        The filter names both totals so that neither use prunes one, and Spark scans the log once.
+        """
         totals = F.count("*").alias("count"), F.min("valid_from").alias("_opens")
-        return self._dated.groupBy(self.key, DAY_NUMBER).agg(*totals).where("count > 0 AND _opens IS NOT NULL")
+        days = self._dated.groupBy(self.key, DAY_NUMBER).agg(*totals)
+        return days.where("count > 0 AND _opens IS NOT NULL")
 
     @cached_property
     def _bins(self) -> DailyBins:
@@ -136,23 +144,25 @@ class ChangeLog:
     def _periods_by_day(self, asked: DataFrame | None = None) -> DataFrame:
         return self._changes_by_day(asked).where(validity().is_nonempty()).drop("change_count")
 
-    def _changes_by_day(self, asked: DataFrame | None = None, depth: int | None = None) -> DataFrame:
+    def _changes_by_day(self, asked: DataFrame | None, depth: int | None = None) -> DataFrame:
         """Each change under its own day, and under each day in ``asked`` that it lasts into.
 
         Listing on demand keeps open periods and long silences from being spread over days that
         nobody looks at.
         """
         quiet, crowded = self._bins.split(self._dated)
-        instants = crowded.groupBy("valid_from", self.key, DAY_NUMBER).agg(F.max(self.value), F.count("*"))
+        instants = crowded.groupBy("valid_from", self.key, DAY_NUMBER).agg(
+            F.max(self.value), F.count("*")
+        )
         in_day = Window.partitionBy(self.key, DAY_NUMBER).orderBy("valid_from", self.value)
         later = {"valid_to": F.lead("valid_from").over(in_day)}
         if depth is not None:
             later["_buried_at"] = F.lead("valid_from", depth).over(in_day)
         changes = quiet.selectExpr("*", "1L AS change_count").union(instants).withColumns(later)
-        closes_day = F.expr(f"`{self.key}` = _key AND {DAY_NUMBER} = _from_day AND valid_to IS NULL")
+        closes_day = f"`{self.key}` = _key AND {DAY_NUMBER} = _from_day AND valid_to IS NULL"
         # The window leaves the rows partitioned and sorted just as a merge join needs them.
         return (
-            changes.join(self._calendar(asked).hint("merge"), closes_day, "left")
+            changes.join(self._calendar(asked).hint("merge"), F.expr(closes_day), "left")
             .withColumns(
                 {
                     "valid_to": F.coalesce("valid_to", "_next_change"),

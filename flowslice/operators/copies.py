@@ -25,7 +25,8 @@ def restore_copies(counted: DataFrame, spread_by: list[str]) -> DataFrame:
     Copies are dealt out in lots, so a row with billions of them is expanded by many tasks.
     The first lots of rows that agree in ``spread_by`` end up in the same partition.
     """
-    lots = fan_out(counted, quotient(F.col("copies") + (COPIES_PER_LOT - 1), COPIES_PER_LOT), "_lot")
+    lot_count = quotient(F.col("copies") + (COPIES_PER_LOT - 1), COPIES_PER_LOT)
+    lots = fan_out(counted, lot_count, "_lot")
     first = F.col("_lot") * COPIES_PER_LOT
     last = F.least(first + COPIES_PER_LOT, F.col("copies")) - 1
     return (

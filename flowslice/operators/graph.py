@@ -1,13 +1,12 @@
-"""Graph algorithms on an edge table with the columns ``src``, ``dst`` and ``weight``.
+"""Graph algorithms on an edge table with the columns ``src``, ``dst`` and a positive ``weight``.
 
 Each iteration is a few joins and aggregates, so a hub's edges are combined in every task before
 they meet. Lineage is cut with reliable checkpoints.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.operators.ranking import top_per_group
 from flowslice.session import materialize
 
 STEPS_PER_CHECK = 5
@@ -16,19 +15,20 @@ STEPS_PER_CHECK = 5
 def degrees(edges: DataFrame) -> DataFrame:
     """Per ``node``, the weight of its incoming and of its outgoing edges."""
     ends = F.posexplode(F.array("src", "dst")).alias("incoming", "node")
-    return edges.select(ends, "weight").groupBy("node").agg(
-        F.sum(F.col("weight") * F.col("incoming")).alias("in_weight"),
-        F.sum(F.col("weight") * (1 - F.col("incoming"))).alias("out_weight"),
+    return (
+        edges.select(ends, "weight")
+        .groupBy("node")
+        .agg(
+            F.sum(F.col("weight") * F.col("incoming")).alias("in_weight"),
+            F.sum(F.col("weight") * (1 - F.col("incoming"))).alias("out_weight"),
+        )
     )
 
 
 def undirected(edges: DataFrame) -> DataFrame:
-    """One edge per pair of different nodes, from the smaller, with both directions' weight."""
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
+    """One edge per pair of nodes, from the smaller, with the weight of both directions."""
+    smaller, larger = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return edges.groupBy(smaller, larger).agg(F.sum("weight").alias("weight"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -46,17 +46,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         .select("node", "dst", share.alias("share"))
         .union(nodes.select("node", "node", F.lit(0.0)))
     )
+    step = [
+        (1 - damping + F.sum(F.col("share") * F.col("value"))).alias("value"),
+        F.max(F.when(F.col("node") == F.col("dst"), F.col("value"))).alias("before"),
+    ]
+    greatest_change = F.max(F.abs(F.col("value") - F.col("before")))
     values = nodes.select("node", F.lit(1.0).alias("value"))
     while True:
         for _ in range(STEPS_PER_CHECK):
-            values = transitions.join(values, "node").groupBy("dst").agg(
-                (1 - damping + F.sum(F.col("share") * F.col("value"))).alias("value"),
-                F.max(F.when(F.col("node") == F.col("dst"), F.col("value"))).alias("before"),
-            ).withColumnRenamed("dst", "node")
+            values = transitions.join(values, "node").groupBy("dst").agg(*step)
+            values = values.withColumnRenamed("dst", "node")
         values = materialize(values)
-        total, change = values.agg(F.sum("value"), F.max(F.abs(F.col("value") - F.col("before")))).first()
+        total, change = values.agg(F.sum("value"), greatest_change).first()
         if total is None or change <= (1 - damping) * tolerance / (2 + tolerance):
-            return nodes.join(values.select("node", (F.col("value") / total).alias("score")), "node")
+            scores = values.select("node", (F.col("value") / total).alias("score"))
+            return nodes.join(scores, "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,48 +69,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), which need few iterations even for long chains.
     """
-    links = materialize(undirected(edges).select(F.col("dst").alias("node"), F.col("src").alias("root")))
+    pairs = undirected(edges).where(F.col("src") != F.col("dst"))
+    links = materialize(pairs.select(F.col("dst").alias("node"), F.col("src").alias("root")))
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
-def bounded_groups(edges: DataFrame, max_size: int, negligible: float = 0.01) -> DataFrame:
-    """Put each ``node`` in a ``group`` of at most ``max_size``, keeping heavy edges inside groups.
-
-    Groups start as single nodes, and each picks the neighbour that it shares most weight with
-    and fits together with. Two groups that pick each other merge, and take in those that picked
-    them while there is room. This repeats on the contracted graph until the weight that could
-    still be gained is a ``negligible`` share of what has been. A group is named by its smallest node.
-    """
-    members = degrees(edges).select("node", F.col("node").alias("group"))
-    between = materialize(undirected(edges).select(_sized("src"), _sized("dst"), "weight"))
-    gained, attainable = 0, between.agg(F.sum("weight")).first()[0] or 0
-    while attainable > negligible * gained:
-        merges = materialize(_merges(between, max_size))
-        renamed = merges.select(F.col("old.name").alias("group"), F.col("new.name").alias("new_name"))
-        members = members.join(renamed, "group", "left").select(
-            "node", F.coalesce("new_name", "group").alias("group")
-        )
-        contracted = materialize(_contract(between, merges, max_size))
-        inside = F.col("src") == F.col("dst")
-        weights = dict(contracted.groupBy(inside).agg(F.sum("weight")).collect())
-        gained, attainable = gained + weights.get(True, 0), weights.get(False, 0)
-        between = contracted.where(~inside)
-    return members
-
-
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a root has only that one link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    counted = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
-    return counted.where("has_root = 1 AND links > 1").isEmpty()
+    return (
+        links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
+        .groupBy("end")
+        .agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+        .where("has_root = 1 AND links > 1")
+        .isEmpty()
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return links.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    new_root = F.coalesce("smallest", "root").alias("root")
+    return links.join(smallest, "root", "left").select("node", new_root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -114,47 +99,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     linked = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return links.join(smallest, "node").select(linked, "smallest").toDF("node", "root").distinct()
-
-
-def _sized(node: str):
-    return F.struct(F.col(node).alias("name"), F.lit(1).cast("long").alias("size")).alias(node)
-
-
-def _merges(between: DataFrame, max_size: int) -> DataFrame:
-    """The ``new`` group of every ``old`` one that takes part in a merge."""
-    # Hashing breaks ties without lining up equal edges into one long chain of picks.
-    appeal = F.struct("weight", F.xxhash64("src", "dst").alias("draw"), "src", "dst")
-    picks = (
-        between.select(F.explode(F.array("src", "dst")).alias("old"), appeal.alias("edge"))
-        .groupBy("old")
-        .agg(F.max("edge").alias("edge"))
-    )
-    cores = (
-        picks.groupBy("edge")
-        .count()
-        .where("count = 2")
-        .select(F.explode(F.array("edge.src", "edge.dst")).alias("picked"), F.col("edge.src").alias("core"))
-    )
-    picked = F.when(F.col("old") == F.col("edge.src"), F.col("edge.dst")).otherwise(F.col("edge.src"))
-    order = [F.desc("edge"), "old"]
-    queue = Window.partitionBy("core").orderBy(*order)
-    merged = Window.partitionBy("core")
-    new = F.struct(F.min("old.name").over(merged).alias("name"), F.sum("old.size").over(merged).alias("size"))
-    return (
-        top_per_group(picks.withColumn("picked", picked).join(cores, "picked"), ["core"], order, max_size, "place")
-        .withColumn("filled", F.sum("old.size").over(queue))
-        .where(F.col("filled") <= max_size)
-        .select("old", new.alias("new"))
-    )
-
-
-def _contract(between: DataFrame, merges: DataFrame, max_size: int) -> DataFrame:
-    """The edges after ``merges``: loops for those now inside a group, and those that still fit."""
-    for end in ("src", "dst"):
-        between = between.join(merges.toDF(end, "new"), end, "left").withColumn(end, F.coalesce("new", end)).drop("new")
-    fits = F.col("src.size") + F.col("dst.size") <= max_size
-    return (
-        between.where(fits | (F.col("src") == F.col("dst")))
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )

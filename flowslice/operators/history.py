@@ -15,7 +15,14 @@ from flowslice.functions.columns import quotient
 from flowslice.operators.change_log import ChangeLog
 from flowslice.operators.copies import count_copies, restore_copies
 from flowslice.operators.grid import fan_out
-from flowslice.operators.ordered import BLOCK, earlier_sum, following, is_split, scan, with_time_blocks
+from flowslice.operators.ordered import (
+    BLOCK,
+    earlier_sum,
+    following,
+    is_split,
+    scan,
+    with_time_blocks,
+)
 from flowslice.session import materialize
 
 
@@ -37,7 +44,7 @@ class HistoryColumns:
 
 
 def blocked_changes(log: ChangeLog) -> DataFrame:
-    """The log cut into blocks for `scan`. A hot key's identical rows become one, with ``copies``."""
+    """The log cut into blocks for `scan`, with a hot key's identical rows counted in ``copies``."""
     rows = log.rows.where(F.col(log.key).isNotNull()).select(log.key, log.time, log.value)
     blocked = with_time_blocks(rows, log.key, log.time, sized_by=rows)
     quiet = blocked.where(~is_split()).selectExpr("*", "1L AS copies")
@@ -54,13 +61,14 @@ def number_changes(log: ChangeLog) -> DataFrame:
         after=following(log.time),
     )
     is_last_copy = F.col("copy_index") == F.col("copies") - 1
+    next_time = F.when(is_last_copy, F.col("after")[log.time]).otherwise(F.col(log.time))
     quiet = ordered.where(~is_split()).selectExpr("*", "0L AS copy_index")
     return quiet.union(restore_copies(ordered.where(is_split()), [log.key, log.time])).select(
         log.key,
         log.time,
         log.value,
         (F.col("before") + F.col("copy_index") + 1).alias("change_no"),
-        F.when(is_last_copy, F.col("after")[log.time]).otherwise(F.col(log.time)).alias("next_time"),
+        next_time.alias("next_time"),
     )
 
 
@@ -100,8 +108,10 @@ def history_as_of(
     return (
         newest.withColumn("_page", F.explode(F.array(last_page - 1, last_page)))
         .join(numbered.withColumn("_page", quotient("change_no", depth)), [log.key, "_page"])
-        .where(rank.between(0, depth - 1) & (F.col("valid_from") - F.col(log.time) <= F.lit(within)))
-        .select(*facts.columns, rank.cast("int").alias("history_rank"), log.value, log.time, "next_time")
+        .where(rank.between(0, depth - 1))
+        .where(F.col("valid_from") - F.col(log.time) <= F.lit(within))
+        .withColumn("history_rank", rank.cast("int"))
+        .select(*facts.columns, "history_rank", log.value, log.time, "next_time")
     )
 
 
@@ -155,7 +165,8 @@ def unpivot_history(wide: DataFrame, columns: HistoryColumns, value: str, time:
 
     A place is unused when its time is null; a null value with a time is a real entry.
     """
-    places = F.arrays_zip(F.array(*columns.values).alias(value), F.array(*columns.times).alias(time))
+    values, times = F.array(*columns.values).alias(value), F.array(*columns.times).alias(time)
+    places = F.arrays_zip(values, times)
     others = [name for name in wide.columns if name not in {*columns.values, *columns.times}]
     return (
         wide.select(*others, F.posexplode(places).alias("history_rank", "_place"))

@@ -69,7 +69,8 @@ def with_time_blocks(rows: DataFrame, key: str, time: str, sized_by: DataFrame)
 
     Rows are counted in ``sized_by``, normally the table that ``rows`` was derived from.
     """
-    widths = bin_widths(sized_by.groupBy(key).count(), F.xxhash64(key), NOMINAL_SPAN, ROWS_PER_BLOCK)
+    counts = sized_by.groupBy(key).count()
+    widths = bin_widths(counts, F.xxhash64(key), NOMINAL_SPAN, ROWS_PER_BLOCK)
     block = F.coalesce(quotient(epoch_seconds(time), F.col("_width")), F.lit(WHOLE_KEY))
     return rows.join(widths, F.xxhash64(key) == F.col("_slot"), "left").select(
         *rows.columns, block.alias(BLOCK)

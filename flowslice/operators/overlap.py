@@ -38,9 +38,10 @@ def join_on_bins(
     left: DataFrame, right: DataFrame, left_period: Period, right_period: Period, bins: DailyBins
 ) -> DataFrame:
     """Pair, once each, the rows that share a bin. Both sides are already listed by day."""
+    # Spark's size estimates leave out the repeats per bin, so neither side may be broadcast.
     return (
         bins.cover(left, left_period, "_left_begins")
-        .join(bins.cover(right, right_period, "_right_begins"), [bins.key, BIN])
+        .join(bins.cover(right, right_period, "_right_begins").hint("merge"), [bins.key, BIN])
         .where("_left_begins OR _right_begins")
         .drop(BIN, "_left_begins", "_right_begins")
     )

@@ -76,9 +76,10 @@ def merge_periods(rows: DataFrame, key: str, period: Period, **sums: Column) ->
 def daily_peaks(rows: DataFrame, key: str, period: Period) -> DataFrame:
     """Per key and ``date``, the most periods open at once (``peak``) and when that first was."""
     by_day = split_on_grid(_usable(rows, key, period), period, DAY)
-    so_far = Window.partitionBy(key, "date").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    dated = by_day.withColumn("date", date_of("bucket_start"))
+    so_far = Window.partitionBy(key, "date").orderBy("time")
     return (
-        _ends_per_instant(by_day.withColumn("date", date_of("bucket_start")), [key, "date"], interval())
+        _ends_per_instant(dated, [key, "date"], interval())
         .withColumn("open", F.sum(F.col("starts") - F.col("ends")).over(so_far))
         .groupBy(key, "date")
         .agg(

@@ -37,7 +37,7 @@ SLICE_COLUMNS = [field.split()[0] for field in SLICE_SCHEMA.split(", ")]
 SLICE_ORDER = ["rowtime", "flow_id", "interval_start_time"]
 
 # The flow key with its end time first: sorts are faster when the leading column rarely ties.
-BY_FLOW = FLOW_KEY[::-1]
+BY_FLOW = ["flow_end_time", "flow_id", "user_id"]
 
 
 @dataclass(frozen=True)
@@ -180,7 +180,10 @@ def cut_into_slices(
 def name_slices(slices: DataFrame) -> DataFrame:
     """Add a slice's lineage id and its event time, which is the end of its flow."""
     return slices.withColumns(
-        {"flow_interval": lineage_id("sub_flow_id", "bucket_index"), "rowtime": F.col("flow_end_time")}
+        {
+            "flow_interval": lineage_id("sub_flow_id", "bucket_index"),
+            "rowtime": F.col("flow_end_time"),
+        }
     )
 
 
@@ -197,9 +200,10 @@ def slice_table(
         .orderBy("interval_start_time", "flow_start_time", "flow_bytes")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    all_copies_bytes = F.col("interval_bytes") * F.col("copies")
     distinct_slices = (
         name_slices(cut_into_slices(counted, grid, max_buckets))
-        .withColumn("cumulative_bytes", F.sum(F.col("interval_bytes") * F.col("copies")).over(so_far))
+        .withColumn("cumulative_bytes", F.sum(all_copies_bytes).over(so_far))
         .select(*SLICE_COLUMNS, "copies")
     )
     still_to_come = (F.col("copies") - 1 - F.col("copy_index")) * F.zeroifnull("interval_bytes")

@@ -84,7 +84,11 @@ def prorate_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow's bytes shared among its stays alone, without the clock grid."""
     share = prorate("flow_bytes", attribution.sub_flow_period().milliseconds(), "flow_ms")
     return attribution.locate(*read_feeds(spark, data_dir)).select(
-        *FLOW_KEY, "cell_id", "sub_flow_start_time", "sub_flow_end_time", share.alias("sub_flow_bytes")
+        *FLOW_KEY,
+        "cell_id",
+        "sub_flow_start_time",
+        "sub_flow_end_time",
+        share.alias("sub_flow_bytes"),
     )
 
 
@@ -121,7 +125,11 @@ def clip_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_flows(spark, data_dir)
         .where(part.is_nonempty())
-        .select(*FLOW_KEY, part.start.alias("clipped_start_time"), part.milliseconds().alias("clipped_ms"))
+        .select(
+            *FLOW_KEY,
+            part.start.alias("clipped_start_time"),
+            part.milliseconds().alias("clipped_ms"),
+        )
     )
 
 
@@ -142,7 +150,8 @@ def floor_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_by_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time up to which the live job attributes each flow if its user does not move."""
-    horizon = clock.shift(clock.floor_to_grid("flow_start_time"), LIVE_LIMITS.max_buckets, HALF_HOUR)
+    first_bucket = clock.floor_to_grid("flow_start_time")
+    horizon = clock.shift(first_bucket, LIVE_LIMITS.max_buckets, HALF_HOUR)
     return read_flows(spark, data_dir).select(*FLOW_KEY, horizon.alias("attributable_until"))
 
 

@@ -73,10 +73,11 @@ def busy_hours(totals: DataFrame) -> DataFrame:
 
     starts = F.sequence(F.lit(0), F.lit(HALF_HOURS_PER_DAY - 2))
     busy_slot = F.array_position("hours", F.array_max("hours")) - 1
+    midnight = F.col("traffic_date").cast("timestamp_ntz")
     return days.withColumn("hours", F.transform(starts, hour_from)).select(
         "cell_id",
         "traffic_date",
-        shift(F.col("traffic_date").cast("timestamp_ntz"), busy_slot, HALF_HOUR).alias("busy_start"),
+        shift(midnight, busy_slot, HALF_HOUR).alias("busy_start"),
         F.array_max("hours").alias("busy_bytes"),
         "day_bytes",
     )
@@ -109,7 +110,8 @@ def top_cells(totals: DataFrame, count: int = 10) -> DataFrame:
 def congestion_episodes(totals: DataFrame, cells: DataFrame, load_percent: int = 80) -> DataFrame:
     """Unbroken runs of half hours in which a cell carried at least this share of its capacity."""
     planned = cells.where(F.col("capacity_bytes") > 0).select("cell_id", "capacity_bytes")
-    carried, capacity = (F.col(name).cast("decimal(19,0)") for name in ("total_bytes", "capacity_bytes"))
+    carried = F.col("total_bytes").cast("decimal(19,0)")
+    capacity = F.col("capacity_bytes").cast("decimal(19,0)")
     place = F.row_number().over(Window.partitionBy("cell_id").orderBy("bucket_start"))
     return (
         totals.join(planned, "cell_id")
@@ -127,7 +129,7 @@ def congestion_episodes(totals: DataFrame, cells: DataFrame, load_percent: int =
 
 
 def traffic_anomalies(totals: DataFrame, spreads: int = 10, min_days: int = 7) -> DataFrame:
-    """Half hours more than ``spreads`` median absolute deviations from that time of day's median."""
+    """Half hours over ``spreads`` median absolute deviations from that time of day's median."""
     same_time = Window.partitionBy("cell_id", "time_of_day")
 
     def lower_median(value: Column) -> Column:

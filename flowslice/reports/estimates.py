@@ -62,7 +62,9 @@ def returning_users(positions: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def throughput_quantiles(flows: DataFrame, positions: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def throughput_quantiles(
+    flows: DataFrame, positions: DataFrame, rank_error: float = 0.001
+) -> DataFrame:
     """The slow, typical and fast data rates, in bytes per second, of the flows in each cell."""
     rate = F.col("flow_bytes") / (F.col("flow_ms") / 1000)
     quantiles = F.percentile_approx(rate, list(RATE_QUANTILES.values()), round(1 / rank_error))

@@ -24,14 +24,11 @@ def disorder_profile(rows: DataFrame, feed: Feed, waits: Sequence[int] = WAIT_MI
     )
     fronts = scan(deliveries, "feed", ["received_time"], front=earlier_max("newest"))
     lag = F.col("front") - F.col(feed.event_time)
-    per_user = (
-        rows.join(fronts, "received_time")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.count_if(lag > F.lit(timedelta(minutes=wait))).alias(f"behind_{wait}") for wait in waits),
-        )
-    )
+    behind = [
+        F.count_if(lag > F.lit(timedelta(minutes=wait))).alias(f"behind_{wait}") for wait in waits
+    ]
+    lagged = rows.join(fronts, "received_time")
+    per_user = lagged.groupBy("user_id").agg(F.count("*").alias("rows"), *behind)
     per_wait = [
         F.struct(
             F.lit(wait).alias("wait_minutes"),
@@ -66,7 +63,8 @@ def _position_issues(positions: DataFrame, cells: DataFrame) -> DataFrame:
             F.when(in_conflict, F.sum("copies")).alias("conflicting_cell"),
         )
     )
-    return _per_date(per_instant, POSITIONS, {name: F.col(name) for name in [*issues, "conflicting_cell"]})
+    counts = {name: F.col(name) for name in [*issues, "conflicting_cell"]}
+    return _per_date(per_instant, POSITIONS, counts)
 
 
 def _flow_issues(flows: DataFrame, positions: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def broken_assumptions(
     """The flows that break an assumption of the live job or lose time under its limits."""
     flow = flow_period()
     flags = {
-        "no_start_position": F.col("first_arrival").isNull() | (F.col("first_arrival") > flow.start),
+        "no_start_position": F.isnull("first_arrival") | (F.col("first_arrival") > flow.start),
         "stale_position": F.col("last_arrival").isNotNull()
         & (flow.end - F.col("last_arrival") > F.lit(limits.history)),
         "too_many_positions": F.col("positions") > limits.max_positions,
@@ -87,13 +87,14 @@ def limit_costs(
         _greatest_where(max_buckets, lambda limit: F.col("bucket_index") >= limit),
         _greatest_where(history_hours, lambda limit: F.col("history_age") > F.lit(limit * HOUR)),
     ]
-    slice_labels, flow_labels = ([f"{of}_{name}" for name in LIMIT_NAMES] for of in ("slice", "flow"))
+    slice_labels = [f"slice_{name}" for name in LIMIT_NAMES]
+    flow_labels = [f"flow_{name}" for name in LIMIT_NAMES]
     in_flow = Window.partitionBy(*FLOW_ROW)
     is_last_slice = F.col("interval_end_time") == F.col("flow_end_time")
     per_label = (
         cut_into_slices(ranked_stays(flows, positions))
         .withColumns(dict(zip(slice_labels, worst)))
-        .withColumns({name: F.max(own).over(in_flow) for name, own in zip(flow_labels, slice_labels)})
+        .withColumns(dict(zip(flow_labels, (F.max(own).over(in_flow) for own in slice_labels))))
         .groupBy(*slice_labels, *flow_labels)
         .agg(
             F.sum("copies").alias("slices"),
@@ -131,7 +132,9 @@ def _outcome_per_flow(flows: DataFrame, positions: DataFrame, limits: Limits) ->
         flows.where(flow_period().is_nonempty())
         .withColumnRenamed("bytes", "flow_bytes")
         .select(*FLOW_ROW, F.lit(1).alias("copies"))
-        .unionByName(stays.select(*FLOW_ROW, "valid_from", met.alias("met")), allowMissingColumns=True)
+        .unionByName(
+            stays.select(*FLOW_ROW, "valid_from", met.alias("met")), allowMissingColumns=True
+        )
         .unionByName(
             kept.select(*FLOW_ROW, interval().milliseconds().alias("ms"), "interval_bytes"),
             allowMissingColumns=True,

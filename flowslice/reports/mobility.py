@@ -56,7 +56,8 @@ def implausible_moves(
     finite = [F.abs(name) < float("inf") for name in ("x_km", "y_km")]
     places = cells.where(finite[0] & finite[1]).select("cell_id", "x_km", "y_km")
     dx, dy = F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y")
-    reach_km = duration_seconds("from_arrival_time", "handover_time") * max_kmh / HOUR.total_seconds()
+    seconds = duration_seconds("from_arrival_time", "handover_time")
+    reach_km = seconds * max_kmh / HOUR.total_seconds()
     implausible_km = F.when((F.col("km") > min_km) & (F.col("km") > reach_km), F.col("km"))
     return (
         handovers(positions)
@@ -73,9 +74,11 @@ def implausible_moves(
     )
 
 
-def trip_matrix(positions: DataFrame, cells: DataFrame, min_stop: timedelta = HALF_HOUR) -> DataFrame:
+def trip_matrix(
+    positions: DataFrame, cells: DataFrame, min_stop: timedelta = HALF_HOUR
+) -> DataFrame:
     """Trips between consecutive stops, by origin area, destination area and hour of departure."""
-    is_stop = F.col("exit_time").isNull() | (F.col("exit_time") - F.col("entry_time") >= F.lit(min_stop))
+    is_stop = F.isnull("exit_time") | (F.col("exit_time") - F.col("entry_time") >= F.lit(min_stop))
     stops = materialize(
         visits(positions)
         .where(F.col("cell_id").isNotNull() & is_stop)
@@ -89,7 +92,8 @@ def trip_matrix(positions: DataFrame, cells: DataFrame, min_stop: timedelta = HA
         trips.withColumn("origin_cell_id", F.col("origin.cell_id"))
         .join(areas.toDF("origin_cell_id", "origin_area_id"), "origin_cell_id")
         .join(areas.toDF("cell_id", "destination_area_id"), "cell_id")
-        .groupBy("origin_area_id", "destination_area_id", F.hour("origin.exit_time").alias("departure_hour"))
+        .withColumn("departure_hour", F.hour("origin.exit_time"))
+        .groupBy("origin_area_id", "destination_area_id", "departure_hour")
         .agg(
             F.count("*").alias("trip_count"),
             F.count_distinct("user_id").alias("user_count"),

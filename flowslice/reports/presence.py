@@ -40,7 +40,8 @@ def day_night_population(positions: DataFrame) -> DataFrame:
         return F.min_by("cell_id", longest_first)
 
     def seconds_in(hours: dict[str, int]) -> Column:
-        return F.sum(_seconds_until("departure_time", **hours) - _seconds_until("arrival_time", **hours))
+        on_arrival = _seconds_until("arrival_time", **hours)
+        return F.sum(_seconds_until("departure_time", **hours) - on_arrival)
 
     per_user = (
         observed_stays(positions)

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowslice.feeds import FLOWS, POSITIONS
 from flowslice.plans.movement import visits
-from flowslice.reports import alarms, cells, estimates, feed_health, losses, mobility, presence, tariffs, users
+from flowslice.reports import (
+    alarms,
+    cells,
+    estimates,
+    feed_health,
+    losses,
+    mobility,
+    presence,
+    tariffs,
+    users,
+)
 from flowslice.session import materialize, scratch_folder
 from flowslice.sources.tables import read_feeds, read_flows, read_positions, read_table
 

@@ -141,7 +141,9 @@ SELECT cell_id, peak_time::DATE AS traffic_date, count(*) AS peak_flows, peak_ti
 FROM moments JOIN slices USING (cell_id, bucket_start)
 WHERE interval_start_time <= peak_time AND peak_time < interval_end_time
 GROUP BY cell_id, peak_time
-QUALIFY row_number() OVER (PARTITION BY cell_id, traffic_date ORDER BY peak_flows DESC, peak_time) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY cell_id, traffic_date ORDER BY peak_flows DESC, peak_time
+) = 1
 """
 
 TOP_USERS = f"""{OVER_ALL_ROWS},
@@ -151,7 +153,7 @@ per_user AS (
 )
 SELECT cell_id, row_number() OVER (w ORDER BY user_bytes DESC, user_id)::INT AS user_rank,
        user_id, user_bytes,
-       CASE WHEN sum(user_bytes) OVER w > 0 THEN user_bytes / sum(user_bytes) OVER w END AS byte_share
+       if(sum(user_bytes) OVER w > 0, user_bytes / sum(user_bytes) OVER w, NULL) AS byte_share
 FROM per_user WINDOW w AS (PARTITION BY cell_id) QUALIFY user_rank <= 5
 """
 
@@ -196,7 +198,8 @@ FROM alarms LEFT JOIN present USING (alarm_id) LEFT JOIN active USING (alarm_id)
 
 RUNNING_USAGE = f"""{OVER_ALL_ROWS}
 SELECT user_id, bucket_start, coalesce(sum(interval_bytes), 0)::BIGINT AS bucket_bytes,
-       sum(bucket_bytes) OVER (PARTITION BY user_id, bucket_start::DATE ORDER BY bucket_start)::BIGINT
+       sum(bucket_bytes)
+           OVER (PARTITION BY user_id, bucket_start::DATE ORDER BY bucket_start)::BIGINT
            AS day_bytes_so_far,
        sum(bucket_bytes) OVER (PARTITION BY user_id ORDER BY bucket_start)::BIGINT
            AS total_bytes_so_far
@@ -323,7 +326,8 @@ moves AS (
     FROM handovers JOIN places a ON a.cell_id = from_cell_id JOIN places b ON b.cell_id = to_cell_id
 )
 SELECT user_id, move_date, count(*) AS measured_moves,
-       count(*) FILTER (implausible) AS implausible_count, max(km) FILTER (implausible) AS longest_km
+       count(*) FILTER (implausible) AS implausible_count,
+       max(km) FILTER (implausible) AS longest_km
 FROM moves GROUP BY ALL HAVING implausible_count > 0
 """
 
@@ -429,7 +433,8 @@ WITH lags AS (
         PARTITION BY feed ORDER BY received_time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
     ) - event_time AS behind
     FROM (
-        SELECT 'positions' AS feed, user_id, arrival_time AS event_time, received_time FROM positions
+        SELECT 'positions' AS feed, user_id, arrival_time AS event_time, received_time
+        FROM positions
         UNION ALL SELECT 'flows', user_id, flow_end_time, received_time FROM flows
     )
 )

@@ -13,8 +13,10 @@ from flowslice.plans.attribution import cut_into_slices, locate, sub_flow_period
 from flowslice.session import materialize
 
 
-def traffic_by_tariff(flows: DataFrame, positions: DataFrame, tariff_changes: DataFrame) -> DataFrame:
-    """Each cell's daily volume per tariff. Flows are cut at moves, tariff changes and half hours."""
+def traffic_by_tariff(
+    flows: DataFrame, positions: DataFrame, tariff_changes: DataFrame
+) -> DataFrame:
+    """Each cell's daily volume per tariff. Flows are cut at moves, changes and half hours."""
     bounds = ["sub_flow_start_time", "sub_flow_end_time"]
     located = materialize(
         locate(flows, positions).select("user_id", "cell_id", "flow_bytes", "flow_ms", *bounds)

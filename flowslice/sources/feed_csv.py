@@ -86,7 +86,8 @@ def _all_lines(
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     stamp = F.regexp_extract(path, "/received=([0-9]{8}T[0-9]{6})/", 1)
     modified = shift(instant(EPOCH), F.unix_seconds("_metadata.file_modification_time"), SECOND)
-    received = F.when(stamp == "", modified).otherwise(F.to_timestamp_ntz(stamp, F.lit(RECEIVED_FORMAT)))
+    stamped = F.to_timestamp_ntz(stamp, F.lit(RECEIVED_FORMAT))
+    received = F.when(stamp == "", modified).otherwise(stamped)
     return text.select(
         F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))).alias("folder"),
         F.col("_metadata.file_name").alias("file_name"),

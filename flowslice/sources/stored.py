@@ -103,7 +103,9 @@ class PartitionedTable(StoredTable):
     stops half way, `recover` completes the change; merge jobs call it before they read.
     """
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable, labels: Iterable[str] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable, labels: Iterable[str] = ()
+    ) -> None:
         """Replace the partitions in ``values`` and ``rows``, leaving the others untouched.
 
         ``rows`` may be derived from the table itself. ``labels`` are recorded with the change,

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.feeds import FLOW_KEY, flow_period
@@ -12,11 +12,11 @@ from flowslice.operators.copies import count_copies, restore_copies
 from flowslice.operators.ordered import BLOCK, following, scan, with_time_blocks
 from flowslice.operators.overlap import overlap_join
 from flowslice.plans import attribution
-from flowslice.plans.attribution import LIVE_LIMITS, SLICE_COLUMNS, SLICE_ORDER, SLICE_SCHEMA, Limits
+from flowslice.plans.attribution import BY_FLOW, LIVE_LIMITS, Limits
 from flowslice.session import materialize
 from flowslice.streaming.settling import AppendingJob, Release
 
-FLOW_ROW = [*FLOW_KEY, "flow_start_time", "flow_bytes", "received_time"]
+FLOW_ROW = [*BY_FLOW, "flow_start_time", "flow_bytes", "received_time"]
 REPORT_ORDER = ["arrival_time", "cell_id", "known_from"]
 
 
@@ -24,12 +24,12 @@ class ImmediateSliceJob(AppendingJob):
     """Appends a flow's slices as soon as the delivery that holds it is complete."""
 
     output_name = "slices"
-    output_schema = f"{SLICE_SCHEMA}, received_time timestamp_ntz"
+    output_schema = f"{attribution.SLICE_SCHEMA}, received_time timestamp_ntz"
 
     def answer(self, release: Release) -> DataFrame:
         flows = release.flows.where(release.delivered.contains("received_time"))
         slices = attribute_as_delivered(flows, release.positions_of(flows), self.limits)
-        return slices.sortWithinPartitions(*SLICE_ORDER)
+        return slices.sortWithinPartitions(*attribution.SLICE_ORDER)
 
 
 def attribute_as_delivered(
@@ -47,12 +47,18 @@ def attribute_as_delivered(
             **flow_period().clip(stay).named("sub_flow_start_time", "sub_flow_end_time"),
         }
     )
-    sub_flows = attribution.name_sub_flows(ranked.where(limits.admit_stay()))
-    slices = attribution.name_slices(attribution.cut_into_slices(sub_flows, max_buckets=limits.max_buckets))
     in_flow = Window.partitionBy(*FLOW_ROW).orderBy("interval_start_time")
-    totalled = slices.withColumn("cumulative_bytes", F.sum("interval_bytes").over(in_flow))
-    columns = [*SLICE_COLUMNS, "received_time"]
-    return restore_copies(totalled.select(*columns, "copies"), FLOW_KEY).select(*columns)
+    columns = [*attribution.SLICE_COLUMNS, "received_time"]
+    return (
+        ranked.where(limits.admit_stay())
+        .transform(attribution.name_sub_flows)
+        .transform(attribution.cut_into_slices, max_buckets=limits.max_buckets)
+        .transform(attribution.name_slices)
+        .withColumn("cumulative_bytes", F.sum("interval_bytes").over(in_flow))
+        .select(*columns, "copies")
+        .transform(restore_copies, FLOW_KEY)
+        .select(*columns)
+    )
 
 
 def _visible_positions(flows: DataFrame, positions: DataFrame, depth: int) -> DataFrame:
@@ -64,35 +70,45 @@ def _visible_positions(flows: DataFrame, positions: DataFrame, depth: int) -> Da
     flows = flows.where(F.col("user_id").isNotNull() & flow_period().is_nonempty())
     # A flow that was received before it began must look back from its receipt.
     looks_at = Period(F.least("flow_start_time", "received_time"), shift("flow_end_time", 1, TICK))
+    superseded = F.greatest("next.arrival_time", "next.known_from")
     first, last = flows.agg(F.min(looks_at.start), F.max(looks_at.end)).first()
-    horizon = Period(instant(first or datetime.min), instant(last or datetime.min))
-    in_use = Period("arrival_time", shift(F.greatest("next.arrival_time", "next.known_from"), 1, TICK))
-
-    def sees(later: str, by: str):
-        seen = (F.col(f"{later}.arrival_time") <= F.col(by)) & (
-            F.col(f"{later}.known_from") <= F.col("received_time")
-        )
-        return F.coalesce(seen, F.lit(False))
-
-    counted = count_copies(flows.withColumnRenamed("bytes", "flow_bytes"))
-    return overlap_join(counted, _with_successors(positions, depth), "user_id", looks_at, in_use, horizon).where(
+    candidates = overlap_join(
+        count_copies(flows.withColumnRenamed("bytes", "flow_bytes")),
+        _with_successors(positions, depth),
+        "user_id",
+        looks_at,
+        Period("arrival_time", shift(superseded, 1, TICK)),
+        within=Period(instant(first or datetime.min), instant(last or datetime.min)),
+    )
+    return candidates.where(
         (F.col("known_from") <= F.col("received_time"))
-        & ~sees("next", by="flow_start_time")
-        & ~sees("burial", by="flow_end_time")
+        & ~_sees("next", by="flow_start_time")
+        & ~_sees("burial", by="flow_end_time")
     )
 
 
+def _sees(later: str, by: str) -> Column:
+    """Whether the flow knows of ``later`` positions that all arrived by one of its times."""
+    arrived = F.col(f"{later}.arrival_time") <= F.col(by)
+    known = F.col(f"{later}.known_from") <= F.col("received_time")
+    return F.coalesce(arrived & known, F.lit(False))
+
+
 def _with_successors(positions: DataFrame, depth: int) -> DataFrame:
     """Distinct reports, with when the ``next`` one and all the next ``depth`` arrive and are known.
 
     The latter, ``burial``, is only looked for within a block. Missing it costs a few candidates.
     """
-    reports = count_copies(positions).withColumnsRenamed({"received_time": "known_from", "copies": "reports"})
     in_block = Window.partitionBy("user_id", BLOCK).orderBy(*REPORT_ORDER)
     burial = F.struct(
         F.lead("arrival_time", depth).over(in_block).alias("arrival_time"),
         F.max("known_from").over(in_block.rowsBetween(1, depth)).alias("known_from"),
     )
-    blocked = with_time_blocks(reports, "user_id", "arrival_time", sized_by=positions)
-    linked = scan(blocked, "user_id", REPORT_ORDER, next=following("arrival_time", "known_from"))
-    return materialize(linked.withColumn("burial", burial).drop(BLOCK))
+    return materialize(
+        count_copies(positions)
+        .withColumnsRenamed({"received_time": "known_from", "copies": "reports"})
+        .transform(with_time_blocks, "user_id", "arrival_time", sized_by=positions)
+        .transform(scan, "user_id", REPORT_ORDER, next=following("arrival_time", "known_from"))
+        .withColumn("burial", burial)
+        .drop(BLOCK)
+    )

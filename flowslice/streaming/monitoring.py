@@ -28,7 +28,8 @@ class UsageAlertJob(AppendingJob):
 
     output_name = "usage_alerts"
     output_schema = (
-        "user_id string, usage_date date, alert_time timestamp_ntz, used_bytes bigint, cell_id string"
+        "user_id string, usage_date date, alert_time timestamp_ntz, used_bytes bigint, "
+        "cell_id string"
     )
 
     def __init__(self, stream: DataFrame, folder: str, threshold: int = GIGABYTE, **settings):
@@ -70,7 +71,9 @@ class HandoverRateJob(AppendingJob):
 
     feeds = (POSITIONS,)
     output_name = "handover_rates"
-    output_schema = "cell_id string, period_start timestamp_ntz, entry_count bigint, exit_count bigint"
+    output_schema = (
+        "cell_id string, period_start timestamp_ntz, entry_count bigint, exit_count bigint"
+    )
 
     def answer(self, release: Release) -> DataFrame:
         open_periods = self.state_table("open_periods", self.output_schema)

@@ -84,8 +84,9 @@ FROM ({LATEST_POSITIONS}) GROUP BY ALL
 UNLOCATED_FLOWS = f"""{OVER_ON_TIME_ROWS}
 SELECT {FLOW_FIELDS},
        CASE WHEN user_id IS NULL THEN 'no_user'
-            WHEN first_arrival < flow_end_time THEN 'partly_located' ELSE 'no_position' END AS reason,
-       if(reason = 'partly_located', date_diff('millisecond', flow_start_time, first_arrival), flow_ms)
+            WHEN first_arrival < flow_end_time THEN 'partly_located'
+            ELSE 'no_position' END AS reason,
+       if(reason = 'partly_located', epoch_ms(first_arrival - flow_start_time), flow_ms)
            AS unlocated_ms
 FROM flow_rows
 LEFT JOIN (SELECT user_id, min(arrival_time) AS first_arrival FROM p GROUP BY ALL) USING (user_id)

@@ -8,6 +8,7 @@ from flowslice.feeds import FLOWS, Feed
 from flowslice.functions.clock import SECOND, duration_ms, epoch_seconds, floor_to_grid
 from flowslice.session import materialize
 from flowslice.sources.stored import StoredTable
+from flowslice.streaming.events import rows_of
 from flowslice.streaming.job import FeedJob
 
 ARRIVAL_COUNTS_SCHEMA = (
@@ -46,7 +47,8 @@ class StagingJob(FeedJob):
 
     def _stage(self, events: DataFrame, batch_id: int) -> None:
         for feed in self.feeds:
-            self.staged(feed).append(events.where(~self.is_late & (F.col("feed") == feed.name)), batch_id)
+            on_time = events.where(~self.is_late & (F.col("feed") == feed.name))
+            self.staged(feed).append(on_time, batch_id)
         self.late_rows.append(events.where(self.is_late), batch_id)
 
     def _publish(self, counts: DataFrame, _batch_id: int) -> None:
@@ -78,7 +80,7 @@ class DeduplicationJob(FeedJob):
             .groupBy(*FLOWS.columns, "clock")
             .agg(F.count("*").alias("copies_so_far"))
         )
-        arrivals = self._watermarked(on_time.select(*FLOWS.columns, "received_time"), "received_time")
+        arrivals = self._watermarked(rows_of(on_time, FLOWS), "received_time")
         updates = so_far.unionByName(arrivals, allowMissingColumns=True)
         return {
             "copies": updates.writeStream.outputMode("update").foreachBatch(self._append_new),

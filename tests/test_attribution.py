@@ -236,7 +236,8 @@ def test_exact_shares_add_up_where_rounded_ones_drift(spark):
 def test_recent_positions_are_enough_for_later_flows(spark, odd_data):
     flows, positions = read_feeds(spark, odd_data)
     cut = F.expr("TIMESTAMP_NTZ '2025-03-09 03:00:00'")
-    later, log = flows.where(flows.flow_end_time >= cut), positions.where(positions.arrival_time <= cut)
+    later = flows.where(F.col("flow_end_time") >= cut)
+    log = positions.where(F.col("arrival_time") <= cut)
     assert_same_rows(
         attribute(later, recent_positions(log), limits=LIVE_LIMITS),
         attribute(later, log, limits=LIVE_LIMITS),

@@ -63,7 +63,8 @@ def test_csv_feeds_with_another_grid(spark, run, small_data, tmp_path):
 
 
 def test_stream_job(spark, run, small_data, tmp_path):
-    sub_flows = run(f"stream sub-flows finish {copy_feeds(spark, small_data, tmp_path)}", "sub_flows")
+    delivered = copy_feeds(spark, small_data, tmp_path)
+    sub_flows = run(f"stream sub-flows finish {delivered}", "sub_flows")
     assert_matches_sql(sub_flows, small_data, LIVE_SUB_FLOWS)
 
 

@@ -19,7 +19,8 @@ def positions(request, spark, odd_data):
     if request.param == "odd":
         return read_positions(spark, odd_data)
     row = F.col("id")
-    user = F.when(row % 450 == 0, -1).when(row % 1100 == 1, -2).otherwise(F.pmod(F.hash(row), 150_000))
+    anyone = F.pmod(F.hash(row), 150_000)
+    user = F.when(row % 450 == 0, -1).when(row % 1100 == 1, -2).otherwise(anyone)
     return spark.range(200_000).select(
         shift(instant(at("00:00")), row, SECOND).alias("arrival_time"),
         user.cast("string").alias("user_id"),

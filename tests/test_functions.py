@@ -48,7 +48,8 @@ def test_periods_overlap_when_they_share_a_minute(spark):
     ends = [*starts, None]
     schema = ", ".join(f"{name} timestamp_ntz" for name in "abcd")
     pairs = frame(spark, product(starts, ends, starts, ends), schema)
-    for a, b, c, d, found in rows_of(pairs.select("*", Period("a", "b").overlaps(Period("c", "d")))):
+    overlap = Period("a", "b").overlaps(Period("c", "d"))
+    for a, b, c, d, found in rows_of(pairs.select("*", overlap)):
         assert found == bool(minutes(a, b) & minutes(c, d))
 
 

@@ -29,6 +29,11 @@ def feeds(spark, odd_data):
     return read_feeds(spark, odd_data)
 
 
+def slices_in(spark, output):
+    """The stored slices as any Parquet reader sees them."""
+    return spark.read.parquet(f"{output}/slices").drop("end_date")
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -37,8 +42,7 @@ def test_a_rerun_replaces_the_slices_and_leaves_other_files(spark, feeds, odd_da
     (tmp_path / "notes.txt").write_text("not the job's")
     tables.build_slices(*feeds, str(tmp_path))
     tables.build_slices(*feeds, str(tmp_path), limits=LIVE_LIMITS)
-    plain_read = spark.read.parquet(str(tmp_path / "slices")).drop("end_date")
-    assert_matches_sql(plain_read, odd_data, BOUNDED_SLICES)
+    assert_matches_sql(slices_in(spark, tmp_path), odd_data, BOUNDED_SLICES)
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -51,7 +55,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 @pytest.mark.parametrize("moves_before_failure", range(7))
-def test_an_interrupted_change_is_all_or_nothing(spark, tmp_path, monkeypatch, moves_before_failure):
+def test_an_interrupted_change_is_all_or_nothing(
+    spark, tmp_path, monkeypatch, moves_before_failure
+):
     table = PartitionedTable(spark, str(tmp_path), "numbers", "value string, part bigint")
     old, new = [("old", 1), ("old", 2), ("old", 3)], [("new", 1)]
     table.replace(frame(spark, old, table.schema))
@@ -81,7 +87,7 @@ def test_backfill_resumes_and_redoes_single_dates(spark, feeds, odd_data, tmp_pa
     backfill_slices(*feeds, output, days[6], days[6], redo=True)
     touched = {path.parent.name for path in before ^ data_files(tmp_path / "slices")}
     assert touched == {f"end_date={days[6]}"}
-    assert_matches_sql(tables.stored_slices(spark, output).read().drop("end_date"), odd_data, SLICES)
+    assert_matches_sql(slices_in(spark, output), odd_data, SLICES)
 
 
 def test_repair_gives_the_full_result_and_can_be_repeated(spark, feeds, odd_data, tmp_path):
@@ -94,7 +100,7 @@ def test_repair_gives_the_full_result_and_can_be_repeated(spark, feeds, odd_data
     assert changes
     assert_same_rows(repair_slices(*feeds, *late, output, "first"), changes)
     assert repair_slices(*feeds, *late, output, "second").isEmpty()
-    assert_matches_sql(tables.stored_slices(spark, output).read().drop("end_date"), odd_data, SLICES)
+    assert_matches_sql(slices_in(spark, output), odd_data, SLICES)
 
 
 def test_stays_do_not_depend_on_the_order_of_loads(spark, feeds, odd_data, tmp_path):
@@ -121,17 +127,14 @@ def test_corrections_in_any_order_are_counted_once(spark, feeds, odd_data, tmp_p
     assert_same_rows(current.quarantine.read().drop("load_date"), unidentified)
 
 
-def test_only_a_files_first_line_is_skipped_when_it_is_read_in_splits(spark, tmp_path):
-    landing, setting = tmp_path / "landing" / "drop", "spark.sql.files.maxPartitionBytes"
+def test_only_a_files_first_line_is_skipped_when_it_is_read_in_splits(spark, configure, tmp_path):
+    landing = tmp_path / "landing" / "drop"
     landing.mkdir(parents=True)
     # The last line is made up to be rejected.
     lines = [f"2025-03-17 10:00:00,u{number},c" for number in range(500)] + ["junk"]
     (landing / "cp.csv").write_text("\n".join(lines))
-    spark.conf.set(setting, 2000)
-    try:
-        ingested = ingest(spark, str(landing.parent), str(tmp_path / "output"))
-    finally:
-        spark.conf.unset(setting)
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    ingested = ingest(spark, str(landing.parent), str(tmp_path / "output"))
     records = ingested.records[POSITIONS].read()
     assert_same_rows(records.select("user_id"), [(f"u{number}",) for number in range(1, 500)])
     assert rows_of(ingested.file_counts.read()) == [("drop", "cp.csv", 499, 1)]
@@ -166,4 +169,5 @@ def test_export_quotes_every_field_and_replaces_earlier_files(spark, tmp_path):
     record = f"{end},'',{start},{end},'-3','o''neil',' two\nlines','',{start},{end},'-3','-3'"
     files = {path.name: path.read_text() for path in Path(folder).iterdir()}
     assert files == {"slices-2021-06-21T05.csv": f"{HEADER}\n{record}\n"}
-    assert_same_rows(read_hourly_lines(spark, folder), [(at("05:00"), 1, HEADER), (at("05:00"), 2, record)])
+    numbered = [(at("05:00"), 1, HEADER), (at("05:00"), 2, record)]
+    assert_same_rows(read_hourly_lines(spark, folder), numbered)

@@ -86,7 +86,8 @@ def test_cell_types_are_tighter_than_busiest_quarters(spark, data):
     shares = np.array([hours[cell] / hours[cell].sum() for cell in cells])
 
     def cost(labels):
-        return sum(shares[labels == label].var(axis=0).sum() * sum(labels == label) for label in set(labels))
+        groups = [shares[labels == label] for label in set(labels)]
+        return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
     assert sorted(cells) == sorted(hours) and set(clusters) <= {0, 1, 2, 3}
     assert list(peaks) == list(shares.argmax(axis=1))
@@ -95,12 +96,13 @@ def test_cell_types_are_tighter_than_busiest_quarters(spark, data):
 
 
 def test_cell_types_with_fewer_profiles_than_types(spark):
-    flat = spark.range(2).select(F.hex("id").alias("cell_id"), F.lit([1 / 24] * 24).alias("profile"))
+    profile = F.lit([1 / 24] * 24).alias("profile")
+    flat = spark.range(2).select(F.hex("id").alias("cell_id"), profile)
     assert_same_rows(profiles.cell_types(flat), [("0", 0, 0), ("1", 0, 0)])
 
 
 def test_next_cell_beats_the_most_common_destination(spark, data, has_habits):
-    statement = f"{OVER_MOVEMENT} SELECT user_id, from_cell_id, to_cell_id, handover_time FROM handovers"
+    statement = f"{OVER_MOVEMENT} SELECT * EXCLUDE (from_time) FROM handovers"
     learned, tests = defaultdict(Counter), defaultdict(Counter)
     for user, origin, target, time in run_sql(data, statement).fetchall():
         (learned[origin] if time < TEST_FROM else tests[user, origin])[target] += 1
@@ -138,7 +140,9 @@ def test_imputed_cells_beat_the_last_known_cell(spark, data, has_habits):
 def test_held_out_cells_do_not_influence_imputation(spark, odd_data):
     positions, held_out = read_positions(spark, odd_data), F.minute("arrival_time") < 20
     altered = positions.withColumn("cell_id", F.when(held_out, "leak").otherwise(F.col("cell_id")))
-    assert_same_rows(whereabouts.impute_cells(altered, held_out), whereabouts.impute_cells(positions, held_out))
+    assert_same_rows(
+        whereabouts.impute_cells(altered, held_out), whereabouts.impute_cells(positions, held_out)
+    )
 
 
 def test_imputed_bytes_beat_one_rate_for_everyone(spark, data, has_habits):
@@ -146,7 +150,8 @@ def test_imputed_bytes_beat_one_rate_for_everyone(spark, data, has_habits):
     flows = run_sql(data, statement).fetchall()
     training = {row for row in flows if (row[4] or 0) > 0 and row[1] < TEST_FROM}
     found = rows_of(queries.impute_flow_bytes(spark, data))
-    assert_same_rows([row[:5] for row in found], [row for row in flows if row[4] != 0 and row not in training])
+    wanted = [row for row in flows if row[4] != 0 and row not in training]
+    assert_same_rows([row[:5] for row in found], wanted)
     assert all(0 < row[5] < math.inf for row in found)
 
     def log_rate(row):
@@ -167,15 +172,16 @@ def test_a_hijacked_day_leads_the_review_queue(spark, medium_data):
     times = [datetime(2025, 3, 11, 1) + timedelta(minutes=step) for step in range(150)]
     roaming = [(time, user, f"far-{time:%H%M}", time) for time in times]
     downloads = [(time, time, "f", user, 10**9, time) for time in times]
-    queue = unusual_users.most_unusual_days(
+    queue = unusual_users.unusual_days(
         flows.union(frame(spark, downloads, FLOWS.delivered_schema)),
         positions.union(frame(spark, roaming, POSITIONS.delivered_schema)),
     ).collect()
+    queue.sort()
     assert queue[0][:3] == (1, user, times[0].date())
     assert [row.score for row in queue] == sorted((row.score for row in queue), reverse=True)
 
 
 def test_unusual_days_have_finite_scores_on_odd_rows(spark, odd_data):
-    queue = queries.detect_unusual_users(spark, odd_data).collect()
+    queue = sorted(unusual_users.unusual_days(*read_feeds(spark, odd_data), min_score=0).collect())
     assert [row.review_rank for row in queue] == list(range(1, len(queue) + 1))
     assert queue and all(row.user_id is not None and 0 <= row.score < math.inf for row in queue)

@@ -3,18 +3,20 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from flowslice.models import network
-from flowslice.operators import graph
+from flowslice.operators import graph, grouping
 from flowslice.reports.sql import OVER_MOVEMENT
 from flowslice.sources.tables import read_positions
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 EDGE_SCHEMA = "src string, dst string, weight bigint"
-HANDOVER_COUNTS = f"{OVER_MOVEMENT} SELECT from_cell_id, to_cell_id, count(*) FROM handovers GROUP BY ALL"
+HANDOVER_COUNTS = f"""{OVER_MOVEMENT}
+    SELECT from_cell_id, to_cell_id, count(*) FROM handovers GROUP BY ALL"""
 
 
 def awkward_edges():
@@ -86,7 +88,8 @@ def test_components_of_a_long_chain(spark):
     names = [f"{number:04d}" for number in range(600)]
     random.Random(1).shuffle(names)
     chain = frame(spark, [(a, b, 1) for a, b in pairwise(names)], EDGE_SCHEMA)
-    assert_same_rows(graph.connected_components(chain), [(name, "0000") for name in sorted(names)[1:]])
+    others = sorted(names)[1:]
+    assert_same_rows(graph.connected_components(chain), [(name, "0000") for name in others])
 
 
 def test_paging_areas_rival_the_greedy_grouping(spark, edges):
@@ -100,3 +103,11 @@ def test_paging_areas_rival_the_greedy_grouping(spark, edges):
     greedy = unite(loads, sorted(pairs, key=lambda pair: (-pairs[pair], pair)), max_size=30)
     inside = sum(weight for (a, b), weight in pairs.items() if area[a] == area[b])
     assert inside >= 0.9 * sum(weight for (a, b), weight in pairs.items() if b in greedy[a])
+
+
+def test_a_road_whose_traffic_thins_out_is_grouped_in_few_iterations(spark, monkeypatch):
+    merges = Mock(wraps=grouping._merges)
+    monkeypatch.setattr(grouping, "_merges", merges)
+    road = [(f"{place:03d}", f"{place + 1:03d}", place + 1) for place in range(300)]
+    assert grouping.bounded_groups(frame(spark, road, EDGE_SCHEMA), 30).count() == 301
+    assert merges.call_count < 12

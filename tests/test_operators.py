@@ -94,7 +94,8 @@ def test_as_of_join_with_tolerance(spark, log, spans):
         ]
         return found[0] if found else (None, None)
 
-    joined = change_log(spark, log).as_of(frame(spark, spans, FACT_SCHEMA), "end", "left", tolerance)
+    rows = frame(spark, spans, FACT_SCHEMA)
+    joined = change_log(spark, log).as_of(rows, "end", "left", tolerance)
     assert_same_rows(joined.drop("valid_to"), [(*row, *match(row[0], row[2])) for row in spans])
 
 

@@ -13,7 +13,7 @@ from flowslice.operators.copies import COPIES_PER_LOT, restore_copies
 from flowslice.operators.history import blocked_changes
 from flowslice.operators.ordered import BLOCK, ROWS_PER_BLOCK
 from flowslice.plans import queries as plans
-from flowslice.plans.attribution import ranked_stays
+from flowslice.plans.attribution import locate, ranked_stays
 from flowslice.plans.lookups import recent_positions
 from flowslice.plans.movement import position_log
 from flowslice.reports import queries as reports
@@ -44,6 +44,16 @@ def skewed_positions(spark):
     )
 
 
+def flows_of_the_mover(spark, count: int, start: str, end: str):
+    return spark.range(0, count, 1, 8).select(
+        instant(at(start)).alias("flow_start_time"),
+        instant(at(end)).alias("flow_end_time"),
+        F.lit("f").alias("flow_id"),
+        F.when(F.col("id") >= 0, "mover").alias("user_id"),
+        F.col("id").alias("bytes"),
+    )
+
+
 def largest_group(rows, *keys) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
 
@@ -93,25 +103,29 @@ def test_join_bins_of_a_hot_user_stay_small(skewed_positions):
 
 
 def test_limits_keep_a_hot_users_stays_out_of_the_shuffle(spark, skewed_positions):
-    flow = spark.range(1).select(
-        instant(at("01:00")).alias("flow_start_time"),
-        instant(at("21:00")).alias("flow_end_time"),
-        F.lit("f").alias("flow_id"),
-        F.lit("mover").alias("user_id"),
-        F.col("id").alias("bytes"),
-    )
+    flow = flows_of_the_mover(spark, 1, "01:00", "21:00")
     assert ranked_stays(flow, skewed_positions, depth=20).count() == 21
 
 
-def test_copies_are_restored_by_several_tasks(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+def test_copies_are_restored_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     counted = spark.range(1).withColumn("copies", F.lit(40 * COPIES_PER_LOT))
     restored = restore_copies(counted, ["id"]).withColumn("task", F.spark_partition_id())
-    spark.conf.set(setting, False)
-    try:
-        assert largest_group(restored, "task") < 20 * COPIES_PER_LOT
-    finally:
-        spark.conf.unset(setting)
+    assert largest_group(restored, "task") < 20 * COPIES_PER_LOT
+
+
+def test_a_burst_of_flows_in_one_bin_is_split(spark, configure, plan_of, skewed_positions):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 16,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        }
+    )
+    burst = flows_of_the_mover(spark, 100_000, "01:00:00", "01:00:05")
+    total = locate(burst, skewed_positions).agg(F.count("*"), F.sum("flow_bytes"))
+    assert total.collect() == [(100_000, sum(range(100_000)))]
+    assert "skew=true" in plan_of(total)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -88,6 +88,7 @@ def backfill_dates(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Merge the rows received since the slices were built into them."""
+    _require_slices(spark, args)
     feeds = _read_feeds(spark, args)
     news = [rows.where(F.col("received_time") >= instant(args.since)) for rows in feeds]
     late_rows.repair_slices(*feeds, *news, args.output, args.merge_id, args.grid)
@@ -95,6 +96,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the stored slices as one CSV file per hour."""
+    _require_slices(spark, args)
     tables.export_slices(tables.stored_slices(spark, args.output).read(), args.output)
 
 
@@ -251,6 +253,11 @@ def _read_feeds(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFr
     return _read(spark, args, FLOWS), _read(spark, args, POSITIONS)
 
 
+def _require_slices(spark: SparkSession, args: Namespace) -> None:
+    if not tables.stored_slices(spark, args.output).path.exists():
+        raise SystemExit(f"there are no stored slices in {args.output}")
+
+
 def _act(job: LiveJob | LiveApplication, args: Namespace) -> None:
     if args.action == "start":
         job.run(processingTime=args.interval)

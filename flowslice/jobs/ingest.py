@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowslice.feeds import BOTH_FEEDS, FLOWS, POSITIONS, Feed
+from flowslice.feeds import BOTH_FEEDS, FLOWS, MAX_ID_LENGTH, POSITIONS, Feed
 from flowslice.functions.clock import HALF_HOUR
 from flowslice.jobs.tables import build_slices
 from flowslice.plans.attribution import Limits
@@ -22,23 +22,28 @@ class IngestedFeeds:
     """The tables that `ingest` keeps in an output folder."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.records = {
-            feed: StoredTable(spark, output, feed.name, f"folder string, {feed.delivered_schema}")
-            for feed in BOTH_FEEDS
-        }
+        self._spark, self._output = spark, output
         self.quarantine = StoredTable(spark, output, "quarantine", QUARANTINE_SCHEMA)
         self.file_counts = StoredTable(spark, output, "file_counts", FILE_COUNTS_SCHEMA)
 
+    def records(self, feed: Feed) -> StoredTable:
+        schema = f"folder string, {feed.delivered_schema}"
+        return StoredTable(self._spark, self._output, feed.name, schema)
+
 
 def ingest(
-    spark: SparkSession, landing: str, output: str, feeds: Sequence[Feed] = BOTH_FEEDS
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    feeds: Sequence[Feed] = BOTH_FEEDS,
+    max_id_length: int = MAX_ID_LENGTH,
 ) -> IngestedFeeds:
     """Put every record line either in its feed's table or, with a reason, in the quarantine."""
     tables = IngestedFeeds(spark, output)
-    checked = materialize(check_lines(read_lines(spark, landing, feeds), feeds))
+    checked = materialize(check_lines(read_lines(spark, landing, feeds), feeds, max_id_length))
     rejected = F.col("reason").isNotNull()
     for feed in feeds:
-        tables.records[feed].replace(valid_records(checked, feed))
+        tables.records(feed).replace(valid_records(checked, feed))
     tables.quarantine.replace(checked.where(rejected))
     tables.file_counts.replace(
         checked.groupBy("folder", "file_name").agg(
@@ -58,4 +63,4 @@ def attribute_landing_folder(
 ) -> DataFrame:
     """The whole batch job: ingest both feeds, attribute the flows and store the slices."""
     records = ingest(spark, landing, output).records
-    return build_slices(records[FLOWS].read(), records[POSITIONS].read(), output, grid, limits)
+    return build_slices(records(FLOWS).read(), records(POSITIONS).read(), output, grid, limits)

@@ -123,4 +123,4 @@ def _restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
 def _ingest_one_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landing = _restore_landing_folder(spark, data_dir)
     ingested = ingest.ingest(spark, landing, scratch_folder(spark, "ingest"), [feed])
-    return ingested.records[feed].read().drop("received_time")
+    return ingested.records(feed).read().drop("received_time")

@@ -103,6 +103,10 @@ class PartitionedTable(StoredTable):
     stops half way, `recover` completes the change; merge jobs call it before they read.
     """
 
+    def replace(self, rows: DataFrame) -> None:
+        self.recover()
+        super().replace(rows)
+
     def replace_partitions(
         self, rows: DataFrame, values: Iterable, labels: Iterable[str] = ()
     ) -> None:

@@ -21,9 +21,11 @@ class StagingJob(FeedJob):
     """Stages each feed's on-time rows and counts on-time and late rows per half hour.
 
     A late row counts however late it is, so the counts have no watermark. Their state is one
-    row per feed and half hour.
+    row per feed and half hour, which a few state stores hold whatever the size of the feeds.
     """
 
+    query_settings = {"spark.sql.shuffle.partitions": 4}
+
     def staged(self, feed: Feed) -> StoredTable:
         return self.table(f"staged_{feed.name}", f"rowtime timestamp_ntz, {feed.delivered_schema}")
 
@@ -68,6 +70,8 @@ class DeduplicationJob(FeedJob):
     """
 
     feeds = (FLOWS,)
+    # No output waits for the watermark, so old counts can stay until the next delivery.
+    query_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
 
     @property
     def output(self) -> StoredTable:

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from flowslice.session import SETTINGS
+from flowslice.session import SETTINGS, temporary_settings
 from tests import odd_tables
 
 
@@ -28,16 +29,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture(scope="session")

@@ -135,7 +135,7 @@ def test_only_a_files_first_line_is_skipped_when_it_is_read_in_splits(spark, con
     (landing / "cp.csv").write_text("\n".join(lines))
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     ingested = ingest(spark, str(landing.parent), str(tmp_path / "output"))
-    records = ingested.records[POSITIONS].read()
+    records = ingested.records(POSITIONS).read()
     assert_same_rows(records.select("user_id"), [(f"u{number}",) for number in range(1, 500)])
     assert rows_of(ingested.file_counts.read()) == [("drop", "cp.csv", 499, 1)]
     received = records.first().received_time - datetime(1970, 1, 1)

@@ -22,7 +22,7 @@ from flowslice.plans import queries as plan_queries
 from flowslice.plans.attribution import LIVE_LIMITS, Limits
 from flowslice.reports import queries as report_queries
 from flowslice.session import get_session
-from flowslice.streaming import attribution, immediate, lookups, monitoring, staging
+from flowslice.streaming import attribution, lookups, monitoring, staging
 from flowslice.streaming import queries as live_queries
 from flowslice.streaming.application import LiveApplication
 from flowslice.streaming.control import request_stop
@@ -36,7 +36,7 @@ STREAM_JOBS = {
     "slices": attribution.SliceJob,
     "sub-flows": attribution.SubFlowJob,
     "cell-traffic": attribution.CellTrafficJob,
-    "immediate-slices": immediate.ImmediateSliceJob,
+    "immediate-slices": attribution.ImmediateSliceJob,
     "position-history": lookups.PositionHistoryJob,
     "position-matches": lookups.PositionMatchJob,
     "unlocated-flows": lookups.UnlocatedFlowJob,

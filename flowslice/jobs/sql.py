@@ -4,15 +4,11 @@ from flowslice.plans.sql import (
     BOUNDED_SLICES,
     DEFINITIONS,
     OVER_ALL_ROWS,
+    OVER_ON_TIME_ROWS,
     POSITION_ORDER,
     SELECT_SLICES,
 )
 
-ON_TIME_ROWS = """
-p AS (FROM positions WHERE received_time <= arrival_time + INTERVAL 2 HOUR),
-f AS (FROM flows WHERE received_time <= flow_end_time + INTERVAL 2 HOUR)
-"""
-
 # A time is valid if parsing and printing it gives back the same text.
 LINE_DEFINITIONS = """
 split_lines AS (
@@ -113,7 +109,7 @@ SELECT user_id, flow_id, flow_end_time, cell_id, interval_start_time, interval_e
 FROM (
     ({OVER_ALL_ROWS} SELECT *, 1 AS copies FROM slices)
     UNION ALL
-    (WITH {ON_TIME_ROWS}, {DEFINITIONS} SELECT *, -1 FROM slices)
+    ({OVER_ON_TIME_ROWS} SELECT *, -1 FROM slices)
 )
 GROUP BY ALL HAVING row_change <> 0
 """

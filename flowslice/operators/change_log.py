@@ -41,6 +41,11 @@ class ChangeLog:
     time: str
     value: str
 
+    def __post_init__(self) -> None:
+        kind = dict(self.rows.dtypes)[self.time]
+        if kind != "timestamp_ntz":
+            raise TypeError(f"{self.time} must be a timestamp_ntz column, not {kind}")
+
     def latest(self) -> DataFrame:
         """Each key's winning log row, with the log's own column names."""
         newest = F.max(F.struct(self.time, self.value)).alias("_newest")
@@ -117,7 +122,8 @@ class ChangeLog:
     def _dated(self) -> DataFrame:
         day = bucket_number(self.time, DAY).alias(DAY_NUMBER)
         valid_from = F.col(self.time).alias("valid_from")
-        return self._keyed(self.rows).select(valid_from, self.key, day, self.value)
+        timed = self._keyed(self.rows).where(F.isnotnull(self.time))
+        return timed.select(valid_from, self.key, day, self.value)
 
     @cached_property
     def _days(self) -> DataFrame:

@@ -85,7 +85,7 @@ def is_split() -> Column:
 def scan(rows: DataFrame, key: str, order: list[str], **measures: Measure) -> DataFrame:
     """Add one column per measure. Scans can be chained without shuffling the rows again.
 
-    The key must not be null and ``order`` must tell its rows apart. `BLOCK` comes from
+    The key must not be null, and rows that tie in ``order`` must be identical. `BLOCK` comes from
     `with_time_blocks`, or is any number that never decreases along that order.
     """
     block_key = [key, BLOCK]

@@ -14,24 +14,11 @@ from flowslice.operators.overlap import overlap_join
 from flowslice.plans import attribution
 from flowslice.plans.attribution import BY_FLOW, LIVE_LIMITS, Limits
 from flowslice.session import materialize
-from flowslice.streaming.settling import AppendingJob, Release
 
 FLOW_ROW = [*BY_FLOW, "flow_start_time", "flow_bytes", "received_time"]
 REPORT_ORDER = ["arrival_time", "cell_id", "known_from"]
 
 
-class ImmediateSliceJob(AppendingJob):
-    """Appends a flow's slices as soon as the delivery that holds it is complete."""
-
-    output_name = "slices"
-    output_schema = f"{attribution.SLICE_SCHEMA}, received_time timestamp_ntz"
-
-    def answer(self, release: Release) -> DataFrame:
-        flows = release.flows.where(release.delivered.contains("received_time"))
-        slices = attribute_as_delivered(flows, release.positions_of(flows), self.limits)
-        return slices.sortWithinPartitions(*attribution.SLICE_ORDER)
-
-
 def attribute_as_delivered(
     flows: DataFrame, positions: DataFrame, limits: Limits = LIVE_LIMITS
 ) -> DataFrame:

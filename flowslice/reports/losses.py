@@ -5,12 +5,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowslice.feeds import FLOW_KEY, FLOWS, flow_period
+from flowslice.feeds import FLOW_KEY, FLOWS, POSITIONS, flow_period, is_late
 from flowslice.functions.clock import HALF_HOUR, HOUR, date_of
 from flowslice.functions.columns import sum_or_zero
 from flowslice.operators.copies import restore_copies
 from flowslice.operators.grid import interval
-from flowslice.plans.attribution import LIVE_LIMITS, Limits, cut_into_slices, ranked_stays, traffic
+from flowslice.plans.as_delivered import attribute_as_delivered
+from flowslice.plans.attribution import (
+    LIVE_LIMITS,
+    Limits,
+    attribute,
+    cut_into_slices,
+    ranked_stays,
+    traffic,
+)
 
 FLOW_ROW = [*FLOW_KEY, "flow_start_time", "flow_bytes"]
 LIMIT_NAMES = ["max_positions", "max_buckets", "history_hours"]
@@ -118,6 +126,37 @@ def limit_costs(
     )
 
 
+def cost_of_not_waiting(
+    flows: DataFrame, positions: DataFrame, limits: Limits = LIVE_LIMITS
+) -> DataFrame:
+    """Per end date, how attribution on delivery differs from waiting for delayed positions.
+
+    A flow has changed if it gives some cell a different time. ``misplaced_bytes`` are those that
+    such cells get on delivery beyond what they get after waiting.
+    """
+    flows = flows.where(~is_late(FLOWS.event_time))
+    positions = positions.where(~is_late(POSITIONS.event_time))
+    waiting = attribute(flows, positions, limits=limits).withColumn("sign", F.lit(-1))
+    immediate = attribute_as_delivered(flows, positions, limits).withColumn("sign", F.lit(1))
+    sign, differs = F.col("sign"), F.col("excess_ms") != 0
+    misplaced = F.when(differs & (F.col("excess_bytes") > 0), F.col("excess_bytes"))
+    return (
+        waiting.unionByName(immediate.drop("received_time"))
+        .groupBy(*FLOW_KEY, "cell_id")
+        .agg(
+            F.sum(F.when(sign < 0, F.col("interval_bytes"))).alias("bytes"),
+            F.sum(sign * interval().milliseconds()).alias("excess_ms"),
+            F.sum(sign * F.col("interval_bytes")).alias("excess_bytes"),
+        )
+        .groupBy(date_of("flow_end_time").alias("end_date"))
+        .agg(
+            sum_or_zero("bytes").alias("attributed_bytes"),
+            F.count_distinct(F.when(differs, F.struct(*FLOW_KEY))).alias("changed_flows"),
+            sum_or_zero(misplaced).alias("misplaced_bytes"),
+        )
+    )
+
+
 def _greatest_where(values: Sequence[int], holds: Callable[[int], Column]) -> Column:
     return F.coalesce(*(F.when(holds(value), value) for value in sorted(values, reverse=True)))
 

@@ -154,6 +154,11 @@ def size_attribution_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.limit_costs(*read_feeds(spark, data_dir))
 
 
+def cost_of_not_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows and bytes that land in other cells when flows are attributed on delivery."""
+    return losses.cost_of_not_waiting(*read_feeds(spark, data_dir))
+
+
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each feed arrives."""
     flows, positions = read_feeds(spark, data_dir)

@@ -1,6 +1,11 @@
 """What the reports return, in DuckDB SQL; see `flowslice.plans.sql`."""
 
-from flowslice.plans.sql import FLOW_FIELDS, OVER_ALL_ROWS
+from flowslice.plans.sql import (
+    FLOW_FIELDS,
+    OVER_ALL_ROWS,
+    OVER_ON_TIME_ROWS,
+    SELECT_SLICES_AS_DELIVERED,
+)
 
 MOVEMENT_DEFINITIONS = """
 steps AS (
@@ -307,13 +312,14 @@ FROM marked GROUP BY from_cell_id, to_cell_id
 """
 
 PING_PONGS = f"""{OVER_MOVEMENT}
-SELECT a.cell_id, b.cell_id AS via_cell_id, count(*) AS bounce_count,
-       count(DISTINCT a.user_id) AS user_count,
-       sum(date_diff('millisecond', b.entry_time, b.exit_time))::BIGINT AS away_ms
-FROM visits a
-JOIN visits b ON b.user_id = a.user_id AND b.visit_no = a.visit_no + 1
-JOIN visits c ON c.user_id = a.user_id AND c.visit_no = a.visit_no + 2 AND c.cell_id = a.cell_id
-WHERE b.cell_id IS NOT NULL AND b.exit_time <= b.entry_time + INTERVAL 120 SECOND
+SELECT came_from AS cell_id, cell_id AS via_cell_id, count(*) AS bounce_count,
+       count(DISTINCT user_id) AS user_count,
+       sum(date_diff('millisecond', entry_time, exit_time))::BIGINT AS away_ms
+FROM (
+    SELECT *, lag(cell_id) OVER w AS came_from, lead(cell_id) OVER w AS went_to
+    FROM visits WINDOW w AS (PARTITION BY user_id ORDER BY visit_no)
+)
+WHERE came_from = went_to AND cell_id IS NOT NULL AND exit_time <= entry_time + INTERVAL 120 SECOND
 GROUP BY ALL
 """
 
@@ -427,6 +433,28 @@ SELECT max_positions, max_buckets, history_hours, count(*) FILTER (lost) AS lost
 FROM judged GROUP BY ALL
 """
 
+COST_OF_NOT_WAITING = f"""
+WITH placements AS (
+    SELECT user_id, flow_id, flow_end_time, cell_id, waited, coalesce(interval_bytes, 0) AS bytes,
+           date_diff('millisecond', interval_start_time, interval_end_time) AS ms
+    FROM (
+        ({OVER_ON_TIME_ROWS} SELECT *, true AS waited FROM bounded_slices)
+        UNION ALL BY NAME
+        SELECT *, false AS waited FROM ({OVER_ON_TIME_ROWS}, {SELECT_SLICES_AS_DELIVERED})
+    )
+),
+per_cell AS (
+    SELECT user_id, flow_id, flow_end_time, cell_id, sum(if(waited, bytes, 0)) AS final_bytes,
+           sum(if(waited, 0, bytes)) AS early_bytes,
+           sum(if(waited, ms, 0)) <> sum(if(waited, 0, ms)) AS differs
+    FROM placements GROUP BY ALL
+)
+SELECT flow_end_time::DATE AS end_date, sum(final_bytes)::BIGINT AS attributed_bytes,
+       count(DISTINCT (user_id, flow_id, flow_end_time)) FILTER (differs) AS changed_flows,
+       sum(if(differs, greatest(early_bytes - final_bytes, 0), 0))::BIGINT AS misplaced_bytes
+FROM per_cell GROUP BY ALL
+"""
+
 DISORDER_PROFILE = """
 WITH lags AS (
     SELECT feed, user_id, max(event_time) OVER (

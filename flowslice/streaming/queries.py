@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowslice.session import scratch_folder
 from flowslice.sources.tables import read_table
-from flowslice.streaming.attribution import CellTrafficJob, SliceJob, SlicingStage, SubFlowJob
-from flowslice.streaming.immediate import ImmediateSliceJob
+from flowslice.streaming.attribution import (
+    CellTrafficJob,
+    ImmediateSliceJob,
+    SliceJob,
+    SlicingStage,
+    SubFlowJob,
+)
 from flowslice.streaming.job import FeedJob, LiveJob
 from flowslice.streaming.lookups import PositionHistoryJob, PositionMatchJob, UnlocatedFlowJob
 from flowslice.streaming.monitoring import CellPopulationJob, HandoverRateJob, UsageAlertJob

@@ -3,20 +3,21 @@
 See `flowslice.plans.sql`. None of the statements depends on how rows were batched.
 """
 
-from flowslice.jobs.sql import LINE_DEFINITIONS, ON_TIME_ROWS
+from flowslice.jobs.sql import LINE_DEFINITIONS
 from flowslice.plans.sql import (
     DEFINITIONS,
     FLOW_FIELDS,
     LATEST_POSITIONS,
+    ON_TIME_ROWS,
+    OVER_ON_TIME_ROWS,
     SELECT_HISTORY,
     SELECT_MATCHES,
     SELECT_SLICES,
+    SELECT_SLICES_AS_DELIVERED,
     SELECT_SUB_FLOWS,
 )
 from flowslice.reports.sql import MOVEMENT_DEFINITIONS
 
-OVER_ON_TIME_ROWS = f"WITH {ON_TIME_ROWS}, {DEFINITIONS}"
-
 LIVE_SLICES = f"{OVER_ON_TIME_ROWS} {SELECT_SLICES} FROM bounded_slices"
 LIVE_SUB_FLOWS = f"{OVER_ON_TIME_ROWS} {SELECT_SUB_FLOWS} FROM bounded_sub_flows"
 LIVE_MATCHES = f"{OVER_ON_TIME_ROWS} {SELECT_MATCHES}"
@@ -28,34 +29,7 @@ WITH {LINE_DEFINITIONS}, positions AS (FROM csv_positions), flows AS (FROM csv_f
 {SELECT_SLICES} FROM bounded_slices
 """
 
-IMMEDIATE_SLICES = f"""{OVER_ON_TIME_ROWS},
-visible AS (
-    SELECT flow_rows.*, cell_id, arrival_time, row_number() OVER w - 1 AS history_rank,
-           first(arrival_time) OVER w AS newest_arrival,
-           greatest(arrival_time, flow_start_time) AS since,
-           lag(arrival_time, 1, flow_end_time) OVER w AS until
-    FROM flow_rows JOIN p USING (user_id)
-    WHERE arrival_time <= flow_end_time AND p.received_time <= flow_rows.received_time
-    WINDOW w AS (PARTITION BY flow_no ORDER BY arrival_time DESC, cell_id DESC NULLS LAST)
-    QUALIFY history_rank < 20 AND arrival_time >= newest_arrival - INTERVAL 24 HOUR
-),
-pieces AS (
-    SELECT *, time_bucket(INTERVAL 30 MINUTE, since) + INTERVAL 30 MINUTE * bucket_index AS bucket,
-           greatest(since, bucket) AS interval_start_time,
-           least(until, bucket + INTERVAL 30 MINUTE) AS interval_end_time,
-           round(bytes::DOUBLE * date_diff('millisecond', interval_start_time, interval_end_time)
-                 / flow_ms)::BIGINT AS interval_bytes
-    FROM (SELECT *, unnest(range(8)) AS bucket_index FROM visible)
-    WHERE interval_start_time < interval_end_time
-)
-SELECT flow_end_time AS rowtime, flow_id, flow_start_time, flow_end_time, bytes AS flow_bytes,
-       user_id, cell_id, flow_id || '-' || history_rank || '-' || bucket_index AS flow_interval,
-       interval_start_time, interval_end_time, interval_bytes,
-       sum(interval_bytes) OVER (PARTITION BY flow_no ORDER BY interval_start_time)::BIGINT
-           AS cumulative_bytes,
-       received_time
-FROM pieces
-"""
+IMMEDIATE_SLICES = f"{OVER_ON_TIME_ROWS}, {SELECT_SLICES_AS_DELIVERED}"
 
 LIVE_CELL_TRAFFIC = f"""{OVER_ON_TIME_ROWS}
 SELECT cell_id, bucket_start, coalesce(sum(interval_bytes), 0)::BIGINT AS total_bytes,

@@ -211,6 +211,9 @@ def test_unusable_settings_are_refused(example):
         Limits(max_buckets=0)
     with pytest.raises(ValueError):
         attribute(*example, grid=timedelta(milliseconds=1500))
+    flows, positions = example
+    with pytest.raises(TypeError, match="timestamp_ntz"):
+        attribute(flows, positions.withColumn("arrival_time", F.current_timestamp()))
 
 
 def test_a_flood_of_copies_gets_every_running_total(spark):

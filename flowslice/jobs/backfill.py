@@ -6,12 +6,13 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import DAY, HALF_HOUR, instant
+from flowslice.functions.clock import DAY, HALF_HOUR, TICK, instant
 from flowslice.functions.columns import sum_or_zero
 from flowslice.functions.periods import Period
 from flowslice.jobs.tables import stored_slices, with_end_date
 from flowslice.plans.attribution import attribute
 from flowslice.plans.movement import latest_positions
+from flowslice.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,17 +30,17 @@ def backfill_slices(
     """Store the slices of flows that end from ``first`` through ``last``; return the dates built.
 
     A date is recorded as complete together with its partition, and is skipped from then on
-    unless ``redo`` is set. Each pass reads the position log once, so more ``days_per_pass`` is
-    faster, and a stop costs more.
+    unless ``redo`` is set. More ``days_per_pass`` saves fixed costs, and loses more work at a stop.
     """
     table = stored_slices(flows.sparkSession, output)
     table.recover()
     dates = [first + DAY * offset for offset in range((last - first).days + 1)]
     pending = [day for day in dates if redo or not table.has_applied(_completion_label(day))]
+    position_log = _PositionCursor(positions)
     for start in range(0, len(pending), days_per_pass):
         days = pending[start : start + days_per_pass]
         due = _ending_on(flows, days)
-        slices = with_end_date(attribute(due, _positions_for(due, positions), grid))
+        slices = with_end_date(attribute(due, position_log.needed_by(due), grid))
         table.replace_partitions(slices, days, labels=map(_completion_label, days))
         log.info("slices from %s through %s are complete", days[0], days[-1])
     return pending
@@ -69,12 +70,30 @@ def _ending_on(flows: DataFrame, days: list[date]) -> DataFrame:
     return with_end_date(flows.where(in_range)).where(F.col("end_date").isin(days))
 
 
-def _positions_for(flows: DataFrame, positions: DataFrame) -> DataFrame:
-    """The positions made while the flows ran, and each user's latest one before that."""
-    start, end = flows.agg(F.min("flow_start_time"), F.max("flow_end_time")).first()
-    if start is None:
-        return positions.limit(0)
-    arrival = F.col("arrival_time")
-    opening = latest_positions(positions.where(arrival < instant(start)))
-    during = positions.where(arrival.between(instant(start), instant(end)))
-    return opening.unionByName(during.select(*opening.columns))
+class _PositionCursor:
+    """Moves through the position log, keeping each user's latest position behind it.
+
+    Consecutive passes thereby read each stretch of the log once, not all of its past each time.
+    """
+
+    def __init__(self, positions: DataFrame):
+        self._log = positions.select("user_id", "cell_id", "arrival_time")
+        self._rewind()
+
+    def needed_by(self, flows: DataFrame) -> DataFrame:
+        """The positions made while the flows ran, and each user's latest one before that."""
+        start, end = flows.agg(F.min("flow_start_time"), F.max("flow_end_time")).first()
+        if start is None:
+            return self._log.limit(0)
+        if start < self._time:
+            self._rewind()
+        self._latest = materialize(latest_positions(self._until(start)))
+        self._time = start
+        return self._until(end + TICK)
+
+    def _until(self, end: datetime) -> DataFrame:
+        ahead = Period(instant(self._time), instant(end)).contains("arrival_time")
+        return self._latest.unionByName(self._log.where(ahead))
+
+    def _rewind(self) -> None:
+        self._time, self._latest = datetime.min, self._log.limit(0)

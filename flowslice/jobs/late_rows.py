@@ -1,11 +1,11 @@
 """Repair the stored slices with positions and flows that were not there when they were built."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import HALF_HOUR
+from flowslice.functions.clock import HALF_HOUR, instant
 from flowslice.jobs.tables import stored_slices, with_end_date
 from flowslice.plans.attribution import attribute
 from flowslice.session import materialize
@@ -45,7 +45,10 @@ def repair_slices(
     if not slices.has_applied(label):
         stale_from = materialize(_stale_from(late_flows, late_positions))
         is_stale = F.coalesce(F.col("flow_end_time") >= F.col("stale_from"), F.lit(False))
-        affected = flows.join(stale_from, "user_id").where(is_stale)
+        # The overall bound reaches the scan, so older flows are neither read nor shuffled.
+        earliest = stale_from.agg(F.min("stale_from")).first()[0] or datetime.max
+        recent = flows.where(F.col("flow_end_time") >= instant(earliest))
+        affected = recent.join(stale_from, "user_id").where(is_stale)
         their_positions = positions.join(stale_from, "user_id", "left_semi")
         after = materialize(with_end_date(attribute(affected, their_positions, grid)))
 

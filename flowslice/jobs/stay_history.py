@@ -1,9 +1,11 @@
 """Keep a stored table of stays current as loads of positions arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import date_of
+from flowslice.functions.clock import date_of, instant
 from flowslice.operators.ordered import following, scan, with_time_blocks
 from flowslice.plans.movement import POSITION_ORDER
 from flowslice.session import materialize
@@ -29,12 +31,13 @@ class StayHistory:
         """
         self.table.recover()
         load = positions.where(F.col("user_id").isNotNull()).select(*POSITION_KEY)
-        earliest = load.groupBy("user_id").agg(F.min("arrival_time").alias("load_start"))
-        stored = self.table.read().join(earliest, "user_id", "left")
-        in_reach = F.col("load_start").isNotNull() & (
-            F.col("departure_time").isNull() | (F.col("departure_time") >= F.col("load_start"))
-        )
-        merged = materialize(_relink(stored.where(in_reach), load, load_id))
+        per_user = load.groupBy("user_id").agg(F.min("arrival_time").alias("load_start"))
+        stored = self.table.read().join(per_user, "user_id", "left")
+        in_reach = F.col("load_start").isNotNull() & _lasts_until(F.col("load_start"))
+        # The overall bound applies before the join, so stays that ended long ago are not shuffled.
+        earliest = load.agg(F.min("arrival_time")).first()[0] or datetime.max
+        touched = stored.where(_lasts_until(instant(earliest)) & in_reach)
+        merged = materialize(_relink(touched, load, load_id))
         dates = self.table.partitions_of(merged.where("is_changed"))
         if dates:
             rows = stored.where(~in_reach).unionByName(merged, allowMissingColumns=True)
@@ -51,6 +54,10 @@ class StayHistory:
         return stays.select(*POSITION_KEY, "departure_time", "merge_action")
 
 
+def _lasts_until(time: Column) -> Column:
+    return F.col("departure_time").isNull() | (F.col("departure_time") >= time)
+
+
 def _relink(stays: DataFrame, load: DataFrame, load_id: str) -> DataFrame:
     """Order stored stays and loaded positions together and end each at the next."""
     both = stays.select(

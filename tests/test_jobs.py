@@ -79,7 +79,7 @@ def test_an_interrupted_change_is_all_or_nothing(
 def test_backfill_resumes_and_redoes_single_dates(spark, feeds, odd_data, tmp_path):
     output, days = str(tmp_path), [date(2025, 3, day) for day in range(5, 17)]
     assert backfill_slices(*feeds, output, days[3], days[4]) == days[3:5]
-    rest = backfill_slices(*feeds, output, days[0], days[-1], days_per_pass=10)
+    rest = backfill_slices(*feeds, output, days[0], days[-1], days_per_pass=5)
     assert rest == days[:3] + days[5:]
     assert backfill_slices(*feeds, output, days[0], days[-1]) == []
 
@@ -90,6 +90,15 @@ def test_backfill_resumes_and_redoes_single_dates(spark, feeds, odd_data, tmp_pa
     assert_matches_sql(slices_in(spark, output), odd_data, SLICES)
 
 
+def test_backfill_looks_back_as_far_as_each_date_needs(spark, tmp_path):
+    moves = [(at("12:00", day), "u", f"cell {day}") for day in (-40, -1, 0, 1)]
+    periods = [(at("13:00", start), at("14:00", end)) for start, end in ((0, 0), (1, 1), (-2, 2))]
+    positions = frame(spark, moves, POSITIONS.schema)
+    flows = frame(spark, [(*period, "f", "u", 1000) for period in periods], FLOWS.schema)
+    backfill_slices(flows, positions, str(tmp_path), at("00:00").date(), at("00:00", 3).date())
+    assert_same_rows(slices_in(spark, tmp_path), attribute(flows, positions))
+
+
 def test_repair_gives_the_full_result_and_can_be_repeated(spark, feeds, odd_data, tmp_path):
     output = str(tmp_path)
     lateness = [is_late(feed.event_time) for feed in (FLOWS, POSITIONS)]

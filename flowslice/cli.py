@@ -108,7 +108,7 @@ def merge_stays(spark: SparkSession, args: Namespace) -> None:
 def upsert_flows(spark: SparkSession, args: Namespace) -> None:
     """Apply the daily loads that are new to the table 'current_flows'."""
     current, flows = CurrentFlows(spark, args.output), _read(spark, args, FLOWS)
-    current.upsert(flows, args.dates or current.load_dates(flows))
+    current.upsert(flows, [day for day in current.load_dates(flows) if day <= args.through])
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--load-id", required=True)
 
     options = command("upsert-flows", upsert_flows, "flows", "output")
-    options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="complete dates only")
+    options.add_argument(
+        "--through", required=True, type=date.fromisoformat, help="the last fully received date"
+    )
 
     actions = ["start", "catch-up", "finish", "stop"]
     options = _add_live_settings(command("live", live, "landing", "output"))

@@ -25,6 +25,9 @@ TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 RECEIVED_FORMAT = "yyyyMMdd'T'HHmmss"
+RECEIVED_PATTERN = r"\A[0-9]{8}T[0-9]{6}\z"
+# Marks a folder whose real name cannot be part of a path and is therefore URL-encoded.
+ESCAPED = "escaped="
 
 
 def read_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = BOTH_FEEDS) -> DataFrame:
@@ -83,13 +86,12 @@ def _all_lines(
     names = "{" + ",".join(feed.file_name for feed in feeds) + "}"
     text = reader.text(landing, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    stamp = F.regexp_extract(path, "/received=([0-9]{8}T[0-9]{6})/", 1)
-    modified = shift(instant(EPOCH), F.unix_seconds("_metadata.file_modification_time"), SECOND)
+    stamp = F.substring_index(F.substring_index(path, "/received=", -1), "/", 1)
     stamped = F.to_timestamp_ntz(stamp, F.lit(RECEIVED_FORMAT))
-    received = F.when(stamp == "", modified).otherwise(stamped)
+    modified = shift(instant(EPOCH), F.unix_seconds("_metadata.file_modification_time"), SECOND)
+    received = F.when(stamp.rlike(RECEIVED_PATTERN), stamped).otherwise(modified)
     return text.select(
-        F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))).alias("folder"),
+        _folder_name(path).alias("folder"),
         F.col("_metadata.file_name").alias("file_name"),
         received.alias("received_time"),
         F.col("value").alias("line_text"),
@@ -98,6 +100,13 @@ def _all_lines(
     )
 
 
+def _folder_name(file_uri: Column) -> Column:
+    parent = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
+    name = F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B")))
+    unescaped = F.url_decode(F.substring_index(name, "=", -1))
+    return F.when(parent.startswith(ESCAPED), unescaped).otherwise(name)
+
+
 def _field_texts(feed: Feed) -> dict[str, Column]:
     return {name: F.get("_fields", place) for place, name in enumerate(feed.columns)}
 

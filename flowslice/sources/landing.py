@@ -7,12 +7,11 @@ An archive has one row per line: ``folder``, ``file_name``, ``line_no``, ``line_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.sources.feed_csv import RECEIVED_FORMAT
+from flowslice.sources.feed_csv import ESCAPED, RECEIVED_FORMAT
 from flowslice.sources.paths import StoragePath
 
-# One path component that Spark lists and that cannot lead out of the landing folder.
-PLAIN_FOLDER_PATTERN = r"\A[^/:._\x00][^/:\x00]*\z"
-PLAIN_FILE_PATTERN = r"\A(?!\.\.?\z)[^/:\x00]+\z"
+# Printable ASCII that Spark does not hide and that cannot lead out of the landing folder.
+PLAIN_NAME_PATTERN = rf"\A(?![._]|{ESCAPED})[ -~&&[^/:]]+\z"
 
 
 def delivery_folder() -> Column:
@@ -49,11 +48,11 @@ def lay_out_files(lines: DataFrame, landing: str, under: Column | None = None) -
             file_system.move(draft, f"{root_path}/{folder}/{name}")
         yield from ()
 
-    folder = _checked("folder", PLAIN_FOLDER_PATTERN)
+    folder = _path_component("folder")
     (
         lines.select(
             (folder if under is None else F.concat_ws("/", under, folder)).alias("folder"),
-            _checked("file_name", PLAIN_FILE_PATTERN).alias("file_name"),
+            _path_component("file_name").alias("file_name"),
             "line_no",
             F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
         )
@@ -66,6 +65,6 @@ def lay_out_files(lines: DataFrame, landing: str, under: Column | None = None) -
     )
 
 
-def _checked(name: str, pattern: str) -> Column:
-    complaint = F.raise_error(F.concat(F.lit(f"not a usable {name}: "), name))
-    return F.when(F.col(name).rlike(pattern), F.col(name)).otherwise(complaint)
+def _path_component(name: str) -> Column:
+    escaped = F.concat(F.lit(ESCAPED), F.url_encode(name))
+    return F.when(F.col(name).rlike(PLAIN_NAME_PATTERN), F.col(name)).otherwise(escaped)

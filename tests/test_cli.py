@@ -52,7 +52,9 @@ def test_table_maintenance(run, small_data):
     users = run(f"snapshot {positions} --max-positions 1", "position_history").count()
     stays = run(f"merge-stays {positions} --load-id all", "stays")
     assert stays.where("departure_time IS NULL").count() == users > 0
-    assert not run(f"upsert-flows --flows {small_data}/flows.parquet", "current_flows").isEmpty()
+    flows = f"--flows {small_data}/flows.parquet"
+    current = run(f"upsert-flows {flows} --through 2025-03-05", "current_flows")
+    assert current.agg(F.max("received_time")).first()[0].day == 5
 
 
 def test_csv_feeds_with_another_grid(spark, run, small_data, tmp_path):

@@ -4,7 +4,6 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowslice import LIVE_LIMITS, attribute
@@ -16,6 +15,7 @@ from flowslice.jobs.ingest import ingest
 from flowslice.jobs.late_rows import repair_slices
 from flowslice.jobs.stay_history import StayHistory
 from flowslice.plans.sql import BOUNDED_SLICES, SLICES
+from flowslice.sources.feed_csv import read_lines
 from flowslice.sources.landing import lay_out_files
 from flowslice.sources.paths import StoragePath
 from flowslice.sources.slice_csv import HEADER, read_hourly_lines
@@ -162,10 +162,14 @@ def test_archived_lines_become_the_same_files(spark, small_data, tmp_path):
     assert_same_rows(found, files.fetchall())
 
 
-def test_archived_names_cannot_leave_the_landing_folder(spark, tmp_path):
-    lines = frame(spark, [("../outside", "cp.csv", 1, "", at("10:00"))], SCHEMAS["feed_lines"])
-    with pytest.raises(PySparkException, match="not a usable folder"):
-        lay_out_files(lines, str(tmp_path / "landing"))
+def test_any_archived_name_survives_and_stays_in_the_landing_folder(spark, tmp_path):
+    names = ["../outside", "..", "", "_hidden", "10:00", "é*", "[a]{b}?", "escaped=%41", "a+b %41"]
+    lines = [(name, "cp.csv", 2, "2025-03-17 10:00:00,u,c", at("10:00")) for name in names]
+    strays = [("drop", name, 1, "", at("10:00")) for name in names]
+    landing = tmp_path / "landing"
+    lay_out_files(frame(spark, lines + strays, SCHEMAS["feed_lines"]), str(landing))
+    assert list(tmp_path.iterdir()) == [landing]
+    assert_same_rows(read_lines(spark, str(landing)).select("folder"), zip(names))
 
 
 def test_export_quotes_every_field_and_replaces_earlier_files(spark, tmp_path):

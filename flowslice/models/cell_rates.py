@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowslice.feeds import flow_period
 from flowslice.plans.attribution import locate, sub_flow_period
-from flowslice.session import materialize
+from flowslice.session import materialize_as_table
 
 JOURNEY = ["user_id", "flow_start_time", "flow_end_time"]
 ITERATIONS_PER_CHECKPOINT = 5
@@ -17,8 +17,8 @@ def fit_cell_rates(flows: DataFrame, positions: DataFrame, iterations: int = 10)
     A flow that stays in one cell always gives it everything, so it is added up once. Only the
     flows that move take part in the iterations.
     """
-    legs = materialize(_legs(flows, positions))
-    cells = materialize(
+    legs = materialize_as_table(_legs(flows, positions))
+    cells = materialize_as_table(
         legs.groupBy("cell_id").agg(
             F.sum("active_seconds").alias("active_seconds"),
             F.sum(F.when(F.col("moves"), 0.0).otherwise(F.col("located_bytes"))).alias("received"),
@@ -30,7 +30,7 @@ def fit_cell_rates(flows: DataFrame, positions: DataFrame, iterations: int = 10)
     rates = cells.withColumn("bytes_per_second", F.lit(1.0))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            rates = materialize(rates)
+            rates = materialize_as_table(rates)
         rates = (
             moving.join(rates.select("cell_id", "bytes_per_second"), "cell_id")
             .select("cell_id", received.alias("received"))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from flowslice.operators import graph
 from flowslice.operators.grouping import bounded_groups
 from flowslice.plans.movement import handover_counts
-from flowslice.session import materialize
+from flowslice.session import materialize_as_table
 
 
 def handover_graph(positions: DataFrame) -> DataFrame:
     """The edge table that the functions below take, computed once."""
-    return materialize(handover_counts(positions).toDF("src", "dst", "weight"))
+    return materialize_as_table(handover_counts(positions).toDF("src", "dst", "weight"))
 
 
 def centrality(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def centrality(edges: DataFrame) -> DataFrame:
 
 def tuning_clusters(edges: DataFrame, min_percent: int = 10) -> DataFrame:
     """Cells tied by chains of links that carry ``min_percent`` of both ends' handovers."""
-    loads = materialize(_loads(edges))
+    loads = materialize_as_table(_loads(edges))
     links = (
         graph.undirected(edges)
         .join(loads.toDF("src", "src_load"), "src")

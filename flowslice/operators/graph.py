@@ -1,13 +1,13 @@
 """Graph algorithms on an edge table with the columns ``src``, ``dst`` and a positive ``weight``.
 
 Each iteration is a few joins and aggregates, so a hub's edges are combined in every task before
-they meet. Lineage is cut with reliable checkpoints.
+they meet. Lineage is cut with tables in the shared folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.session import materialize
+from flowslice.session import materialize_as_table
 
 STEPS_PER_CHECK = 5
 
@@ -38,10 +38,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     they only scale the solution and the final normalization accounts for them. Once no entry
     moves by more than ``e (1 - d)`` in a step, every entry is within the share ``e`` of its limit.
     """
-    nodes = materialize(degrees(edges))
+    nodes = materialize_as_table(degrees(edges))
     share = damping * F.col("weight") / F.col("out_weight")
     # A loop without weight keeps every node in the result and brings along its previous value.
-    transitions = materialize(
+    transitions = materialize_as_table(
         edges.join(nodes, F.col("src") == F.col("node"))
         .select("node", "dst", share.alias("share"))
         .union(nodes.select("node", "node", F.lit(0.0)))
@@ -56,7 +56,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         for _ in range(STEPS_PER_CHECK):
             values = transitions.join(values, "node").groupBy("dst").agg(*step)
             values = values.withColumnRenamed("dst", "node")
-        values = materialize(values)
+        values = materialize_as_table(values)
         total, change = values.agg(F.sum("value"), greatest_change).first()
         if total is None or change <= (1 - damping) * tolerance / (2 + tolerance):
             scores = values.select("node", (F.col("value") / total).alias("score"))
@@ -70,9 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), which need few iterations even for long chains.
     """
     pairs = undirected(edges).where(F.col("src") != F.col("dst"))
-    links = materialize(pairs.select(F.col("dst").alias("node"), F.col("src").alias("root")))
+    links = materialize_as_table(pairs.select("dst", "src").toDF("node", "root"))
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_as_table(_small_star(_large_star(links)))
     return links
 
 

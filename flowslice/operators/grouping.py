@@ -1,4 +1,4 @@
-"""Divide a weighted graph into groups of bounded size by repeated contraction."""
+"""Divide a weighted graph into groups of bounded size by repeatedly merging neighbours."""
 
 import math
 
@@ -7,37 +7,69 @@ from pyspark.sql import functions as F
 
 from flowslice.operators.graph import degrees, undirected
 from flowslice.operators.ranking import top_per_group
-from flowslice.session import materialize
+from flowslice.session import materialize_as_table
 
 # Weights within this ratio count as equal. A strict order would line up a road whose traffic
 # thins out steadily into one chain of picks, which merges only one pair per iteration.
 SIMILAR_WEIGHT_RATIO = 1.1
+FEW_GROUPS = 5
 
 
-def bounded_groups(edges: DataFrame, max_size: int, negligible: float = 0.01) -> DataFrame:
+def bounded_groups(edges: DataFrame, max_size: int) -> DataFrame:
     """Put each ``node`` in a ``group`` of at most ``max_size``, keeping heavy edges inside groups.
 
+    A group is named by its smallest node. `star_groups` is faster than `greedy_groups` and
+    usually better, but where there are only a few groups one unlucky merge is not averaged out.
+    """
+    has_few_groups = max_size < degrees(edges).count() <= FEW_GROUPS * max_size
+    return (greedy_groups if has_few_groups else star_groups)(edges, max_size)
+
+
+def star_groups(edges: DataFrame, max_size: int, negligible: float = 0.01) -> DataFrame:
+    """Merge many groups at once; a handful of iterations is enough for any size of graph.
+
     Groups start as single nodes, and each picks the neighbour that it shares most weight with
     and fits together with. Two groups that pick each other merge, and take in those that picked
-    them while there is room. This repeats on the contracted graph until the weight that could
-    still be gained is a ``negligible`` share of what has been. A group is named by its smallest
-    node.
+    them while there is room. This repeats on the merged graph until the weight that could still
+    be gained is a ``negligible`` share of what has been.
     """
-    members = degrees(edges).select("node", F.col("node").alias("group"))
-    contracted = edges.select(_single("src"), _single("dst"), "weight")
+    members = _alone(edges)
+    links = edges.select(_single("src"), _single("dst"), "weight")
     inside = F.col("src") == F.col("dst")
-    fits = F.col("src.size") + F.col("dst.size") <= max_size
     gained = 0
     while True:
-        contracted = materialize(undirected(contracted.where(inside | fits)))
-        weights = dict(contracted.groupBy(inside).agg(F.sum("weight")).collect())
+        links = materialize_as_table(undirected(links.where(inside | _fits(max_size))))
+        weights = dict(links.groupBy(inside).agg(F.sum("weight")).collect())
         gained += weights.get(True, 0)
         if weights.get(False, 0) <= negligible * gained:
             return members
-        between = contracted.where(~inside)
-        merges = materialize(_merges(between, max_size))
-        contracted = _replace(_replace(between, "src", merges), "dst", merges)
-        members = _replace(members, "group", merges.select("old.name", "new.name"))
+        between = links.where(~inside)
+        links, members = _merge(between, members, _star_merges(between, max_size))
+
+
+def greedy_groups(edges: DataFrame, max_size: int) -> DataFrame:
+    """The groups that result from taking edges heaviest first and merging their ends if they fit.
+
+    An edge that is next in turn for both its groups cannot be affected by any earlier one, so
+    all such edges are merged in the same iteration. A group takes in one other per iteration.
+    """
+    members = _alone(edges)
+    turn = F.struct(-F.col("weight"), "src", "dst").alias("turn")
+    links = undirected(edges).select(turn, _single("src"), _single("dst"))
+    name = F.least("src.name", "dst.name").alias("name")
+    size = (F.col("src.size") + F.col("dst.size")).alias("size")
+    while True:
+        links = materialize_as_table(links.where((F.col("src") != F.col("dst")) & _fits(max_size)))
+        if links.isEmpty():
+            return members
+        pairs = _mutual(_picks(links, F.min(F.struct("turn", "src", "dst"))))
+        merges = pairs.select(_each_end().alias("old"), F.struct(name, size).alias("new"))
+        links, members = _merge(links, members, merges)
+        members = materialize_as_table(members)
+
+
+def _alone(edges: DataFrame) -> DataFrame:
+    return degrees(edges).select("node", F.col("node").alias("group"))
 
 
 def _single(node: str) -> Column:
@@ -45,39 +77,51 @@ def _single(node: str) -> Column:
     return F.struct(F.col(node).alias("name"), F.lit(1).cast("long").alias("size")).alias(node)
 
 
-def _replace(rows: DataFrame, column: str, old_and_new: DataFrame) -> DataFrame:
-    replaced = rows.join(old_and_new.toDF(column, "new"), column, "left")
-    return replaced.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+def _fits(max_size: int) -> Column:
+    return F.col("src.size") + F.col("dst.size") <= max_size
 
 
-def _merges(between: DataFrame, max_size: int) -> DataFrame:
-    """The ``new`` group of every ``old`` one that takes part in a merge."""
+def _each_end() -> Column:
+    return F.explode(F.array("src", "dst"))
+
+
+def _picks(links: DataFrame, best: Column) -> DataFrame:
+    """Every ``old`` group with the ``edge`` that the aggregate ``best`` chooses for it."""
+    return links.withColumn("old", _each_end()).groupBy("old").agg(best.alias("edge"))
+
+
+def _mutual(picks: DataFrame) -> DataFrame:
+    """The ``src`` and ``dst`` of the edges that both their ends picked."""
+    return picks.groupBy("edge").count().where("count = 2").select("edge.src", "edge.dst")
+
+
+def _star_merges(links: DataFrame, max_size: int) -> DataFrame:
+    """Fill each mutual pair, the ``core``, with the groups that picked it, strongest first."""
+    strength = F.floor(F.log("weight") / math.log(SIMILAR_WEIGHT_RATIO))
+    picks = _picks(links, F.max(F.struct(strength, F.xxhash64("src", "dst"), "src", "dst")))
+    cores = _mutual(picks).select(_each_end().alias("picked"), F.col("src").alias("core"))
+    picked = F.expr("if(old = edge.src, edge.dst, edge.src)")
+    applicants = picks.withColumn("picked", picked).join(cores, "picked")
     order = [F.desc("edge"), "old"]
     merged = Window.partitionBy("core")
     name, size = F.min("old.name").over(merged), F.sum("old.size").over(merged)
     return (
-        top_per_group(_applicants(between), ["core"], order, max_size, "place")
+        top_per_group(applicants, ["core"], order, max_size, "place")
         .withColumn("filled", F.sum("old.size").over(merged.orderBy(*order)))
         .where(F.col("filled") <= max_size)
         .select("old", F.struct(name.alias("name"), size.alias("size")).alias("new"))
     )
 
 
-def _applicants(between: DataFrame) -> DataFrame:
-    """The groups whose best ``edge`` leads into a ``core``: a pair that picked each other."""
-    strength = F.floor(F.log("weight") / math.log(SIMILAR_WEIGHT_RATIO))
-    edge = F.struct(strength, F.xxhash64("src", "dst"), "src", "dst").alias("edge")
-    picks = (
-        between.select(F.explode(F.array("src", "dst")).alias("old"), edge)
-        .groupBy("old")
-        .agg(F.max("edge").alias("edge"))
-    )
-    one, other = F.col("edge.src"), F.col("edge.dst")
-    cores = (
-        picks.groupBy("edge")
-        .count()
-        .where("count = 2")
-        .select(F.explode(F.array(one, other)).alias("picked"), one.alias("core"))
+def _merge(links: DataFrame, members: DataFrame, merges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links and members after each ``old`` group in ``merges`` has become its ``new`` one."""
+    merges = materialize_as_table(merges)
+    return (
+        _replace(_replace(links, "src", merges), "dst", merges),
+        _replace(members, "group", merges.select("old.name", "new.name")),
     )
-    picked = F.when(F.col("old") == one, other).otherwise(one)
-    return picks.withColumn("picked", picked).join(cores, "picked")
+
+
+def _replace(rows: DataFrame, column: str, old_and_new: DataFrame) -> DataFrame:
+    replaced = rows.join(old_and_new.toDF(column, "new"), column, "left")
+    return replaced.withColumn(column, F.coalesce("new", column)).select(*rows.columns)

@@ -68,3 +68,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops: a written table also has a true size.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, and after a
+    dozen iterations the planner spends its time on numbers with millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -85,7 +85,7 @@ def test_clusters_are_the_connected_sets_of_heavy_links(spark, edges):
 
 
 def test_components_of_a_long_chain(spark):
-    names = [f"{number:04d}" for number in range(600)]
+    names = [f"{number:04d}" for number in range(9000)]
     random.Random(1).shuffle(names)
     chain = frame(spark, [(a, b, 1) for a, b in pairwise(names)], EDGE_SCHEMA)
     others = sorted(names)[1:]
@@ -106,8 +106,20 @@ def test_paging_areas_rival_the_greedy_grouping(spark, edges):
 
 
 def test_a_road_whose_traffic_thins_out_is_grouped_in_few_iterations(spark, monkeypatch):
-    merges = Mock(wraps=grouping._merges)
-    monkeypatch.setattr(grouping, "_merges", merges)
+    merges = Mock(wraps=grouping._star_merges)
+    monkeypatch.setattr(grouping, "_star_merges", merges)
     road = [(f"{place:03d}", f"{place + 1:03d}", place + 1) for place in range(300)]
     assert grouping.bounded_groups(frame(spark, road, EDGE_SCHEMA), 30).count() == 301
     assert merges.call_count < 12
+
+
+def test_small_graphs_get_exactly_the_greedy_grouping(spark):
+    dice = random.Random(3)
+    ends = [dice.sample(range(45), 2) for _ in range(300)]
+    edges = [(f"n{a}", f"n{b}", dice.randint(1, 3)) for a, b in ends]
+    pairs, loads = pair_weights(edges)
+    greedy = unite(loads, sorted(pairs, key=lambda pair: (-pairs[pair], pair)), max_size=30)
+    assert_same_rows(
+        grouping.bounded_groups(frame(spark, edges, EDGE_SCHEMA), 30),
+        [(node, min(group)) for node, group in greedy.items()],
+    )

@@ -4,14 +4,20 @@ An archive has one row per line: ``folder``, ``file_name``, ``line_no``, ``line_
 ``received_time``.
 """
 
+import uuid
+from itertools import groupby
+
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowslice.functions.columns import quotient
 from flowslice.sources.feed_csv import ESCAPED, RECEIVED_FORMAT
 from flowslice.sources.paths import StoragePath
 
 # Printable ASCII that Spark does not hide and that cannot lead out of the landing folder.
 PLAIN_NAME_PATTERN = rf"\A(?![._]|{ESCAPED})[ -~&&[^/:]]+\z"
+LINES_PER_CHUNK = 1_000
 
 
 def delivery_folder() -> Column:
@@ -22,49 +28,50 @@ def delivery_folder() -> Column:
 def lay_out_files(lines: DataFrame, landing: str, under: Column | None = None) -> None:
     """Write ``landing/[under/]folder/file_name`` for every archived file.
 
-    Spark's writers choose their own file names, so the tasks write through Arrow. Each file is
-    streamed to a hidden draft and then renamed, which makes a repeated task harmless.
+    Lines are ordered and joined in chunks all over the cluster, so the task that writes a long
+    file only has to append them.
+    """
+    folder = _path_component("folder")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    chunks = lines.groupBy(
+        (folder if under is None else F.concat_ws("/", under, folder)).alias("folder"),
+        _path_component("file_name").alias("file_name"),
+        quotient("line_no", LINES_PER_CHUNK).alias("chunk"),
+    ).agg(
+        F.min("line_no").alias("first_line_no"),
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content"),
+    )
+    _append_chunks(chunks.drop("chunk"), StoragePath(lines.sparkSession, landing))
+
+
+def _path_component(name: str) -> Column:
+    escaped = F.concat(F.lit(ESCAPED), F.url_encode(name))
+    return F.when(F.col(name).rlike(PLAIN_NAME_PATTERN), F.col(name)).otherwise(escaped)
+
+
+def _append_chunks(chunks: DataFrame, root: StoragePath) -> None:
+    """Spark's writers choose their own file names, so the tasks write through Arrow.
+
+    Each file is streamed to a hidden draft and then renamed, which makes a repeated task harmless.
     """
-    root = StoragePath(lines.sparkSession, landing)
     root.make_folder()
     root_uri = root.uri()
 
     def write_files(batches):
-        import itertools
-        import uuid
-
-        from pyarrow import fs
-
         file_system, root_path = fs.FileSystem.from_uri(root_uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (folder, name), file_rows in itertools.groupby(rows, key=lambda row: row[:2]):
+        for (folder, name), own_chunks in groupby(rows, key=lambda row: row[:2]):
             file_system.create_dir(f"{root_path}/{folder}")
             draft = f"{root_path}/{folder}/_draft-{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, buffer_size=1 << 20) as out:
-                for written, (_, _, line_no, line) in enumerate(file_rows):
-                    if written == 0 and line_no > 1:
+            with file_system.open_output_stream(draft) as out:
+                for written, (_, _, first_line_no, content) in enumerate(own_chunks):
+                    # Readers skip the first line, so one that the archive lacks needs a stand-in.
+                    if written == 0 and first_line_no > 1:
                         out.write(b"\n")
-                    out.write(line)
+                    out.write(content)
             file_system.move(draft, f"{root_path}/{folder}/{name}")
         yield from ()
 
-    folder = _path_component("folder")
-    (
-        lines.select(
-            (folder if under is None else F.concat_ws("/", under, folder)).alias("folder"),
-            _path_component("file_name").alias("file_name"),
-            "line_no",
-            F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
-        )
-        .repartition("folder", "file_name")
-        .sortWithinPartitions("folder", "file_name", "line_no")
-        .mapInArrow(write_files, "nothing int")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
-
-
-def _path_component(name: str) -> Column:
-    escaped = F.concat(F.lit(ESCAPED), F.url_encode(name))
-    return F.when(F.col(name).rlike(PLAIN_NAME_PATTERN), F.col(name)).otherwise(escaped)
+    by_file = chunks.repartition("folder", "file_name")
+    ordered = by_file.sortWithinPartitions("folder", "file_name", "first_line_no")
+    ordered.mapInArrow(write_files, "nothing int").write.format("noop").mode("append").save()

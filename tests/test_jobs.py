@@ -151,7 +151,8 @@ def test_only_a_files_first_line_is_skipped_when_it_is_read_in_splits(spark, con
     assert received.total_seconds() == int((landing / "cp.csv").stat().st_mtime)
 
 
-def test_archived_lines_become_the_same_files(spark, small_data, tmp_path):
+def test_archived_lines_become_the_same_files(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowslice.sources.landing.LINES_PER_CHUNK", 7)
     lay_out_files(read_table(spark, small_data, "feed_lines"), str(tmp_path))
     files = run_sql(
         small_data,

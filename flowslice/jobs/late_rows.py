@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowslice.functions.clock import HALF_HOUR, instant
 from flowslice.jobs.tables import stored_slices, with_end_date
+from flowslice.operators.lookup import lookup
 from flowslice.plans.attribution import attribute
 from flowslice.session import materialize
 from flowslice.sources.stored import StoredTable
@@ -48,13 +49,13 @@ def repair_slices(
         # The overall bound reaches the scan, so older flows are neither read nor shuffled.
         earliest = stale_from.agg(F.min("stale_from")).first()[0] or datetime.max
         recent = flows.where(F.col("flow_end_time") >= instant(earliest))
-        affected = recent.join(stale_from, "user_id").where(is_stale)
-        their_positions = positions.join(stale_from, "user_id", "left_semi")
+        affected = lookup(recent, stale_from, ["user_id"]).where(is_stale)
+        their_positions = lookup(positions, stale_from, ["user_id"], "left_semi")
         after = materialize(with_end_date(attribute(affected, their_positions, grid)))
 
         # More input never takes all of a flow's slices away, so these are all the stale dates.
         dates = slices.partitions_of(after)
-        stored = slices.read_partitions(dates).join(stale_from, "user_id", "left")
+        stored = lookup(slices.read_partitions(dates), stale_from, ["user_id"], "left")
         changes.append(_difference(stored.where(is_stale), after, changes.columns[:-1]), merge_id)
         merged = stored.where(~is_stale).drop("stale_from").unionByName(after)
         slices.replace_partitions(merged, dates, [label])

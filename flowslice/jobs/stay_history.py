@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import date_of, instant
+from flowslice.operators.lookup import lookup
 from flowslice.operators.ordered import following, scan, with_time_blocks
 from flowslice.plans.movement import POSITION_ORDER
 from flowslice.session import materialize
@@ -32,7 +33,7 @@ class StayHistory:
         self.table.recover()
         load = positions.where(F.col("user_id").isNotNull()).select(*POSITION_KEY)
         per_user = load.groupBy("user_id").agg(F.min("arrival_time").alias("load_start"))
-        stored = self.table.read().join(per_user, "user_id", "left")
+        stored = lookup(self.table.read(), per_user, ["user_id"], "left")
         in_reach = F.col("load_start").isNotNull() & _lasts_until(F.col("load_start"))
         # The overall bound applies before the join, so stays that ended long ago are not shuffled.
         earliest = load.agg(F.min("arrival_time")).first()[0] or datetime.max

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.feeds import flow_period
+from flowslice.operators.lookup import lookup
 from flowslice.plans.attribution import locate, sub_flow_period
 from flowslice.session import materialize_as_table
 
@@ -32,7 +33,7 @@ def fit_cell_rates(flows: DataFrame, positions: DataFrame, iterations: int = 10)
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             rates = materialize_as_table(rates)
         rates = (
-            moving.join(rates.select("cell_id", "bytes_per_second"), "cell_id")
+            lookup(moving, rates.select("cell_id", "bytes_per_second"), ["cell_id"])
             .select("cell_id", received.alias("received"))
             .unionByName(cells, allowMissingColumns=True)
             .groupBy("cell_id")

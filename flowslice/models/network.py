@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowslice.operators import graph
 from flowslice.operators.grouping import bounded_groups
+from flowslice.operators.lookup import lookup
 from flowslice.plans.movement import handover_counts
 from flowslice.session import materialize_as_table
 
@@ -33,7 +34,7 @@ def tuning_clusters(edges: DataFrame, min_percent: int = 10) -> DataFrame:
         "cell_id", F.coalesce("root", "cell_id").alias("cluster_id")
     )
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return clusters.join(sizes, "cluster_id").select("cell_id", "cluster_id", "cluster_size")
+    return lookup(clusters, sizes, ["cluster_id"]).select("cell_id", "cluster_id", "cluster_size")
 
 
 def paging_areas(edges: DataFrame, max_cells: int = 30) -> DataFrame:

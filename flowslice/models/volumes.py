@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.feeds import flow_period
+from flowslice.operators.lookup import lookup
 
 # A user's own rate is pulled towards everyone's as if by this many average flows.
 PRIOR_FLOWS = 1
@@ -26,6 +27,6 @@ def predict_bytes(training: DataFrame, flows: DataFrame) -> DataFrame:
     expected = evidence / (F.zeroifnull("seen") + PRIOR_FLOWS)
     return (
         flows.where(flow_period().is_nonempty())
-        .join(per_user, "user_id", "left")
+        .transform(lookup, per_user, ["user_id"], "left")
         .select(*flows.columns, (seconds * F.exp(expected)).alias("predicted_bytes"))
     )

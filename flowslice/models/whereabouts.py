@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowslice.functions.clock import instant
 from flowslice.functions.columns import sum_or_zero
+from flowslice.operators.lookup import lookup
 from flowslice.operators.ordered import earlier_max, later_min, scan, with_time_blocks
 from flowslice.plans.movement import handovers
 from flowslice.session import materialize
@@ -34,8 +35,8 @@ def predict_next_cell(positions: DataFrame, test_from: datetime) -> DataFrame:
     hits = F.when(F.col("to_cell_id") == F.col("predicted_cell_id"), F.col("count"))
     return (
         moves.where("is_test")
-        .join(own, origin, "left")
-        .join(common, "from_cell_id", "left")
+        .transform(lookup, own, origin, "left")
+        .transform(lookup, common, ["from_cell_id"], "left")
         .withColumn("predicted_cell_id", F.coalesce("own_habit", "common_habit"))
         .groupBy(*origin, "predicted_cell_id")
         .agg(F.sum("count").alias("test_count"), sum_or_zero(hits).alias("hit_count"))
@@ -78,7 +79,7 @@ def impute_cells(positions: DataFrame, held_out: Column | None = None) -> DataFr
     return (
         surrounded.where("is_gap")
         .select("user_id", "arrival_time", contexts)
-        .join(habits, ["level", "context"], "left")
+        .transform(lookup, habits, ["level", "context"], "left")
         .groupBy("user_id", "arrival_time")
         .agg(F.min_by("habit", level_with_habit).alias("habit"))
         .withColumn("predicted_cell_id", F.coalesce("habit", busiest_cell))

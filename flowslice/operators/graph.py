@@ -7,6 +7,7 @@ they meet. Lineage is cut with tables in the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowslice.operators.lookup import lookup
 from flowslice.session import materialize_as_table
 
 STEPS_PER_CHECK = 5
@@ -54,7 +55,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     values = nodes.select("node", F.lit(1.0).alias("value"))
     while True:
         for _ in range(STEPS_PER_CHECK):
-            values = transitions.join(values, "node").groupBy("dst").agg(*step)
+            values = lookup(transitions, values, ["node"]).groupBy("dst").agg(*step)
             values = values.withColumnRenamed("dst", "node")
         values = materialize_as_table(values)
         total, change = values.agg(F.sum("value"), greatest_change).first()
@@ -91,11 +92,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
     new_root = F.coalesce("smallest", "root").alias("root")
-    return links.join(smallest, "root", "left").select("node", new_root)
+    return lookup(links, smallest, ["root"], "left").select("node", new_root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     linked = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(smallest, "node").select(linked, "smallest").toDF("node", "root").distinct()
+    relinked = lookup(links, smallest, ["node"]).select(linked, "smallest")
+    return relinked.toDF("node", "root").distinct()

@@ -10,6 +10,7 @@ from flowslice.feeds import FLOWS, MAX_ID_LENGTH, POSITIONS, Feed, flow_period
 from flowslice.functions.clock import DAY, bucket_number, date_of
 from flowslice.functions.columns import sum_or_zero
 from flowslice.operators.copies import count_copies
+from flowslice.operators.lookup import lookup
 from flowslice.operators.ordered import BLOCK, earlier_max, scan
 
 WAIT_MINUTES = (0, 5, 15, 60, 120, 360, 1440)
@@ -77,7 +78,7 @@ def _flow_issues(flows: DataFrame, positions: DataFrame) -> DataFrame:
         "no_duration": _copies_if(~flow_period().is_nonempty()),
         "unknown_user": _copies_if(F.col("user_id").isNotNull() & F.col("known").isNull()),
     }
-    counted = count_copies(flows.select(*FLOWS.columns)).join(known_users, "user_id", "left")
+    counted = lookup(count_copies(flows.select(*FLOWS.columns)), known_users, ["user_id"], "left")
     return _per_date(counted, FLOWS, issues)
 
 

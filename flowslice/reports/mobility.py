@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowslice.feeds import flow_period
 from flowslice.functions.clock import HALF_HOUR, HOUR, date_of, duration_ms, duration_seconds
 from flowslice.operators.copies import count_copies
+from flowslice.operators.lookup import lookup
 from flowslice.operators.ordered import earlier_max, previous, scan, with_time_blocks
 from flowslice.operators.ranking import top_overall
 from flowslice.plans.movement import handovers, position_log, visits
@@ -29,7 +30,7 @@ def handover_matrix(flows: DataFrame, positions: DataFrame) -> DataFrame:
         .transform(materialize)
     )
     exits = pairs.groupBy("from_cell_id").agg(F.sum("handover_count").alias("exits"))
-    return pairs.join(exits, "from_cell_id").select(
+    return lookup(pairs, exits, ["from_cell_id"]).select(
         *pairs.columns, (F.col("handover_count") / F.col("exits")).alias("exit_share")
     )
 
@@ -134,9 +135,10 @@ def _mark_handovers_in_flow(flows: DataFrame, positions: DataFrame) -> DataFrame
         F.max("flow_end_time").alias("flow_end_time")
     )
     events = moves.unionByName(starts, allowMissingColumns=True)
+    users = moves.select("user_id").union(flows.select("user_id"))
     # Handovers have no flow end, which sorts them before the flows that begin at their instant.
     swept = scan(
-        with_time_blocks(events, "user_id", "time", sized_by=moves),
+        with_time_blocks(events, "user_id", "time", sized_by=users),
         "user_id",
         ["time", "flow_end_time", "to_cell_id"],
         flowing_until=earlier_max("flow_end_time"),

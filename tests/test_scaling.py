@@ -11,6 +11,7 @@ from flowslice.functions.clock import DAY, SECOND, bucket_number, instant, shift
 from flowslice.operators.bins import BIN, DAY_NUMBER, ROWS_PER_DAILY_BIN, DailyBins
 from flowslice.operators.copies import COPIES_PER_LOT, restore_copies
 from flowslice.operators.history import blocked_changes
+from flowslice.operators.lookup import lookup
 from flowslice.operators.ordered import BLOCK, ROWS_PER_BLOCK
 from flowslice.plans import queries as plans
 from flowslice.plans.attribution import locate, ranked_stays
@@ -21,6 +22,14 @@ from flowslice.session import shared_folder
 from flowslice.sources.tables import read_feeds, read_positions
 from tests.support import at
 
+# Thresholds under which Spark treats the test data as it would treat terabytes.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -115,19 +124,22 @@ def test_copies_are_restored_by_several_tasks(spark, configure):
 
 
 def test_a_burst_of_flows_in_one_bin_is_split(spark, configure, plan_of, skewed_positions):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": 16,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        }
-    )
+    configure(AS_IF_LARGE)
     burst = flows_of_the_mover(spark, 100_000, "01:00:00", "01:00:05")
     total = locate(burst, skewed_positions).agg(F.count("*"), F.sum("flow_bytes"))
     assert total.collect() == [(100_000, sum(range(100_000)))]
     assert "skew=true" in plan_of(total)
 
 
+def test_a_hot_user_is_split_when_looked_up_in_an_aggregate(configure, plan_of, skewed_positions):
+    configure(AS_IF_LARGE)
+    first_seen = skewed_positions.groupBy("user_id").agg(F.min("arrival_time").alias("first"))
+    joined = lookup(skewed_positions, first_seen, ["user_id"], "left")
+    total = joined.agg(F.count_if(F.col("arrival_time") >= F.col("first")))
+    assert total.collect() == [(300_000,)]
+    assert "skew=true" in plan_of(total)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,0 +1,25 @@
+"""Plan choices that follow the size of a table. No result depends on them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 64 << 20
+BYTES_PER_CORE = 4 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of flat columns for broadcast if it measures `BROADCAST_BYTES` or less.
+
+    A larger one is returned as it is, and so is joined by a shuffle.
+    """
+    strings = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(map(F.zeroifnull, strings), F.lit(8 + 8 * len(table.columns)))
+    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if measured <= BROADCAST_BYTES else table
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small for its file splits to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimate < cores * BYTES_PER_CORE else rows

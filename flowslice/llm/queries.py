@@ -3,7 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowslice.llm import bpe, decontamination, language, neighbours, secret_scan, warc
+from flowslice.llm import (
+    bpe,
+    decontamination,
+    html_examples,
+    html_text,
+    language,
+    neighbours,
+    pii,
+    pii_rules,
+    secret_scan,
+    toxicity,
+    warc,
+)
+from flowslice.llm.near_duplicates import NearDuplicates
 from flowslice.llm.spans import span_summary
 from flowslice.llm.tables import in_fold, read_corpus_table
 from flowslice.session import materialize_as_table, scratch_folder
@@ -30,6 +43,29 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned from four fifths of the labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(0, folds=5)
+    model = toxicity.fit(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    offsets = F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(offsets, ",").alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    tree = html_text.fit(html_examples.labelled_pages(spark))
+    extracted = html_text.extract(read_corpus_table(spark, data_dir, "pages"), tree)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is made of 13-word passages of the benchmark."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -44,12 +80,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, named by its least id."""
+    return NearDuplicates().classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, count=20)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    detected = pii.detect(documents, pii.fit(documents))
+    return detected.select("doc_id", *span_summary(F.col("spans"), pii_rules.BASE_KINDS))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document, and how many of them look live or like examples."""
     scanned = secret_scan.scan(read_corpus_table(spark, data_dir, "documents"))

@@ -1,8 +1,10 @@
-"""Join skewed rows to a per-key aggregate."""
+"""Join skewed rows to a smaller table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """``rows.join(per_key, keys, how)``, planned so that a hot key is split among tasks.
@@ -14,3 +16,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inn
     tag = F.xxhash64(*keys)
     tagged, table = rows.withColumn("_tag", tag), per_key.withColumn("_tag", tag)
     return tagged.join(table, ["_tag", *keys], how).drop("_tag")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table of flat columns, and mark it for broadcast up to `BROADCAST_BYTES`.
+
+    A larger one is joined by a shuffle, in which adaptive execution can split hot keys.
+    """
+    strings = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(map(F.zeroifnull, strings), F.lit(8 + 8 * len(table.columns)))
+    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if measured <= BROADCAST_BYTES else table.hint("rebalance")

@@ -4,11 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PACKAGE_FOLDER = Path(__file__).resolve().parent
 
 # Recommended for speed and housekeeping. No result depends on them.
 SETTINGS = {
@@ -43,6 +45,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
             spark.conf.set(name, value)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the workers of a local session import the library. Clusters use ``--py-files``."""
+    context = spark.sparkContext
+    if _is_local(spark) and PACKAGE_FOLDER.is_dir():
+        if not any(Path(added).name == PACKAGE_FOLDER.name for added in context.listFiles):
+            context.addFile(str(PACKAGE_FOLDER), recursive=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -51,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flowslice-")
     if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
@@ -79,3 +89,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "iteration")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,11 +24,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowslice.llm.merging import GONE, Merges
-from flowslice.llm.sizing import spread
-from flowslice.llm.tables import whole_text
-from flowslice.llm.tasks import lists_of, offsets_of, share_package, struct_of, text_function
+from flowslice.llm.tables import spread, whole_text
+from flowslice.llm.tasks import lists_of, offsets_of, slices, text_function
+from flowslice.session import share_package
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -155,16 +157,21 @@ def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
     """
 
-    def both_ways(texts: pa.Array) -> pa.Array:
-        ids = tokenizer.encode(texts)
-        packed = ids.values.to_numpy().astype("<u4")
-        bounds = pairwise(ids.offsets.to_pylist())
-        checksums = [hashlib.sha256(packed[start:end]).hexdigest() for start, end in bounds]
-        return struct_of(token_ids=ids, decoded=tokenizer.decode(ids), ids_sha256=checksums)
-
-    result_type = "struct<token_ids: array<int>, decoded: string, ids_sha256: string>"
-    result = text_function(both_ways, result_type, SLICE_BYTES)(whole_text())
-    return spread(documents).select("doc_id", result.alias("result")).select("doc_id", "result.*")
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+                ids = tokenizer.encode(batch["text"][rows])
+                packed = ids.values.to_numpy().astype("<u4")
+                bounds = pairwise(ids.offsets.to_pylist())
+                checksums = (hashlib.sha256(packed[start:end]).hexdigest() for start, end in bounds)
+                results = [ids, tokenizer.decode(ids), pa.array(checksums, pa.string())]
+                yield pa.record_batch([batch["doc_id"][rows], *results], schema.names)
+
+    share_package(documents.sparkSession)
+    results = StructType.fromDDL("token_ids array<int>, decoded string, ids_sha256 string")
+    schema = StructType([documents.schema["doc_id"], *results])
+    texts = spread(documents).select("doc_id", whole_text().alias("text"))
+    return texts.mapInArrow(both_ways, schema)
 
 
 def _concatenate(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

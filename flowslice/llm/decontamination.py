@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.llm.positional_index import PositionalIndex, term, words
-from flowslice.llm.sizing import broadcast_if_small
 from flowslice.llm.tables import whole_text
+from flowslice.operators.lookup import broadcast_if_small
 from flowslice.session import materialize_as_table, scratch_folder
 
 WINDOW_WORDS = 13

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from flowslice.llm.decision_tree import Tree, grow
 from flowslice.llm.html_blocks import FEATURES, page_blocks
-from flowslice.llm.sizing import spread
-from flowslice.llm.tables import whole_text
+from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import text_function
 
 

@@ -18,11 +18,10 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowslice.llm.sizing import spread
-from flowslice.llm.tables import whole_text
-from flowslice.llm.tasks import share_package, slices, struct_of, text_function
+from flowslice.llm.tables import spread, whole_text
+from flowslice.llm.tasks import slices, struct_of, text_function
 from flowslice.llm.words import LETTERS, folded_characters, run_hashes
-from flowslice.session import materialize_as_table
+from flowslice.session import materialize_as_table, share_package
 
 UNDETERMINED = "und"
 ORDERS = (1, 3, 5)

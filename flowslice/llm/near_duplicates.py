@@ -11,6 +11,7 @@ connected component of the links. No step forms all pairs of a bucket or gathers
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 
 from flowslice.llm import order_minhash
 from flowslice.llm.order_minhash import EPSILON, PARITY_WORDS, OrderMinHash, label_occurrences
-from flowslice.llm.sizing import broadcast_if_small, spread
-from flowslice.llm.tables import whole_text
+from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import lists_of, offsets_of, struct_of, text_function
 from flowslice.operators.graph import connected_components
-from flowslice.operators.lookup import lookup
+from flowslice.operators.lookup import broadcast_if_small, lookup
 from flowslice.session import materialize_as_table
 
+LINKS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -41,8 +43,9 @@ class NearDuplicates:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size`` in rows."""
+        grouped = broadcast_if_small(self._grouped_texts(documents))
         rows = documents.select("doc_id", _digest().alias("digest"))
-        return rows.join(broadcast_if_small(self._grouped_texts(documents)), "digest", "left").select(
+        return rows.join(grouped, "digest", "left").select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -50,9 +53,9 @@ class NearDuplicates:
 
     def drop(self, documents: DataFrame) -> DataFrame:
         """Exactly one row of each class, one with its least id, with all its columns."""
-        grouped = self._grouped_texts(documents)
+        grouped = broadcast_if_small(self._grouped_texts(documents))
         rows = documents.select(F.struct("*").alias("row"), _digest().alias("digest"))
-        alone = rows.join(broadcast_if_small(grouped.select("digest")), "digest", "left_anti")
+        alone = rows.join(grouped, "digest", "left_anti")
         firsts = _first_rows(rows, grouped.where("is_first").select("digest", "first_id"))
         return alone.select("row.*").union(firsts.select("row.*"))
 
@@ -60,17 +63,12 @@ class NearDuplicates:
         """The distinct texts whose class has several rows."""
         nodes = materialize_as_table(self._nodes(documents))
         members = materialize_as_table(_shared_buckets(nodes))
-        colliding = nodes.join(members, "node", "left_semi").select("digest", "first_id", "node")
-        row = F.struct("doc_id", "text").alias("row")
-        rows = documents.select(row, _digest().alias("digest"))
-        firsts = _first_rows(rows, materialize_as_table(colliding))
-        texts = materialize_as_table(firsts.select("node", whole_text("row.text").alias("text")))
-
-        roots = connected_components(self._aligned(_pairs_with_centres(members), texts))
+        texts = materialize_as_table(_texts_of(members, nodes, documents))
+        roots = _components(self._aligned(_pairs_with_centres(members), texts))
         unsettled = materialize_as_table(_unsettled_nodes(members, roots, nodes))
         further = self._aligned(self._exact_candidates(unsettled, texts), texts)
         if not further.isEmpty():
-            roots = connected_components(further.union(roots.withColumn("weight", F.lit(1.0))))
+            roots = _components(further.union(roots))
         return materialize_as_table(_describe_classes(nodes, roots))
 
     def _nodes(self, documents: DataFrame) -> DataFrame:
@@ -87,16 +85,15 @@ class NearDuplicates:
         )
 
     def _aligned(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs of ``src`` and ``dst`` that alignment confirms, with it as their ``weight``."""
+        """The pairs of ``src`` and ``dst`` that alignment confirms."""
         pairs = materialize_as_table(candidates)
-        compared = pairs
+        wanted = broadcast_if_small(pairs)
         for end in ("src", "dst"):
-            wanted = broadcast_if_small(pairs.select(F.col(end).alias("node")))
-            side = texts.join(wanted, "node", "left_semi").toDF(end, f"{end}_text")
-            compared = compared.join(side.hint("merge"), end)
-        weight = text_function(self._similarities, "double")("src_text", "dst_text")
-        scored = materialize_as_table(compared.select("src", "dst", weight.alias("weight")))
-        return scored.where("weight > 0")
+            side = texts.toDF(end, f"{end}_text").join(wanted, end, "left_semi")
+            pairs = pairs.join(side.hint("merge"), end)
+        similarity = text_function(self._similarities, "double")("src_text", "dst_text")
+        scored = pairs.select("src", "dst", similarity.alias("similarity"))
+        return materialize_as_table(scored).where("similarity > 0").select("src", "dst")
 
     def _exact_candidates(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
         """A superset of the links between ``unsettled`` nodes of different classes.
@@ -123,14 +120,15 @@ class NearDuplicates:
             .join(broadcast_if_small(unsettled.select("node", "parity")), "node")
         )
         total = F.col("a.size") + F.col("b.size")
-        flipped = sum(F.expr(f"bit_count(a.parity[{i}] ^ b.parity[{i}])") for i in range(PARITY_WORDS))
-        most_shared = F.least("a.remaining", "b.remaining", (total - flipped) / 2)
+        flips = (f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
+        most_shared = F.least("a.remaining", "b.remaining", (total - F.expr(" + ".join(flips))) / 2)
         return (
             viable.where("root != largest")
             .alias("a")
             .join(viable.alias("b"), "kmer")
-            .where(F.expr("b.root = b.largest OR a.root < b.root") & (most_shared >= self._needed(total)))
-            .select(F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"))
+            .where("b.root = b.largest OR a.root < b.root")
+            .where(most_shared >= self._needed(total))
+            .selectExpr("greatest(a.node, b.node) AS src", "least(a.node, b.node) AS dst")
             .distinct()
         )
 
@@ -178,7 +176,7 @@ def _digest() -> Column:
 
 def _first_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each ``digest`` of ``wanted``, one ``row`` with that text and the id ``first_id``."""
-    matching = rows.join(broadcast_if_small(wanted), "digest")
+    matching = rows.join(wanted, "digest")
     return matching.where("row.doc_id <=> first_id").dropDuplicates(["digest"])
 
 
@@ -194,6 +192,33 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(broadcast_if_small(shared), "bucket")
 
 
+def _texts_of(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that shares a bucket. No other text is needed again."""
+    colliding = nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    wanted = materialize_as_table(colliding.select("digest", "first_id", "node"))
+    rows = documents.select(F.struct("doc_id", "text").alias("row"), _digest().alias("digest"))
+    firsts = _first_rows(rows, broadcast_if_small(wanted))
+    return firsts.select("node", whole_text("row.text").alias("text"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``root``. Contracting inside tasks saves most iterations."""
+    portions = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return connected_components(portions.mapInArrow(_stars, "src long, dst long, weight double"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some links by ones from each node to the least node that they connect it with."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, places = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    root, links = np.arange(len(nodes)), places.reshape(2, -1)
+    while (links := root[links][:, root[links[0]] != root[links[1]]]).size:
+        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"src": nodes, "dst": nodes[root], "weight": np.ones(len(nodes))})
+
+
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Pair each member with the one of its bucket that has the most collisions overall."""
     collisions = F.sum("count").over(Window.partitionBy("node"))

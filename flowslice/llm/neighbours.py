@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.llm.tasks import lists_of, share_package
-from flowslice.session import materialize_as_table
+from flowslice.llm.tasks import lists_of
+from flowslice.session import materialize_as_table, share_package
 
 LARGEST_CODE = 127
 

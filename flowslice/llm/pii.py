@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from flowslice.llm.fitting import log_loss, minimize, sigmoid
 from flowslice.llm.pii_rules import KINDS, LABELERS, Candidate, Span, candidates, certain_spans
-from flowslice.llm.sizing import spread
-from flowslice.llm.tables import whole_text
+from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import text_function
 from flowslice.session import materialize_as_table
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowslice.llm.sizing import broadcast_if_small, spread
-from flowslice.llm.tables import whole_text
+from flowslice.llm.tables import spread, whole_text
+from flowslice.operators.lookup import broadcast_if_small
 from flowslice.session import materialize_as_table
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.

@@ -10,8 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowslice.llm.sizing import spread
-from flowslice.llm.tables import whole_text
+from flowslice.llm.tables import spread, whole_text
 from flowslice.operators.lookup import lookup
 from flowslice.session import materialize_as_table
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-PACKAGE_FOLDER = Path(__file__).resolve().parents[1]
+from flowslice.session import share_package
 
 # Small enough for a slice's arrays of one number per character to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let the workers of a local session import the library. Clusters use ``--py-files``."""
-    context = spark.sparkContext
-    if context.master.split("[")[0] != "local" or not PACKAGE_FOLDER.is_dir():
-        return
-    if not any(Path(added).name == PACKAGE_FOLDER.name for added in context.listFiles):
-        context.addFile(str(PACKAGE_FOLDER), recursive=True)
-
-
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

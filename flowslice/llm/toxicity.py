@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from flowslice.llm.crf import ChainTagger
 from flowslice.llm.fitting import log_loss, minimize, sigmoid
-from flowslice.llm.sizing import spread
-from flowslice.llm.tables import whole_text
+from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import lists_of, slices, struct_of, text_function
 from flowslice.llm.words import Words, run_hashes
 from flowslice.session import materialize_as_table

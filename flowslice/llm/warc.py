@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowslice.llm import warc_format
-from flowslice.llm.sizing import broadcast_if_small
 from flowslice.llm.tables import whole_text
-from flowslice.llm.tasks import share_package
-from flowslice.operators.lookup import lookup
-from flowslice.session import materialize_as_table
+from flowslice.operators.lookup import broadcast_if_small, lookup
+from flowslice.session import materialize_as_table, share_package
 from flowslice.sources.paths import StoragePath
 
 RECORD_SCHEMA = pa.schema(

@@ -34,8 +34,7 @@ class Posterior(NamedTuple):
 
 
 def forward_backward(scores: np.ndarray, linked: np.ndarray, coupling: float) -> Posterior:
-    odds = np.exp(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT))
-    affinity = np.exp(np.clip(coupling, -SCORE_LIMIT, SCORE_LIMIT))
+    odds, affinity = np.exp(_limited(scores)), np.exp(_limited(coupling))
     forward = odds * _messages(odds, linked, affinity)
     backward = _messages(odds[::-1], np.roll(linked, -1)[::-1], affinity)[::-1]
     tagged = _chance(forward * backward)
@@ -71,8 +70,8 @@ class ChainTagger:
         pairs = linked & tags & np.roll(tags, 1)
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            bias, coupling = parameters[:2]
-            scores = bias + np.append(parameters[2:], 0)[slots].sum(axis=0)
+            scores = _limited(parameters[0] + np.append(parameters[2:], 0)[slots].sum(axis=0))
+            coupling = _limited(parameters[1])
             posterior = forward_backward(scores, linked, coupling)
             losses = posterior.log_partition - scores * tags - coupling * pairs
             surplus = importance * (posterior.tagged - tags)
@@ -89,6 +88,10 @@ class ChainTagger:
         return forward_backward(self.bias + scores, linked, self.coupling).tagged
 
 
+def _limited(scores: np.ndarray | float) -> np.ndarray:
+    return np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT)
+
+
 def _chance(odds: np.ndarray) -> np.ndarray:
     return odds / (1 + odds)
 

@@ -13,8 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from flowslice.llm.merging import GONE, Merges
 from flowslice.llm.tables import spread, whole_text
@@ -43,7 +43,12 @@ NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORD_OR_SPACE = regex.compile(f" |{WORD_PATTERN}")
+WORD_OR_SPACE = f" |{WORD_PATTERN}"
+
+# Latin letters and general punctuation are the same in every Unicode version, and never combine.
+BEYOND_LATIN = r"[^\x{0}-\x{24F}\x{2010}-\x{2027}]"
+
+Splitter = Callable[[str], list[str]]
 
 
 class Tokenizer:
@@ -74,7 +79,11 @@ class Tokenizer:
         """The token ids of each text. Special tokens in a text are recognized; none are added."""
         chunks = pc.ascii_split_whitespace(texts)
         distinct = pc.dictionary_encode(chunks.flatten())
-        encoded = self._encode_chunks(distinct.dictionary).take(distinct.indices)
+        is_latin = pc.invert(pc.match_substring_regex(distinct.dictionary, BEYOND_LATIN))
+        others = self._encode_chunks(distinct.dictionary.filter(pc.invert(is_latin)), _split_any)
+        latin = self._encode_chunks(distinct.dictionary.filter(is_latin), _split_latin)
+        places = pc.subtract(pc.rank(is_latin, tiebreaker="first"), 1)
+        encoded = pa.concat_arrays([others, latin]).take(places.take(distinct.indices))
         return _concatenate(encoded, chunks.offsets.to_numpy())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -94,10 +103,11 @@ class Tokenizer:
         cuts[:-1] = ~self._joinable[data[:-1], data[1:]]
         return cuts
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+    def _encode_chunks(self, chunks: pa.Array, split: Splitter) -> pa.ListArray:
         """Encode runs of text without spaces. Neither normalization nor words cross a space."""
-        joined = pc.binary_join(lists_of([0, len(chunks)], chunks.cast(pa.string())), " ")
-        words, specials = self._split_words(joined[0].as_py() + " ")
+        ended = pa.concat_arrays([chunks.cast(pa.string()), pa.array([""])])
+        joined = pc.binary_join(lists_of([0, len(ended)], ended), " ")[0].as_py()
+        words, specials = self._split_words(joined, split)
         words = pa.array(words, pa.string())
         distinct = pc.dictionary_encode(words)
         special_ids = pa.array([[number] for number in specials.values()], pa.list_(pa.int32()))
@@ -108,7 +118,7 @@ class Tokenizer:
         chunk_ends = np.cumsum(~is_space)[is_space]
         return _concatenate(encodings.take(chosen[~is_space]), np.append(0, chunk_ends))
 
-    def _split_words(self, text: str) -> tuple[list[str], dict[int, int]]:
+    def _split_words(self, text: str, split: Splitter) -> tuple[list[str], dict[int, int]]:
         """The normalized words and the spaces of a text, and the ids of special tokens by place."""
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         present = [regex.escape(token) for token in longest_first if token in text]
@@ -119,9 +129,7 @@ class Tokenizer:
                 specials[len(words)] = self._special_ids[part]
                 words.append(part)
             else:
-                # Letters are lowered one by one, so a capital sigma never takes its final form.
-                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                words += WORD_OR_SPACE.findall(lowered)
+                words += split(part)
         return words, specials
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -174,6 +182,17 @@ def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return texts.mapInArrow(both_ways, schema)
 
 
+def _split_latin(text: str) -> list[str]:
+    return regex.findall(WORD_OR_SPACE, text.lower())
+
+
+def _split_any(text: str) -> list[str]:
+    """Slower, but by the same Unicode tables as the library that defines the file format."""
+    lowered = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)
+    splitter = pre_tokenizers.Split(Regex(WORD_OR_SPACE), "removed", invert=True)
+    return [word for word, _ in splitter.pre_tokenize_str(lowered)]
+
+
 def _concatenate(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Join the lists from each bound up to the next into one."""
     return lists_of(lists.offsets.to_numpy()[bounds], lists.values)

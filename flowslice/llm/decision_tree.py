@@ -33,30 +33,37 @@ class Split:
 Tree = Leaf | Split
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int = 7, min_leaf: int = 3) -> Tree:
-    """Split greedily. Ties go to the earlier feature, and an even or empty leaf says True."""
-    leaf = Leaf(bool(2 * labels.sum() >= len(labels)))
-    if max_depth == 0 or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
-        return leaf
-    cuts = [_best_cut(values, labels, min_leaf) for values in rows.T]
-    feature = int(np.argmin([impurity for impurity, _ in cuts]))
-    impurity, threshold = cuts[feature]
-    if np.isinf(impurity):
-        return leaf
-    is_below = rows[:, feature] <= threshold
-    below, above = (
-        grow(rows[side], labels[side], max_depth - 1, min_leaf) for side in (is_below, ~is_below)
-    )
-    return below if below == above else Split(feature, threshold, below, above)
-
-
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int = 8, leaf_cost: float = 0.001) -> Tree:
+    """Split greedily, then prune leaves that set less than ``leaf_cost`` of the rows right.
+
+    Ties go to the earlier feature, and an even or empty leaf says True.
+    """
+
+    def subtree(rows: np.ndarray, labels: np.ndarray, depth: int) -> tuple[Tree, float]:
+        label = bool(2 * labels.sum() >= len(labels))
+        errors = np.count_nonzero(labels != label)
+        if depth < max_depth and errors > rows_per_leaf:
+            cuts = [_best_cut(values, labels) for values in rows.T]
+            feature = int(np.argmin([impurity for impurity, _ in cuts]))
+            threshold = cuts[feature][1]
+            is_below = rows[:, feature] <= threshold
+            below, below_cost = subtree(rows[is_below], labels[is_below], depth + 1)
+            above, above_cost = subtree(rows[~is_below], labels[~is_below], depth + 1)
+            if below_cost + above_cost < errors + rows_per_leaf:
+                return Split(feature, threshold, below, above), below_cost + above_cost
+        return Leaf(label), errors + rows_per_leaf
+
+    rows_per_leaf = leaf_cost * len(labels)
+    return subtree(rows, labels, 0)[0]
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The least weighted impurity of a cut between two values, and that cut."""
     order = np.argsort(values, kind="stable")
     values, below = values[order], np.arange(1, len(values))
     true_below = np.cumsum(labels[order])[:-1]
     above, true_above = len(values) - below, labels.sum() - true_below
     impurity = true_below * (1 - true_below / below) + true_above * (1 - true_above / above)
-    impurity[(np.diff(values) == 0) | (np.minimum(below, above) < min_leaf)] = np.inf
+    impurity[np.diff(values) == 0] = np.inf
     best = impurity.argmin()
     return impurity[best], float(values[best : best + 2].mean())

@@ -21,7 +21,7 @@ FEATURES = (
     "in_furniture",
     "in_article",
     "page_has_article",
-    "in_densest",
+    "in_core",
 )
 
 # Elements by what they mean for the text of a page.
@@ -61,7 +61,7 @@ class Element:
     hidden: bool = False
     furniture: bool = False
     article: bool = False
-    densest: bool = False
+    core: bool = False
     has_headline: bool = False
     words: int = 0
     own_words: int = 0
@@ -91,7 +91,7 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
         (
             *(*own, *previous, *following),
             *(HEADING_LEVELS.get(element.tag, 0), element.tag in PROSE),
-            *(element.furniture, element.article, has_article, element.densest),
+            *(element.furniture, element.article, has_article, element.core),
         )
         for (*_, element), previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
@@ -187,7 +187,8 @@ def _declared_role(tag: str, names: str) -> tuple[bool, bool]:
 def _mark_regions(elements: list[Element], blocks: list[Block]) -> None:
     """Hand each element's region down to its descendants. Parents precede their children.
 
-    An element that holds the headline and most of the text wraps the page, whatever its name.
+    An element that holds the headline and most of the text wraps the page, whatever its name. The
+    headline in an article's own header belongs to the article.
     """
     for block in blocks:
         block.element.words += round(block.words * (1 - block.link_density))
@@ -195,15 +196,32 @@ def _mark_regions(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.words += element.words
         element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
     for element in elements[1:]:
+        parent = element.parent
         wraps = element.has_headline and 2 * element.words > elements[0].words
-        own = element.furniture and (element.tag == "header" or not wraps)
-        element.furniture = element.parent.furniture or own
-        element.article |= element.parent.article
+        titles_article = element.tag == "h1" and parent.tag == "header" and parent.article
+        element.furniture &= element.tag == "header" or not wraps
+        element.furniture |= (parent.parent if titles_article else parent).furniture
+        element.article |= parent.article
+    _core(elements, blocks).core = True
+    for element in elements[1:]:
+        element.core |= element.parent.core
+
+
+def _core(elements: list[Element], blocks: list[Block]) -> Element:
+    """The element whose paragraphs hold most text, widened to its article or nearby headline."""
     for _, words, link_density, element in blocks:
         if not element.furniture:
             is_paragraph = element.tag in PROSE or element.words <= words
             holder = element.parent if is_paragraph and element.parent else element
             holder.own_words += round(words * (1 - link_density))
-    max(elements, key=lambda element: element.own_words * (1 + element.has_headline)).densest = True
-    for element in elements[1:]:
-        element.densest |= element.parent.densest
+    titled = {element.parent for element in elements if element.tag == "h1" and not element.furniture}
+
+    def titled_above(element: Element) -> Element | None:
+        nearest = (element, element.parent, element.parent and element.parent.parent)
+        return next((outer for outer in nearest if outer in titled), None)
+
+    densest = max(elements, key=lambda own: own.own_words * (3 if titled_above(own) else 1))
+    article = densest
+    while article and article.tag not in ("article", "main"):
+        article = article.parent
+    return article or titled_above(densest) or densest

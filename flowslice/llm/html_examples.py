@@ -17,12 +17,15 @@ HEADLINE = "<h1>{line}</h1>"
 ARTICLE_PARTS = [
     *["<p>{paragraph}</p>"] * 8,
     "<h2>{line}</h2><p>{paragraph}</p>",
+    "<h3>{label}</h3><p>{paragraph}</p>",
+    "<h4>{line}</h4><p>{sentence}</p>",
     "<blockquote>{sentence}</blockquote>",
     "<pre>{sentence}</pre>",
     "<div>{paragraph}</div>",
     "<ul><li>{line}</li><li>{label}</li><li>{sentence}</li></ul>",
     "<table><tr><td>{label}</td><td>{line}</td></tr></table>",
 ]
+SECTIONS = ["%s", "%s", "<section>%s</section>", "<div><div>%s</div></div>"]
 ARTICLE_WRAPPERS = [
     "<article>%s</article>",
     "<main><article>%s</article></main>",
@@ -45,6 +48,7 @@ WITHIN = [
     "<div class='advert'>{sentence}</div>",
     "<aside><p>{sentence}</p></aside>",
     f"<div>{LINK_ROW}</div>",
+    LINKS,
     "<form><p>{sentence}</p><label>{label}</label><input></form>",
 ]
 BELOW = [
@@ -54,6 +58,7 @@ BELOW = [
     f"<aside><h2>{{label}}</h2><p>{{paragraph}}</p>{LINKS}</aside>",
     "<div><h3>{label}</h3><p><a href='/'>{line}</a></p><p><a href='/'>{line}</a></p></div>",
     "<footer>{sentence}</footer>",
+    f"<div>{LINKS}</div>",
     f"<div><div>{LINK_ROW}</div><div>{{line}}</div></div>",
 ]
 PLACEHOLDER = re.compile(r"\{(\w+)\}")
@@ -84,7 +89,10 @@ def _page(dice: random.Random) -> tuple[str, str]:
         chosen = "".join(dice.sample(parts, dice.randint(0, most)))
         return PLACEHOLDER.sub(lambda placeholder: " ".join(filler(placeholder)), chosen)
 
-    parts = [HEADLINE, *dice.choices(ARTICLE_PARTS, k=dice.randint(1, 10))]
+    section = dice.choice(SECTIONS)
+    contents = [dice.choices(ARTICLE_PARTS, k=dice.randint(1, 5)) for _ in range(dice.randint(1, 3))]
+    headline = HEADLINE if dice.random() < 0.85 else ""
+    parts = [headline, *(section % "".join(content) for content in contents)]
     article = [PLACEHOLDER.sub(article_text, part) for part in parts]
     article.insert(dice.randint(1, len(article)), furniture(WITHIN, 1))
     body = furniture(ABOVE, 3) + dice.choice(ARTICLE_WRAPPERS) % "".join(article)

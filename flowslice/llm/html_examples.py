@@ -6,6 +6,7 @@ is filled with that kind of text, and the page's label is the text that went int
 
 import random
 import re
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ WITHIN = [
 ]
 BELOW = [
     "<section id='comments'><h3>{label}</h3><article><p>{paragraph}</p></article></section>",
-    "<div class='comment'><div>{label}</div><p>{paragraph}</p></div>",
+    "<div class='comment'><h4>{label}</h4><p>{paragraph}</p></div>",
     "<div><h3>{label}</h3>" + "<div><a href='/'>{label}</a><p>{sentence}</p></div>" * 2 + "</div>",
     f"<aside><h2>{{label}}</h2><p>{{paragraph}}</p>{LINKS}</aside>",
     "<div><h3>{label}</h3><p><a href='/'>{line}</a></p><p><a href='/'>{line}</a></p></div>",
@@ -64,7 +65,7 @@ BELOW = [
 PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
-def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
     """``count`` pages as ``html``, each with its main ``text``."""
     dice = random.Random(seed)
     html, text = zip(*(_page(dice) for _ in range(count)))
@@ -74,26 +75,23 @@ def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> Data
 def _page(dice: random.Random) -> tuple[str, str]:
     main_text = []
 
-    def filler(placeholder: re.Match) -> list[str]:
+    def filler(placeholder: re.Match, label: list[str]) -> str:
         least, most = LENGTHS[placeholder[1]]
         count = least + round((most - least) * dice.random() ** 2)
-        return [f"w{dice.getrandbits(24):x}" for _ in range(count)]
-
-    def article_text(placeholder: re.Match) -> str:
-        words = filler(placeholder)
-        main_text.append(" ".join(words))
-        linked = dice.randint(0, len(words) * 2 // 3) if dice.random() < 0.25 else 0
-        return f"<a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
+        words = [f"w{dice.getrandbits(24):x}" for _ in range(count)]
+        label.append(" ".join(words))
+        linked = dice.randint(0, count * 2 // 3) if dice.random() < 0.25 else 0
+        return " ".join(["<a href='/'>", *words[:linked], "</a>", *words[linked:]] if linked else words)
 
     def furniture(parts: list[str], most: int) -> str:
         chosen = "".join(dice.sample(parts, dice.randint(0, most)))
-        return PLACEHOLDER.sub(lambda placeholder: " ".join(filler(placeholder)), chosen)
+        return PLACEHOLDER.sub(partial(filler, label=[]), chosen)
 
     section = dice.choice(SECTIONS)
     contents = [dice.choices(ARTICLE_PARTS, k=dice.randint(1, 5)) for _ in range(dice.randint(1, 3))]
     headline = HEADLINE if dice.random() < 0.85 else ""
     parts = [headline, *(section % "".join(content) for content in contents)]
-    article = [PLACEHOLDER.sub(article_text, part) for part in parts]
+    article = [PLACEHOLDER.sub(partial(filler, label=main_text), part) for part in parts]
     article.insert(dice.randint(1, len(article)), furniture(WITHIN, 1))
     body = furniture(ABOVE, 3) + dice.choice(ARTICLE_WRAPPERS) % "".join(article)
     return f"<html><body>{body}{furniture(BELOW, 3)}</body></html>", "\n".join(main_text)

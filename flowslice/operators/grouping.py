@@ -1,75 +1,78 @@
-"""Divide a weighted graph into groups of bounded size by repeatedly merging neighbours."""
+"""Divide a weighted graph into groups of bounded size, taking its edges heaviest first.
 
-import math
+The sequential rule is: go through the edges in their turn, and unite the groups at an edge's ends
+if they fit together. Here every task follows that rule for one region of the graph and decides the
+edges that nothing outside the region can influence. The graph is then contracted and dealt out
+anew, until no edge is left. How the regions are cut changes the number of rounds, not the result.
+"""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from flowslice.operators.graph import degrees, undirected
 from flowslice.operators.ranking import top_per_group
-from flowslice.session import materialize_as_table
+from flowslice.session import materialize_as_table, share_package
+
+# A group brings only its next few edges to a round, which bounds what a hub sends to one task.
+EDGES_PER_ROUND = 200
+EDGES_PER_REGION = 1_000_000
 
-# Weights within this ratio count as equal. A strict order would line up a road whose traffic
-# thins out steadily into one chain of picks, which merges only one pair per iteration.
-SIMILAR_WEIGHT_RATIO = 1.1
-FEW_GROUPS = 5
+# A group's name and size.
+Group = tuple[str, int]
 
 
 def bounded_groups(edges: DataFrame, max_size: int) -> DataFrame:
-    """Put each ``node`` in a ``group`` of at most ``max_size``, keeping heavy edges inside groups.
+    """Put each ``node`` in a ``group`` of at most ``max_size``, named by its smallest node.
 
-    A group is named by its smallest node. `star_groups` is faster than `greedy_groups` and
-    usually better, but where there are only a few groups one unlucky merge is not averaged out.
+    Edges take their turn by weight in both directions, ties by their smaller and then their
+    greater node. Regions are ranges of node names, so rounds are few where neighbours have
+    similar names.
     """
-    has_few_groups = max_size < degrees(edges).count() <= FEW_GROUPS * max_size
-    return (greedy_groups if has_few_groups else star_groups)(edges, max_size)
+    share_package(edges.sparkSession)
+    members = degrees(edges).select("node", F.col("node").alias("group"))
+    turn = F.struct((-F.col("weight")).alias("lightness"), "src", "dst").alias("turn")
+    links = undirected(edges).select(turn, _single("src"), _single("dst"))
+    while count := (links := materialize_as_table(_open_links(links, max_size))).count():
+        regions = count // EDGES_PER_REGION + 1
+        merges = materialize_as_table(_decide_by_region(links, regions, max_size))
+        links = _replace(_replace(links, "src", merges), "dst", merges)
+        renamed = _replace(members, "group", merges.select("old.name", "new.name"))
+        members = materialize_as_table(renamed)
+    return members
 
 
-def star_groups(edges: DataFrame, max_size: int, negligible: float = 0.01) -> DataFrame:
-    """Merge many groups at once; a handful of iterations is enough for any size of graph.
+def certain_merges(links: Iterable[tuple[Group, Group, bool]], max_size: int) -> dict[Group, Group]:
+    """What each group becomes, given a region's links in turn and whether both ends are in it.
 
-    Groups start as single nodes, and each picks the neighbour that it shares most weight with
-    and fits together with. Two groups that pick each other merge, and take in those that picked
-    them while there is room. This repeats on the merged graph until the weight that could still
-    be gained is a ``negligible`` share of what has been.
+    A link that leaves the region may or may not grow its groups, so they are in doubt from then
+    on, and so is every group whose link to one of them might still fit. Sizes only grow, so a link
+    that does not fit by the sizes known here is certain to be refused.
     """
-    members = _alone(edges)
-    links = edges.select(_single("src"), _single("dst"), "weight")
-    inside = F.col("src") == F.col("dst")
-    gained = 0
-    while True:
-        links = materialize_as_table(undirected(links.where(inside | _fits(max_size))))
-        weights = dict(links.groupBy(inside).agg(F.sum("weight")).collect())
-        gained += weights.get(True, 0)
-        if weights.get(False, 0) <= negligible * gained:
-            return members
-        between = links.where(~inside)
-        links, members = _merge(between, members, _star_merges(between, max_size))
-
-
-def greedy_groups(edges: DataFrame, max_size: int) -> DataFrame:
-    """The groups that result from taking edges heaviest first and merging their ends if they fit.
-
-    An edge that is next in turn for both its groups cannot be affected by any earlier one, so
-    all such edges are merged in the same iteration. A group takes in one other per iteration.
-    """
-    members = _alone(edges)
-    turn = F.struct(-F.col("weight"), "src", "dst").alias("turn")
-    links = undirected(edges).select(turn, _single("src"), _single("dst"))
-    name = F.least("src.name", "dst.name").alias("name")
-    size = (F.col("src.size") + F.col("dst.size")).alias("size")
-    while True:
-        links = materialize_as_table(links.where((F.col("src") != F.col("dst")) & _fits(max_size)))
-        if links.isEmpty():
-            return members
-        pairs = _mutual(_picks(links, F.min(F.struct("turn", "src", "dst"))))
-        merges = pairs.select(_each_end().alias("old"), F.struct(name, size).alias("new"))
-        links, members = _merge(links, members, merges)
-        members = materialize_as_table(members)
-
-
-def _alone(edges: DataFrame) -> DataFrame:
-    return degrees(edges).select("node", F.col("node").alias("group"))
+    absorbed: dict[Group, Group] = {}
+    given: set[Group] = set()
+    in_doubt: set[Group] = set()
+
+    def current(group: Group) -> Group:
+        while group in absorbed:
+            group = absorbed[group]
+        return group
+
+    for src, dst, is_inside in links:
+        given.update((src, dst))
+        left, right = current(src), current(dst)
+        if left == right or left[1] + right[1] > max_size:
+            continue
+        if is_inside and in_doubt.isdisjoint((left, right)):
+            absorbed[left] = absorbed[right] = (min(left[0], right[0]), left[1] + right[1])
+        else:
+            in_doubt.update((left, right))
+    return {group: current(group) for group in given.intersection(absorbed)}
 
 
 def _single(node: str) -> Column:
@@ -77,50 +80,47 @@ def _single(node: str) -> Column:
     return F.struct(F.col(node).alias("name"), F.lit(1).cast("long").alias("size")).alias(node)
 
 
-def _fits(max_size: int) -> Column:
-    return F.col("src.size") + F.col("dst.size") <= max_size
-
-
-def _each_end() -> Column:
-    return F.explode(F.array("src", "dst"))
-
-
-def _picks(links: DataFrame, best: Column) -> DataFrame:
-    """Every ``old`` group with the ``edge`` that the aggregate ``best`` chooses for it."""
-    return links.withColumn("old", _each_end()).groupBy("old").agg(best.alias("edge"))
-
-
-def _mutual(picks: DataFrame) -> DataFrame:
-    """The ``src`` and ``dst`` of the edges that both their ends picked."""
-    return picks.groupBy("edge").count().where("count = 2").select("edge.src", "edge.dst")
-
-
-def _star_merges(links: DataFrame, max_size: int) -> DataFrame:
-    """Fill each mutual pair, the ``core``, with the groups that picked it, strongest first."""
-    strength = F.floor(F.log("weight") / math.log(SIMILAR_WEIGHT_RATIO))
-    picks = _picks(links, F.max(F.struct(strength, F.xxhash64("src", "dst"), "src", "dst")))
-    cores = _mutual(picks).select(_each_end().alias("picked"), F.col("src").alias("core"))
-    picked = F.expr("if(old = edge.src, edge.dst, edge.src)")
-    applicants = picks.withColumn("picked", picked).join(cores, "picked")
-    order = [F.desc("edge"), "old"]
-    merged = Window.partitionBy("core")
-    name, size = F.min("old.name").over(merged), F.sum("old.size").over(merged)
+def _open_links(links: DataFrame, max_size: int) -> DataFrame:
+    """The first link between each two groups that fit together. Later ones can change nothing."""
     return (
-        top_per_group(applicants, ["core"], order, max_size, "place")
-        .withColumn("filled", F.sum("old.size").over(merged.orderBy(*order)))
-        .where(F.col("filled") <= max_size)
-        .select("old", F.struct(name.alias("name"), size.alias("size")).alias("new"))
+        links.where(f"src != dst AND src.size + dst.size <= {max_size}")
+        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .agg(F.min("turn").alias("turn"))
     )
 
 
-def _merge(links: DataFrame, members: DataFrame, merges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links and members after each ``old`` group in ``merges`` has become its ``new`` one."""
-    merges = materialize_as_table(merges)
-    return (
-        _replace(_replace(links, "src", merges), "dst", merges),
-        _replace(members, "group", merges.select("old.name", "new.name")),
+def _decide_by_region(links: DataFrame, regions: int, max_size: int) -> DataFrame:
+    """Each ``old`` group with the ``new`` one that it is certain to join.
+
+    A group goes to the region of its first link. Both ends of the very first link of the graph
+    thus meet, so every round makes progress.
+    """
+    ends = links.withColumn("own", F.explode(F.array("src.name", "dst.name")))
+    first = F.first("turn").over(Window.partitionBy("own").orderBy("turn"))
+    dealt = (
+        top_per_group(ends, ["own"], ["turn"], EDGES_PER_ROUND, "place")
+        .withColumn("first", first)
+        .repartitionByRange(regions, "first.src", "first.dst")
+        .sortWithinPartitions("turn")
+        .select("src", "dst")
     )
 
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (
+            [tuple(group.values()) for group in link.values()]
+            for batch in batches
+            for link in batch.to_pylist()
+        )
+        # A link is listed once for each of its ends that is in this region.
+        in_turn = ((*pair, len(list(listings)) == 2) for pair, listings in groupby(pairs))
+        merges = certain_merges(in_turn, max_size)
+        columns = [pa.array(list(side), arrow_type) for side in (merges, merges.values())]
+        yield pa.record_batch(columns, ["old", "new"])
+
+    group_type = links.schema["src"].dataType
+    arrow_type = to_arrow_type(group_type)
+    return dealt.mapInArrow(decide, StructType().add("old", group_type).add("new", group_type))
+
 
 def _replace(rows: DataFrame, column: str, old_and_new: DataFrame) -> DataFrame:
     replaced = rows.join(old_and_new.toDF(column, "new"), column, "left")

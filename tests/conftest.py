@@ -33,6 +33,15 @@ def configure(spark):
         yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(result) -> str:
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -43,6 +52,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")

@@ -92,34 +92,69 @@ def test_components_of_a_long_chain(spark):
     assert_same_rows(graph.connected_components(chain), [(name, "0000") for name in others])
 
 
-def test_paging_areas_rival_the_greedy_grouping(spark, edges):
+def greedy_groups(edges, max_size=30):
     pairs, loads = pair_weights(edges)
-    found = rows_of(network.paging_areas(frame(spark, edges, EDGE_SCHEMA)))
-    area = {cell: name for cell, _, name in found}
-    assert_same_rows([row[:2] for row in found], loads.items())
-    assert max(Counter(area.values()).values()) <= 30
-    assert all(area[name] == name <= cell for cell, name in area.items())
+    groups = unite(loads, sorted(pairs, key=lambda pair: (-pairs[pair], pair)), max_size)
+    return {node: min(group) for node, group in groups.items()}
 
-    greedy = unite(loads, sorted(pairs, key=lambda pair: (-pairs[pair], pair)), max_size=30)
-    inside = sum(weight for (a, b), weight in pairs.items() if area[a] == area[b])
-    assert inside >= 0.9 * sum(weight for (a, b), weight in pairs.items() if b in greedy[a])
 
+def random_edges(dice, nodes, count):
+    ends = [dice.sample(range(nodes), 2) for _ in range(count)]
+    return [(f"n{a:03d}", f"n{b:03d}", dice.randint(1, 9)) for a, b in ends]
 
-def test_a_road_whose_traffic_thins_out_is_grouped_in_few_iterations(spark, monkeypatch):
-    merges = Mock(wraps=grouping._star_merges)
-    monkeypatch.setattr(grouping, "_star_merges", merges)
-    road = [(f"{place:03d}", f"{place + 1:03d}", place + 1) for place in range(300)]
-    assert grouping.bounded_groups(frame(spark, road, EDGE_SCHEMA), 30).count() == 301
-    assert merges.call_count < 12
 
+def heavy_chains_behind_leaves():
+    """Filling each group with the leaves of its first cell would shut out a heavy edge."""
+    chain = [("a", "b", 1000), ("b", "c", 800), ("c", "d", 640)]
+    group = chain + [("a", f"leaf{leaf}", 1) for leaf in range(28)]
+    return [(f"{copy}{a}", f"{copy}{b}", weight) for copy in range(5) for a, b, weight in group]
 
-def test_small_graphs_get_exactly_the_greedy_grouping(spark):
-    dice = random.Random(3)
-    ends = [dice.sample(range(45), 2) for _ in range(300)]
-    edges = [(f"n{a}", f"n{b}", dice.randint(1, 3)) for a, b in ends]
-    pairs, loads = pair_weights(edges)
-    greedy = unite(loads, sorted(pairs, key=lambda pair: (-pairs[pair], pair)), max_size=30)
+
+def test_paging_areas_are_the_greedy_grouping(spark, edges):
+    _, loads = pair_weights(edges)
     assert_same_rows(
-        grouping.bounded_groups(frame(spark, edges, EDGE_SCHEMA), 30),
-        [(node, min(group)) for node, group in greedy.items()],
+        network.paging_areas(frame(spark, edges, EDGE_SCHEMA)),
+        [(cell, loads[cell], area) for cell, area in greedy_groups(edges).items()],
     )
+
+
+def test_paging_areas_of_a_large_network(spark, large_data):
+    edges = run_sql(large_data, HANDOVER_COUNTS).fetchall()
+    found = grouping.bounded_groups(frame(spark, edges, EDGE_SCHEMA), 30)
+    assert_same_rows(found, greedy_groups(edges).items())
+
+
+@pytest.mark.parametrize(
+    "edge_list",
+    [heavy_chains_behind_leaves(), random_edges(random.Random(3), 400, 1500)],
+    ids=["heavy chains", "random"],
+)
+def test_groups_of_every_size_of_graph_are_greedy(spark, edge_list):
+    found = grouping.bounded_groups(frame(spark, edge_list, EDGE_SCHEMA), 30)
+    assert_same_rows(found, greedy_groups(edge_list).items())
+
+
+def test_a_thinning_road_across_regions_is_grouped_in_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "EDGES_PER_REGION", 120)
+    rounds = Mock(wraps=grouping._decide_by_region)
+    monkeypatch.setattr(grouping, "_decide_by_region", rounds)
+    road = [(f"{place:03d}", f"{place + 1:03d}", place + 1) for place in range(300)]
+    found = grouping.bounded_groups(frame(spark, road, EDGE_SCHEMA), 30)
+    assert_same_rows(found, greedy_groups(road).items())
+    assert 1 < rounds.call_count < 12
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_a_region_only_merges_what_the_whole_graph_would(seed):
+    dice = random.Random(seed)
+    edge_list = random_edges(dice, 40, 70)
+    pairs, loads = pair_weights(edge_list)
+    region = set(dice.sample(sorted(loads), 30))
+    links = [
+        ((a, 1), (b, 1), a in region and b in region)
+        for a, b in sorted(pairs, key=lambda pair: (-pairs[pair], pair))
+        if a in region or b in region
+    ]
+    final = greedy_groups(edge_list, max_size=5)
+    merges = grouping.certain_merges(links, max_size=5)
+    assert merges and all(final[old] == final[new] for (old, _), (new, _) in merges.items())

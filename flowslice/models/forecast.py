@@ -1,6 +1,8 @@
 """Forecast each cell's traffic from its daily pattern."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,19 @@ from flowslice.functions.columns import sum_or_zero
 from flowslice.operators.grid import fan_out
 from flowslice.reports.cells import HALF_HOURS_PER_DAY, half_hour_of_day
 
-# Weekdays say something about weekends and the reverse, but less than days of the same kind.
-OTHER_KIND_WEIGHT = 0.3
-NEARBY_HALF_HOURS = [-1, 0, 1]
 SATURDAY = 5
 
 
+class Smoothing(NamedTuple):
+    """How much weekdays and weekends count for each other, and how many half hours to each side."""
+
+    other_kind_weight: float
+    reach: int
+
+
+CANDIDATES = [Smoothing(weight, reach) for weight in (1.0, 0.5, 0.25) for reach in (0, 1, 2)]
+
+
 def forecast_traffic(
     totals: DataFrame, learn_from: date, forecast_from: date, days: int
 ) -> DataFrame:
@@ -25,47 +34,67 @@ def forecast_traffic(
     beside it. Logarithms keep single huge flows from dominating. A half hour without traffic, or
     with a negative total, counts as 0. ``actual_bytes`` is there to judge the forecast by.
     """
+    smoothing = choose_smoothing(totals, learn_from, forecast_from, days)
+    predicted = _predict(totals, learn_from, forecast_from, days, [smoothing])
+    forecast = F.expm1(_level(0)).alias("forecast_bytes")
+    return predicted.select("cell_id", "bucket_start", "actual_bytes", forecast)
+
+
+def choose_smoothing(totals: DataFrame, learn_from: date, until: date, days: int) -> Smoothing:
+    """The candidate that best predicts the last days before ``until`` from the earlier ones."""
+    trial_days = min(days, (until - learn_from).days // 2)
+    trial = _predict(totals, learn_from, until - DAY * trial_days, trial_days, CANDIDATES)
+    misses = (_level(place) - F.log1p("actual_bytes") for place in range(len(CANDIDATES)))
+    errors = trial.agg(*(sum_or_zero(miss * miss) for miss in misses)).first()
+    return CANDIDATES[errors.index(min(errors))]
+
+
+def _predict(
+    totals: DataFrame, learn_from: date, start: date, days: int, smoothings: Sequence[Smoothing]
+) -> DataFrame:
+    """Per cell and half hour from ``start``, the ``actual_bytes`` and one level per smoothing."""
     traffic = totals.withColumn("actual_bytes", F.greatest("total_bytes", F.lit(0)))
     day = date_of("bucket_start")
-    learning = traffic.where((day >= learn_from) & (day < forecast_from))
-    dates = [learn_from + DAY * offset for offset in range((forecast_from - learn_from).days)]
-    level = F.when(_is_weekend(), F.col("weekend_level")).otherwise(F.col("weekday_level"))
-    start = instant(datetime.combine(forecast_from, time.min))
+    learning = traffic.where((day >= learn_from) & (day < start))
+    dates = [learn_from + DAY * offset for offset in range((start - learn_from).days)]
+    midnight = instant(datetime.combine(start, time.min))
     return (
         fan_out(learning.select("cell_id").distinct(), days * HALF_HOURS_PER_DAY, "step")
-        .withColumn("bucket_start", shift(start, F.col("step"), HALF_HOUR))
-        .withColumn("slot", half_hour_of_day())
-        .join(_daily_pattern(learning, dates), ["cell_id", "slot"], "left")
-        .join(traffic.where(day >= forecast_from), ["cell_id", "bucket_start"], "left")
-        .select(
-            "cell_id",
-            "bucket_start",
-            F.zeroifnull("actual_bytes").alias("actual_bytes"),
-            F.expm1(F.zeroifnull(level)).alias("forecast_bytes"),
-        )
+        .withColumn("bucket_start", shift(midnight, F.col("step"), HALF_HOUR))
+        .withColumns({"slot": half_hour_of_day(), "weekend": _is_weekend()})
+        .join(_daily_pattern(learning, dates, smoothings), ["cell_id", "slot", "weekend"], "left")
+        .join(traffic.where(day >= start), ["cell_id", "bucket_start"], "left")
+        .fillna(0, "actual_bytes")
     )
 
 
+def _level(place: int) -> Column:
+    return F.zeroifnull(F.col("levels")[place])
+
+
 def _is_weekend() -> Column:
     return F.weekday(date_of("bucket_start")) >= SATURDAY
 
 
-def _daily_pattern(learning: DataFrame, dates: list[date]) -> DataFrame:
-    """Per cell and half hour of the day, the mean log traffic for weekends and for weekdays."""
+def _daily_pattern(
+    learning: DataFrame, dates: list[date], smoothings: Sequence[Smoothing]
+) -> DataFrame:
+    """Per cell, half hour of the day and kind of day, the mean log traffic under each smoothing."""
+    weekends = sum(day.weekday() >= SATURDAY for day in dates)
+    own_days = F.when(F.col("weekend"), weekends).otherwise(len(dates) - weekends)
 
-    def mean_level(weekend_weight: float, weekday_weight: float) -> Column:
-        weight = F.when(_is_weekend(), weekend_weight).otherwise(weekday_weight)
+    def mean_level(other_kind_weight: float, reach: int) -> Column:
+        weight = F.when(_is_weekend() == F.col("weekend"), 1.0).otherwise(other_kind_weight)
+        total = sum_or_zero(F.when(F.abs("offset") <= reach, weight * F.col("level")))
         # Half hours without traffic have no row, so the divisor comes from the calendar.
-        weights = [weekend_weight if d.weekday() >= SATURDAY else weekday_weight for d in dates]
-        samples = sum(weights) * len(NEARBY_HALF_HOURS)
-        return sum_or_zero(weight * F.log1p("actual_bytes")) / samples
+        return total / (own_days + other_kind_weight * (len(dates) - own_days)) / (2 * reach + 1)
 
+    widest = max(smoothing.reach for smoothing in smoothings)
     slot = F.pmod(half_hour_of_day() + F.col("offset"), HALF_HOURS_PER_DAY)
     return (
-        learning.withColumn("offset", F.explode(F.lit(NEARBY_HALF_HOURS)))
-        .groupBy("cell_id", slot.alias("slot"))
-        .agg(
-            mean_level(1.0, OTHER_KIND_WEIGHT).alias("weekend_level"),
-            mean_level(OTHER_KIND_WEIGHT, 1.0).alias("weekday_level"),
-        )
+        learning.withColumn("level", F.log1p("actual_bytes"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(-widest), F.lit(widest))))
+        .withColumn("weekend", F.explode(F.lit([False, True])))
+        .groupBy("cell_id", slot.alias("slot"), "weekend")
+        .agg(F.array(*(mean_level(*smoothing) for smoothing in smoothings)).alias("levels"))
     )

@@ -21,6 +21,12 @@ SIGNAL_UNITS = {
 }
 # A user's own variance is blended with everyone's as if by this many typical days.
 PRIOR_DAYS = 10
+# With fewer other days than this, a user's normal is partly that of the population.
+SETTLED_DAYS = 4
+# Six independent normal deviations reach this length on one day in a million.
+FLAG_SCORE = 6.2
+# Days with equal scores are ranked in this many lanes, so that no task gets them all.
+TIE_LANES = 256
 
 
 def daily_signals(flows: DataFrame, positions: DataFrame) -> DataFrame:
@@ -48,8 +54,8 @@ def daily_signals(flows: DataFrame, positions: DataFrame) -> DataFrame:
     return movement.join(usage, USER_DAY, "full").where(F.col("user_id").isNotNull()).fillna(0)
 
 
-def score_days(signals: DataFrame, min_days: int = 5) -> DataFrame:
-    """Score every day of the users with at least ``min_days`` days against their other days.
+def score_days(signals: DataFrame) -> DataFrame:
+    """Score every day against its user's other days and, while those are few, against everyone's.
 
     Each signal is compared, on a log scale, with the user's mean and in units of their standard
     deviation. Both leave the day itself out, so that it cannot hide behind its own effect. The
@@ -60,28 +66,35 @@ def score_days(signals: DataFrame, min_days: int = 5) -> DataFrame:
         F.struct(F.lit(name), F.col(name).alias("observed"), F.lit(unit))
         for name, unit in SIGNAL_UNITS.items()
     ]
-    level, days, offset = F.log1p(F.expr("observed / unit")), F.col("days"), F.col("offset")
+    level, others, offset = F.log1p(F.expr("observed / unit")), F.col("others"), F.col("offset")
     centred = materialize(
         signals.select(*USER_DAY, F.inline(F.array(*readings)).alias("signal", "observed", "unit"))
-        .withColumn("days", F.count("*").over(own_days))
+        .withColumn("others", F.count("*").over(own_days) - 1)
         .withColumn("offset", level - F.avg(level).over(own_days))
         .withColumn("squares", F.sum(offset * offset).over(own_days))
-        .where(days >= min_days)
     )
     # One row per signal, whatever the size of the input.
-    typical = centred.groupBy("signal").agg(F.avg(offset * offset).alias("typical_variance"))
+    population = centred.groupBy("signal").agg(
+        F.avg(level).alias("overall_mean"),
+        F.var_pop(level).alias("overall_variance"),
+        F.zeroifnull(F.avg(F.when(others > 0, offset * offset))).alias("typical_variance"),
+    )
 
-    from_others = offset * days / (days - 1)
+    from_others = offset * (others + 1) / F.greatest(others, F.lit(1))
     others_squares = F.greatest(F.col("squares") - offset * from_others, F.lit(0.0))
-    variance = (others_squares + PRIOR_DAYS * F.col("typical_variance")) / (days - 2 + PRIOR_DAYS)
-    deviation = F.zeroifnull(F.try_divide(from_others, F.sqrt(variance)))
-    usual = F.round(F.expm1(level - from_others) * F.col("unit")).cast("long").alias("usual")
+    pooled_squares = others_squares + PRIOR_DAYS * F.col("typical_variance")
+    own_variance = pooled_squares / (others - 1 + PRIOR_DAYS)
+    trust = F.least(others / SETTLED_DAYS, F.lit(1.0))
+    difference = trust * from_others + (1 - trust) * (level - F.col("overall_mean"))
+    variance = trust * own_variance + (1 - trust) * F.col("overall_variance")
+    deviation = F.zeroifnull(F.try_divide(difference, F.sqrt(variance)))
+    usual = F.round(F.expm1(level - difference) * F.col("unit")).cast("long").alias("usual")
     main = F.max(F.struct(F.abs(deviation), "signal", "observed", usual))
     return (
-        centred.join(F.broadcast(typical), "signal")
+        centred.join(F.broadcast(population), "signal")
         .groupBy(*USER_DAY)
         .agg(
-            F.round(F.sqrt(F.sum(deviation * deviation)), 6).alias("score"),
+            F.round(F.sqrt(F.sum(deviation * deviation)), 3).alias("score"),
             main["signal"].alias("main_signal"),
             main["observed"].alias("observed_value"),
             main["usual"].alias("usual_value"),
@@ -89,12 +102,16 @@ def score_days(signals: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
-def unusual_days(flows: DataFrame, positions: DataFrame, min_score: float = 7.0) -> DataFrame:
-    """All user days that score at least ``min_score``, ranked from 1 with the highest first."""
-    flagged = score_days(daily_signals(flows, positions)).where(F.col("score") >= min_score)
-    descending = -F.col("score")
-    queue = materialize(flagged).withColumns(
-        {"queue": F.lit(0), "descending": descending, BLOCK: F.floor(descending * 1000)}
+def unusual_days(
+    flows: DataFrame, positions: DataFrame, flag_from: float = FLAG_SCORE
+) -> DataFrame:
+    """Every user day, ranked from 1 with the highest score first, and whether it ``is_flagged``."""
+    scored = materialize(score_days(daily_signals(flows, positions)))
+    lane = F.pmod(F.xxhash64(*USER_DAY), F.lit(TIE_LANES))
+    block = F.round(F.col("score") * -1000).cast("long") * TIE_LANES + lane
+    queue = scored.withColumns({"queue": F.lit(0), BLOCK: block})
+    return scan(queue, "queue", USER_DAY, ahead=earlier_sum(F.lit(1))).select(
+        (F.col("ahead") + 1).alias("review_rank"),
+        *scored.columns,
+        (F.col("score") >= flag_from).alias("is_flagged"),
     )
-    ranked = scan(queue, "queue", ["descending", *USER_DAY], ahead=earlier_sum(F.lit(1)))
-    return ranked.select((F.col("ahead") + 1).alias("review_rank"), *flagged.columns)

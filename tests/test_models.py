@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowslice.feeds import FLOWS, POSITIONS
-from flowslice.models import profiles, queries, unusual_users, whereabouts
+from flowslice.functions.clock import instant
+from flowslice.models import forecast, profiles, queries, unusual_users, whereabouts
 from flowslice.plans.sql import OVER_ALL_ROWS
 from flowslice.reports.sql import OVER_MOVEMENT, OVER_TOTALS
 from flowslice.sources.tables import read_feeds, read_positions
@@ -74,6 +75,21 @@ def test_forecast_beats_each_cells_mean(spark, data, has_habits):
         assert error <= 0.98 * baseline
 
 
+def test_held_out_traffic_does_not_influence_the_forecast(spark, small_data):
+    totals = run_sql(small_data, f"{OVER_TOTALS} FROM totals").fetchall()
+    altered = [
+        (cell, start, total if start < TEST_FROM else 10**9 * (start.minute // 30))
+        for cell, start, total in totals
+    ]
+    schema = "cell_id string, bucket_start timestamp_ntz, total_bytes bigint"
+    learning_period = queries.LEARN_FROM, TEST_FROM.date()
+    forecasts = [
+        forecast.forecast_traffic(frame(spark, rows, schema), *learning_period, days=3)
+        for rows in (totals, altered)
+    ]
+    assert_same_rows(*(found.drop("actual_bytes") for found in forecasts))
+
+
 def test_cell_types_are_tighter_than_busiest_quarters(spark, data):
     statement = f"""{OVER_ALL_ROWS}
         SELECT cell_id, hour(bucket_start), sum(interval_ms) FROM slices
@@ -118,6 +134,18 @@ def test_next_cell_beats_the_most_common_destination(spark, data, has_habits):
         assert sum(row[4] for row in found) >= 1.1 * baseline
 
 
+def test_held_out_moves_do_not_influence_the_next_cell(spark, small_data):
+    positions = read_positions(spark, small_data)
+    is_altered = (F.col("arrival_time") >= instant(TEST_FROM)) & (F.minute("arrival_time") < 30)
+    cell = F.when(is_altered, "leak").otherwise(F.col("cell_id"))
+    plain, altered = (
+        {row[:2]: row[3] for row in rows_of(whereabouts.predict_next_cell(log, TEST_FROM))}
+        for log in (positions, positions.withColumn("cell_id", cell))
+    )
+    shared = plain.keys() & altered.keys()
+    assert shared and all(plain[origin] == altered[origin] for origin in shared)
+
+
 def test_imputed_cells_beat_the_last_known_cell(spark, data, has_habits):
     statement = """
         WITH known AS (
@@ -164,24 +192,49 @@ def test_imputed_bytes_beat_one_rate_for_everyone(spark, data, has_habits):
         assert error <= 0.8 * root_mean_square(log_rate(row) - usual for row in tests)
 
 
-def test_a_hijacked_day_leads_the_review_queue(spark, medium_data):
-    """A made-up burst of roaming and night traffic is added to an ordinary user's day."""
+def test_a_hijacked_day_and_a_flooding_newcomer_lead_the_review_queue(spark, medium_data):
+    """Made-up bursts of roaming and night traffic are given to an ordinary user and to a new id."""
     flows, positions = read_feeds(spark, medium_data)
     statement = "SELECT user_id FROM positions GROUP BY ALL ORDER BY abs(count(*) - 200), 1 LIMIT 1"
-    [(user,)] = run_sql(medium_data, statement).fetchall()
-    times = [datetime(2025, 3, 11, 1) + timedelta(minutes=step) for step in range(150)]
-    roaming = [(time, user, f"far-{time:%H%M}", time) for time in times]
-    downloads = [(time, time, "f", user, 10**9, time) for time in times]
+    [(regular,)] = run_sql(medium_data, statement).fetchall()
+    nights = [(regular, 11), ("newcomer", 8), ("newcomer", 9)]
+    bursts = [
+        (datetime(2025, 3, day, 1) + timedelta(minutes=step), user)
+        for user, day in nights
+        for step in range(150)
+    ]
+    roaming = [(time, user, f"far-{time:%H%M}", time) for time, user in bursts]
+    downloads = [(time, time, "f", user, 10**9, time) for time, user in bursts]
     queue = unusual_users.unusual_days(
         flows.union(frame(spark, downloads, FLOWS.delivered_schema)),
         positions.union(frame(spark, roaming, POSITIONS.delivered_schema)),
     ).collect()
     queue.sort()
-    assert queue[0][:3] == (1, user, times[0].date())
+    flagged = [row for row in queue if row.is_flagged]
+    ranks = {(row.user_id, row.activity_date.day): row.review_rank for row in flagged}
+    assert ranks[nights[0]] == 1
+    assert all(ranks[night] <= len(queue) / 100 for night in nights[1:])
     assert [row.score for row in queue] == sorted((row.score for row in queue), reverse=True)
 
 
-def test_unusual_days_have_finite_scores_on_odd_rows(spark, odd_data):
-    queue = sorted(unusual_users.unusual_days(*read_feeds(spark, odd_data), min_score=0).collect())
+def test_every_user_day_of_odd_rows_is_ranked(spark, odd_data):
+    queue = sorted(unusual_users.unusual_days(*read_feeds(spark, odd_data)).collect())
+    statement = """
+        FROM (SELECT user_id, arrival_time::DATE FROM positions
+              UNION SELECT user_id, flow_end_time::DATE FROM flows)
+        WHERE user_id IS NOT NULL"""
+    assert_same_rows([row[1:3] for row in queue], run_sql(odd_data, statement).fetchall())
     assert [row.review_rank for row in queue] == list(range(1, len(queue) + 1))
-    assert queue and all(row.user_id is not None and 0 <= row.score < math.inf for row in queue)
+    assert all(0 <= row.score < math.inf for row in queue)
+
+
+def test_days_that_analysts_found_troubled_rank_above_normal_ones(spark, medium_data):
+    flows, positions, reviews = (
+        spark.read.parquet(f"{medium_data}/{name}.parquet")
+        for name in ("prepaid_flows", "prepaid_positions", "day_reviews")
+    )
+    reviewed = unusual_users.unusual_days(flows, positions).join(reviews, unusual_users.USER_DAY)
+    scores = rows_of(reviewed, "verdict", "score")
+    troubled = [score for verdict, score in scores if verdict in ("fraud", "fault")]
+    normal = [score for verdict, score in scores if verdict == "normal"]
+    assert np.greater.outer(troubled, normal).mean() >= 0.7

@@ -20,6 +20,16 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide(amount: ColumnOrName) -> Column:
+    """A 64-bit amount in a type in which sums of it do not overflow."""
+    return as_column(amount).cast("decimal(38,0)")
+
+
+def narrow(amount: ColumnOrName) -> Column:
+    """A `wide` amount in 64 bits again, or null if it does not fit."""
+    return as_column(amount).try_cast("long")
+
+
 def lineage_id(parent: ColumnOrName, *indexes: ColumnOrName) -> Column:
     """``parent-index-index...``, or null for a null parent (``concat_ws`` would skip it)."""
     parts = [as_column(parent)]

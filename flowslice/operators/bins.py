@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from flowslice.functions.clock import DAY, SECOND, bucket_number, last_bucket_number
 from flowslice.functions.columns import ColumnOrName
 from flowslice.functions.periods import Period
+from flowslice.operators.lookup import broadcast_if_small
+from flowslice.session import materialize
 
-# Bounds the broadcast table of widths (two longs a row). A crowded slot that misses the list
-# holds under 1/200,000 of the rows and is processed as a single bin.
-MAX_CROWDED_SLOTS = 200_000
 NARROWEST_BIN_SECONDS = 60
 ROWS_PER_DAILY_BIN = 64
 
@@ -29,15 +28,19 @@ _DAY_SECONDS = DAY // SECOND
 _DAY_START = f"({DAY_NUMBER} * {_DAY_SECONDS})"
 
 
+def is_crowded(rows_per_bin: int) -> Column:
+    return F.col("count") > 2 * rows_per_bin
+
+
 def bin_widths(counts: DataFrame, slot: Column, span: timedelta, rows_per_bin: int) -> DataFrame:
     """The ``_width`` in seconds that cuts each crowded ``_slot`` into bins of the wanted size.
 
-    ``counts`` has one row per slot, with the ``count`` of rows that are spread over ``span``.
+    ``counts`` is a stored table with one row per slot and the ``count`` of rows that are spread
+    over ``span``. Every crowded slot is listed, however many there are.
     """
     width = f"greatest(ceil({span // SECOND * rows_per_bin} / count), {NARROWEST_BIN_SECONDS})"
-    crowded = counts.where(f"count > {2 * rows_per_bin}").select(slot.alias("_slot"), "count")
-    listed = crowded.orderBy(F.desc("count"), "_slot").limit(MAX_CROWDED_SLOTS)
-    return F.broadcast(listed.groupBy("_slot").agg(F.expr(f"min({width}) AS _width")))
+    crowded = counts.where(is_crowded(rows_per_bin)).groupBy(slot.alias("_slot"))
+    return broadcast_if_small(crowded.agg(F.expr(f"min({width}) AS _width")))
 
 
 def list_by_day(rows: DataFrame, period: Period) -> DataFrame:
@@ -57,9 +60,13 @@ class DailyBins:
     widths: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, time: ColumnOrName) -> DailyBins:
-        counts = rows.groupBy(key, bucket_number(time, DAY).alias(DAY_NUMBER)).count()
-        return cls.from_counts(counts, key, DAY_NUMBER)
+    def fit(
+        cls, rows: DataFrame, key: str, time: ColumnOrName, weight: Column | int = 1
+    ) -> DailyBins:
+        """Bins in which the ``weight`` of the rows adds up to about `ROWS_PER_DAILY_BIN`."""
+        days = rows.groupBy(key, bucket_number(time, DAY).alias(DAY_NUMBER))
+        counts = days.agg(F.sum(F.lit(weight)).alias("count")).where(is_crowded(ROWS_PER_DAILY_BIN))
+        return cls.from_counts(materialize(counts), key, DAY_NUMBER)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, day: ColumnOrName) -> DailyBins:

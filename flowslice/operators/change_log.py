@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from flowslice.functions.clock import DAY, bucket_number, bucket_start
 from flowslice.functions.periods import Period
 from flowslice.operators.bins import BIN, DAY_NUMBER, DailyBins, list_by_day
-from flowslice.operators.copies import count_copies
 from flowslice.operators.overlap import join_on_bins
+from flowslice.session import materialize
 
 
 def validity() -> Period:
@@ -103,16 +103,14 @@ class ChangeLog:
     ) -> DataFrame:
         """Like `during`, but in a form that lets callers rank the log rows of each fact.
 
-        Identical facts are joined once and get a number of ``copies``. A change that another
-        overrides at the same instant either has its own row, with an empty period, or is included
-        in the winner's ``change_count``.
+        A change that another overrides at the same instant either has its own row, with an empty
+        period, or is included in the winner's ``change_count``.
 
         ``depth`` is for callers that only look at a fact's first row and its ``depth`` newest:
         those are always returned, while most of the ones in between are never produced.
         """
-        facts = self._keyed(facts)
-        changes = self._changes_by_day(list_by_day(facts, period), depth)
-        pairs = self._join(list_by_day(count_copies(facts), period), changes, period)
+        by_day = list_by_day(self._keyed(facts), period)
+        pairs = self._join(by_day, self._changes_by_day(by_day, depth), period)
         if depth is None:
             return pairs
         buried = (F.col("_buried_at") < period.end) & (F.col("valid_from") > period.start)
@@ -127,13 +125,9 @@ class ChangeLog:
 
     @cached_property
     def _days(self) -> DataFrame:
-        """One row per key and day, for the bins and the calendar.
-
-        The filter names both totals so that neither use prunes one, and Spark scans the log once.
-        """
+        """One row per key and day, for the bins and the calendar."""
         totals = F.count("*").alias("count"), F.min("valid_from").alias("_opens")
-        days = self._dated.groupBy(self.key, DAY_NUMBER).agg(*totals)
-        return days.where("count > 0 AND _opens IS NOT NULL")
+        return materialize(self._dated.groupBy(self.key, DAY_NUMBER).agg(*totals))
 
     @cached_property
     def _bins(self) -> DailyBins:

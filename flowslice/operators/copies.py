@@ -5,14 +5,23 @@ key, so no partitioning separates them: they are counted before a step that orde
 restored after it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.functions.columns import quotient
 from flowslice.operators.grid import fan_out
+from flowslice.operators.lookup import broadcast_if_small
+from flowslice.session import materialize
+
+Step = Callable[[DataFrame], DataFrame]
 
 COPIES_PER_LOT = 10_000
 
+# Floods are spotted in a sample. A key of ten lots shows about 100 rows there and needs only 10.
+SAMPLED_SHARE = 0.001
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``."""
@@ -34,3 +43,26 @@ def restore_copies(counted: DataFrame, spread_by: list[str]) -> DataFrame:
         .withColumn("copy_index", F.explode(F.sequence(first, last)))
         .drop("_lot")
     )
+
+
+def apply_to_copies(
+    rows: DataFrame, key: list[str], step: Step, step_for_floods: Step | None = None
+) -> DataFrame:
+    """Like ``restore_copies(step(count_copies(rows)))``, but only floods pay for the two shuffles.
+
+    A *flood* is a ``key`` with more rows than a lot. All other rows go through ``step`` one by one,
+    each as a single copy. ``step`` must treat keys independently and give the same result either
+    way, so that the choice of floods only affects speed.
+    """
+
+    def one_by_one(ordinary: DataFrame) -> DataFrame:
+        return step(ordinary.selectExpr("*", "1L AS copies")).selectExpr("*", "0L AS copy_index")
+
+    sightings = rows.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key).alias("_flood")).count()
+    floods = sightings.where(F.col("count") >= COPIES_PER_LOT * SAMPLED_SHARE).select("_flood")
+    if floods.isEmpty():
+        return one_by_one(rows)
+    listed, is_listed = broadcast_if_small(materialize(floods)), F.xxhash64(*key) == F.col("_flood")
+    counted = materialize(count_copies(rows.join(listed, is_listed, "left_semi")))
+    restored = restore_copies((step_for_floods or step)(counted), key)
+    return one_by_one(rows.join(listed, is_listed, "left_anti")).union(restored)

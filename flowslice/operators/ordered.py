@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, epoch_seconds
 from flowslice.functions.columns import ColumnOrName, as_column, quotient
-from flowslice.operators.bins import bin_widths
+from flowslice.operators.bins import bin_widths, is_crowded
+from flowslice.session import materialize
 
 BLOCK = "_block"
 WHOLE_KEY = -(2**63)
@@ -69,7 +70,7 @@ def with_time_blocks(rows: DataFrame, key: str, time: str, sized_by: DataFrame)
 
     Rows are counted in ``sized_by``, normally the table that ``rows`` was derived from.
     """
-    counts = sized_by.groupBy(key).count()
+    counts = materialize(sized_by.groupBy(key).count().where(is_crowded(ROWS_PER_BLOCK)))
     widths = bin_widths(counts, F.xxhash64(key), NOMINAL_SPAN, ROWS_PER_BLOCK)
     block = F.coalesce(quotient(epoch_seconds(time), F.col("_width")), F.lit(WHOLE_KEY))
     return rows.join(widths, F.xxhash64(key) == F.col("_slot"), "left").select(

@@ -5,10 +5,14 @@ shares several bins is kept only in the bin where its later period begins.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowslice.functions.periods import Period
 from flowslice.operators.bins import BIN, DailyBins, list_by_day
 
+# A task streams a bin's left rows past its right rows, so it can take far more of the former.
+LEFT_ROW_WEIGHT = 0.001
+
 
 def overlap_join(
     left: DataFrame,
@@ -17,19 +21,23 @@ def overlap_join(
     left_period: Period,
     right_period: Period,
     within: Period,
+    left_starts: DataFrame,
 ) -> DataFrame:
     """Pair rows whose periods share a positive time inside the closed period ``within``.
 
-    Periods may be open and may overlap others on their own side. Bins are sized to ``right``.
-    Only ``key`` may name a column of both sides.
+    Periods may be open and may overlap others on their own side. Only ``key`` may name a column of
+    both sides. Bins are sized to both. So that ``left`` is computed only once, its share is taken
+    from ``left_starts``: any cheap table of keys and times that is about as dense.
     """
     left_period, right_period = left_period.clip(within), right_period.clip(within)
+    starts = right.select(key, right_period.start.alias("start"), F.lit(1.0).alias("weight"))
+    starts = starts.union(left_starts.select("*", F.lit(LEFT_ROW_WEIGHT)))
     neighbours = join_on_bins(
         list_by_day(left, left_period),
         list_by_day(right, right_period),
         left_period,
         right_period,
-        DailyBins.fit(right, key, right_period.start),
+        DailyBins.fit(starts, key, "start", F.col("weight")),
     )
     return neighbours.where(left_period.overlaps(right_period))
 

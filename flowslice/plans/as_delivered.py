@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowslice.feeds import FLOW_KEY, flow_period
 from flowslice.functions.clock import TICK, instant, shift
+from flowslice.functions.columns import narrow, wide
 from flowslice.functions.periods import Period
 from flowslice.operators.copies import count_copies, restore_copies
 from flowslice.operators.ordered import BLOCK, following, scan, with_time_blocks
@@ -41,7 +42,7 @@ def attribute_as_delivered(
         .transform(attribution.name_sub_flows)
         .transform(attribution.cut_into_slices, max_buckets=limits.max_buckets)
         .transform(attribution.name_slices)
-        .withColumn("cumulative_bytes", F.sum("interval_bytes").over(in_flow))
+        .withColumn("cumulative_bytes", narrow(F.sum(wide("interval_bytes")).over(in_flow)))
         .select(*columns, "copies")
         .transform(restore_copies, FLOW_KEY)
         .select(*columns)
@@ -66,6 +67,7 @@ def _visible_positions(flows: DataFrame, positions: DataFrame, depth: int) -> Da
         looks_at,
         Period("arrival_time", shift(superseded, 1, TICK)),
         within=Period(instant(first or datetime.min), instant(last or datetime.min)),
+        left_starts=flows.select("user_id", "flow_start_time"),
     )
     return candidates.where(
         (F.col("known_from") <= F.col("received_time"))

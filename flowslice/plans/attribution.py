@@ -7,18 +7,20 @@ Time before a user's first position is not attributed, and neither are flows of
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.feeds import FLOW_KEY, FLOWS, flow_period
 from flowslice.functions.clock import DAY, HALF_HOUR, TICK, shift
-from flowslice.functions.columns import lineage_id
+from flowslice.functions.columns import lineage_id, narrow, quotient, wide
 from flowslice.functions.periods import Period
 from flowslice.functions.shares import prorate, prorate_exactly
 from flowslice.operators.change_log import validity
-from flowslice.operators.copies import restore_copies
+from flowslice.operators.copies import Step, apply_to_copies
 from flowslice.operators.grid import interval, split_on_grid
+from flowslice.operators.lookup import broadcast_if_small
 from flowslice.plans.movement import position_log
 
 SUB_FLOW_SCHEMA = (
@@ -83,16 +85,22 @@ def attribute(
     """The slice table: every flow's bytes by cell and bucket, with lineage and running total.
 
     ``flow_interval`` is ``flow-rank-bucket``, where the rank counts back from the user's newest
-    position at the flow's end and the bucket counts forward within the sub-flow.
+    position at the flow's end and the bucket counts forward within the sub-flow. A running total
+    that does not fit 64 bits is null; `overflowed_flows` lists the flows concerned.
     """
-    counted = counted_sub_flows(flows, positions, limits)
-    return slice_table(counted, grid, limits.max_buckets if limits else None)
+    slicing = partial(_running_totals, grid=grid, max_buckets=limits and limits.max_buckets)
+    return _own_totals(_from_sub_flows(flows, positions, limits, slicing))
 
 
 def sub_flows(flows: DataFrame, positions: DataFrame, limits: Limits | None = None) -> DataFrame:
     """The sub-flow table: every flow cut at its user's moves."""
-    counted = counted_sub_flows(flows, positions, limits)
-    return restore_copies(counted, FLOW_KEY).select(*SUB_FLOW_COLUMNS)
+    return _from_sub_flows(flows, positions, limits, lambda named: named).select(*SUB_FLOW_COLUMNS)
+
+
+def overflowed_flows(slices: DataFrame) -> DataFrame:
+    """The flows of a slice table whose bytes are too many for their running total."""
+    overflowed = F.col("interval_bytes").isNotNull() & F.col("cumulative_bytes").isNull()
+    return slices.where(overflowed).select(*FLOW_KEY, "flow_start_time", "flow_bytes").distinct()
 
 
 def locate(flows: DataFrame, positions: DataFrame) -> DataFrame:
@@ -123,44 +131,34 @@ def attribute_exactly(
 
 
 def ranked_stays(flows: DataFrame, positions: DataFrame, depth: int | None = None) -> DataFrame:
-    """Each distinct flow row, with its ``copies``, beside the stays that it reaches.
+    """Each flow row beside the stays that it reaches.
 
     ``history_rank`` counts the user's later positions up to the flow's end and ``history_age``
     is the time to the newest of them. A position exactly at the end takes a rank, so it is
     returned too, with an empty sub-flow. With a ``depth``, only ranks below it are exact and
-    complete.
+    complete. Copies of a row meet in one task, so count them first if they can be a flood.
     """
-    lasting = flows.select(*FLOWS.columns).where(flow_period().is_nonempty())
     through_end = Period("flow_start_time", shift("flow_end_time", 1, TICK))
     newest_first = Window.partitionBy(*BY_FLOW, "flow_start_time", "bytes").orderBy(
         F.desc("valid_from"), F.desc_nulls_first("valid_to")
     )
-    so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
-    # One shuffle by flow key serves this window and the running total of `slice_table`.
+    # Each copy of a flow row brings every stay once, and exactly one stay outlasts the flow.
+    copies = F.count_if(validity().ends_after(F.col("flow_end_time"))).over(newest_first)
+    changes_so_far = quotient(F.sum("change_count").over(newest_first), copies)
+    # One shuffle by flow key serves this window and the running total of the slices.
     return _clip_to_stay(
         position_log(positions)
-        .changes_during(lasting, through_end, depth)
+        .changes_during(flows.where(flow_period().is_nonempty()), through_end, depth)
         .repartition(*BY_FLOW)
         .withColumns(
             {
-                "history_rank": F.sum("change_count").over(so_far) - F.col("change_count"),
-                "history_age": F.max("valid_from").over(so_far) - F.col("valid_from"),
+                "history_rank": changes_so_far - F.col("change_count"),
+                "history_age": F.max("valid_from").over(newest_first) - F.col("valid_from"),
             }
         )
     )
 
 
-def counted_sub_flows(
-    flows: DataFrame, positions: DataFrame, limits: Limits | None = None
-) -> DataFrame:
-    """The distinct rows of `sub_flows`, each with its ``copies``."""
-    if limits is None:
-        return name_sub_flows(ranked_stays(flows, positions))
-    return name_sub_flows(
-        ranked_stays(flows, positions, limits.max_positions).where(limits.admit_stay())
-    )
-
-
 def name_sub_flows(ranked: DataFrame) -> DataFrame:
     """Keep the ranked stays that give a sub-flow, and add its ``sub_flow_id``."""
     return ranked.where(sub_flow_period().is_nonempty()).withColumn(
@@ -188,35 +186,57 @@ def name_slices(slices: DataFrame) -> DataFrame:
 
 
 def slice_table(
-    counted: DataFrame, grid: timedelta = HALF_HOUR, max_buckets: int | None = None
+    named: DataFrame, grid: timedelta = HALF_HOUR, max_buckets: int | None = None
 ) -> DataFrame:
-    """Turn distinct sub-flows with their ``copies`` into the slice table.
+    """Turn rows of the sub-flow table into rows of the slice table."""
+    slicing = partial(_running_totals, grid=grid, max_buckets=max_buckets)
+    return _own_totals(apply_to_copies(named, FLOW_KEY, slicing))
 
-    The running total goes through all deliveries of a flow. It is taken over distinct slices,
-    and each copy then subtracts the copies that come after it.
-    """
+
+def in_emit_order(slices: DataFrame) -> DataFrame:
+    """Slices sorted by event time, flow and start, across all partitions."""
+    return slices.orderBy(*SLICE_ORDER)
+
+
+def _from_sub_flows(
+    flows: DataFrame, positions: DataFrame, limits: Limits | None, finish: Step
+) -> DataFrame:
+    """What ``finish`` makes of the sub-flows, with ``copies`` and ``copy_index``."""
+
+    def step(counted: DataFrame, log: DataFrame = positions) -> DataFrame:
+        ranked = ranked_stays(counted, log, limits and limits.max_positions)
+        return finish(name_sub_flows(ranked.where(limits.admit_stay()) if limits else ranked))
+
+    def step_for_floods(counted: DataFrame) -> DataFrame:
+        senders = broadcast_if_small(counted.select("user_id").distinct())
+        return step(counted, positions.join(senders, "user_id", "left_semi"))
+
+    usable = flows.where(F.col("user_id").isNotNull() & flow_period().is_nonempty())
+    return apply_to_copies(usable.select(*FLOWS.columns), FLOW_KEY, step, step_for_floods)
+
+
+def _running_totals(counted: DataFrame, grid: timedelta, max_buckets: int | None) -> DataFrame:
+    """Slices with the running total, through all deliveries of a flow, after their last copy."""
     so_far = (
         Window.partitionBy(*BY_FLOW)
         .orderBy("interval_start_time", "flow_start_time", "flow_bytes")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    all_copies_bytes = F.col("interval_bytes") * F.col("copies")
-    distinct_slices = (
+    all_copies_bytes = wide("interval_bytes") * F.col("copies")
+    return (
         name_slices(cut_into_slices(counted, grid, max_buckets))
         .withColumn("cumulative_bytes", F.sum(all_copies_bytes).over(so_far))
         .select(*SLICE_COLUMNS, "copies")
     )
-    still_to_come = (F.col("copies") - 1 - F.col("copy_index")) * F.zeroifnull("interval_bytes")
-    return (
-        restore_copies(distinct_slices, FLOW_KEY)
-        .withColumn("cumulative_bytes", F.col("cumulative_bytes") - still_to_come)
-        .select(*SLICE_COLUMNS)
-    )
 
 
-def in_emit_order(slices: DataFrame) -> DataFrame:
-    """Slices sorted by event time, flow and start, across all partitions."""
-    return slices.orderBy(*SLICE_ORDER)
+def _own_totals(restored: DataFrame) -> DataFrame:
+    """Each copy of a slice takes the copies that come after it off its running total."""
+    later_copies = F.col("copies") - 1 - F.col("copy_index")
+    total = F.col("cumulative_bytes")
+    corrected = total - later_copies * wide(F.zeroifnull("interval_bytes"))
+    own_total = narrow(F.when(later_copies == 0, total).otherwise(corrected))
+    return restored.withColumn("cumulative_bytes", own_total).select(*SLICE_COLUMNS)
 
 
 def _clip_to_stay(pairs: DataFrame) -> DataFrame:

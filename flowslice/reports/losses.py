@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowslice.feeds import FLOW_KEY, FLOWS, POSITIONS, flow_period, is_late
 from flowslice.functions.clock import HALF_HOUR, HOUR, date_of
 from flowslice.functions.columns import sum_or_zero
-from flowslice.operators.copies import restore_copies
+from flowslice.operators.copies import count_copies, restore_copies
 from flowslice.operators.grid import interval
 from flowslice.plans.as_delivered import attribute_as_delivered
 from flowslice.plans.attribution import (
@@ -100,7 +100,7 @@ def limit_costs(
     in_flow = Window.partitionBy(*FLOW_ROW)
     is_last_slice = F.col("interval_end_time") == F.col("flow_end_time")
     per_label = (
-        cut_into_slices(ranked_stays(flows, positions))
+        cut_into_slices(ranked_stays(_counted(flows), positions))
         .withColumns(dict(zip(slice_labels, worst)))
         .withColumns(dict(zip(flow_labels, (F.max(own).over(in_flow) for own in slice_labels))))
         .groupBy(*slice_labels, *flow_labels)
@@ -157,6 +157,10 @@ def cost_of_not_waiting(
     )
 
 
+def _counted(flows: DataFrame) -> DataFrame:
+    return count_copies(flows.select(*FLOWS.columns))
+
+
 def _greatest_where(values: Sequence[int], holds: Callable[[int], Column]) -> Column:
     return F.coalesce(*(F.when(holds(value), value) for value in sorted(values, reverse=True)))
 
@@ -164,7 +168,7 @@ def _greatest_where(values: Sequence[int], holds: Callable[[int], Column]) -> Co
 def _outcome_per_flow(flows: DataFrame, positions: DataFrame, limits: Limits) -> DataFrame:
     """Per distinct flow row: the positions it met, and the time and bytes that were attributed."""
     # One stay more than the limit is enough to tell that there are too many.
-    stays = ranked_stays(flows, positions, depth=limits.max_positions + 1)
+    stays = ranked_stays(_counted(flows), positions, depth=limits.max_positions + 1)
     met = F.when(F.col("valid_from") > F.col("flow_start_time"), F.col("change_count")).otherwise(1)
     kept = cut_into_slices(stays.where(limits.admit_stay()), max_buckets=limits.max_buckets)
     evidence = (

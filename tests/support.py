@@ -53,6 +53,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 
 
+def assert_in_emit_order(keys: list[tuple]):
+    """The event times, flow ids and starts of some slices never decrease. Null ids come first."""
+    assert keys == sorted(keys, key=lambda key: (key[0], key[1] is not None, key[1] or "", key[2]))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str):
     relation = run_sql(data_dir, statement)
     expected = relation.fetchall()

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from flowslice import LIVE_LIMITS, Limits, attribute, attribute_exactly
 from flowslice.feeds import FLOWS, POSITIONS
-from flowslice.plans.attribution import in_emit_order
+from flowslice.plans.attribution import SLICE_ORDER, in_emit_order, overflowed_flows
 from flowslice.plans.lookups import recent_positions
+from flowslice.plans.queries import order_slices
 from flowslice.sources.tables import read_feeds
 from flowslice.streaming.attribution import SliceJob
 from flowslice.streaming.replay import replay
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_in_emit_order, assert_same_rows, at, frame, rows_of
 
 # The worked example: three users' positions, four flows, and the slices that they must give.
 EXAMPLE_POSITIONS = [
@@ -226,6 +227,22 @@ def test_a_flood_of_copies_gets_every_running_total(spark):
     assert sorted(total for (total,) in found) == list(range(1, 2 * copies + 1))
 
 
+def test_a_running_total_beyond_64_bits_is_null_and_listed(spark):
+    volumes = {"huge": 2**63 - 1, "plain": 30}
+    rows = [(at("10:15"), at("10:45"), name, "u", volume) for name, volume in volumes.items()]
+    positions = frame(spark, [(at("08:00"), "u", "A")], POSITIONS.schema)
+    slices = attribute(frame(spark, rows, FLOWS.schema), positions)
+    assert_same_rows(
+        slices.select("interval_bytes", "cumulative_bytes"),
+        [(2**62, 2**62), (2**62, None), (15, 15), (15, 30)],
+    )
+    assert rows_of(overflowed_flows(slices), "flow_id") == [("huge",)]
+
+
+def test_ordered_slices_are_returned_in_order(spark, small_data):
+    assert_in_emit_order(rows_of(order_slices(spark, small_data), *SLICE_ORDER))
+
+
 def test_exact_shares_add_up_where_rounded_ones_drift(spark):
     volumes = [350, -350, 1, 2**63 - 1]
     flows = frame(spark, [(at("09:00"), at("12:00"), "f", "u", v) for v in volumes], FLOWS.schema)

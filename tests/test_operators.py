@@ -110,6 +110,7 @@ def test_overlap_join_with_open_periods(spark, left, right):
         Period("start", "end"),
         Period("since", "until"),
         within=Period(instant(low), instant(high)),
+        left_starts=frame(spark, left, FACT_SCHEMA).select("meter", "start"),
     )
     assert_same_rows(
         joined,

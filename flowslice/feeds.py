@@ -11,6 +11,9 @@ from flowslice.functions.periods import Period
 MAX_ID_LENGTH = 8
 ALLOWED_DELAY = timedelta(hours=2)
 
+# A live job takes about this much from a folder per micro-batch, so a backlog goes in steps.
+MAX_BATCH_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class Feed:

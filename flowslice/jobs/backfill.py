@@ -1,21 +1,23 @@
 """Rebuild the stored slices for a range of dates, resuming where an earlier run stopped."""
 
 import logging
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import DAY, HALF_HOUR, TICK, instant
+from flowslice.functions.clock import DAY, TICK, instant
 from flowslice.functions.columns import sum_or_zero
 from flowslice.functions.periods import Period
-from flowslice.jobs.tables import stored_slices, with_end_date
-from flowslice.plans.attribution import attribute
+from flowslice.jobs.tables import SliceTable, Slicing, with_end_date
 from flowslice.plans.movement import latest_positions
 from flowslice.session import materialize
 
 log = logging.getLogger(__name__)
 
+LABEL_PREFIX = "backfill-"
+
 
 def backfill_slices(
     flows: DataFrame,
@@ -25,23 +27,33 @@ def backfill_slices(
     last: date,
     days_per_pass: int = 1,
     redo: bool = False,
-    grid: timedelta = HALF_HOUR,
+    slicing: Slicing | None = None,
 ) -> list[date]:
     """Store the slices of flows that end from ``first`` through ``last``; return the dates built.
 
     A date is recorded as complete together with its partition, and is skipped from then on
     unless ``redo`` is set. More ``days_per_pass`` saves fixed costs, and loses more work at a stop.
+    Dates without flows take no pass. ``slicing`` sets up a new table; one that exists has its own.
     """
-    table = stored_slices(flows.sparkSession, output)
+    table = SliceTable(flows.sparkSession, output)
     table.recover()
-    dates = [first + DAY * offset for offset in range((last - first).days + 1)]
-    pending = [day for day in dates if redo or not table.has_applied(_completion_label(day))]
+    slicing = table.slicing(slicing)
+    complete = set() if redo else _complete_dates(table)
+    pending = [day for day in _dates(first, last) if day not in complete]
+    if not pending:
+        return []
+    with_flows = set(table.partitions_of(_ending_between(flows, pending[0], pending[-1])))
+    if idle := [day for day in pending if day not in with_flows]:
+        stored = set(table.path.children())
+        stale = [day for day in idle if f"end_date={day}" in stored]
+        table.replace_partitions(None, stale, _completion_labels(idle))
+    busy = [day for day in pending if day in with_flows]
     position_log = _PositionCursor(positions)
-    for start in range(0, len(pending), days_per_pass):
-        days = pending[start : start + days_per_pass]
-        due = _ending_on(flows, days)
-        slices = with_end_date(attribute(due, position_log.needed_by(due), grid))
-        table.replace_partitions(slices, days, labels=map(_completion_label, days))
+    for start in range(0, len(busy), days_per_pass):
+        days = busy[start : start + days_per_pass]
+        due = _ending_between(flows, days[0], days[-1]).where(F.col("end_date").isin(days))
+        slices = slicing.apply(due, position_log.needed_by(due))
+        table.replace_partitions(slices, days, _completion_labels(days))
         log.info("slices from %s through %s are complete", days[0], days[-1])
     return pending
 
@@ -59,15 +71,30 @@ def daily_summary(flows: DataFrame, slices: DataFrame) -> DataFrame:
     return flow_counts.join(stored, "end_date", "left").fillna(0)
 
 
-def _completion_label(day: date) -> str:
-    return f"backfill-{day}"
+def _dates(first: date, last: date) -> list[date]:
+    return [first + DAY * offset for offset in range((last - first).days + 1)]
+
+
+def _completion_labels(days: list[date]) -> list[str]:
+    """One label for each run of consecutive dates."""
+    grouped = groupby(enumerate(days), key=lambda entry: entry[1].toordinal() - entry[0])
+    runs = ([day for _, day in run] for _, run in grouped)
+    return [f"{LABEL_PREFIX}{run[0]}_{run[-1]}" for run in runs]
+
+
+def _complete_dates(table: SliceTable) -> set[date]:
+    complete = set()
+    for label in table.applied_labels():
+        if label.startswith(LABEL_PREFIX):
+            ends = [date.fromisoformat(end) for end in label.removeprefix(LABEL_PREFIX).split("_")]
+            complete.update(_dates(ends[0], ends[-1]))
+    return complete
 
 
-def _ending_on(flows: DataFrame, days: list[date]) -> DataFrame:
-    """The range on the bare column is what lets Parquet skip the other days' row groups."""
-    first, last = (datetime.combine(day, time.min) for day in (days[0], days[-1]))
-    in_range = Period(instant(first), instant(last + DAY)).contains("flow_end_time")
-    return with_end_date(flows.where(in_range)).where(F.col("end_date").isin(days))
+def _ending_between(flows: DataFrame, first: date, last: date) -> DataFrame:
+    """A range on the bare column, which a source can use to skip the other days."""
+    start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+    return with_end_date(flows.where(F.col("flow_end_time").between(instant(start), instant(end))))
 
 
 class _PositionCursor:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from flowslice.feeds import BOTH_FEEDS, FLOWS, MAX_ID_LENGTH, POSITIONS, Feed
 from flowslice.functions.clock import HALF_HOUR
 from flowslice.jobs.tables import build_slices
 from flowslice.plans.attribution import Limits
-from flowslice.session import materialize
-from flowslice.sources.feed_csv import check_lines, read_lines, valid_records
-from flowslice.sources.stored import StoredTable
+from flowslice.sources.feed_csv import check_lines, is_line_of, list_files, read_lines
+from flowslice.sources.stored import StoredTable, replace_together
 
-QUARANTINE_SCHEMA = "folder string, file_name string, line_text string, reason string"
-FILE_COUNTS_SCHEMA = "folder string, file_name string, accepted_lines bigint, rejected_lines bigint"
+# ``file_path`` is relative to the landing folder, and ``folder`` is the name of its parent.
+QUARANTINE_SCHEMA = (
+    "file_path string, folder string, file_name string, line_text string, reason string"
+)
+FILE_COUNTS_SCHEMA = "file_path string, accepted_lines bigint, rejected_lines bigint"
 
 
 class IngestedFeeds:
@@ -27,7 +30,7 @@ class IngestedFeeds:
         self.file_counts = StoredTable(spark, output, "file_counts", FILE_COUNTS_SCHEMA)
 
     def records(self, feed: Feed) -> StoredTable:
-        schema = f"folder string, {feed.delivered_schema}"
+        schema = f"file_path string, folder string, {feed.delivered_schema}"
         return StoredTable(self._spark, self._output, feed.name, schema)
 
 
@@ -38,17 +41,26 @@ def ingest(
     feeds: Sequence[Feed] = BOTH_FEEDS,
     max_id_length: int = MAX_ID_LENGTH,
 ) -> IngestedFeeds:
-    """Put every record line either in its feed's table or, with a reason, in the quarantine."""
+    """Put every record line either in its feed's table or, with a reason, in the quarantine.
+
+    The files are read once and nothing but their counts is shuffled. ``file_counts`` has a row for
+    every file, also for one without records.
+    """
     tables = IngestedFeeds(spark, output)
-    checked = materialize(check_lines(read_lines(spark, landing, feeds), feeds, max_id_length))
-    rejected = F.col("reason").isNotNull()
-    for feed in feeds:
-        tables.records(feed).replace(valid_records(checked, feed))
-    tables.quarantine.replace(checked.where(rejected))
+    accepted = [tables.records(feed) for feed in feeds]
+    checked = check_lines(read_lines(spark, landing, feeds), feeds, max_id_length)
+    replace_together([*accepted, tables.quarantine], _with_destination(checked, feeds))
+    outcomes = [
+        *(table.read().select("file_path", F.lit(True).alias("accepted")) for table in accepted),
+        tables.quarantine.read().select("file_path", F.lit(False)),
+        list_files(spark, landing, feeds).select("file_path", F.lit(None)),
+    ]
     tables.file_counts.replace(
-        checked.groupBy("folder", "file_name").agg(
-            F.count_if(~rejected).alias("accepted_lines"),
-            F.count_if(rejected).alias("rejected_lines"),
+        reduce(DataFrame.union, outcomes)
+        .groupBy("file_path")
+        .agg(
+            F.count_if("accepted").alias("accepted_lines"),
+            F.count_if(~F.col("accepted")).alias("rejected_lines"),
         )
     )
     return tables
@@ -64,3 +76,20 @@ def attribute_landing_folder(
     """The whole batch job: ingest both feeds, attribute the flows and store the slices."""
     records = ingest(spark, landing, output).records
     return build_slices(records(FLOWS).read(), records(POSITIONS).read(), output, grid, limits)
+
+
+def _with_destination(checked: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """A valid line as its typed fields, an invalid one as its text, and the ``table`` for each."""
+    valid = F.col("reason").isNull()
+    own_table = F.coalesce(*(F.when(is_line_of(feed), feed.name) for feed in feeds))
+    sources = {
+        name: [f"{feed.name}.{name}" for feed in feeds if name in feed.columns]
+        for feed in feeds
+        for name in feed.columns
+    }
+    return checked.select(
+        *("file_path", "folder", "file_name", "received_time", "reason"),
+        *(F.when(valid, F.coalesce(*fields)).alias(name) for name, fields in sources.items()),
+        F.when(~valid, F.col("line_text")).alias("line_text"),
+        F.when(valid, own_table).otherwise("quarantine").alias("table"),
+    )

@@ -1,14 +1,13 @@
 """Repair the stored slices with positions and flows that were not there when they were built."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.functions.clock import HALF_HOUR, instant
-from flowslice.jobs.tables import stored_slices, with_end_date
+from flowslice.functions.clock import instant
+from flowslice.jobs.tables import SliceTable
 from flowslice.operators.lookup import lookup
-from flowslice.plans.attribution import attribute
 from flowslice.session import materialize
 from flowslice.sources.stored import StoredTable
 
@@ -26,20 +25,19 @@ def repair_slices(
     late_positions: DataFrame,
     output: str,
     merge_id: str,
-    grid: timedelta = HALF_HOUR,
 ) -> DataFrame:
     """Replace the slices that the late rows can affect, and return what changed.
 
     ``flows`` and ``positions`` are the complete feeds, late rows included. A late row can only
     affect flows of its user that end at or after its event time, so only those are attributed
-    again and only their dates are rewritten.
+    again, with the table's own grid and limits, and only their dates are rewritten.
 
     The changes are published in the table ``slice_changes`` under ``merge_id`` before the slices
     are replaced, so a stop between the two loses nothing. ``row_change`` is the number of copies
     of a slice after the merge minus the number before.
     """
     spark = flows.sparkSession
-    slices = stored_slices(spark, output)
+    slices = SliceTable(spark, output)
     changes = StoredTable(spark, output, "slice_changes", CHANGES_SCHEMA)
     label = f"merge-{merge_id}"
     slices.recover()
@@ -51,7 +49,7 @@ def repair_slices(
         recent = flows.where(F.col("flow_end_time") >= instant(earliest))
         affected = lookup(recent, stale_from, ["user_id"]).where(is_stale)
         their_positions = lookup(positions, stale_from, ["user_id"], "left_semi")
-        after = materialize(with_end_date(attribute(affected, their_positions, grid)))
+        after = materialize(slices.slicing().apply(affected, their_positions))
 
         # More input never takes all of a flow's slices away, so these are all the stale dates.
         dates = slices.partitions_of(after)

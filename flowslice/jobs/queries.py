@@ -60,7 +60,8 @@ def source_flows_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid lines in the archived CSV files, each with its reason."""
     landing = _restore_landing_folder(spark, data_dir)
-    return ingest.ingest(spark, landing, scratch_folder(spark, "ingest")).quarantine.read()
+    ingested = ingest.ingest(spark, landing, scratch_folder(spark, "ingest"))
+    return ingested.quarantine.read().drop("file_path")
 
 
 def attribute_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def backfill_slices_by_day(spark: SparkSession, data_dir: str, days_per_pass: in
     first, last = tables.with_end_date(flows).agg(F.min("end_date"), F.max("end_date")).first()
     if first is not None:
         backfill.backfill_slices(flows, positions, output, first, last, days_per_pass)
-    return backfill.daily_summary(flows, tables.stored_slices(spark, output).read())
+    return backfill.daily_summary(flows, tables.SliceTable(spark, output).read())
 
 
 def merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +124,4 @@ def _restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
 def _ingest_one_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landing = _restore_landing_folder(spark, data_dir)
     ingested = ingest.ingest(spark, landing, scratch_folder(spark, "ingest"), [feed])
-    return ingested.records(feed).read().drop("received_time")
+    return ingested.records(feed).read().drop("file_path", "received_time")

@@ -1,5 +1,9 @@
 """Jobs that compute one result from scratch and replace the stored one."""
 
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +12,7 @@ from flowslice.functions.clock import HALF_HOUR, date_of
 from flowslice.plans.attribution import LIVE_LIMITS, SLICE_SCHEMA, Limits, attribute
 from flowslice.plans.lookups import recent_positions
 from flowslice.reports.cells import half_hour_traffic
+from flowslice.sources.paths import StoragePath
 from flowslice.sources.slice_csv import write_hourly_files
 from flowslice.sources.stored import PartitionedTable, StoredFiles, StoredTable
 
@@ -18,9 +23,55 @@ TRAFFIC_SCHEMA = (
 )
 
 
-def stored_slices(spark: SparkSession, output: str) -> PartitionedTable:
-    """The table ``slices``. All slices of a flow lie in the partition of its end date."""
-    return PartitionedTable(spark, output, "slices", f"{SLICE_SCHEMA}, end_date date")
+@dataclass(frozen=True)
+class Slicing:
+    """The settings with which all rows of a slice table are made."""
+
+    grid: timedelta = HALF_HOUR
+    limits: Limits | None = None
+
+    def apply(self, flows: DataFrame, positions: DataFrame) -> DataFrame:
+        return with_end_date(attribute(flows, positions, self.grid, self.limits))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=timedelta.total_seconds)
+
+    @classmethod
+    def from_json(cls, text: str) -> Slicing:
+        stored = json.loads(text)
+        if limits := stored["limits"]:
+            limits = Limits(**limits | {"history": timedelta(seconds=limits["history"])})
+        return cls(timedelta(seconds=stored["grid"]), limits)
+
+
+class SliceTable(PartitionedTable):
+    """The table ``slices``. All slices of a flow lie in the partition of its end date.
+
+    Its `Slicing` is kept inside its folder, so that later changes are made in the same way.
+    """
+
+    _SETTINGS = "_SLICING"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output, "slices", f"{SLICE_SCHEMA}, end_date date")
+
+    def rebuild(self, flows: DataFrame, positions: DataFrame, slicing: Slicing) -> None:
+        def write(folder: str) -> None:
+            self._writer(slicing.apply(flows, positions))(folder)
+            (StoragePath(self.spark, folder) / self._SETTINGS).write_text(slicing.to_json())
+
+        self.recover()
+        self.replace_with(write)
+
+    def slicing(self, wanted: Slicing | None = None) -> Slicing:
+        """The table's settings. A new table adopts ``wanted``, and any other must agree with it."""
+        settings = self.path / self._SETTINGS
+        if not settings.exists():
+            settings.write_text((wanted or Slicing()).to_json())
+        stored = Slicing.from_json(settings.read_text())
+        if wanted not in (None, stored):
+            raise ValueError(f"{self.path} was built with {stored}; rebuild it to change that")
+        return stored
 
 
 def with_end_date(rows: DataFrame) -> DataFrame:
@@ -35,8 +86,8 @@ def build_slices(
     limits: Limits | None = None,
 ) -> DataFrame:
     """Attribute all flows into the table ``slices`` and return its content."""
-    table = stored_slices(flows.sparkSession, output)
-    table.replace(with_end_date(attribute(flows, positions, grid, limits)))
+    table = SliceTable(flows.sparkSession, output)
+    table.rebuild(flows, positions, Slicing(grid, limits))
     return table.read().drop("end_date")
 
 

@@ -9,16 +9,20 @@ A file was received at the time named by a ``received=yyyyMMddTHHmmss`` folder a
 else at its modification time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flowslice.feeds import BOTH_FEEDS, MAX_ID_LENGTH, Feed
+from flowslice.feeds import BOTH_FEEDS, MAX_BATCH_BYTES, MAX_ID_LENGTH, Feed
 from flowslice.functions.clock import EPOCH, SECOND, instant, shift
+from flowslice.sources.paths import StoragePath
 
 # The only accepted spellings of a time (yyyy-MM-dd HH:mm:ss) and of an integer.
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -35,24 +39,41 @@ def read_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = BOTH_F
     return record_lines(_all_lines(spark.read, landing, feeds))
 
 
-def watch_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = BOTH_FEEDS) -> DataFrame:
+def watch_lines(
+    spark: SparkSession,
+    landing: str,
+    feeds: Sequence[Feed] = BOTH_FEEDS,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
     """A stream of all lines of landing files. Pass each micro-batch to `record_lines`."""
-    return _all_lines(spark.readStream, landing, feeds)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return _all_lines(reader, landing, feeds)
+
+
+def list_files(spark: SparkSession, landing: str, feeds: Sequence[Feed] = BOTH_FEEDS) -> DataFrame:
+    """The ``file_path`` of each of the feeds' files, empty ones included."""
+    uris = pa.array(_text_files(spark.read, landing, feeds).inputFiles(), pa.string())
+    files = spark.createDataFrame(pa.table({"uri": uris}))
+    return files.select(_decoded(_relative(F.col("uri"), spark, landing)).alias("file_path"))
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line and the empty ones.
+    """Drop each file's first line and the empty ones, without a shuffle.
 
-    Lines are numbered within a file split, so a long file is still shared among tasks.
+    ``lines`` must come straight from the reader. A task reads one split after the other and each in
+    order, so a first line is where ``_head_of``, which is set in a file's first split, changes.
     """
-    in_split = Window.partitionBy("_file", "_split_start").orderBy("_read_order")
-    is_first = (F.col("_split_start") == 0) & (F.row_number().over(in_split) == 1)
-    return (
-        lines.withColumn("_read_order", F.monotonically_increasing_id())
-        .withColumn("_is_first", is_first)
-        .where(~F.col("_is_first") & (F.col("line_text") != ""))
-        .select("folder", "file_name", "received_time", "line_text")
-    )
+
+    def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([0], pa.int64())
+        for batch in filter(len, batches):
+            head_of = batch["_head_of"]
+            continues = pc.equal(head_of, pa.concat_arrays([last, head_of[:-1]]))
+            last = head_of[-1:]
+            yield batch.filter(pc.or_(continues, pc.equal(head_of, 0)))
+
+    records = lines.mapInArrow(without_first_lines, lines.schema)
+    return records.where(F.col("line_text") != "").drop("_head_of")
 
 
 def check_lines(
@@ -80,31 +101,47 @@ def is_line_of(feed: Feed) -> Column:
     return F.col("file_name") == feed.file_name
 
 
-def _all_lines(
+def _text_files(
     reader: DataFrameReader | DataStreamReader, landing: str, feeds: Sequence[Feed]
 ) -> DataFrame:
     names = "{" + ",".join(feed.file_name for feed in feeds) + "}"
-    text = reader.text(landing, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+    return reader.text(landing, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+
+
+def _all_lines(
+    reader: DataFrameReader | DataStreamReader, landing: str, feeds: Sequence[Feed]
+) -> DataFrame:
+    text = _text_files(reader, landing, feeds)
     path = F.col("_metadata.file_path")
     stamp = F.substring_index(F.substring_index(path, "/received=", -1), "/", 1)
     stamped = F.to_timestamp_ntz(stamp, F.lit(RECEIVED_FORMAT))
     modified = shift(instant(EPOCH), F.unix_seconds("_metadata.file_modification_time"), SECOND)
     received = F.when(stamp.rlike(RECEIVED_PATTERN), stamped).otherwise(modified)
+    in_first_split = F.col("_metadata.file_block_start") == 0
     return text.select(
+        _decoded(_relative(path, text.sparkSession, landing)).alias("file_path"),
         _folder_name(path).alias("folder"),
         F.col("_metadata.file_name").alias("file_name"),
         received.alias("received_time"),
         F.col("value").alias("line_text"),
-        path.alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.when(in_first_split, F.xxhash64(path).bitwiseOR(1)).otherwise(0).alias("_head_of"),
     )
 
 
+def _relative(file_uri: Column, spark: SparkSession, landing: str) -> Column:
+    """What follows the landing folder, in whichever way the address spells its beginning."""
+    depth = urlsplit(StoragePath(spark, landing).uri()).path.rstrip("/").count("/")
+    return F.regexp_extract(file_uri, f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.*)", 1)
+
+
+def _decoded(uri_part: Column) -> Column:
+    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+
+
 def _folder_name(file_uri: Column) -> Column:
     parent = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
-    name = F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B")))
-    unescaped = F.url_decode(F.substring_index(name, "=", -1))
-    return F.when(parent.startswith(ESCAPED), unescaped).otherwise(name)
+    unescaped = F.url_decode(F.substring_index(_decoded(parent), "=", -1))
+    return F.when(parent.startswith(ESCAPED), unescaped).otherwise(_decoded(parent))
 
 
 def _field_texts(feed: Feed) -> dict[str, Column]:

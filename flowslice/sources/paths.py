@@ -29,6 +29,11 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         file_system, path = self._resolve()

@@ -8,7 +8,7 @@ have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,7 @@ class StoredFiles:
     """A named folder of files in any format."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
+        self.spark, self.name = spark, name
         self.path = StoragePath(spark, folder) / name
         self._work = StoragePath(spark, folder) / "_work" / name
 
@@ -38,6 +38,9 @@ class StoredFiles:
         if not self.batch_path(batch).exists():
             self._staged(self._stage(write)).move_to(self.batch_path(batch))
 
+    def batches(self) -> list[str]:
+        return [name.removeprefix(f"{BATCH}=") for name in self.path.children()]
+
     def batch_path(self, batch: int | str) -> StoragePath:
         return self.path / f"{BATCH}={batch}"
 
@@ -108,14 +111,14 @@ class PartitionedTable(StoredTable):
         super().replace(rows)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Iterable, labels: Iterable[str] = ()
+        self, rows: DataFrame | None, values: Iterable, labels: Iterable[str] = ()
     ) -> None:
         """Replace the partitions in ``values`` and ``rows``, leaving the others untouched.
 
-        ``rows`` may be derived from the table itself. ``labels`` are recorded with the change,
-        for `has_applied`.
+        ``rows`` may be derived from the table itself, and None empties the partitions without a
+        Spark job. ``labels`` are recorded with the change, for `has_applied`.
         """
-        change = self._stage(self._writer(rows))
+        change = self._stage((lambda _folder: None) if rows is None else self._writer(rows))
         for value in values:
             (self._staged(change) / f"{self.columns[-1]}={value}").make_folder()
         (self._staged(change) / _READY).write_text(json.dumps(list(labels)))
@@ -132,6 +135,9 @@ class PartitionedTable(StoredTable):
     def has_applied(self, label: str) -> bool:
         return (self._work / "applied" / label).exists()
 
+    def applied_labels(self) -> list[str]:
+        return (self._work / "applied").children()
+
     def recover(self) -> None:
         for change in (self._work / "staging").children():
             if (self._staged(change) / _READY).exists():
@@ -148,3 +154,15 @@ class PartitionedTable(StoredTable):
 
     def _writer(self, rows: DataFrame) -> Writer:
         return rows.select(*self.columns).write.partitionBy(self.columns[-1]).parquet
+
+
+def replace_together(tables: Sequence[StoredTable], rows: DataFrame) -> None:
+    """Replace several tables in one pass over ``rows``, whose column ``table`` names their own.
+
+    The files have all the other columns of ``rows``, of which each table reads its part.
+    """
+    staged = tables[0]._staged(tables[0]._stage(rows.write.partitionBy("table").parquet))
+    for table in tables:
+        part = staged / f"table={table.name}"
+        part.make_folder()
+        table.replace_with(lambda folder: part.move_to(StoragePath(table.spark, folder)))

@@ -1,12 +1,13 @@
 """Reruns, resumption and recovery of the batch jobs."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowslice import LIVE_LIMITS, attribute
+from flowslice import LIVE_LIMITS, Limits, attribute
 from flowslice.feeds import FLOWS, POSITIONS, is_late
 from flowslice.jobs import sql, tables
 from flowslice.jobs.backfill import backfill_slices
@@ -112,6 +113,36 @@ def test_repair_gives_the_full_result_and_can_be_repeated(spark, feeds, odd_data
     assert_matches_sql(slices_in(spark, output), odd_data, SLICES)
 
 
+def test_backfill_and_repair_keep_a_tables_grid_and_limits(spark, tmp_path):
+    output, slicing = str(tmp_path), tables.Slicing(timedelta(minutes=15), Limits(max_buckets=3))
+    positions = frame(spark, [(at("08:00"), "u", "A"), (at("11:00"), "u", "B")], POSITIONS.schema)
+    days = [(at("10:00", day), at("13:00", day), "f", "u", 180) for day in (0, 1)]
+    flows = frame(spark, days, FLOWS.schema)
+    on_time, late = (positions.where(F.col("cell_id") == cell) for cell in "AB")
+    second_day = at("00:00", 1).date()
+
+    tables.SliceTable(spark, output).rebuild(frame(spark, days[:1], FLOWS.schema), on_time, slicing)
+    backfill_slices(flows, on_time, output, second_day, second_day)
+    repair_slices(flows, positions, flows.limit(0), late, output, "late")
+    assert_same_rows(slices_in(spark, output), slicing.apply(flows, positions).drop("end_date"))
+    with pytest.raises(ValueError, match="rebuild"):
+        backfill_slices(flows, positions, output, second_day, second_day, slicing=tables.Slicing())
+
+
+def test_dates_without_flows_take_no_pass(spark, tmp_path, monkeypatch):
+    passes = Mock(wraps=attribute)
+    monkeypatch.setattr(tables, "attribute", passes)
+    positions = frame(spark, [(at("08:00"), "u", "A")], POSITIONS.schema)
+    flows = frame(spark, [(at("10:00"), at("10:10"), "f", "u", 1)], FLOWS.schema)
+    output, half_a_century = str(tmp_path), (date(1970, 1, 1), date(2021, 12, 31))
+    assert len(backfill_slices(flows, positions, output, *half_a_century)) == 18_993
+    assert backfill_slices(flows, positions, output, *half_a_century) == []
+    assert slices_in(spark, output).count() == passes.call_count == 1
+
+    backfill_slices(flows.limit(0), positions, output, *half_a_century, redo=True)
+    assert tables.SliceTable(spark, output).read().isEmpty() and passes.call_count == 1
+
+
 def test_stays_do_not_depend_on_the_order_of_loads(spark, feeds, odd_data, tmp_path):
     _, positions = feeds
     history = StayHistory(spark, str(tmp_path))
@@ -146,11 +177,30 @@ def test_only_a_files_first_line_is_skipped_when_it_is_read_in_splits(spark, con
     ingested = ingest(spark, str(landing.parent), str(tmp_path / "output"))
     records = ingested.records(POSITIONS).read()
     assert_same_rows(records.select("user_id"), [(f"u{number}",) for number in range(1, 500)])
-    assert rows_of(ingested.file_counts.read()) == [("drop", "cp.csv", 499, 1)]
+    assert rows_of(ingested.file_counts.read()) == [("drop/cp.csv", 499, 1)]
     received = records.first().received_time - datetime(1970, 1, 1)
     assert received.total_seconds() == int((landing / "cp.csv").stat().st_mtime)
 
 
+def test_every_landed_file_is_counted_under_its_own_path(spark, tmp_path):
+    # The junk line is made up to be rejected.
+    record = "2025-03-17 10:00:00,u,c"
+    files = {
+        "day 1/k0/cp.csv": f"header\n{record}\njunk",
+        "day+2/k0/cp.csv": f"\n{record}\n\n{record}\n",
+        "day+2/k0/flow.csv": "header\n",
+        "flow.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(content)
+    ingested = ingest(spark, str(tmp_path / "in box"), str(tmp_path / "output"))
+    assert_same_rows(ingested.file_counts.read(), zip(files, (1, 2, 0, 0), (1, 0, 0, 0)))
+    quarantined = rows_of(ingested.quarantine.read(), "file_path", "line_text")
+    assert quarantined == [("day 1/k0/cp.csv", "junk")]
+    assert ingested.records(FLOWS).read().isEmpty()
+
+
 def test_archived_lines_become_the_same_files(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr("flowslice.sources.landing.LINES_PER_CHUNK", 7)
     lay_out_files(read_table(spark, small_data, "feed_lines"), str(tmp_path))

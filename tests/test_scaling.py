@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flowslice import attribute
+from flowslice import LIVE_LIMITS, attribute
 from flowslice.functions.clock import DAY, SECOND, bucket_number, instant, shift
 from flowslice.operators.bins import BIN, DAY_NUMBER, ROWS_PER_DAILY_BIN, DailyBins
 from flowslice.operators.copies import COPIES_PER_LOT, restore_copies
@@ -19,6 +19,7 @@ from flowslice.plans.lookups import recent_positions
 from flowslice.plans.movement import position_log
 from flowslice.reports import queries as reports
 from flowslice.session import shared_folder
+from flowslice.sources.feed_csv import check_lines, read_lines
 from flowslice.sources.tables import read_feeds, read_positions
 from tests.support import at
 
@@ -31,15 +32,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result) -> str:
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def skewed_positions(spark):
     """Two weeks in which one user moves every 12 seconds and another repeats a single row."""
@@ -91,6 +83,27 @@ def test_attribution_prunes_columns_and_pushes_filters(spark, small_data, plan_o
     assert "received_time" not in plan
 
 
+def shuffle_keys(plan: str) -> list[str]:
+    """The columns of each hash shuffle in a formatted plan, from the scans upwards."""
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)
+    return [re.sub(r"#\w+", "", keys) for keys in shuffles]
+
+
+@pytest.mark.parametrize("limits", [None, LIVE_LIMITS])
+def test_flows_are_shuffled_once_before_the_join_and_once_after(spark, small_data, plan_of, limits):
+    plan = plan_of(attribute(*read_feeds(spark, small_data), limits=limits))
+    keys, inputs = shuffle_keys(plan), re.findall(r"\) Exchange\nInput .*", plan)
+    carrying_flows = [key for key, moved in zip(keys, inputs, strict=True) if "flow_id" in moved]
+    assert carrying_flows == ["user_id, _bin", "flow_end_time, flow_id, user_id"]
+    assert keys[-1] == carrying_flows[-1]
+    assert len(keys) == 8
+
+
+def test_csv_lines_are_read_without_a_shuffle(spark, tmp_path, plan_of):
+    (tmp_path / "cp.csv").write_text("header")
+    assert "Exchange" not in plan_of(check_lines(read_lines(spark, str(tmp_path))))
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, small_data, plan_of):
     for result in (
         recent_positions(read_positions(spark, small_data)),
@@ -104,7 +117,9 @@ def test_no_window_gets_a_hot_user_whole(skewed_positions):
     assert largest_group(blocked, "user_id", BLOCK) < 2 * ROWS_PER_BLOCK
 
 
-def test_join_bins_of_a_hot_user_stay_small(skewed_positions):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["few slots", "too many"])
+def test_join_bins_of_a_hot_user_stay_small(skewed_positions, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("flowslice.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
     moving = skewed_positions.where("user_id != 'stuck'")
     dated = moving.withColumn(DAY_NUMBER, bucket_number("arrival_time", DAY))
     binned = DailyBins.fit(moving, "user_id", "arrival_time").assign(dated, "arrival_time")

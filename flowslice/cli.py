@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowslice.feeds import ALLOWED_DELAY, FLOWS, POSITIONS, Feed
+from flowslice.feeds import ALLOWED_DELAY, FLOWS, MAX_BATCH_BYTES, POSITIONS, Feed
 from flowslice.functions.clock import HALF_HOUR, instant
 from flowslice.jobs import backfill, ingest, late_rows, tables
 from flowslice.jobs import queries as job_queries
@@ -26,7 +26,7 @@ from flowslice.streaming import attribution, lookups, monitoring, staging
 from flowslice.streaming import queries as live_queries
 from flowslice.streaming.application import LiveApplication
 from flowslice.streaming.control import request_stop
-from flowslice.streaming.events import watch_events
+from flowslice.streaming.events import mark_complete, watch_events
 from flowslice.streaming.job import LiveJob
 from flowslice.streaming.settling import SettlingJob
 
@@ -75,6 +75,7 @@ def ingest_csv(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_dates(spark: SparkSession, args: Namespace) -> None:
     """Build the slices of a range of dates, skipping those that are complete."""
+    is_given = args.grid or _limits(args)
     backfill.backfill_slices(
         *_read_feeds(spark, args),
         args.output,
@@ -82,7 +83,7 @@ def backfill_dates(spark: SparkSession, args: Namespace) -> None:
         args.last,
         args.days_per_pass,
         args.redo,
-        args.grid,
+        tables.Slicing(args.grid or HALF_HOUR, _limits(args)) if is_given else None,
     )
 
 
@@ -91,13 +92,13 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _require_slices(spark, args)
     feeds = _read_feeds(spark, args)
     news = [rows.where(F.col("received_time") >= instant(args.since)) for rows in feeds]
-    late_rows.repair_slices(*feeds, *news, args.output, args.merge_id, args.grid)
+    late_rows.repair_slices(*feeds, *news, args.output, args.merge_id)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the stored slices as one CSV file per hour."""
     _require_slices(spark, args)
-    tables.export_slices(tables.stored_slices(spark, args.output).read(), args.output)
+    tables.export_slices(tables.SliceTable(spark, args.output).read(), args.output)
 
 
 def merge_stays(spark: SparkSession, args: Namespace) -> None:
@@ -119,8 +120,8 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Control the live application that turns landing CSV feeds into CSV slices."""
-    limits = _limits(args) or LIVE_LIMITS
-    _act(LiveApplication(spark, args.landing, args.output, args.delay, limits), args)
+    settings = args.delay, _limits(args) or LIVE_LIMITS, args.max_batch_bytes
+    _act(LiveApplication(spark, args.landing, args.output, *settings), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -129,11 +130,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         request_stop(spark, args.output)
         return
     kind = STREAM_JOBS[args.job]
-    events = watch_events(spark, {feed: _location(args, feed) for feed in kind.feeds})
+    folders = {feed: _location(args, feed) for feed in kind.feeds}
+    events = watch_events(spark, folders, args.max_batch_bytes)
     settings = {"limits": _limits(args) or LIVE_LIMITS} if issubclass(kind, SettlingJob) else {}
     _act(kind(events, args.output, allowed_delay=args.delay, **settings), args)
 
 
+def mark(spark: SparkSession, args: Namespace) -> None:
+    """Tell live jobs that a feed's folder holds everything received up to some time."""
+    mark_complete(spark, args.folder, args.through)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and show or store its result."""
     result = named_queries()[args.name](spark, args.data)
@@ -161,13 +168,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", ingest_csv, "landing", "output")
     command("export", export, "output")
 
-    options = _add_grid(command("backfill", backfill_dates, *feeds, "output"))
+    options = _add_limits(command("backfill", backfill_dates, *feeds, "output"))
+    options.add_argument("--grid-minutes", dest="grid", type=minutes, help="for a new table (30)")
     options.add_argument("--first", required=True, type=date.fromisoformat)
     options.add_argument("--last", required=True, type=date.fromisoformat)
     options.add_argument("--days-per-pass", type=int, default=1)
     options.add_argument("--redo", action="store_true", help="also rebuild complete dates")
 
-    options = _add_grid(command("repair", repair, *feeds, "output"))
+    options = command("repair", repair, *feeds, "output")
     options.add_argument("--since", required=True, type=datetime.fromisoformat)
     options.add_argument("--merge-id", required=True)
 
@@ -189,6 +197,9 @@ def build_parser() -> argparse.ArgumentParser:
     for feed in feeds:
         options.add_argument(f"--{feed}", metavar="PATH")
 
+    options = command("mark-complete", mark, "folder")
+    options.add_argument("--through", required=True, type=datetime.fromisoformat)
+
     options = command("query", query, "data")
     options.add_argument("name", choices=named_queries(), metavar="NAME")
     options.add_argument("--to", metavar="PATH", help="a new folder for the result, as Parquet")
@@ -231,6 +242,7 @@ def _add_limits(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
 def _add_live_settings(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     options.add_argument("--delay-minutes", dest="delay", type=minutes, default=ALLOWED_DELAY)
     options.add_argument("--interval", default="1 minute", help="time between micro-batches")
+    options.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
     return _add_limits(options)
 
 
@@ -256,7 +268,7 @@ def _read_feeds(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFr
 
 
 def _require_slices(spark: SparkSession, args: Namespace) -> None:
-    if not tables.stored_slices(spark, args.output).path.exists():
+    if not tables.SliceTable(spark, args.output).path.exists():
         raise SystemExit(f"there are no stored slices in {args.output}")
 
 

@@ -6,21 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowslice.feeds import POSITIONS
 from flowslice.functions.clock import HOUR, date_of, shift
+from flowslice.functions.columns import narrow, wide
 from flowslice.plans.movement import handovers, latest_positions, position_log
 from flowslice.session import materialize
-from flowslice.sources.stored import PartitionedTable
 from flowslice.streaming.events import rows_of
+from flowslice.streaming.history import PositionHistory
 from flowslice.streaming.job import FeedJob
 from flowslice.streaming.lookups import one_position_per_user
 from flowslice.streaming.settling import AppendingJob, Release
 
 GIGABYTE = 1_000_000_000
 
-DAY_USAGE_SCHEMA = "user_id string, flow_end_time timestamp_ntz, bytes bigint"
-POPULATION_SCHEMA = (
-    "cell_id string, user_count bigint, oldest_arrival_time timestamp_ntz, "
-    "newest_arrival_time timestamp_ntz"
-)
+DAY_USAGE_SCHEMA = "user_id string, flow_end_time timestamp_ntz, bytes decimal(38,0)"
+HEAD_COUNT_SCHEMA = "cell_id string, user_count bigint"
 
 
 class UsageAlertJob(AppendingJob):
@@ -41,7 +39,7 @@ class UsageAlertJob(AppendingJob):
         """What a user has used of an unfinished day is carried over as if it were one flow."""
         flows = release.settled_flows().where(F.col("user_id").isNotNull() & (F.col("bytes") > 0))
         usage = (
-            flows.select(*self._usage_today.columns)
+            flows.select("user_id", "flow_end_time", wide("bytes").alias("bytes"))
             .unionByName(release.carried(self._usage_today))
             .withColumn("usage_date", date_of("flow_end_time"))
         )
@@ -59,6 +57,7 @@ class UsageAlertJob(AppendingJob):
             .withColumn("used_bytes", F.sum("bytes").over(in_day))
             .where((used >= self.threshold) & (used - F.col("bytes") < self.threshold))
             .where(release.settled.contains("alert_time"))
+            .withColumn("used_bytes", narrow(used))
         )
         return position_log(release.positions_of(alerts)).as_of(alerts, "alert_time", "left")
 
@@ -99,39 +98,45 @@ class HandoverRateJob(AppendingJob):
 class CellPopulationJob(FeedJob):
     """Keeps ``current_positions`` and the head counts in ``cell_population`` up to date.
 
-    The latest position wins whenever it is delivered, so no row is too late and a repeated
-    micro-batch changes nothing. Users are spread over ``shards`` partitions, and only those
-    with news are rewritten.
+    The latest position wins whenever it is delivered, so no row is too late. A micro-batch looks
+    up its own users, moves them from one head count to another and appends their news.
     """
 
     feeds = (POSITIONS,)
 
-    def __init__(self, stream: DataFrame, folder: str, shards: int = 16, **settings):
+    def __init__(self, stream: DataFrame, folder: str, **settings):
         super().__init__(stream, folder, **settings)
-        self.shard = F.pmod(F.hash("user_id"), shards)
-        self.current = PartitionedTable(
-            self.spark, folder, "current_positions", f"{POSITIONS.schema}, shard int"
-        )
-        self.population = self.table("cell_population", POPULATION_SCHEMA)
+        self.head_counts = self.table("cell_population", HEAD_COUNT_SCHEMA)
+        self._counts_by_step = self.table("_state/head_counts", HEAD_COUNT_SCHEMA)
+        self._positions = PositionHistory(self.spark, folder, "current_positions")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"positions": rows_of(self.stream, POSITIONS).writeStream.foreachBatch(self._upsert)}
 
+    def current_positions(self) -> DataFrame:
+        last_step = max(map(int, self._counts_by_step.batches()), default=None)
+        return latest_positions(self._positions.read(last_step))
+
     def result(self) -> DataFrame:
-        return self.population.read()
-
-    def _upsert(self, positions: DataFrame, _batch_id: int) -> None:
-        self.current.recover()
-        news = materialize(latest_positions(positions).withColumn("shard", self.shard))
-        shards = self.current.partitions_of(news)
-        merged = latest_positions(self.current.read_partitions(shards).unionByName(news))
-        self.current.replace_partitions(merged.withColumn("shard", self.shard), shards)
-        self.population.replace(
-            self.current.read()
+        """The head counts, with the oldest and newest arrival among each cell's users."""
+        counts, positions = self.head_counts.read(), self.current_positions()
+        return counts.unionByName(positions, allowMissingColumns=True).groupBy("cell_id").agg(
+            F.sum("user_count").alias("user_count"),
+            F.min("arrival_time").alias("oldest_arrival_time"),
+            F.max("arrival_time").alias("newest_arrival_time"),
+        )
+
+    def _upsert(self, positions: DataFrame, step: int) -> None:
+        previous = step - 1 if step else None
+        news = materialize(one_position_per_user(positions.where(F.col("user_id").isNotNull())))
+        self._positions.add(news, one_position_per_user, step, after=previous)
+        known = materialize(self._positions.read(previous, users=news))
+        counts = (
+            self._counts_by_step.read_batches([previous] if step else [])
+            .union(latest_positions(known).select("cell_id", F.lit(-1)))
+            .union(latest_positions(known.unionByName(news)).select("cell_id", F.lit(1)))
             .groupBy("cell_id")
-            .agg(
-                F.count("*").alias("user_count"),
-                F.min("arrival_time").alias("oldest_arrival_time"),
-                F.max("arrival_time").alias("newest_arrival_time"),
-            )
+            .agg(F.sum("user_count").alias("user_count"))
         )
+        self._counts_by_step.append(counts.where(F.col("user_count") > 0), step)
+        self.head_counts.replace(self._counts_by_step.read_batches([step]))

@@ -34,7 +34,8 @@ class StagingJob(FeedJob):
         return self.table("arrival_counts", ARRIVAL_COUNTS_SCHEMA)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        counts = self.stream.groupBy("feed", floor_to_grid("rowtime").alias("bucket_start")).agg(
+        rows = self.stream.where(F.col("rowtime").isNotNull())
+        counts = rows.groupBy("feed", floor_to_grid("rowtime").alias("bucket_start")).agg(
             F.count_if(~self.is_late).alias("on_time_rows"),
             F.count_if(self.is_late).alias("late_rows"),
             F.max(duration_ms("rowtime", "received_time")).alias("max_delay_ms"),

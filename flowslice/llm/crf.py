@@ -26,7 +26,7 @@ PRIOR_BIAS = -12.0
 
 
 class Posterior(NamedTuple):
-    """Per token: the chance that it is tagged, that the one before is too, and its term of log Z."""
+    """Per token: how likely it is tagged, alone and with the one before, and its term of log Z."""
 
     tagged: np.ndarray
     both_tagged: np.ndarray

@@ -33,7 +33,9 @@ class Split:
 Tree = Leaf | Split
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int = 8, leaf_cost: float = 0.001) -> Tree:
+def grow(
+    rows: np.ndarray, labels: np.ndarray, max_depth: int = 8, leaf_cost: float = 0.001
+) -> Tree:
     """Split greedily, then prune leaves that set less than ``leaf_cost`` of the rows right.
 
     Ties go to the earlier feature, and an even or empty leaf says True.

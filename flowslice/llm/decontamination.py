@@ -68,8 +68,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     report = contamination(keyed, benchmark, ["doc_id", "text_hash"])
     flagged = report.where("contaminated").select("doc_id", "text_hash")
     dropped = broadcast_if_small(materialize_as_table(flagged))
-    same_row = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_hash == dropped["text_hash"])
-    return documents.join(dropped, same_row, "left_anti")
+    same_id = documents["doc_id"].eqNullSafe(dropped["doc_id"])
+    return documents.join(dropped, same_id & (text_hash == dropped["text_hash"]), "left_anti")
 
 
 def windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+MAX_STEPS = 80
 REMEMBERED_STEPS = 10
 
 
@@ -19,7 +20,7 @@ def log_loss(scores: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray
     return np.sum(np.logaddexp(0, scores) - targets * scores), sigmoid(scores) - targets
 
 
-def minimize(objective: Objective, prior: np.ndarray, penalty: float, steps: int = 80) -> np.ndarray:
+def minimize(objective: Objective, prior: np.ndarray, penalty: float) -> np.ndarray:
     """Minimize a convex loss plus ``penalty / 2`` times the squared distance from ``prior``.
 
     ``objective`` returns the loss and its gradient. The method is L-BFGS with backtracking.
@@ -32,7 +33,7 @@ def minimize(objective: Objective, prior: np.ndarray, penalty: float, steps: int
 
     point, history = prior.astype(float), deque(maxlen=REMEMBERED_STEPS)
     loss, gradient = penalized(point)
-    for _ in range(steps):
+    for _ in range(MAX_STEPS):
         step = _quasi_newton_step(gradient, history)
         if -(step @ gradient) <= 1e-6 * max(loss, 1):
             break

@@ -26,13 +26,13 @@ FEATURES = (
 
 # Elements by what they mean for the text of a page.
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp "
+    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe noscript object script select style svg template textarea "
+    "title video".split()
 )
 PROSE = {"p", "blockquote", "pre"}
 HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
@@ -40,11 +40,11 @@ CLOSED_BY_SIBLING = {"a", "dd", "dt", "li", "td", "th"}
 
 # Tags, roles and words of class names with which authors mark what surrounds an article.
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer form gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply search share side sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus "
+    "footer form gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply search share side sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -89,11 +89,11 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = [
         (
-            *(*own, *previous, *following),
+            *(*own, *before, *after),
             *(HEADING_LEVELS.get(element.tag, 0), element.tag in PROSE),
             *(element.furniture, element.article, has_article, element.core),
         )
-        for (*_, element), previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
+        for (*_, element), before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
     return [block.text for block in blocks], features
 
@@ -214,7 +214,7 @@ def _core(elements: list[Element], blocks: list[Block]) -> Element:
             is_paragraph = element.tag in PROSE or element.words <= words
             holder = element.parent if is_paragraph and element.parent else element
             holder.own_words += round(words * (1 - link_density))
-    titled = {element.parent for element in elements if element.tag == "h1" and not element.furniture}
+    titled = {own.parent for own in elements if own.tag == "h1" and not own.furniture}
 
     def titled_above(element: Element) -> Element | None:
         nearest = (element, element.parent, element.parent and element.parent.parent)

@@ -80,15 +80,16 @@ def _page(dice: random.Random) -> tuple[str, str]:
         count = least + round((most - least) * dice.random() ** 2)
         words = [f"w{dice.getrandbits(24):x}" for _ in range(count)]
         label.append(" ".join(words))
-        linked = dice.randint(0, count * 2 // 3) if dice.random() < 0.25 else 0
-        return " ".join(["<a href='/'>", *words[:linked], "</a>", *words[linked:]] if linked else words)
+        if dice.random() < 0.25 and (linked := dice.randint(0, count * 2 // 3)):
+            words = ["<a href='/'>", *words[:linked], "</a>", *words[linked:]]
+        return " ".join(words)
 
     def furniture(parts: list[str], most: int) -> str:
         chosen = "".join(dice.sample(parts, dice.randint(0, most)))
         return PLACEHOLDER.sub(partial(filler, label=[]), chosen)
 
-    section = dice.choice(SECTIONS)
-    contents = [dice.choices(ARTICLE_PARTS, k=dice.randint(1, 5)) for _ in range(dice.randint(1, 3))]
+    section, sections = dice.choice(SECTIONS), dice.randint(1, 3)
+    contents = [dice.choices(ARTICLE_PARTS, k=dice.randint(1, 5)) for _ in range(sections)]
     headline = HEADLINE if dice.random() < 0.85 else ""
     parts = [headline, *(section % "".join(content) for content in contents)]
     article = [PLACEHOLDER.sub(partial(filler, label=main_text), part) for part in parts]

@@ -48,7 +48,7 @@ def _labelled_blocks(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
     for html, main_text in zip(pages.to_pylist(), main_texts.to_pylist()):
         lines = set(main_text.split("\n"))
         blocks = zip(*page_blocks(html))
-        examples.append([[*map(float, features), float(text in lines)] for text, features in blocks])
+        examples.append([[*map(float, row), float(text in lines)] for text, row in blocks])
     return pa.array(examples, pa.list_(pa.list_(pa.float64())))
 
 

@@ -42,7 +42,7 @@ class NearDuplicates:
     sketcher: OrderMinHash = OrderMinHash()
 
     def classes(self, documents: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size`` in rows."""
+        """Per row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size``."""
         grouped = broadcast_if_small(self._grouped_texts(documents))
         rows = documents.select("doc_id", _digest().alias("digest"))
         return rows.join(grouped, "digest", "left").select(
@@ -133,7 +133,7 @@ class NearDuplicates:
         )
 
     def _leading_kmers(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
-        """The k-mers of each node that are early enough to be the first it shares with a partner."""
+        """Each node's k-mers that are early enough to be the first it shares with a partner."""
         kmers = text_function(self._labelled_kmers, "array<long>")
         described = broadcast_if_small(unsettled.select("node", "root", "size"))
         sequences = texts.join(described, "node").select("node", kmers("text").alias("kmers"))
@@ -167,7 +167,8 @@ class NearDuplicates:
 
     def _similarities(self, left: pa.Array, right: pa.Array) -> pa.Array:
         pairs = zip(self.sketcher.kmers(left.to_pylist()), self.sketcher.kmers(right.to_pylist()))
-        return pa.array((order_minhash.similarity(*pair, self.threshold) for pair in pairs), "double")
+        similarities = (order_minhash.similarity(*pair, self.threshold) for pair in pairs)
+        return pa.array(similarities, pa.float64())
 
 
 def _digest() -> Column:

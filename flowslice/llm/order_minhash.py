@@ -74,8 +74,8 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     ordered = np.sort(kmers)
     if not (ordered[1:] == ordered[:-1]).any():
         return kmers
-    earlier = np.empty(len(kmers), np.uint64)
-    earlier[np.argsort(kmers, kind="stable")] = np.arange(len(kmers)) - ordered.searchsorted(ordered)
+    earlier, places = np.empty(len(kmers), np.uint64), np.argsort(kmers, kind="stable")
+    earlier[places] = np.arange(len(kmers)) - ordered.searchsorted(ordered)
     return kmers + mix(earlier * BASE)
 
 

@@ -150,7 +150,8 @@ def _example(candidate: Candidate) -> dict:
     votes = [labeler(candidate) for labeler in LABELERS]
     ballots = [f"vote {number} {vote}" for number, vote in enumerate(votes)]
     shape = re.sub(r"\d", "0", re.sub(r"[^\W\d]+", "a", candidate.text))
-    lexical = [candidate.words[:1], candidate.words[-1:], candidate.before[-1:], candidate.after[:1]]
+    words = candidate.words
+    lexical = [words[:1], words[-1:], candidate.before[-1:], candidate.after[:1]]
     specific = [*ballots, shape, *(f"word {place} {word}" for place, word in enumerate(lexical))]
     names = [*ballots, *(f"{candidate.kind} {name}" for name in specific)]
     features = [zlib.crc32(name.encode()) % FEATURE_SLOTS for name in names]

@@ -48,6 +48,10 @@ def _is_card(match: str) -> bool:
     return len(match) >= 13 and 13 <= len(digits := digits_of(match)) <= 19 and passes_luhn(digits)
 
 
+def _is_phone(match: str) -> bool:
+    return 9 <= len(digits_of(match)) <= 15
+
+
 DIGIT, NON_DIGITS, WORD = re.compile("[0-9]"), re.compile("[^0-9]+"), re.compile(r"[^\W\d_]+")
 
 # Certain kinds: each one's pattern, and the test that a match must pass. The look-behinds change
@@ -58,41 +62,44 @@ EMAIL = regex.compile(
 CERTAIN_NUMBERS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "ip": (re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"), _is_ip_address),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(digits_of(match)) <= 15),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 BASE_KINDS = ["email", *CERTAIN_NUMBERS]
 
 # Gazetteers of common names and of words that mark streets, titles and organisations.
 GIVEN_NAMES = set(
-    "ahmed alice ana andrea anna anne antonio barbara bob carlos carmen charles chen claire daniel "
-    "david elena elizabeth emily emma fatima francisco hans isabel ivan james jane javier jean "
-    "jennifer jessica john jorge jose joseph josé juan julia jürgen karen klaus laura linda lisa "
-    "luis manuel maria marie mary maría michael miguel mohammed nathalie nicolas olga olivia "
-    "patricia paul pedro peter pierre priya richard robert sabine sarah sofia sophie stefan susan "
-    "thomas ursula wei william wolfgang yuki".split()
+    "ahmed alice ana andrea anna anne antonio barbara bob carlos carmen charles chen claire "
+    "daniel david elena elizabeth emily emma fatima francisco hans isabel ivan james jane "
+    "javier jean jennifer jessica john jorge jose joseph josé juan julia jürgen karen klaus "
+    "laura linda lisa luis manuel maria marie mary maría michael miguel mohammed nathalie "
+    "nicolas olga olivia patricia paul pedro peter pierre priya richard robert sabine sarah "
+    "sofia sophie stefan susan thomas ursula wei william wolfgang yuki".split()
 )
 FAMILY_NAMES = set(
-    "ali anderson becker bernard brown chen davis doe dubois dupont durand fernandez fernández "
-    "fischer garcia garcía gonzalez gonzález hernandez hoffmann ivanov jackson johnson jones khan "
-    "kim kumar lee lefebvre leroy li lopez lópez martin martinez martínez meyer miller moore moreau "
-    "müller nguyen patel perez petit pérez rodriguez rodríguez rossi sanchez schmidt schneider "
-    "silva singh smith sánchez tanaka taylor thompson wagner wang weber williams wilson zhang".split()
+    "ali anderson becker bernard brown chen davis doe dubois dupont durand fernandez "
+    "fernández fischer garcia garcía gonzalez gonzález hernandez hoffmann ivanov jackson "
+    "johnson jones khan kim kumar lee lefebvre leroy li lopez lópez martin martinez "
+    "martínez meyer miller moore moreau müller nguyen patel perez petit pérez rodriguez "
+    "rodríguez rossi sanchez schmidt schneider silva singh smith sánchez tanaka taylor "
+    "thompson wagner wang weber williams wilson zhang".split()
 )
 TITLES = set("dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split())
 STREET_WORDS = set(
-    "ave avenida avenue blvd boulevard calle court drive lane place rd road rue st street way".split()
+    "ave avenida avenue blvd boulevard calle court drive lane place rd road rue st street "
+    "way".split()
 )
 NOT_NAMES = set(
-    "a and association bank city college company corporation county court department for foundation "
-    "general group in inc institute international lake license ltd national new north of on park "
-    "public river road school software south states street the this united university".split()
+    "a and association bank city college company corporation county court department for "
+    "foundation general group in inc institute international lake license ltd national new "
+    "north of on park public river road school software south states street the this united "
+    "university".split()
 )
 CARD_PREFIXES = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 MAIL_ENDINGS = {"com", "de", "edu", "es", "fr", "gov", "io", "net", "org", "uk"}
 
 # Words shortly before a candidate that speak for its kind, and words around it that speak against.
 CUES_BEFORE = {
-    "person": TITLES | set("author contact customer dear hello name patient regards signed".split()),
+    "person": TITLES | set("author contact customer dear hello name patient regards".split()),
     "street": set("address adresse deliver dirección live lives resides ship wohnt".split()),
     "birth_date": set("birth birthday born dob geboren nacido nacimiento naissance née".split()),
     "national_id": set("insurance passport security social ssn taxpayer".split()),
@@ -111,7 +118,9 @@ UNITS = set("bytes dollars eur euros gb inc items kg km ltd mb miles percent uni
 # Loose patterns that propose candidates, and the stricter forms that are typical of each kind.
 NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
 AFTER_TITLE = r"(?:(?<=[DMS]r|Ms)|(?<=Mrs|Sra)|(?<=Prof))\. "
-CAPITALISED_RUN = re.compile(rf"{NAME}(?=[ .-]{{1,2}}[A-ZÀ-Þ])(?:(?:[ -]| [A-Z]\. |{AFTER_TITLE}){NAME})+")
+CAPITALISED_RUN = re.compile(
+    rf"{NAME}(?=[ .-]{{1,2}}[A-ZÀ-Þ])(?:(?:[ -]| [A-Z]\. |{AFTER_TITLE}){NAME})+"
+)
 NAME_PART = re.compile(NAME)
 SPELLED_AT = re.compile(r"[\[(]at[\])]", re.IGNORECASE)
 SPELLED_EMAIL = re.compile(
@@ -176,7 +185,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _name_in(run: re.Match) -> tuple[int, int] | None:
-    """A run of capitalised words from its first given name, or else without titles and greetings."""
+    """The capitalised words from the first given name, or else without titles and greetings."""
     parts = list(NAME_PART.finditer(run.string, *run.span()))
     given = [part for part in parts[:-1] if part[0].lower() in GIVEN_NAMES]
     plain = [part for part in parts if part[0].lower() not in CUES_BEFORE["person"]]

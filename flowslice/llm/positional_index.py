@@ -31,11 +31,9 @@ def words(text: Column) -> Column:
 
 def term(word: Column) -> Column:
     """The word with A to Z in lower case. Translating is slow, so it is the last resort."""
-    return (
-        F.when(F.length(word) == F.octet_length(word), F.lower(word))
-        .when(word.rlike("[A-Z]"), F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
-        .otherwise(word)
-    )
+    is_ascii = F.length(word) == F.octet_length(word)
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), translated).otherwise(word)
 
 
 @dataclass(frozen=True)
@@ -64,7 +62,8 @@ class PositionalIndex:
         numbered = spread(documents).select(
             F.monotonically_increasing_id().alias("document"), key, whole_text().alias("text")
         )
-        each_word = F.posexplode(F.array_append(words(F.col("text")), END)).alias("position", "word")
+        ended = F.array_append(words(F.col("text")), END)
+        each_word = F.posexplode(ended).alias("position", "word")
         postings = numbered.select("document", "key", each_word).select(
             term(F.col("word")).alias("term"),
             "document",
@@ -88,7 +87,7 @@ class PositionalIndex:
         return ends.select("document", "key", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence of ``phrases``, which have a unique id ``phrase`` and an array ``terms``.
+        """Every occurrence of ``phrases``, each a unique id ``phrase`` and an array ``terms``.
 
         A phrase occurs at ``start`` if its term ``i`` stands at ``start + i``, or up to ``slop``
         words later, and at least one term is not late. Returns ``phrase``, its ``length``,

@@ -27,10 +27,11 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     warc.write_pages(read_corpus_table(spark, data_dir, "pages"), folder)
     damage = F.raise_error(F.format_string("%s at byte %d: %s", "archive", "offset", "error"))
+    checked_type = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(damage)
     payload = ["payload_bytes", "payload_digest"]
     records = warc.read_records(spark, folder).select(
         F.col("headers")[warc.PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
-        F.when(F.col("error").isNull(), F.col("record_type")).otherwise(damage).alias("record_type"),
+        checked_type.alias("record_type"),
         F.col("headers")["warc-refers-to"].alias("refers_to_id"),
         "record_id",
         *payload,

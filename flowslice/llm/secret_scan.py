@@ -127,7 +127,7 @@ def _matches(documents: DataFrame, owner: str, repository: str) -> DataFrame:
     exploded = rows.select("*", F.posexplode_outer(F.concat(*by_rule)).alias("place", "match"))
     secret = F.col("match.secret")
     is_token = secret.rlike(VENDOR_PREFIX) | secret.rlike(MIXED_TOKEN)
-    has_shape = F.when(F.col("match.kind") == "opaque", is_token).otherwise(secret.rlike("[A-Za-z]"))
+    has_shape = secret.rlike("[A-Za-z]") & ((F.col("match.kind") != "opaque") | is_token)
     return exploded.select(
         *("row", "doc_id", "owner", "repository", "place"),
         *("match.rule", "match.gap", "match.length", "match.is_candidate"),

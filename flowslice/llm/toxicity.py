@@ -119,10 +119,7 @@ def fit(
     tagger = _fit_tagger(tokens, tags, usable)
     if not tags.any():
         return ToxicityModel(tagger, PRIOR_CURVE)
-    linked = tokens.linked
-    parts = slices(tokens.per_text().astype(int))
-    places = (slice(*np.searchsorted(tokens.row, [rows.start, rows.stop])) for rows in parts)
-    marginals = np.concatenate([tagger.marginals(tokens.features[:, at], linked[at]) for at in places])
+    marginals = _marginals_in_parts(tagger, tokens)
     inputs = _curve_inputs(tokens.per_text(marginals), tokens.per_text())[usable]
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
@@ -235,6 +232,14 @@ def _fit_tagger(tokens: Tokens, tags: np.ndarray, usable: np.ndarray) -> ChainTa
     return ChainTagger.fit(tokens.features[:, kept], linked[kept], tags[kept], importance[kept])
 
 
+def _marginals_in_parts(tagger: ChainTagger, tokens: Tokens) -> np.ndarray:
+    """Tag a few whole texts at a time, to keep the working arrays small."""
+    features, linked = tokens.features, tokens.linked
+    parts = slices(tokens.per_text().astype(int))
+    places = (slice(*np.searchsorted(tokens.row, [rows.start, rows.stop])) for rows in parts)
+    return np.concatenate([tagger.marginals(features[:, at], linked[at]) for at in places])
+
+
 def _curve_inputs(toxic_words: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(words)), np.log(toxic_words + 0.25), np.log1p(words / 100)])
 

@@ -33,12 +33,14 @@ windows AS (
                AS run
     FROM items WHERE size > 0
 ),
-runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([words[first : first + size - 1] FOR first IN range(1, len(words) - size + 2)])
-               AS run
-    FROM texts, (SELECT DISTINCT size FROM windows)
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts),
+ahead AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS words
+    FROM placed
 ),
+runs AS (SELECT doc_id, start, words[:size] AS run FROM ahead, (SELECT DISTINCT size FROM windows)),
 hit_words AS (
     SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
     FROM runs JOIN windows USING (run)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import instant
-from flowslice.jobs.tables import SliceTable
+from flowslice.jobs.tables import SliceTable, with_end_date
 from flowslice.operators.lookup import lookup
 from flowslice.session import materialize
 from flowslice.sources.stored import StoredTable
@@ -47,12 +47,12 @@ def repair_slices(
         # The overall bound reaches the scan, so older flows are neither read nor shuffled.
         earliest = stale_from.agg(F.min("stale_from")).first()[0] or datetime.max
         recent = flows.where(F.col("flow_end_time") >= instant(earliest))
-        affected = lookup(recent, stale_from, ["user_id"]).where(is_stale)
+        affected = materialize(lookup(recent, stale_from, ["user_id"]).where(is_stale))
         their_positions = lookup(positions, stale_from, ["user_id"], "left_semi")
         after = materialize(slices.slicing().apply(affected, their_positions))
 
-        # More input never takes all of a flow's slices away, so these are all the stale dates.
-        dates = slices.partitions_of(after)
+        # Under limits, a late position can take all of a flow's slices away.
+        dates = slices.partitions_of(with_end_date(affected))
         stored = lookup(slices.read_partitions(dates), stale_from, ["user_id"], "left")
         changes.append(_difference(stored.where(is_stale), after, changes.columns[:-1]), merge_id)
         merged = stored.where(~is_stale).drop("stale_from").unionByName(after)

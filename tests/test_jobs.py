@@ -129,6 +129,15 @@ def test_backfill_and_repair_keep_a_tables_grid_and_limits(spark, tmp_path):
         backfill_slices(flows, positions, output, second_day, second_day, slicing=tables.Slicing())
 
 
+def test_repair_removes_slices_that_a_late_position_pushes_out_of_the_limits(spark, tmp_path):
+    flows = frame(spark, [(at("10:00"), at("10:20"), "f", "u", 20)], FLOWS.schema)
+    early, late = (frame(spark, [(at(t), "u", "A")], POSITIONS.schema) for t in ("08:00", "10:20"))
+    tables.build_slices(flows, early, str(tmp_path), limits=Limits(max_positions=1))
+    changes = repair_slices(flows, early.union(late), flows.limit(0), late, str(tmp_path), "late")
+    assert rows_of(changes, "row_change") == [(-1,)]
+    assert tables.SliceTable(spark, str(tmp_path)).read().isEmpty()
+
+
 def test_dates_without_flows_take_no_pass(spark, tmp_path, monkeypatch):
     passes = Mock(wraps=attribute)
     monkeypatch.setattr(tables, "attribute", passes)

@@ -7,7 +7,7 @@ from flowslice.feeds import flow_period
 from flowslice.operators.lookup import lookup
 
 # A user's own rate is pulled towards everyone's as if by this many average flows.
-PRIOR_FLOWS = 1
+PRIOR_FLOWS = 0.25
 
 
 def predict_bytes(training: DataFrame, flows: DataFrame) -> DataFrame:

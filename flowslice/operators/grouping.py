@@ -3,7 +3,7 @@
 The sequential rule is: go through the edges in their turn, and unite the groups at an edge's ends
 if they fit together. Here every task follows that rule for one region of the graph and decides the
 edges that nothing outside the region can influence. The graph is then contracted and dealt out
-anew, until no edge is left. How the regions are cut changes the number of rounds, not the result.
+anew, until no edge is left. How the regions are cut changes the number of passes, not the result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,8 +19,8 @@ from flowslice.operators.graph import degrees, undirected
 from flowslice.operators.ranking import top_per_group
 from flowslice.session import materialize_as_table, share_package
 
-# A group brings only its next few edges to a round, which bounds what a hub sends to one task.
-EDGES_PER_ROUND = 200
+# A group brings only its next few edges to a pass, which bounds what a hub sends to one task.
+EDGES_PER_GROUP = 200
 EDGES_PER_REGION = 1_000_000
 
 # A group's name and size.
@@ -31,7 +31,7 @@ def bounded_groups(edges: DataFrame, max_size: int) -> DataFrame:
     """Put each ``node`` in a ``group`` of at most ``max_size``, named by its smallest node.
 
     Edges take their turn by weight in both directions, ties by their smaller and then their
-    greater node. Regions are ranges of node names, so rounds are few where neighbours have
+    greater node. Regions are ranges of node names, so passes are few where neighbours have
     similar names.
     """
     share_package(edges.sparkSession)
@@ -93,12 +93,12 @@ def _decide_by_region(links: DataFrame, regions: int, max_size: int) -> DataFram
     """Each ``old`` group with the ``new`` one that it is certain to join.
 
     A group goes to the region of its first link. Both ends of the very first link of the graph
-    thus meet, so every round makes progress.
+    thus meet, so every pass makes progress.
     """
     ends = links.withColumn("own", F.explode(F.array("src.name", "dst.name")))
     first = F.first("turn").over(Window.partitionBy("own").orderBy("turn"))
     dealt = (
-        top_per_group(ends, ["own"], ["turn"], EDGES_PER_ROUND, "place")
+        top_per_group(ends, ["own"], ["turn"], EDGES_PER_GROUP, "place")
         .withColumn("first", first)
         .repartitionByRange(regions, "first.src", "first.dst")
         .sortWithinPartitions("turn")

@@ -134,14 +134,14 @@ def test_groups_of_every_size_of_graph_are_greedy(spark, edge_list):
     assert_same_rows(found, greedy_groups(edge_list).items())
 
 
-def test_a_thinning_road_across_regions_is_grouped_in_few_rounds(spark, monkeypatch):
+def test_a_thinning_road_across_regions_is_grouped_in_few_passes(spark, monkeypatch):
     monkeypatch.setattr(grouping, "EDGES_PER_REGION", 120)
-    rounds = Mock(wraps=grouping._decide_by_region)
-    monkeypatch.setattr(grouping, "_decide_by_region", rounds)
+    passes = Mock(wraps=grouping._decide_by_region)
+    monkeypatch.setattr(grouping, "_decide_by_region", passes)
     road = [(f"{place:03d}", f"{place + 1:03d}", place + 1) for place in range(300)]
     found = grouping.bounded_groups(frame(spark, road, EDGE_SCHEMA), 30)
     assert_same_rows(found, greedy_groups(road).items())
-    assert 1 < rounds.call_count < 12
+    assert 1 < passes.call_count < 12
 
 
 @pytest.mark.parametrize("seed", range(30))

@@ -32,15 +32,15 @@ def is_crowded(rows_per_bin: int) -> Column:
     return F.col("count") > 2 * rows_per_bin
 
 
-def bin_widths(counts: DataFrame, slot: Column, span: timedelta, rows_per_bin: int) -> DataFrame:
-    """The ``_width`` in seconds that cuts each crowded ``_slot`` into bins of the wanted size.
+def bin_widths(counts: DataFrame, span: timedelta, rows_per_bin: int) -> DataFrame:
+    """The ``_width`` in seconds that cuts each crowded slot into bins of the wanted size.
 
-    ``counts`` is a stored table with one row per slot and the ``count`` of rows that are spread
-    over ``span``. Every crowded slot is listed, however many there are.
+    ``counts`` is a stored table with the columns that name a slot and the ``count`` of its rows,
+    which are spread over ``span``. Every crowded slot is listed, however many there are.
     """
     width = f"greatest(ceil({span // SECOND * rows_per_bin} / count), {NARROWEST_BIN_SECONDS})"
-    crowded = counts.where(is_crowded(rows_per_bin)).groupBy(slot.alias("_slot"))
-    return broadcast_if_small(crowded.agg(F.expr(f"min({width}) AS _width")))
+    crowded = counts.where(is_crowded(rows_per_bin))
+    return broadcast_if_small(crowded.withColumn("_width", F.expr(width)).drop("count"))
 
 
 def list_by_day(rows: DataFrame, period: Period) -> DataFrame:
@@ -66,11 +66,12 @@ class DailyBins:
         """Bins in which the ``weight`` of the rows adds up to about `ROWS_PER_DAILY_BIN`."""
         days = rows.groupBy(key, bucket_number(time, DAY).alias(DAY_NUMBER))
         counts = days.agg(F.sum(F.lit(weight)).alias("count")).where(is_crowded(ROWS_PER_DAILY_BIN))
-        return cls.from_counts(materialize(counts), key, DAY_NUMBER)
+        return cls.from_counts(materialize(counts), key)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, key: str, day: ColumnOrName) -> DailyBins:
-        return cls(key, bin_widths(counts, F.xxhash64(key, day), DAY, ROWS_PER_DAILY_BIN))
+    def from_counts(cls, counts: DataFrame, key: str) -> DailyBins:
+        slots = counts.select(key, DAY_NUMBER, "count").toDF("_slot_key", "_slot_day", "count")
+        return cls(key, bin_widths(slots, DAY, ROWS_PER_DAILY_BIN))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows on quiet days and those on crowded ones."""
@@ -100,13 +101,14 @@ class DailyBins:
         return binned.selectExpr("* EXCEPT (_first, _last)", f"_first >= {BIN} AS {begins}")
 
     def _is_listed(self) -> Column:
-        return F.expr(f"xxhash64(`{self.key}`, {DAY_NUMBER}) = _slot")
+        return F.expr(f"`{self.key}` = _slot_key AND {DAY_NUMBER} = _slot_day")
 
     def _binned(self, rows: DataFrame, seconds: dict[str, Column], bins: str) -> DataFrame:
         return (
             rows.join(self.widths, self._is_listed(), "left")
             .withColumns(seconds)
-            .selectExpr(f"* EXCEPT ({DAY_NUMBER}, _slot, _width)", f"{bins} AS {BIN}")
+            .withColumn(BIN, F.expr(bins))
+            .drop(DAY_NUMBER, *self.widths.columns)
         )
 
 

@@ -131,7 +131,7 @@ class ChangeLog:
 
     @cached_property
     def _bins(self) -> DailyBins:
-        return DailyBins.from_counts(self._days, self.key, DAY_NUMBER)
+        return DailyBins.from_counts(self._days, self.key)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.isnotnull(self.key))

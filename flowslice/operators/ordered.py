@@ -71,9 +71,9 @@ def with_time_blocks(rows: DataFrame, key: str, time: str, sized_by: DataFrame)
     Rows are counted in ``sized_by``, normally the table that ``rows`` was derived from.
     """
     counts = materialize(sized_by.groupBy(key).count().where(is_crowded(ROWS_PER_BLOCK)))
-    widths = bin_widths(counts, F.xxhash64(key), NOMINAL_SPAN, ROWS_PER_BLOCK)
+    widths = bin_widths(counts.toDF("_slot", "count"), NOMINAL_SPAN, ROWS_PER_BLOCK)
     block = F.coalesce(quotient(epoch_seconds(time), F.col("_width")), F.lit(WHOLE_KEY))
-    return rows.join(widths, F.xxhash64(key) == F.col("_slot"), "left").select(
+    return rows.join(widths, F.col(key).eqNullSafe(F.col("_slot")), "left").select(
         *rows.columns, block.alias(BLOCK)
     )
 

@@ -22,8 +22,12 @@ FEATURES = (
     "in_article",
     "page_has_article",
     "in_core",
+    "core_is_delimited",
 )
 
+# Scripts without spaces get at least one word for this many bytes.
+BYTES_PER_WORD = 12
+
 # Elements by what they mean for the text of a page.
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp "
@@ -39,22 +43,27 @@ HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 CLOSED_BY_SIBLING = {"a", "dd", "dt", "li", "td", "th"}
 
 # Tags, roles and words of class names with which authors mark what surrounds an article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus "
-    "footer form gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply search share side sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+ADVERT_WORDS = set("ad ads advert advertisement adverts sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disqus footer form gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply search share side sidebar signup social subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar or tag-social say what an element has or is about, not what it is.
+QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``words`` counts unlinked words anywhere inside; ``own_words`` those of its paragraphs."""
+    """``words`` counts unlinked words anywhere inside; ``own_words`` those of its paragraphs.
+
+    ``claim`` is how clearly it holds the page's article: 2 with a headline, 1 with a weaker sign.
+    """
 
     tag: str
     parent: Element | None
@@ -62,7 +71,7 @@ class Element:
     furniture: bool = False
     article: bool = False
     core: bool = False
-    has_headline: bool = False
+    claim: int = 0
     words: int = 0
     own_words: int = 0
 
@@ -84,14 +93,15 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     parser.feed(OVERLONG_REFERENCE.sub("�", html))
     parser.close()
     blocks = parser.blocks
-    _mark_regions(parser.elements, blocks)
+    _mark_furniture(parser.elements, blocks)
+    is_delimited = _mark_core(parser.elements, blocks)
     has_article = any(block.element.article and not block.element.furniture for block in blocks)
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = [
         (
             *(*own, *before, *after),
             *(HEADING_LEVELS.get(element.tag, 0), element.tag in PROSE),
-            *(element.furniture, element.article, has_article, element.core),
+            *(element.furniture, element.article, has_article, element.core, is_delimited),
         )
         for (*_, element), before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
@@ -123,6 +133,8 @@ class _BlockParser(HTMLParser):
             self._close("p")
         if tag in CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
+        if tag in ("article", "main") and self._open[-1].tag in ("header", "nav"):
+            self._close(self._open[-1].tag)
         self.elements.append(_element(tag, dict(attrs), self._open[-1]))
         self._open.append(self.elements[-1])
         self._open_tags[tag] += 1
@@ -162,53 +174,77 @@ class _BlockParser(HTMLParser):
         if words := "".join(self._pieces).split():
             text = " ".join(words)
             link_density = self._linked_chars / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, len(words), link_density, self._container))
+            count = max(len(words), len(text.encode()) // BYTES_PER_WORD)
+            self.blocks.append(Block(text, count, link_density, self._container))
         self._pieces, self._linked_chars, self._after_break = [], 0, False
 
 
 def _element(tag: str, attributes: dict[str, str | None], outer: Element) -> Element:
-    """Its parent is the nearest element around it that is not inline."""
-    hidden = outer.hidden or tag in INVISIBLE or "hidden" in attributes
+    """Its parent is the nearest element around it that is not inline.
+
+    The id of a heading repeats its words, so it names no role.
+    """
+    naming = ("class", "role") if tag in HEADING_LEVELS else ("class", "id", "role", "itemprop")
+    names = " ".join(filter(None, map(attributes.get, naming)))
+    is_inline_advert, furniture, article = _declared_role(tag, names)
+    hidden = outer.hidden or tag in INVISIBLE or "hidden" in attributes or is_inline_advert
     hidden = hidden or HIDING_STYLE.search(attributes.get("style") or "") is not None
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-    parent = outer.parent if outer.tag in INLINE else outer
-    return Element(tag, parent, hidden, *_declared_role(tag, names))
+    return Element(tag, outer.parent if outer.tag in INLINE else outer, hidden, furniture, article)
 
 
 @lru_cache(maxsize=4096)
-def _declared_role(tag: str, names: str) -> tuple[bool, bool]:
-    """Whether an element calls itself furniture, and whether it calls itself the article."""
+def _declared_role(tag: str, names: str) -> tuple[bool, bool, bool]:
+    """Whether an element calls itself an advert inside a block, furniture, and the article."""
     if tag in ("html", "body", "main"):
-        return False, tag == "main"
-    words = {tag, *map(str.lower, NAME_WORD.findall(names))}
-    return not words.isdisjoint(FURNITURE_WORDS), not words.isdisjoint(ARTICLE_WORDS)
+        return False, False, tag == "main"
+    words = {tag, *map(str.lower, NAME_WORD.findall(QUALIFIER.sub("", names)))}
+    is_inline_advert = tag in INLINE and bool(words & ADVERT_WORDS)
+    return is_inline_advert, bool(words & FURNITURE_WORDS), bool(words & ARTICLE_WORDS)
 
 
-def _mark_regions(elements: list[Element], blocks: list[Block]) -> None:
+def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
     """Hand each element's region down to its descendants. Parents precede their children.
 
-    An element that holds the headline and most of the text wraps the page, whatever its name. The
-    headline in an article's own header belongs to the article.
+    An element wraps the page, whatever its name, if it holds most of the text and has a better
+    claim to the article than what lies outside all furniture. The headline in an article's own
+    header belongs to the article.
     """
     for block in blocks:
         block.element.words += round(block.words * (1 - block.link_density))
     for element in reversed(elements[1:]):
         element.parent.words += element.words
-        element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
+        element.parent.claim = max(element.parent.claim, element.claim, _claim_from(element))
+    rival_claim = _claim_outside_furniture(elements)
     for element in elements[1:]:
         parent = element.parent
-        wraps = element.has_headline and 2 * element.words > elements[0].words
+        wraps = element.claim > rival_claim and 2 * element.words > elements[0].words
         titles_article = element.tag == "h1" and parent.tag == "header" and parent.article
         element.furniture &= element.tag == "header" or not wraps
         element.furniture |= (parent.parent if titles_article else parent).furniture
         element.article |= parent.article
-    _core(elements, blocks).core = True
+
+
+def _claim_from(child: Element) -> int:
+    """Some sites put every page into one form, which then holds furniture of its own."""
+    if child.tag in ("h1", "main"):
+        return 2
+    return int(child.parent.tag == "form" if child.furniture else child.article)
+
+
+def _claim_outside_furniture(elements: list[Element]) -> int:
+    """2 for an article with its headline, and 1 for either alone."""
+    in_article = {elements[0]: False}
     for element in elements[1:]:
-        element.core |= element.parent.core
+        if element.parent in in_article and not element.furniture:
+            in_article[element] = element.article or in_article[element.parent]
+    return max(inside + (element.tag == "h1") for element, inside in in_article.items())
+
 
+def _mark_core(elements: list[Element], blocks: list[Block]) -> bool:
+    """Mark the element whose paragraphs hold most text, widened to its article or nearby headline.
 
-def _core(elements: list[Element], blocks: list[Block]) -> Element:
-    """The element whose paragraphs hold most text, widened to its article or nearby headline."""
+    Returns whether there is such an article or headline to tell where the core ends.
+    """
     for _, words, link_density, element in blocks:
         if not element.furniture:
             is_paragraph = element.tag in PROSE or element.words <= words
@@ -224,4 +260,8 @@ def _core(elements: list[Element], blocks: list[Block]) -> Element:
     article = densest
     while article and article.tag not in ("article", "main"):
         article = article.parent
-    return article or titled_above(densest) or densest
+    delimited = article or titled_above(densest)
+    (delimited or densest).core = True
+    for element in elements[1:]:
+        element.core |= element.parent.core
+    return delimited is not None

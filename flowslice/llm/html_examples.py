@@ -20,6 +20,7 @@ ARTICLE_PARTS = [
     "<h2>{line}</h2><p>{paragraph}</p>",
     "<h3>{label}</h3><p>{paragraph}</p>",
     "<h4>{line}</h4><p>{sentence}</p>",
+    "<p>{paragraph}</p><p><a href='/'>{line}</a></p>",
     "<blockquote>{sentence}</blockquote>",
     "<pre>{sentence}</pre>",
     "<div>{paragraph}</div>",
@@ -35,6 +36,7 @@ ARTICLE_WRAPPERS = [
     "<table><tr><td>%s</td></tr></table>",
     "%s",
 ]
+PAGE_WRAPPERS = ["%s", "%s", "<main>%s</main>", "<div id='main'>%s</div>"]
 LINKS = "<ul>" + "<li><a href='/'>{label}</a></li>" * 4 + "</ul>"
 LINK_ROW = "<a href='/'>{label}</a> | <a href='/'>{label}</a> | <a href='/'>{label}</a>"
 ABOVE = [
@@ -62,6 +64,8 @@ BELOW = [
     f"<div>{LINKS}</div>",
     f"<div><div>{LINK_ROW}</div><div>{{line}}</div></div>",
 ]
+# Furniture that only its place outside the article gives away.
+UNMARKED = ["<div>{sentence}</div>", "<section><h3>{label}</h3><p>{sentence}</p></section>"]
 PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -94,5 +98,11 @@ def _page(dice: random.Random) -> tuple[str, str]:
     parts = [headline, *(section % "".join(content) for content in contents)]
     article = [PLACEHOLDER.sub(partial(filler, label=main_text), part) for part in parts]
     article.insert(dice.randint(1, len(article)), furniture(WITHIN, 1))
-    body = furniture(ABOVE, 3) + dice.choice(ARTICLE_WRAPPERS) % "".join(article)
-    return f"<html><body>{body}{furniture(BELOW, 3)}</body></html>", "\n".join(main_text)
+    wrapper = dice.choice(ARTICLE_WRAPPERS)
+    middle = wrapper % "".join(article)
+    if "<article>" in wrapper:
+        middle = dice.choice(PAGE_WRAPPERS) % (middle + furniture(UNMARKED, 1))
+    if headline and wrapper != "%s":
+        middle = furniture(UNMARKED, 1) + middle + furniture(UNMARKED, 1)
+    body = furniture(ABOVE, 3) + middle + furniture(BELOW, 3)
+    return f"<html><body>{body}</body></html>", "\n".join(main_text)

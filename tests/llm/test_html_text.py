@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, rows_of
 FIRST, SECOND, ASIDE = (" ".join(prose(seed, 45)) for seed in range(3))
 STORY = f"<h1>A headline</h1><p>{FIRST}</p><p>Yes.</p><h2>Next part</h2><p>{SECOND}</p>"
 STORY_TEXT = f"A headline\n{FIRST}\nYes.\nNext part\n{SECOND}"
+UNTITLED, UNTITLED_TEXT = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
 MENU = "<a href=/>Home</a> <a href=/n>News</a> <a href=/c>Contact us</a>"
 
 SHARDS_OF_MARKUP = [*"<>/&#;!['\"- =\0é", "<p>", "<a>", "</a>", "<h1>", "br", "script", "9" * 5000]
@@ -36,6 +37,43 @@ PAGES = {
     ),
     "no hints": (f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<p>All rights</div>", STORY_TEXT),
     "inside one form": (f"<form><div>{MENU}</div><article>{STORY}</article></form>", STORY_TEXT),
+    "untitled inside one form": (
+        f"<form><div class=menu>{MENU}</div><div>{UNTITLED}</div></form>",
+        UNTITLED_TEXT,
+    ),
+    "names that qualify": (
+        f"<div class='page has-sidebar'><article class='tag-social category-search'>{UNTITLED}"
+        f"</article><div class=sidebar><p>{ASIDE}</div></div>",
+        UNTITLED_TEXT,
+    ),
+    "unclosed header": (f"<header>{MENU}<article>{UNTITLED}</article>", UNTITLED_TEXT),
+    "comments outweigh the article": (
+        "<article><h1>Brief</h1><p>That is all.</article>"
+        f"<div id=comments><article><h1>Wrong</h1><p>{ASIDE}</article></div>",
+        "Brief\nThat is all.",
+    ),
+    "comments under an empty article": (
+        f"<article></article><div id=comments><article><p>{ASIDE}</article></div>",
+        "",
+    ),
+    "unmarked comments in main": (
+        f"<main><article>{STORY}</article><div><h2>2 answers</h2><b>Ann</b><p>{ASIDE}</div></main>",
+        STORY_TEXT,
+    ),
+    "meaningless names": (
+        f"<div class=c1>{MENU}</div><div class=c2>We count visits to improve this site.</div>"
+        f"<div class=c3>{STORY}</div><div class=c4><h3>Your say</h3><p>{ASIDE}</div>",
+        STORY_TEXT,
+    ),
+    "anchors, links and inline adverts": (
+        f"<article><p>{FIRST} <span class=ad>Buy now</span><h2 id=binary-search>Binary search</h2>"
+        f"<p>{SECOND}<p><a href=/r>The whole report is here</a></article>",
+        f"{FIRST}\nBinary search\n{SECOND}\nThe whole report is here",
+    ),
+    "script without spaces": (
+        f"<div>{MENU}</div><div><h1>題</h1><p>{'字' * 300}</div><div>Ours alone since 1999</div>",
+        f"題\n{'字' * 300}",
+    ),
     "inline markup": (
         "<article><p> a&amp;b&nbsp;&#x1F600;\n<b>bo</b>ld <a href='x>y'>link</a><br>on"
         "<script>if (a<b) '</p>'</script><!-- <p>no --><span hidden>no</span><p>&lt;p&gt;",

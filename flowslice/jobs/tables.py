@@ -31,7 +31,7 @@ class Slicing:
     limits: Limits | None = None
 
     def apply(self, flows: DataFrame, positions: DataFrame) -> DataFrame:
-        return with_end_date(attribute(flows, positions, self.grid, self.limits))
+        return with_end_date(attribute(flows, positions, self.grid, self.limits, by_date=True))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=timedelta.total_seconds)

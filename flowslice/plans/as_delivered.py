@@ -16,7 +16,7 @@ from flowslice.plans import attribution
 from flowslice.plans.attribution import BY_FLOW, LIVE_LIMITS, Limits
 from flowslice.session import materialize
 
-FLOW_ROW = [*BY_FLOW, "flow_start_time", "flow_bytes", "received_time"]
+FLOW_ROW = [*BY_FLOW.key, "flow_start_time", "flow_bytes", "received_time"]
 REPORT_ORDER = ["arrival_time", "cell_id", "known_from"]
 
 

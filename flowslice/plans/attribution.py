@@ -21,6 +21,7 @@ from flowslice.operators.change_log import validity
 from flowslice.operators.copies import Step, apply_to_copies
 from flowslice.operators.grid import interval, split_on_grid
 from flowslice.operators.lookup import broadcast_if_small
+from flowslice.operators.placement import Placement, PlacementByDate
 from flowslice.plans.movement import position_log
 
 SUB_FLOW_SCHEMA = (
@@ -39,7 +40,7 @@ SLICE_COLUMNS = [field.split()[0] for field in SLICE_SCHEMA.split(", ")]
 SLICE_ORDER = ["rowtime", "flow_id", "interval_start_time"]
 
 # The flow key with its end time first: sorts are faster when the leading column rarely ties.
-BY_FLOW = ["flow_end_time", "flow_id", "user_id"]
+BY_FLOW = Placement(["flow_end_time", "flow_id", "user_id"])
 
 
 @dataclass(frozen=True)
@@ -81,15 +82,21 @@ def attribute(
     positions: DataFrame,
     grid: timedelta = HALF_HOUR,
     limits: Limits | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """The slice table: every flow's bytes by cell and bucket, with lineage and running total.
 
     ``flow_interval`` is ``flow-rank-bucket``, where the rank counts back from the user's newest
     position at the flow's end and the bucket counts forward within the sub-flow. A running total
     that does not fit 64 bits is null; `overflowed_flows` lists the flows concerned.
+
+    Set ``by_date`` if the result will be written by end date. At the price of counting the flows
+    per date first, each task then holds few dates and writes few files.
     """
-    slicing = partial(_running_totals, grid=grid, max_buckets=limits and limits.max_buckets)
-    return _own_totals(_from_sub_flows(flows, positions, limits, slicing))
+    placement = PlacementByDate.fit(flows, BY_FLOW.key, "flow_end_time") if by_date else BY_FLOW
+    max_buckets = limits and limits.max_buckets
+    slicing = partial(_running_totals, grid=grid, max_buckets=max_buckets, placement=placement)
+    return _own_totals(_from_sub_flows(flows, positions, limits, slicing, placement))
 
 
 def sub_flows(flows: DataFrame, positions: DataFrame, limits: Limits | None = None) -> DataFrame:
@@ -130,7 +137,9 @@ def attribute_exactly(
     )
 
 
-def ranked_stays(flows: DataFrame, positions: DataFrame, depth: int | None = None) -> DataFrame:
+def ranked_stays(
+    flows: DataFrame, positions: DataFrame, depth: int | None = None, placement: Placement = BY_FLOW
+) -> DataFrame:
     """Each flow row beside the stays that it reaches.
 
     ``history_rank`` counts the user's later positions up to the flow's end and ``history_age``
@@ -139,18 +148,17 @@ def ranked_stays(flows: DataFrame, positions: DataFrame, depth: int | None = Non
     complete. Copies of a row meet in one task, so count them first if they can be a flood.
     """
     through_end = Period("flow_start_time", shift("flow_end_time", 1, TICK))
-    newest_first = Window.partitionBy(*BY_FLOW, "flow_start_time", "bytes").orderBy(
+    newest_first = placement.window("flow_start_time", "bytes").orderBy(
         F.desc("valid_from"), F.desc_nulls_first("valid_to")
     )
     # Each copy of a flow row brings every stay once, and exactly one stay outlasts the flow.
     copies = F.count_if(validity().ends_after(F.col("flow_end_time"))).over(newest_first)
     changes_so_far = quotient(F.sum("change_count").over(newest_first), copies)
+    nonempty = flows.where(flow_period().is_nonempty())
+    stays = position_log(positions).changes_during(nonempty, through_end, depth)
     # One shuffle by flow key serves this window and the running total of the slices.
     return _clip_to_stay(
-        position_log(positions)
-        .changes_during(flows.where(flow_period().is_nonempty()), through_end, depth)
-        .repartition(*BY_FLOW)
-        .withColumns(
+        placement.shuffle(stays).withColumns(
             {
                 "history_rank": changes_so_far - F.col("change_count"),
                 "history_age": F.max("valid_from").over(newest_first) - F.col("valid_from"),
@@ -199,12 +207,16 @@ def in_emit_order(slices: DataFrame) -> DataFrame:
 
 
 def _from_sub_flows(
-    flows: DataFrame, positions: DataFrame, limits: Limits | None, finish: Step
+    flows: DataFrame,
+    positions: DataFrame,
+    limits: Limits | None,
+    finish: Step,
+    placement: Placement = BY_FLOW,
 ) -> DataFrame:
     """What ``finish`` makes of the sub-flows, with ``copies`` and ``copy_index``."""
 
     def step(counted: DataFrame, log: DataFrame = positions) -> DataFrame:
-        ranked = ranked_stays(counted, log, limits and limits.max_positions)
+        ranked = ranked_stays(counted, log, limits and limits.max_positions, placement)
         return finish(name_sub_flows(ranked.where(limits.admit_stay()) if limits else ranked))
 
     def step_for_floods(counted: DataFrame) -> DataFrame:
@@ -215,10 +227,12 @@ def _from_sub_flows(
     return apply_to_copies(usable.select(*FLOWS.columns), FLOW_KEY, step, step_for_floods)
 
 
-def _running_totals(counted: DataFrame, grid: timedelta, max_buckets: int | None) -> DataFrame:
+def _running_totals(
+    counted: DataFrame, grid: timedelta, max_buckets: int | None, placement: Placement = BY_FLOW
+) -> DataFrame:
     """Slices with the running total, through all deliveries of a flow, after their last copy."""
     so_far = (
-        Window.partitionBy(*BY_FLOW)
+        placement.window()
         .orderBy("interval_start_time", "flow_start_time", "flow_bytes")
         .rowsBetween(Window.unboundedPreceding, 0)
     )

@@ -1,9 +1,10 @@
 """Join skewed rows to a smaller table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
+ROWS_PER_SALT = 50_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -18,12 +19,34 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inn
     return tagged.join(table, ["_tag", *keys], how).drop("_tag")
 
 
+def salted_lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, count: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """``rows.join(per_key, key, how)`` for a stored table whose ``count`` bounds each key's rows.
+
+    If the table is too large to broadcast, a key is joined in one part per `ROWS_PER_SALT` rows,
+    whatever the session's adaptive settings. The hash of ``spread_by`` picks a row's part, so a
+    task that is run again deals its rows as before. ``how`` must not keep unmatched keys.
+    """
+    if _fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), key, how)
+    parts = F.greatest(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(1))
+    hot = per_key.where(F.col(count) > ROWS_PER_SALT).select(key, parts.alias("_parts"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(spread_by), F.col("_parts")))
+    salted = rows.join(broadcast_if_small(hot), key, "left").withColumn("_salt", salt)
+    in_parts = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(in_parts, [key, "_salt"], how).drop("_parts", "_salt")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table of flat columns, and mark it for broadcast up to `BROADCAST_BYTES`.
 
     A larger one is joined by a shuffle, in which adaptive execution can split hot keys.
     """
+    return F.broadcast(table) if _fits_broadcast(table) else table.hint("rebalance")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
     strings = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(map(F.zeroifnull, strings), F.lit(8 + 8 * len(table.columns)))
-    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if measured <= BROADCAST_BYTES else table.hint("rebalance")
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from flowslice import LIVE_LIMITS, attribute
 from flowslice.functions.clock import DAY, SECOND, bucket_number, instant, shift
+from flowslice.jobs.tables import build_slices
 from flowslice.operators.bins import BIN, DAY_NUMBER, ROWS_PER_DAILY_BIN, DailyBins
 from flowslice.operators.copies import COPIES_PER_LOT, restore_copies
 from flowslice.operators.history import blocked_changes
-from flowslice.operators.lookup import lookup
+from flowslice.operators.lookup import lookup, salted_lookup
 from flowslice.operators.ordered import BLOCK, ROWS_PER_BLOCK
+from flowslice.operators.placement import PlacementByDate
 from flowslice.plans import queries as plans
 from flowslice.plans.attribution import locate, ranked_stays
 from flowslice.plans.lookups import recent_positions
@@ -21,7 +23,7 @@ from flowslice.reports import queries as reports
 from flowslice.session import shared_folder
 from flowslice.sources.feed_csv import check_lines, read_lines
 from flowslice.sources.tables import read_feeds, read_positions
-from tests.support import at
+from tests.support import assert_same_rows, at
 
 # Thresholds under which Spark treats the test data as it would treat terabytes.
 AS_IF_LARGE = {
@@ -89,6 +91,27 @@ def shuffle_keys(plan: str) -> list[str]:
     return [re.sub(r"#\w+", "", keys) for keys in shuffles]
 
 
+def test_placing_slices_by_date_takes_no_further_shuffle(spark, small_data, plan_of):
+    plan = plan_of(attribute(*read_feeds(spark, small_data), by_date=True))
+    assert len(re.findall(r"\) Exchange\n", plan)) == 8
+
+
+def test_a_slice_table_has_about_one_file_per_task_or_date(spark, small_data, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 8})
+    build_slices(*read_feeds(spark, small_data), str(tmp_path))
+    files = list((tmp_path / "slices").rglob("*.parquet"))
+    dates = {file.parent for file in files}
+    assert len(dates) >= 14 and len(files) < len(dates) + 8
+
+
+def test_a_crowded_date_gets_its_share_of_the_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 8})
+    seconds = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") * 4)
+    rows = spark.range(400_000).withColumn("time", shift(instant(at("00:00")), seconds, SECOND))
+    dealt = PlacementByDate.fit(rows, ["time", "id"], "time").shuffle(rows)
+    assert largest_group(dealt.select(F.spark_partition_id().alias("task")), "task") < 55_000
+
+
 @pytest.mark.parametrize("limits", [None, LIVE_LIMITS])
 def test_flows_are_shuffled_once_before_the_join_and_once_after(spark, small_data, plan_of, limits):
     plan = plan_of(attribute(*read_feeds(spark, small_data), limits=limits))
@@ -155,6 +178,19 @@ def test_a_hot_user_is_split_when_looked_up_in_an_aggregate(configure, plan_of,
     assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_counted_hot_key_is_split_without_adaptive_help(spark, configure, monkeypatch, how):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr("flowslice.operators.lookup.BROADCAST_BYTES", 100)
+    monkeypatch.setattr("flowslice.operators.lookup.ROWS_PER_SALT", 100)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "id")
+    counted = rows.where("key < 400").groupBy("key").count()
+    joined = salted_lookup(rows, counted, "key", "count", F.col("id"), how)
+    assert_same_rows(joined, rows.join(counted, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < 3000
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,7 +24,7 @@ from flowslice.llm.order_minhash import EPSILON, PARITY_WORDS, OrderMinHash, lab
 from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import lists_of, offsets_of, struct_of, text_function
 from flowslice.operators.graph import connected_components
-from flowslice.operators.lookup import broadcast_if_small, lookup
+from flowslice.operators.lookup import broadcast_if_small, lookup, salted_lookup
 from flowslice.session import materialize_as_table
 
 LINKS_PER_TASK = 1_000_000
@@ -43,9 +43,9 @@ class NearDuplicates:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size``."""
-        grouped = broadcast_if_small(self._grouped_texts(documents))
+        grouped = self._grouped_texts(documents)
         rows = documents.select("doc_id", _digest().alias("digest"))
-        return rows.join(grouped, "digest", "left").select(
+        return salted_lookup(rows, grouped, "digest", "copies", F.col("doc_id"), "left").select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -53,10 +53,12 @@ class NearDuplicates:
 
     def drop(self, documents: DataFrame) -> DataFrame:
         """Exactly one row of each class, one with its least id, with all its columns."""
-        grouped = broadcast_if_small(self._grouped_texts(documents))
+        grouped = self._grouped_texts(documents)
         rows = documents.select(F.struct("*").alias("row"), _digest().alias("digest"))
-        alone = rows.join(grouped, "digest", "left_anti")
-        firsts = _first_rows(rows, grouped.where("is_first").select("digest", "first_id"))
+        counted = grouped.select("digest", "copies")
+        alone = salted_lookup(rows, counted, "digest", "copies", F.col("row.doc_id"), "left_anti")
+        wanted = grouped.where("is_first").select("digest", "first_id")
+        firsts = _first_rows(rows, broadcast_if_small(wanted))
         return alone.select("row.*").union(firsts.select("row.*"))
 
     def _grouped_texts(self, documents: DataFrame) -> DataFrame:
@@ -138,10 +140,10 @@ class NearDuplicates:
         described = broadcast_if_small(unsettled.select("node", "root", "size"))
         sequences = texts.join(described, "node").select("node", kmers("text").alias("kmers"))
         postings = sequences.select("node", F.explode_outer("kmers").alias("kmer"))
-        shared = postings.groupBy("kmer").count().where("count > 1")
+        shared = materialize_as_table(postings.groupBy("kmer").count().where("count > 1"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "kmer")
         return (
-            postings.join(broadcast_if_small(materialize_as_table(shared)), "kmer")
+            salted_lookup(postings, shared, "kmer", "count", F.col("node"))
             .select("node", "kmer", F.row_number().over(commonest_first).alias("remaining"))
             .join(described, "node")
             .where(F.col("remaining") >= self.threshold * F.col("size") - EPSILON)
@@ -190,7 +192,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several, with their ``count``."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = materialize_as_table(members.groupBy("bucket").count().where("count > 1"))
-    return members.join(broadcast_if_small(shared), "bucket")
+    return salted_lookup(members, shared, "bucket", "count", F.col("node"))
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -253,6 +255,7 @@ def _describe_classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rooted, classes.where("class_size > 1"), ["root"]).select(
         "digest",
         "first_id",
+        "copies",
         F.col("first.first_id").alias("class_id"),
         "class_size",
         (F.col("node") == F.col("first.node")).alias("is_first"),

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowslice.llm import warc_format
 from flowslice.llm.tables import whole_text
-from flowslice.operators.lookup import broadcast_if_small, lookup
+from flowslice.operators.lookup import lookup, salted_lookup
 from flowslice.session import materialize_as_table, share_package
 from flowslice.sources.paths import StoragePath
 
@@ -134,13 +134,13 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     """Give each page its ``payload`` and, if another page stores that, the ``original``."""
     payload = F.col("html").cast("binary")
     keyed = pages.select("page", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
-    repeated = (
+    repeated = materialize_as_table(
         keyed.groupBy("content")
         .agg(F.max("page").alias("page"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .select("content", "page.*")
+        .select("content", "copies", "page.*")
     )
-    joined = keyed.join(broadcast_if_small(materialize_as_table(repeated)), "content", "left")
+    joined = salted_lookup(keyed, repeated, "content", "copies", F.col("page"), "left")
     original = F.struct("page_id", "url")
     is_revisit = F.col("url").isNotNull() & (original != F.col("page"))
     return joined.select("page", "payload", F.when(is_revisit, original).alias("original"))

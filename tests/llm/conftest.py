@@ -3,9 +3,10 @@ import pytest
 
 @pytest.fixture
 def nothing_broadcast(configure, monkeypatch):
-    """Take the plans that tables too large to broadcast would get."""
+    """Take the plans that tables too large to broadcast would get, with even small groups salted."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("flowslice.operators.lookup.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("flowslice.operators.lookup.ROWS_PER_SALT", 2)
 
 
 @pytest.fixture

@@ -45,6 +45,11 @@ def test_archived_pages_match_sql(spark, tmp_path, pages):
     assert_matches_sql(queries.archive_pages(spark, str(tmp_path)), tmp_path, sql.ARCHIVED_PAGES)
 
 
+def test_copies_too_many_to_broadcast(spark, tmp_path, nothing_broadcast):
+    write_table(tmp_path, "pages", ODD_PAGES, PAGE_SCHEMA)
+    assert_matches_sql(queries.archive_pages(spark, str(tmp_path)), tmp_path, sql.ARCHIVED_PAGES)
+
+
 def test_payloads_come_back_through_the_dictionary(spark, tmp_path):
     pages = [(seed, f"http://a.example/{seed}", " ".join(prose(seed, 400))) for seed in range(60)]
     pages += [pages[0], (None, "http://no-id.example/", "alone")]

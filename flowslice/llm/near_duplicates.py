@@ -28,6 +28,7 @@ from flowslice.operators.lookup import broadcast_if_small, lookup, salted_lookup
 from flowslice.session import materialize_as_table
 
 LINKS_PER_TASK = 1_000_000
+NODES_PER_TILE_SIDE = 2000
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,7 @@ class NearDuplicates:
         Put all k-mers in one order, rarest first. From the first k-mer that two texts share, each
         must have enough ``remaining`` to reach the threshold. Boilerplate comes last in that order
         and so pairs nothing, and the nodes of a k-mer's largest class do not meet each other.
+        The comparisons under one k-mer are cut into tiles, so that no task gets all of them.
         """
         entries = materialize_as_table(self._leading_kmers(unsettled, texts))
         contested = (
@@ -113,6 +115,8 @@ class NearDuplicates:
                 F.count("*").alias("classes"),
                 F.max(F.struct("nodes", "root"))["root"].alias("largest"),
                 F.min("size").alias("least_size"),
+                F.ceil((F.sum("nodes") - F.max("nodes")) / NODES_PER_TILE_SIDE).alias("rows"),
+                F.ceil(F.sum("nodes") / NODES_PER_TILE_SIDE).alias("columns"),
             )
             .where("classes > 1")
         )
@@ -125,9 +129,9 @@ class NearDuplicates:
         flips = (f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
         most_shared = F.least("a.remaining", "b.remaining", (total - F.expr(" + ".join(flips))) / 2)
         return (
-            viable.where("root != largest")
+            _in_tiles(viable.where("root != largest"), "rows", "columns")
             .alias("a")
-            .join(viable.alias("b"), "kmer")
+            .join(_in_tiles(viable, "columns", "rows").alias("b"), ["kmer", "rows", "columns"])
             .where("b.root = b.largest OR a.root < b.root")
             .where(most_shared >= self._needed(total))
             .selectExpr("greatest(a.node, b.node) AS src", "least(a.node, b.node) AS dst")
@@ -183,6 +187,12 @@ def _first_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return matching.where("row.doc_id <=> first_id").dropDuplicates(["digest"])
 
 
+def _in_tiles(nodes: DataFrame, one_of: str, all_of: str) -> DataFrame:
+    """Replace two counts of strips by strip numbers: one of the first, and each of the second."""
+    dealt = nodes.withColumn(one_of, F.pmod(F.xxhash64("node"), F.col(one_of)))
+    return dealt.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+
+
 def _long_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     values = np.concatenate([np.empty(0, np.int64), *(array.view(np.int64) for array in arrays)])
     return lists_of(offsets_of([len(array) for array in arrays]), values)

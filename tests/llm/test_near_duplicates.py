@@ -101,12 +101,16 @@ def test_classes_equal_all_pairs_comparison(spark, request, monkeypatch, as_if_l
     if as_if_large:
         request.getfixturevalue("nothing_broadcast")
         monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", 60)
+        monkeypatch.setattr(near_duplicates, "NODES_PER_TILE_SIDE", 5)
     texts = awkward_texts()
     found = NearDuplicates().classes(table(spark, enumerate(texts)))
     assert_same_rows(found, brute_force_classes(texts))
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("as_if_large", [False, True], ids=["small", "as if large"])
+def test_exactly_one_row_of_each_class_stays(spark, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("nothing_broadcast")
     long_text = " ".join(prose(1, 150_000))
     kept = [(1, long_text), (3, "twice"), (3, "same id"), (None, "no id"), (8, "an id"), (6, None)]
     dropped = [(2, f"{long_text} more"), (3, "twice"), (None, "no id"), (None, "An id!"), (7, "")]

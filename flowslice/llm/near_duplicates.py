@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flowslice.llm import order_minhash
 from flowslice.llm.order_minhash import EPSILON, PARITY_WORDS, OrderMinHash, label_occurrences
 from flowslice.llm.tables import spread, whole_text
-from flowslice.llm.tasks import lists_of, offsets_of, struct_of, text_function
+from flowslice.llm.tasks import lists_of, offsets_of, small_batches, struct_of, text_function
 from flowslice.operators.graph import connected_components
 from flowslice.operators.lookup import broadcast_if_small, lookup, salted_lookup
 from flowslice.session import materialize_as_table
@@ -64,15 +64,18 @@ class NearDuplicates:
 
     def _grouped_texts(self, documents: DataFrame) -> DataFrame:
         """The distinct texts whose class has several rows."""
-        nodes = materialize_as_table(self._nodes(documents))
+        with small_batches(documents.sparkSession):
+            nodes = materialize_as_table(self._nodes(documents))
+            return materialize_as_table(_describe_classes(nodes, self._roots(nodes, documents)))
+
+    def _roots(self, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+        """Each linked ``node`` with the ``root`` of its class."""
         members = materialize_as_table(_shared_buckets(nodes))
         texts = materialize_as_table(_texts_of(members, nodes, documents))
         roots = _components(self._aligned(_pairs_with_centres(members), texts))
         unsettled = materialize_as_table(_unsettled_nodes(members, roots, nodes))
         further = self._aligned(self._exact_candidates(unsettled, texts), texts)
-        if not further.isEmpty():
-            roots = _components(further.union(roots))
-        return materialize_as_table(_describe_classes(nodes, roots))
+        return roots if further.isEmpty() else _components(further.union(roots))
 
     def _nodes(self, documents: DataFrame) -> DataFrame:
         """One numbered row per distinct text, with its sketch. Only sketches are shuffled."""

@@ -1,6 +1,7 @@
 """Run Python on the executors, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from flowslice.session import share_package
+from flowslice.session import share_package, temporary_settings
 
 # Small enough for a slice's arrays of one number per character to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 2 << 20
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -43,6 +45,14 @@ def text_function(
     return F.arrow_udf(apply, return_type)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block, jobs send Python `BATCH_BYTES` at a time.
+
+    Both the JVM and Python hold a batch outside the heap, where Spark cannot spill it.
+    """
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
+
 def struct_of(**fields: object) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -2,9 +2,9 @@
 
 A text is the sequence of its k-mers: runs of k words, ignoring case and punctuation. The
 similarity of two texts is the share of columns that match in the best alignment of those
-sequences. It equals their Jaccard similarity while the shared k-mers keep their order, and falls
-when passages are moved. See Marçais et al., "Locality-sensitive hashing for the edit distance"
-(2019).
+sequences. It equals their Jaccard similarity, counting repeats, while the shared k-mers keep their
+order, and falls when passages are moved. See Marçais et al., "Locality-sensitive hashing for the
+edit distance" (2019).
 """
 
 import math

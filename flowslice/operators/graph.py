@@ -7,7 +7,7 @@ they meet. Lineage is cut with tables in the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.operators.lookup import lookup
+from flowslice.operators.lookup import counting_lookup, lookup
 from flowslice.session import materialize_as_table
 
 STEPS_PER_CHECK = 5
@@ -89,10 +89,13 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to its smallest neighbour."""
+    """Link every node's larger neighbours to its smallest neighbour.
+
+    The root of a giant component has most of the links, which are therefore joined in parts.
+    """
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
     new_root = F.coalesce("smallest", "root").alias("root")
-    return lookup(links, smallest, ["root"], "left").select("node", new_root)
+    return counting_lookup(links, smallest, "root", F.col("node"), "left").select("node", new_root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

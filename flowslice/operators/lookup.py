@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowslice.session import materialize_as_table
+
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 50_000
 
@@ -19,34 +21,56 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inn
     return tagged.join(table, ["_tag", *keys], how).drop("_tag")
 
 
-def salted_lookup(
-    rows: DataFrame, per_key: DataFrame, key: str, count: str, spread_by: Column, how: str = "inner"
+def join_in_parts(
+    rows: DataFrame, table: DataFrame, key: str, count: str, spread_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """``rows.join(per_key, key, how)`` for a stored table whose ``count`` bounds each key's rows.
+    """``rows.join(table, key, how)`` where both sides carry each key's ``count`` of rows.
 
-    If the table is too large to broadcast, a key is joined in one part per `ROWS_PER_SALT` rows,
-    whatever the session's adaptive settings. The hash of ``spread_by`` picks a row's part, so a
-    task that is run again deals its rows as before. ``how`` must not keep unmatched keys.
+    A key is joined in one part per `ROWS_PER_SALT` rows, whatever the session's adaptive settings,
+    and in one if its count is null. The hash of ``spread_by`` picks a row's part, so a task that
+    is run again deals its rows as before. ``how`` must not keep unmatched rows of ``table``.
     """
-    if _fits_broadcast(per_key):
-        return rows.join(F.broadcast(per_key), key, how)
     parts = F.greatest(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(1))
-    hot = per_key.where(F.col(count) > ROWS_PER_SALT).select(key, parts.alias("_parts"))
-    salt = F.zeroifnull(F.pmod(F.xxhash64(spread_by), F.col("_parts")))
-    salted = rows.join(broadcast_if_small(hot), key, "left").withColumn("_salt", salt)
-    in_parts = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(in_parts, [key, "_salt"], how).drop("_parts", "_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop(count)
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, count: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """`join_in_parts` where only the stored ``table`` has the ``count``, or a broadcast if it fits.
+
+    The table may hold a key several times, always with the same count.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    counted = table.withColumn("_count", F.col(count))
+    hot = counted.where(F.col("_count") > ROWS_PER_SALT).select(key, "_count").distinct()
+    marked = rows.join(broadcast_if_small(hot), key, "left")
+    return join_in_parts(marked, counted, key, "_count", spread_by, how).drop("_count")
+
+
+def counting_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """`join_in_parts` where neither side has a count. The stored ``rows`` are counted first."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_count"))
+    hot = broadcast_if_small(materialize_as_table(counts.where(F.col("_count") > ROWS_PER_SALT)))
+    marked = (side.join(hot, key, "left") for side in (rows, table))
+    return join_in_parts(*marked, key, "_count", spread_by, how).drop("_count")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of flat columns, and mark it for broadcast up to `BROADCAST_BYTES`.
+    """Mark a table for broadcast if it `fits_broadcast`.
 
     A larger one is joined by a shuffle, in which adaptive execution can split hot keys.
     """
-    return F.broadcast(table) if _fits_broadcast(table) else table.hint("rebalance")
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("rebalance")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table of flat columns against `BROADCAST_BYTES`."""
     strings = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(map(F.zeroifnull, strings), F.lit(8 + 8 * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

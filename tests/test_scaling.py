@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on a cluster."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from flowslice.jobs.tables import build_slices
 from flowslice.operators.bins import BIN, DAY_NUMBER, ROWS_PER_DAILY_BIN, DailyBins
 from flowslice.operators.copies import COPIES_PER_LOT, restore_copies
 from flowslice.operators.history import blocked_changes
-from flowslice.operators.lookup import lookup, salted_lookup
+from flowslice.operators.lookup import counting_lookup, lookup, salted_lookup
 from flowslice.operators.ordered import BLOCK, ROWS_PER_BLOCK
 from flowslice.operators.placement import PlacementByDate
 from flowslice.plans import queries as plans
@@ -178,15 +179,20 @@ def test_a_hot_user_is_split_when_looked_up_in_an_aggregate(configure, plan_of,
     assert "skew=true" in plan_of(total)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_counted_hot_key_is_split_without_adaptive_help(spark, configure, monkeypatch, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(
+    "join", [partial(salted_lookup, count="count"), counting_lookup], ids=["counted", "counting"]
+)
+def test_a_hot_key_is_split_without_adaptive_help(spark, configure, monkeypatch, join, how):
     configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
     monkeypatch.setattr("flowslice.operators.lookup.BROADCAST_BYTES", 100)
     monkeypatch.setattr("flowslice.operators.lookup.ROWS_PER_SALT", 100)
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "id")
     counted = rows.where("key < 400").groupBy("key").count()
-    joined = salted_lookup(rows, counted, "key", "count", F.col("id"), how)
-    assert_same_rows(joined, rows.join(counted, "key", how))
+    twice = counted.union(counted)
+    for table in (twice, counted):
+        joined = join(rows, table, "key", spread_by=F.col("id"), how=how)
+        assert_same_rows(joined, rows.join(table, "key", how))
     tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) < 3000
 

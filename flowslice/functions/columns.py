@@ -1,10 +1,12 @@
 """Small expression helpers that the other modules share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+WIDE_TYPE = "decimal(38,0)"
+
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -22,7 +24,12 @@ def sum_or_zero(value: ColumnOrName) -> Column:
 
 def wide(amount: ColumnOrName) -> Column:
     """A 64-bit amount in a type in which sums of it do not overflow."""
-    return as_column(amount).cast("decimal(38,0)")
+    return as_column(amount).cast(WIDE_TYPE)
+
+
+def wide_sum(amount: ColumnOrName) -> Column:
+    """The `wide` sum of 64-bit amounts, 0 when there is nothing to add."""
+    return sum_or_zero(wide(amount))
 
 
 def narrow(amount: ColumnOrName) -> Column:
@@ -30,6 +37,11 @@ def narrow(amount: ColumnOrName) -> Column:
     return as_column(amount).try_cast("long")
 
 
+def narrow_totals(rows: DataFrame) -> DataFrame:
+    """`narrow` every `wide` column."""
+    return rows.withColumns({name: narrow(name) for name, kind in rows.dtypes if kind == WIDE_TYPE})
+
+
 def lineage_id(parent: ColumnOrName, *indexes: ColumnOrName) -> Column:
     """``parent-index-index...``, or null for a null parent (``concat_ws`` would skip it)."""
     parts = [as_column(parent)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, TICK, instant
-from flowslice.functions.columns import sum_or_zero
+from flowslice.functions.columns import narrow_totals, wide_sum
 from flowslice.functions.periods import Period
 from flowslice.jobs.tables import SliceTable, Slicing, with_end_date
 from flowslice.plans.movement import latest_positions
@@ -66,9 +66,9 @@ def daily_summary(flows: DataFrame, slices: DataFrame) -> DataFrame:
     stored = with_end_date(slices).groupBy("end_date").agg(
         F.count_if(is_last_slice).alias("sliced_flow_count"),
         F.count("*").alias("slice_count"),
-        sum_or_zero("interval_bytes").alias("attributed_bytes"),
+        wide_sum("interval_bytes").alias("attributed_bytes"),
     )
-    return flow_counts.join(stored, "end_date", "left").fillna(0)
+    return narrow_totals(flow_counts.join(stored, "end_date", "left").fillna(0))
 
 
 def _dates(first: date, last: date) -> list[date]:

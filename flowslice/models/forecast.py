@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, HALF_HOUR, date_of, instant, shift
-from flowslice.functions.columns import sum_or_zero
+from flowslice.functions.columns import narrow_totals, sum_or_zero
 from flowslice.operators.grid import fan_out
 from flowslice.reports.cells import HALF_HOURS_PER_DAY, half_hour_of_day
 
@@ -37,7 +37,7 @@ def forecast_traffic(
     smoothing = choose_smoothing(totals, learn_from, forecast_from, days)
     predicted = _predict(totals, learn_from, forecast_from, days, [smoothing])
     forecast = F.expm1(_level(0)).alias("forecast_bytes")
-    return predicted.select("cell_id", "bucket_start", "actual_bytes", forecast)
+    return narrow_totals(predicted.select("cell_id", "bucket_start", "actual_bytes", forecast))
 
 
 def choose_smoothing(totals: DataFrame, learn_from: date, until: date, days: int) -> Smoothing:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import date_of
+from flowslice.functions.columns import narrow, wide_sum
 from flowslice.operators.ordered import BLOCK, earlier_sum, scan
 from flowslice.session import materialize
 
@@ -48,8 +49,8 @@ def daily_signals(flows: DataFrame, positions: DataFrame) -> DataFrame:
     volume = F.greatest("bytes", F.lit(0))
     usage = flows.groupBy("user_id", date_of("flow_end_time").alias("activity_date")).agg(
         F.count("*").alias("flows"),
-        F.sum(volume).alias("bytes"),
-        F.sum(F.when(F.hour("flow_end_time") < NIGHT_ENDS_AT_HOUR, volume)).alias("night_bytes"),
+        wide_sum(volume).alias("bytes"),
+        wide_sum(F.when(F.hour("flow_end_time") < NIGHT_ENDS_AT_HOUR, volume)).alias("night_bytes"),
     )
     return movement.join(usage, USER_DAY, "full").where(F.col("user_id").isNotNull()).fillna(0)
 
@@ -66,7 +67,8 @@ def score_days(signals: DataFrame) -> DataFrame:
         F.struct(F.lit(name), F.col(name).alias("observed"), F.lit(unit))
         for name, unit in SIGNAL_UNITS.items()
     ]
-    level, others, offset = F.log1p(F.expr("observed / unit")), F.col("others"), F.col("offset")
+    level = F.log1p(F.col("observed").cast("double") / F.col("unit"))
+    others, offset = F.col("others"), F.col("offset")
     centred = materialize(
         signals.select(*USER_DAY, F.inline(F.array(*readings)).alias("signal", "observed", "unit"))
         .withColumn("others", F.count("*").over(own_days) - 1)
@@ -88,7 +90,7 @@ def score_days(signals: DataFrame) -> DataFrame:
     difference = trust * from_others + (1 - trust) * (level - F.col("overall_mean"))
     variance = trust * own_variance + (1 - trust) * F.col("overall_variance")
     deviation = F.zeroifnull(F.try_divide(difference, F.sqrt(variance)))
-    usual = F.round(F.expm1(level - difference) * F.col("unit")).cast("long").alias("usual")
+    usual = narrow(F.round(F.expm1(level - difference) * F.col("unit"))).alias("usual")
     main = F.max(F.struct(F.abs(deviation), "signal", "observed", usual))
     return (
         centred.join(F.broadcast(population), "signal")
@@ -96,7 +98,7 @@ def score_days(signals: DataFrame) -> DataFrame:
         .agg(
             F.round(F.sqrt(F.sum(deviation * deviation)), 3).alias("score"),
             main["signal"].alias("main_signal"),
-            main["observed"].alias("observed_value"),
+            narrow(main["observed"]).alias("observed_value"),
             main["usual"].alias("usual_value"),
         )
     )

@@ -1,14 +1,14 @@
 """Capacity reports: the attributed traffic of each cell over time.
 
 Most start from one total per cell and half hour. A window over a cell's totals is as long as
-the calendar, whatever the cell's traffic.
+the calendar, whatever the cell's traffic. A reported total that does not fit 64 bits is null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, HALF_HOUR, bucket_number, bucket_start, date_of, shift
-from flowslice.functions.columns import quotient, sum_or_zero
+from flowslice.functions.columns import narrow, narrow_totals, quotient, wide, wide_sum
 from flowslice.operators.grid import fan_out, interval
 from flowslice.operators.ranking import top_per_group
 from flowslice.operators.sweep import daily_peaks
@@ -25,7 +25,7 @@ def half_hour_of_day(time: str = "bucket_start") -> Column:
 def half_hour_traffic(flows: DataFrame, positions: DataFrame) -> DataFrame:
     """Bytes, active time, slices and distinct users per cell and half hour."""
     return traffic(flows, positions).groupBy("cell_id", "bucket_start").agg(
-        sum_or_zero("interval_bytes").alias("total_bytes"),
+        narrow(wide_sum("interval_bytes")).alias("total_bytes"),
         F.sum(interval().milliseconds()).alias("active_ms"),
         F.count("*").alias("slice_count"),
         F.count_distinct("user_id").alias("user_count"),
@@ -33,9 +33,10 @@ def half_hour_traffic(flows: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def half_hour_totals(flows: DataFrame, positions: DataFrame) -> DataFrame:
-    """The ``total_bytes`` of known cells per half hour, the input of the reports below."""
-    known = half_hour_traffic(flows, positions).where(F.col("cell_id").isNotNull())
-    return known.select("cell_id", "bucket_start", "total_bytes")
+    """The `wide` ``total_bytes`` of known cells per half hour, the input of the reports below."""
+    known = traffic(flows, positions).where(F.col("cell_id").isNotNull())
+    total = wide_sum("interval_bytes").alias("total_bytes")
+    return known.groupBy("cell_id", "bucket_start").agg(total)
 
 
 def traffic_series(totals: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def traffic_series(totals: DataFrame) -> DataFrame:
         "total_bytes",
         F.sum("total_bytes").over(trailing_day).alias("trailing_day_bytes"),
         (F.col("total_bytes") - week_before).alias("week_change_bytes"),
-    )
+    ).transform(narrow_totals)
 
 
 def busy_hours(totals: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def busy_hours(totals: DataFrame) -> DataFrame:
         shift(midnight, busy_slot, HALF_HOUR).alias("busy_start"),
         F.array_max("hours").alias("busy_bytes"),
         "day_bytes",
-    )
+    ).transform(narrow_totals)
 
 
 def top_cells(totals: DataFrame, count: int = 10) -> DataFrame:
@@ -102,7 +103,7 @@ def top_cells(totals: DataFrame, count: int = 10) -> DataFrame:
         .groupBy(*leader_key)
         .agg(F.count_if(not_behind).cast("int").alias("previous_rank"))
     )
-    return leaders.join(previous_ranks, leader_key, "left").select(
+    return narrow_totals(leaders).join(previous_ranks, leader_key, "left").select(
         "bucket_start", "cell_rank", "cell_id", "total_bytes", "previous_rank"
     )
 
@@ -110,21 +111,20 @@ def top_cells(totals: DataFrame, count: int = 10) -> DataFrame:
 def congestion_episodes(totals: DataFrame, cells: DataFrame, load_percent: int = 80) -> DataFrame:
     """Unbroken runs of half hours in which a cell carried at least this share of its capacity."""
     planned = cells.where(F.col("capacity_bytes") > 0).select("cell_id", "capacity_bytes")
-    carried = F.col("total_bytes").cast("decimal(19,0)")
-    capacity = F.col("capacity_bytes").cast("decimal(19,0)")
     place = F.row_number().over(Window.partitionBy("cell_id").orderBy("bucket_start"))
     return (
         totals.join(planned, "cell_id")
-        .where(carried * 100 >= capacity * load_percent)
+        .where(wide("total_bytes") * 100 >= wide("capacity_bytes") * load_percent)
         .withColumn("episode", bucket_number("bucket_start", HALF_HOUR) - place)
         .groupBy("cell_id", "episode")
         .agg(
             F.min("bucket_start").alias("episode_start"),
             shift(F.max("bucket_start"), 1, HALF_HOUR).alias("episode_end"),
             F.sum("total_bytes").alias("total_bytes"),
-            F.max(F.col("total_bytes") / F.col("capacity_bytes")).alias("peak_load"),
+            F.max(F.col("total_bytes").cast("double") / F.col("capacity_bytes")).alias("peak_load"),
         )
         .drop("episode")
+        .transform(narrow_totals)
     )
 
 
@@ -145,6 +145,7 @@ def traffic_anomalies(totals: DataFrame, spreads: int = 10, min_days: int = 7) -
         .withColumn("spread_bytes", lower_median(deviation))
         .where((F.col("spread_bytes") > 0) & (deviation > F.col("spread_bytes") * spreads))
         .select("cell_id", "bucket_start", "total_bytes", "median_bytes", "spread_bytes")
+        .transform(narrow_totals)
     )
 
 
@@ -154,7 +155,7 @@ def network_rollup(flows: DataFrame, positions: DataFrame, cells: DataFrame) ->
     per_user = (
         traffic(flows, positions)
         .groupBy(date_of("bucket_start").alias("traffic_date"), "cell_id", "user_id")
-        .agg(sum_or_zero("interval_bytes").alias("bytes"))
+        .agg(wide_sum("interval_bytes").alias("bytes"))
         .join(cells.select(*hierarchy), "cell_id", "left")
     )
     levels = [["traffic_date", *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
@@ -163,7 +164,7 @@ def network_rollup(flows: DataFrame, positions: DataFrame, cells: DataFrame) ->
         per_user.groupingSets(levels, "traffic_date", *hierarchy)
         .agg(
             F.get(F.lit(ROLLUP_LEVELS), rolled_up).alias("rollup_level"),
-            F.sum("bytes").alias("total_bytes"),
+            narrow(F.sum("bytes")).alias("total_bytes"),
             F.count_distinct("user_id").alias("user_count"),
         )
         .select("traffic_date", "rollup_level", *hierarchy, "total_bytes", "user_count")
@@ -182,12 +183,14 @@ def top_users(flows: DataFrame, positions: DataFrame, count: int = 5) -> DataFra
         traffic(flows, positions)
         .where(F.col("cell_id").isNotNull())
         .groupBy("cell_id", "user_id")
-        .agg(sum_or_zero("interval_bytes").alias("user_bytes"))
+        .agg(wide_sum("interval_bytes").alias("user_bytes"))
     )
     per_cell = per_user.groupBy("cell_id").agg(F.sum("user_bytes").alias("cell_bytes"))
-    share = F.when(F.col("cell_bytes") > 0, F.col("user_bytes") / F.col("cell_bytes"))
+    cell_bytes = F.col("cell_bytes").cast("double")
+    share = F.when(cell_bytes > 0, F.col("user_bytes") / cell_bytes)
     return (
         top_per_group(per_user, ["cell_id"], [F.desc("user_bytes"), "user_id"], count, "user_rank")
         .join(per_cell, "cell_id")
         .select("cell_id", "user_rank", "user_id", "user_bytes", share.alias("byte_share"))
+        .transform(narrow_totals)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowslice.feeds import FLOW_KEY, FLOWS, POSITIONS, flow_period, is_late
 from flowslice.functions.clock import HALF_HOUR, HOUR, date_of
-from flowslice.functions.columns import sum_or_zero
+from flowslice.functions.columns import narrow, narrow_totals, sum_or_zero, wide, wide_sum
 from flowslice.operators.copies import count_copies, restore_copies
 from flowslice.operators.grid import interval
 from flowslice.plans.as_delivered import attribute_as_delivered
@@ -38,7 +38,7 @@ def broken_assumptions(
     }
     losses = {
         "lost_ms": flow.milliseconds() - F.col("kept_ms"),
-        "lost_bytes": F.col("bytes") - F.col("kept_bytes"),
+        "lost_bytes": narrow(F.col("bytes") - F.col("kept_bytes")),
     }
     findings = (
         _outcome_per_flow(flows, positions, limits)
@@ -59,8 +59,8 @@ def daily_reconciliation(flows: DataFrame, positions: DataFrame) -> DataFrame:
         .unionByName(slices, allowMissingColumns=True)
         .groupBy(*period)
         .agg(
-            sum_or_zero("bytes").alias("input"),
-            sum_or_zero("interval_bytes").alias("attributed"),
+            wide_sum("bytes").alias("input"),
+            wide_sum("interval_bytes").alias("attributed"),
             F.min("interval_start_time").alias("located_from"),
         )
     )
@@ -75,7 +75,7 @@ def daily_reconciliation(flows: DataFrame, positions: DataFrame) -> DataFrame:
         F.sum("input").alias("input_bytes"),
         F.sum("attributed").alias("attributed_bytes"),
         *(sum_or_zero(F.when(applies, remainder)).alias(name) for name, applies in reasons.items()),
-    )
+    ).transform(narrow_totals)
 
 
 def limit_costs(
@@ -107,7 +107,7 @@ def limit_costs(
         .agg(
             F.sum("copies").alias("slices"),
             F.sum(F.when(is_last_slice, F.col("copies"))).alias("flows"),
-            F.sum(F.col("interval_bytes") * F.col("copies")).alias("bytes"),
+            F.sum(wide("interval_bytes") * F.col("copies")).alias("bytes"),
         )
     )
 
@@ -122,7 +122,7 @@ def limit_costs(
     return settings.groupBy(*LIMIT_NAMES).agg(
         total_lost(slice_labels, "slices").alias("lost_slices"),
         total_lost(flow_labels, "flows").alias("cut_flows"),
-        total_lost(slice_labels, "bytes").alias("lost_bytes"),
+        narrow(total_lost(slice_labels, "bytes")).alias("lost_bytes"),
     )
 
 
@@ -144,9 +144,9 @@ def cost_of_not_waiting(
         waiting.unionByName(immediate.drop("received_time"))
         .groupBy(*FLOW_KEY, "cell_id")
         .agg(
-            F.sum(F.when(sign < 0, F.col("interval_bytes"))).alias("bytes"),
+            F.sum(F.when(sign < 0, wide("interval_bytes"))).alias("bytes"),
             F.sum(sign * interval().milliseconds()).alias("excess_ms"),
-            F.sum(sign * F.col("interval_bytes")).alias("excess_bytes"),
+            F.sum(sign * wide("interval_bytes")).alias("excess_bytes"),
         )
         .groupBy(date_of("flow_end_time").alias("end_date"))
         .agg(
@@ -154,6 +154,7 @@ def cost_of_not_waiting(
             F.count_distinct(F.when(differs, F.struct(*FLOW_KEY))).alias("changed_flows"),
             sum_or_zero(misplaced).alias("misplaced_bytes"),
         )
+        .transform(narrow_totals)
     )
 
 
@@ -191,7 +192,7 @@ def _outcome_per_flow(flows: DataFrame, positions: DataFrame, limits: Limits) ->
             F.max("valid_from").alias("last_arrival"),
             sum_or_zero("met").alias("positions"),
             sum_or_zero("ms").alias("kept_ms"),
-            sum_or_zero("interval_bytes").alias("kept_bytes"),
+            wide_sum("interval_bytes").alias("kept_bytes"),
         )
         .withColumnRenamed("flow_bytes", "bytes")
     )

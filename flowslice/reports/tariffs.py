@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import date_of, instant
-from flowslice.functions.columns import sum_or_zero
+from flowslice.functions.columns import narrow, wide_sum
 from flowslice.operators.change_log import ChangeLog, validity
 from flowslice.operators.grid import interval
 from flowslice.plans.attribution import cut_into_slices, locate, sub_flow_period
@@ -32,7 +32,7 @@ def traffic_by_tariff(
         .agg(
             F.count("*").alias("piece_count"),
             F.sum(interval().milliseconds()).alias("active_ms"),
-            sum_or_zero("interval_bytes").alias("total_bytes"),
+            narrow(wide_sum("interval_bytes")).alias("total_bytes"),
         )
     )
 

@@ -1,11 +1,11 @@
-"""Usage reports per user."""
+"""Usage reports per user. A total that does not fit 64 bits is null."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.feeds import flow_period
 from flowslice.functions.clock import date_of, duration_ms
-from flowslice.functions.columns import sum_or_zero
+from flowslice.functions.columns import narrow, narrow_totals, wide, wide_sum
 from flowslice.operators.sweep import merge_periods, with_overlap_totals
 from flowslice.plans.attribution import traffic
 
@@ -23,10 +23,11 @@ def running_usage(flows: DataFrame, positions: DataFrame) -> DataFrame:
     return (
         traffic(flows, positions)
         .groupBy("user_id", "bucket_start")
-        .agg(sum_or_zero("interval_bytes").alias("bucket_bytes"))
+        .agg(wide_sum("interval_bytes").alias("bucket_bytes"))
         .withColumn("total_bytes_so_far", running_total("user_id"))
         .withColumn("day_bytes_so_far", running_total("user_id", date_of("bucket_start")))
         .select("user_id", "bucket_start", "bucket_bytes", "day_bytes_so_far", "total_bytes_so_far")
+        .transform(narrow_totals)
     )
 
 
@@ -36,7 +37,7 @@ def daily_usage(flows: DataFrame, positions: DataFrame) -> DataFrame:
     per_start = (
         traffic(flows, positions)
         .groupBy("user_id", "cell_id", F.col("interval_start_time").alias("start"))
-        .agg(F.max("interval_end_time").alias("end"), sum_or_zero("interval_bytes").alias("bytes"))
+        .agg(F.max("interval_end_time").alias("end"), wide_sum("interval_bytes").alias("bytes"))
         .withColumn("usage_date", date_of("start"))
     )
     earlier = (
@@ -52,7 +53,7 @@ def daily_usage(flows: DataFrame, positions: DataFrame) -> DataFrame:
         .agg(F.sum("bytes").alias("bytes"), F.sum(duration_ms("uncovered_from", "end")).alias("ms"))
         .groupBy("user_id", "usage_date")
         .agg(
-            F.sum("bytes").alias("total_bytes"),
+            narrow(F.sum("bytes")).alias("total_bytes"),
             F.sum("ms").alias("online_ms"),
             F.count("cell_id").alias("cell_count"),
             F.min_by("cell_id", by_volume).alias("main_cell_id"),
@@ -62,9 +63,8 @@ def daily_usage(flows: DataFrame, positions: DataFrame) -> DataFrame:
 
 def activity_periods(flows: DataFrame) -> DataFrame:
     """Each user's flows merged into unbroken periods, with the idle time before each."""
-    periods = merge_periods(
-        flows, "user_id", flow_period(), flow_count=F.lit(1), total_bytes=F.zeroifnull("bytes")
-    )
+    sums = {"flow_count": F.lit(1), "total_bytes": wide(F.zeroifnull("bytes"))}
+    periods = narrow_totals(merge_periods(flows, "user_id", flow_period(), **sums))
     idle = duration_ms("previous_end", "period_start")
     return periods.withColumn("idle_before_ms", idle).drop("previous_end")
 

@@ -19,14 +19,29 @@ LOG_SCHEMA = "meter string, time timestamp_ntz, state string"
 FACT_SCHEMA = "meter string, start timestamp_ntz, end timestamp_ntz"
 FOREVER = at("00:00", 999)
 
-keys = st.sampled_from(["a", "a", "a", "b", None])
-times = st.builds(
-    lambda day, minutes: at("00:00", day) + timedelta(minutes=minutes),
-    st.sampled_from([0, 0, 1, 4]),
-    st.sampled_from([0, 0.001, 1, 30, 288, 360, 480, 719, 720, 1439]),
-)
-logs = st.lists(st.tuples(keys, times, st.sampled_from(["x", "y", "", None])), min_size=25)
-facts = st.lists(st.tuples(keys, times, times), min_size=15)
+KEYS = ["a", "a", "a", "b", None]
+STATES = ["x", "y", "", None]
+TIMES = [
+    at("00:00", day) + timedelta(minutes=minutes)
+    for day in (0, 0, 1, 4)
+    for minutes in (0, 0.001, 1, 30, 288, 360, 480, 719, 720, 1439)
+]
+CASES_PER_TABLE = 50
+
+
+@st.composite
+def tables(draw, *columns: list, most_rows: int):
+    """Many cases in one table, each with keys of its own, so that one Spark job checks them all."""
+    dice = draw(st.randoms(use_true_random=True))
+    return [
+        (key and f"{key}{case}", *map(dice.choice, columns))
+        for case in range(CASES_PER_TABLE)
+        for key in dice.choices(KEYS, k=dice.randint(0, most_rows))
+    ]
+
+
+logs = tables(TIMES, STATES, most_rows=40)
+facts = tables(TIMES, TIMES, most_rows=25)
 
 few_examples = settings(
     max_examples=4,
@@ -69,13 +84,14 @@ def periods_of(rows):
 @few_examples
 @given(log=logs, spans=facts)
 def test_interval_join(spark, log, spans):
+    periods = periods_of(log)
     joined = change_log(spark, log).during(frame(spark, spans, FACT_SCHEMA), Period("start", "end"))
     assert_same_rows(
         joined.select("meter", "start", "end", "state", "valid_from"),
         [
             (key, start, end, value, since)
             for key, start, end in spans
-            for owner, value, since, until in periods_of(log)
+            for owner, value, since, until in periods
             if owner == key and max(start, since) < min(end, until)
         ],
     )
@@ -84,12 +100,12 @@ def test_interval_join(spark, log, spans):
 @few_examples
 @given(log=logs, spans=facts)
 def test_as_of_join_with_tolerance(spark, log, spans):
-    tolerance = timedelta(hours=12)
+    periods, tolerance = periods_of(log), timedelta(hours=12)
 
     def match(key, time):
         found = [
             (value, since)
-            for owner, value, since, until in periods_of(log)
+            for owner, value, since, until in periods
             if owner == key and since <= time < until and time - since <= tolerance
         ]
         return found[0] if found else (None, None)
@@ -100,7 +116,7 @@ def test_as_of_join_with_tolerance(spark, log, spans):
 
 
 @few_examples
-@given(left=facts, right=st.lists(st.tuples(keys, times, st.none() | times), min_size=15))
+@given(left=facts, right=tables(TIMES, TIMES + [None] * len(TIMES), most_rows=25))
 def test_overlap_join_with_open_periods(spark, left, right):
     low, high = at("05:00"), at("06:00", 4)
     joined = overlap_join(

@@ -24,7 +24,7 @@ from flowslice.llm.order_minhash import EPSILON, PARITY_WORDS, OrderMinHash, lab
 from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import lists_of, offsets_of, small_batches, struct_of, text_function
 from flowslice.operators.graph import connected_components
-from flowslice.operators.lookup import broadcast_if_small, lookup, salted_lookup
+from flowslice.operators.lookup import broadcast_if_small, join_in_parts, salted_lookup
 from flowslice.session import materialize_as_table
 
 LINKS_PER_TASK = 1_000_000
@@ -111,9 +111,9 @@ class NearDuplicates:
         """
         entries = materialize_as_table(self._leading_kmers(unsettled, texts))
         contested = (
-            entries.groupBy("kmer", "root")
+            entries.groupBy("kmer", "count", "root")
             .agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
-            .groupBy("kmer")
+            .groupBy("kmer", "count")
             .agg(
                 F.count("*").alias("classes"),
                 F.max(F.struct("nodes", "root"))["root"].alias("largest"),
@@ -124,7 +124,7 @@ class NearDuplicates:
             .where("classes > 1")
         )
         viable = materialize_as_table(
-            lookup(entries, contested, ["kmer"])
+            join_in_parts(entries, contested, "kmer", "count", F.col("node"))
             .where(F.col("remaining") >= self._needed(F.col("size") + F.col("least_size")))
             .join(broadcast_if_small(unsettled.select("node", "parity")), "node")
         )
@@ -151,7 +151,7 @@ class NearDuplicates:
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "kmer")
         return (
             salted_lookup(postings, shared, "kmer", "count", F.col("node"))
-            .select("node", "kmer", F.row_number().over(commonest_first).alias("remaining"))
+            .withColumn("remaining", F.row_number().over(commonest_first))
             .join(described, "node")
             .where(F.col("remaining") >= self.threshold * F.col("size") - EPSILON)
         )
@@ -239,12 +239,12 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Pair each member with the one of its bucket that has the most collisions overall."""
     collisions = F.sum("count").over(Window.partitionBy("node"))
     centres = (
-        members.select("bucket", F.struct(collisions, "node").alias("standing"))
-        .groupBy("bucket")
+        members.select("bucket", "count", F.struct(collisions, "node").alias("standing"))
+        .groupBy("bucket", "count")
         .agg(F.max("standing")["node"].alias("dst"))
     )
-    pairs = lookup(members, centres, ["bucket"]).select(F.col("node").alias("src"), "dst")
-    return pairs.where("src != dst").distinct()
+    pairs = join_in_parts(members, centres, "bucket", "count", F.col("node"))
+    return pairs.select(F.col("node").alias("src"), "dst").where("src != dst").distinct()
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -255,21 +255,27 @@ def _unsettled_nodes(members: DataFrame, roots: DataFrame, nodes: DataFrame) ->
     """The members of buckets that span classes and hold a pair that has not been aligned."""
     rooted = _with_roots(members.where("count > 2"), broadcast_if_small(roots))
     spans_classes = (F.min("root") < F.max("root")).alias("mixed")
-    mixed = rooted.groupBy("bucket").agg(spans_classes).where("mixed")
-    unsettled = lookup(rooted, mixed, ["bucket"]).select("node", "root").distinct()
+    mixed = rooted.groupBy("bucket", "count").agg(spans_classes).where("mixed")
+    in_mixed = join_in_parts(rooted, mixed, "bucket", "count", F.col("node"))
+    unsettled = in_mixed.select("node", "root").distinct()
     return unsettled.join(nodes.select("node", "size", "parity"), "node")
 
 
 def _describe_classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     texts = nodes.select("node", "digest", "first_id", "copies")
     rooted = _with_roots(texts, broadcast_if_small(roots))
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("first")
-    classes = rooted.groupBy("root").agg(first, F.sum("copies").alias("class_size"))
-    return lookup(rooted, classes.where("class_size > 1"), ["root"]).select(
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
+    classes = rooted.groupBy("root").agg(
+        first["first_id"].alias("class_id"),
+        first["node"].alias("first_node"),
+        F.sum("copies").alias("class_size"),
+    )
+    several = materialize_as_table(classes.where("class_size > 1"))
+    return salted_lookup(rooted, several, "root", "class_size", F.col("node")).select(
         "digest",
         "first_id",
         "copies",
-        F.col("first.first_id").alias("class_id"),
+        "class_id",
         "class_size",
-        (F.col("node") == F.col("first.node")).alias("is_first"),
+        (F.col("node") == F.col("first_node")).alias("is_first"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowslice.llm.positional_index import PositionalIndex, term, words
 from flowslice.llm.tables import whole_text
-from flowslice.operators.lookup import broadcast_if_small
+from flowslice.operators.lookup import broadcast_if_small, salted_lookup
 from flowslice.session import materialize_as_table, scratch_folder
 
 WINDOW_WORDS = 13
@@ -38,9 +38,10 @@ def contamination(
     folder = scratch_folder(documents.sparkSession, "index")
     index = PositionalIndex.build(documents, folder, keys, vocabulary)
     matches = materialize_as_table(index.search(phrases))
-    owners = materialize_as_table(items.join(phrases, "terms").select("phrase", "item_id"))
+    found = phrases.join(matches.groupBy("phrase").count(), "phrase")
+    owners = materialize_as_table(items.join(found, "terms").select("phrase", "count", "item_id"))
     quoted = (
-        matches.join(broadcast_if_small(owners), "phrase")
+        salted_lookup(matches, owners, "phrase", "count", F.struct("document", "start"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

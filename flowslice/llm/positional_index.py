@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowslice.llm.tables import spread, whole_text
-from flowslice.operators.lookup import broadcast_if_small
+from flowslice.operators.lookup import broadcast_if_small, fits_broadcast, salted_lookup
 from flowslice.session import materialize_as_table
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -55,8 +55,9 @@ class PositionalIndex:
     ) -> PositionalIndex:
         """Index every whole ``text`` into a new ``folder``. A null text has no words.
 
-        If the searches are known beforehand, pass their terms as ``vocabulary``. Only those are
-        then stored, at their true positions, and phrases with other terms find nothing.
+        If all searches are known beforehand, pass their terms as ``vocabulary``. Only those are
+        then stored, at their true positions. A vocabulary too large to broadcast gives the full
+        index, which costs less than shuffling every word to filter it.
         """
         key = F.struct(*keys).alias("key")
         numbered = spread(documents).select(
@@ -73,7 +74,8 @@ class PositionalIndex:
         if vocabulary is not None:
             end = documents.sparkSession.range(1).select(F.lit(END))
             stored = materialize_as_table(vocabulary.select("term").union(end).distinct())
-            postings = postings.join(broadcast_if_small(stored), "term", "left_semi")
+            if fits_broadcast(stored):
+                postings = postings.join(F.broadcast(stored), "term", "left_semi")
         postings.sortWithinPartitions(F.hash("term")).write.parquet(folder)
         return cls.open(documents.sparkSession, folder)
 
@@ -100,19 +102,12 @@ class PositionalIndex:
         if slop < 0:
             raise ValueError("slop must not be negative")
         terms = materialize_as_table(self._rarest_first(phrases))
-        rarest = terms.where("turn = 1").select("term", "phrase", "offset")
-        second = terms.where("turn = least(2, length)")
-        start = F.col("position") - F.col("offset") - F.col("delay")
-        proposed = (
-            self.postings.join(broadcast_if_small(rarest), "term")
-            .withColumn("delay", _delays(slop))
-            .select("phrase", "document", start.alias("start"))
-        )
-        confirmed = self._intersect(proposed, second, second.select("term"), slop)
-        likely = materialize_as_table(confirmed.select(*proposed.columns).distinct())
+        postings = self.postings.drop("key")
+        likely = materialize_as_table(_starts_of_rarest_two(postings, terms, slop))
+        documents = broadcast_if_small(likely.select("document").distinct())
         occurrence = ["phrase", "length", "document", "start"]
         return (
-            self._intersect(likely, terms, likely.select("document").distinct(), slop)
+            _intersect(likely, terms, postings.join(documents, "document", "left_semi"), slop)
             .groupBy(*occurrence, "offset")
             .agg(F.min("delay").alias("delay"))
             .groupBy(*occurrence)
@@ -126,30 +121,49 @@ class PositionalIndex:
         )
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """Each term of each phrase with its ``offset``, and its ``turn`` by corpus frequency."""
+        """Each term of each phrase with its ``offset``, and its ``turn`` by its corpus ``count``.
+
+        The phrase's ``least_count`` bounds how often it can occur.
+        """
         each_term = F.posexplode("terms").alias("offset", "term")
         wanted = phrases.select("phrase", F.size("terms").alias("length"), each_term)
         frequencies = materialize_as_table(self.postings.groupBy("term").count())
-        by_rarity = Window.partitionBy("phrase").orderBy(F.zeroifnull("count"), "offset")
-        counted = wanted.join(frequencies, "term", "left")
-        return counted.select(*wanted.columns, F.row_number().over(by_rarity).alias("turn"))
+        by_rarity = Window.partitionBy("phrase").orderBy("count", "offset")
+        counted = wanted.join(frequencies, "term", "left").fillna(0, "count")
+        return counted.withColumns(
+            {"turn": F.row_number().over(by_rarity), "least_count": F.min("count").over(by_rarity)}
+        )
 
-    def _intersect(
-        self, starts: DataFrame, terms: DataFrame, within: DataFrame, slop: int
-    ) -> DataFrame:
-        """One row for each start and each of its ``terms`` that stands where the start needs it.
 
-        Only the postings that match a row of ``within`` are shuffled. The join is by document and
-        position, so neither a frequent word nor a long document gathers in one task.
-        """
-        lists = self.postings.drop("key")
-        lists = lists.join(broadcast_if_small(within), within.columns, "left_semi")
-        expected = (
-            starts.join(broadcast_if_small(terms.drop("turn")), "phrase")
-            .withColumn("delay", _delays(slop))
-            .withColumn("position", F.col("start") + F.col("offset") + F.col("delay"))
-        )
-        return expected.join(lists.hint("merge"), ["document", "position", "term"])
+def _starts_of_rarest_two(postings: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
+    """Each ``phrase``, ``document`` and ``start`` at which the two rarest terms are in place."""
+    place = F.struct("document", "position")
+    rarest = terms.where("turn = 1").select("term", "count", "phrase", "offset")
+    start = F.col("position") - F.col("offset") - F.col("delay")
+    proposed = (
+        salted_lookup(postings, rarest, "term", "count", place)
+        .withColumn("delay", _delays(slop))
+        .select("phrase", "document", start.alias("start"))
+    )
+    second = terms.where("turn = least(2, length)")
+    wanted = second.select("term", "count").distinct()
+    lists = salted_lookup(postings, wanted, "term", "count", place, "left_semi")
+    return _intersect(proposed, second, lists, slop).select(*proposed.columns).distinct()
+
+
+def _intersect(starts: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """One row for each start and each of its ``terms`` that ``lists`` has where the start needs it.
+
+    The lists are joined by document and position, so neither a frequent word nor a long document
+    gathers in one task.
+    """
+    offsets = terms.select("phrase", "length", "least_count", "offset", "term")
+    expected = (
+        salted_lookup(starts, offsets, "phrase", "least_count", F.struct("document", "start"))
+        .withColumn("delay", _delays(slop))
+        .withColumn("position", F.col("start") + F.col("offset") + F.col("delay"))
+    )
+    return expected.join(lists.hint("merge"), ["document", "position", "term"])
 
 
 def _delays(slop: int) -> Column:

@@ -53,6 +53,13 @@ def test_a_benchmark_too_large_to_broadcast(spark, small_data, nothing_broadcast
     assert_matches_sql(result, small_data, sql.CONTAMINATION)
 
 
+def test_a_passage_in_most_documents_is_joined_in_parts(spark, tmp_path, nothing_broadcast):
+    write_table(tmp_path, "documents", enumerate(TEXTS + TEXTS[:1] * 40), DOCUMENT_SCHEMA)
+    write_table(tmp_path, "benchmark", ITEMS, ITEM_SCHEMA)
+    result = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_matches_sql(result, tmp_path, sql.CONTAMINATION)
+
+
 def test_a_shared_or_null_id_takes_no_clean_row_along(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "also fine"), (2, None)]
     documents = table(spark, [*clean, (1, "solo"), (None, "solo")])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.llm.tables import spread, whole_text
-from flowslice.operators.lookup import lookup
+from flowslice.operators.lookup import salted_lookup
 from flowslice.session import materialize_as_table
 
 
@@ -73,7 +73,7 @@ def scan(
     """
     matches = materialize_as_table(_matches(documents, owner, repository))
     candidates = _with_offsets(matches.where(F.col("rule").isNotNull())).where("is_candidate")
-    holders = ownership(matches.where("is_candidate"))
+    holders = materialize_as_table(ownership(matches.where("is_candidate")))
     widely_copied = (F.col("n_owners") >= example_owners) | (
         (F.col("n_owners") > 1) & (F.col("n_repositories") >= example_repositories)
     )
@@ -86,8 +86,9 @@ def scan(
     kind = F.get(F.lit([rule.kind for rule in BASE_RULES + LOOSE_RULES]), F.col("rule"))
     details = ["start", "end", "secret_sha256", "n_owners", "n_repositories", "verdict"]
     finding = F.struct(kind.alias("kind"), *details).alias("finding")
+    uncovered = _without_covered(candidates)
     found = (
-        lookup(_without_covered(candidates), holders, ["secret_sha256"])
+        salted_lookup(uncovered, holders, "secret_sha256", "n_matches", F.col("row"))
         .withColumn("verdict", verdict)
         .where(_is_base() | (F.col("verdict") == "live"))
         .groupBy("row")
@@ -99,18 +100,22 @@ def scan(
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per ``secret_sha256``, how many owners and repositories hold it.
+    """Per ``secret_sha256``, how many owners and repositories hold it, and how often in all.
 
     Each step combines rows before its shuffle, so a key in every repository costs no task more
     than one row per task before it.
     """
     return (
-        candidates.select("secret_sha256", "owner", "repository")
-        .distinct()
+        candidates.groupBy("secret_sha256", "owner", "repository")
+        .agg(F.count("*").alias("n_matches"))
         .groupBy("secret_sha256", "owner")
-        .count()
+        .agg(F.count("*").alias("n_repositories"), F.sum("n_matches").alias("n_matches"))
         .groupBy("secret_sha256")
-        .agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
+        .agg(
+            F.count("*").alias("n_owners"),
+            F.sum("n_repositories").alias("n_repositories"),
+            F.sum("n_matches").alias("n_matches"),
+        )
     )
 
 

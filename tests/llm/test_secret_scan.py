@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from flowslice.llm import queries, secret_scan
 from tests.llm.support import table, write_table
 from tests.support import assert_same_rows
@@ -52,7 +54,10 @@ def test_base_spans_equal_their_plain_definitions(spark, tmp_path, no_python):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
 
 
-def test_ownership_separates_examples_from_live_keys(spark):
+@pytest.mark.parametrize("as_if_large", [False, True], ids=["small", "as if large"])
+def test_ownership_separates_examples_from_live_keys(spark, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("nothing_broadcast")
     vendor_key = "ghp_" + "aB3xK9mQ2zR7" * 3
     rows = [
         *((repository, key(1), "ann") for repository in range(30)),

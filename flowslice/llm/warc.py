@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowslice.llm import warc_format
 from flowslice.llm.tables import whole_text
-from flowslice.operators.lookup import lookup, salted_lookup
+from flowslice.operators.lookup import counting_lookup, salted_lookup
 from flowslice.session import materialize_as_table, share_package
 from flowslice.sources.paths import StoragePath
 
@@ -82,7 +82,8 @@ def read_records(
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``original``: the ``columns`` of the record whose id is a revisit's ``refers_to_id``.
 
-    It is null for other records, and where the original is not among ``records``.
+    It is null for other records, and where the original is not among ``records``. The revisits of
+    a much-copied payload are joined in parts. ``records`` is read three times, so store it first.
     """
     originals = (
         records.where(F.col("record_type") != "revisit")
@@ -93,8 +94,8 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     wanted = F.coalesce(F.when(is_revisit, F.col("refers_to_id")), "record_id")
     keyed = records.drop("original").withColumn("_original_id", wanted)
-    resolved = lookup(keyed, originals, ["_original_id"], "left").drop("_original_id")
-    return resolved.withColumn("original", F.when(is_revisit, F.col("original")))
+    found = counting_lookup(keyed, originals, "_original_id", F.col("record_id"), "left")
+    return found.drop("_original_id").withColumn("original", F.when(is_revisit, F.col("original")))
 
 
 def write_pages(pages: DataFrame, folder: str, captured: datetime | None = None) -> None:

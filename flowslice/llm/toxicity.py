@@ -29,8 +29,10 @@ SUFFIX_SIZE = 4
 
 # A feature is a cue if chance explains its lean towards toxic documents this many times worse (as
 # a natural logarithm), and if it is this many times as frequent there as in clean ones.
-CUE_EVIDENCE = 9.0
+CUE_EVIDENCE = 7.0
 CUE_RATIO = 8.0
+# The words of one text are not independent evidence, so only this many count towards a prefix.
+USES_PER_TEXT = 5
 
 # Training skips a document with less than this share of new four-word runs, as a near copy.
 MIN_NOVELTY = 0.4
@@ -158,13 +160,12 @@ def find_cues(tokens: Tokens, toxic: np.ndarray, clean: np.ndarray) -> np.ndarra
     share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
     has_cue = np.zeros(len(word), bool)
     for keys in tokens.features[: 1 + len(PREFIX_SIZES)]:
-        feature, distinct = pd.factorize(keys)
+        feature = pd.factorize(keys)[0]
         bad, good, other_bad, other_good = (
-            np.bincount(feature[uses], minlength=len(distinct)) + 1e-9
+            _tally(feature, tokens.row, uses, USES_PER_TEXT) + 1e-9
             for uses in (in_toxic, in_clean, in_toxic & ~has_cue, in_clean & ~has_cue)
         )
-        texts = pd.unique(feature[in_toxic] << 32 | tokens.row[in_toxic])
-        is_widespread = np.bincount(texts >> 32, minlength=len(distinct)) > 1
+        is_widespread = _tally(feature, tokens.row, in_toxic, per_text=1) > 1
         seen = bad / (bad + good)
         evidence = bad * np.log(seen / share) + good * np.log((1 - seen) / (1 - share))
         leans = other_bad / share >= CUE_RATIO * other_good / (1 - share)
@@ -172,6 +173,12 @@ def find_cues(tokens: Tokens, toxic: np.ndarray, clean: np.ndarray) -> np.ndarra
     return has_cue
 
 
+def _tally(feature: np.ndarray, row: np.ndarray, uses: np.ndarray, per_text: int) -> np.ndarray:
+    """How many of the words marked as ``uses`` have each feature, at most ``per_text`` per text."""
+    pairs, counts = np.unique(feature[uses] << 32 | row[uses], return_counts=True)
+    return np.bincount(pairs >> 32, np.minimum(counts, per_text), feature.max(initial=0) + 1)
+
+
 def _assessment(model: ToxicityModel) -> Column:
     return text_function(model.assess, RESULT_TYPE)(whole_text())
 

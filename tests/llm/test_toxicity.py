@@ -44,6 +44,16 @@ def test_the_chain_tags_an_ambiguous_word_by_its_neighbour():
     assert list(tagger.marginals(words, linked) > 0.5) == list(tags)
 
 
+def test_a_few_texts_give_a_cue_but_one_long_text_does_not():
+    topic = " ".join(f"xyl{word}" for word in prose(900, 60))
+    toxic = [insulting(seed)[0] for seed in range(5)] + [topic, "xylophone"]
+    clean = [" ".join(prose(seed, 40)) for seed in range(100, 118)] + ["xylem"]
+    tokens = toxicity.Tokens.of(toxic + clean * 2)
+    is_toxic = np.arange(tokens.n_texts) < len(toxic)
+    cues = tokens.per_text(toxicity.find_cues(tokens, is_toxic, ~is_toxic))
+    assert list(cues[is_toxic]) == [2] * 5 + [0, 0] and not cues[~is_toxic].any()
+
+
 def test_held_out_accuracy(spark, large_data):
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(large_data, "labels")}
     found = rows_of(queries.toxicity_scores(spark, large_data))

@@ -52,10 +52,18 @@ def salted_lookup(
 
 
 def counting_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """`join_in_parts` where neither side has a count. The stored ``rows`` are counted first."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("_count"))
+    """`join_in_parts` where neither side has a count, so the rows are counted first.
+
+    If they are costly to compute, ``sized_by`` names the stored table that they were derived from.
+    """
+    counts = (rows if sized_by is None else sized_by).groupBy(key).count().toDF(key, "_count")
     hot = broadcast_if_small(materialize_as_table(counts.where(F.col("_count") > ROWS_PER_SALT)))
     marked = (side.join(hot, key, "left") for side in (rows, table))
     return join_in_parts(*marked, key, "_count", spread_by, how).drop("_count")

@@ -24,7 +24,12 @@ from flowslice.llm.order_minhash import EPSILON, PARITY_WORDS, OrderMinHash, lab
 from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import lists_of, offsets_of, small_batches, struct_of, text_function
 from flowslice.operators.graph import connected_components
-from flowslice.operators.lookup import broadcast_if_small, join_in_parts, salted_lookup
+from flowslice.operators.lookup import (
+    broadcast_if_small,
+    counting_lookup,
+    join_in_parts,
+    salted_lookup,
+)
 from flowslice.session import materialize_as_table
 
 LINKS_PER_TASK = 1_000_000
@@ -91,14 +96,16 @@ class NearDuplicates:
         )
 
     def _aligned(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs of ``src`` and ``dst`` that alignment confirms."""
+        """The pairs of ``src`` and ``dst`` that alignment confirms. One ``dst`` may have most."""
         pairs = materialize_as_table(candidates)
         wanted = broadcast_if_small(pairs)
-        for end in ("src", "dst"):
-            side = texts.toDF(end, f"{end}_text").join(wanted, end, "left_semi")
-            pairs = pairs.join(side.hint("merge"), end)
+        sources, targets = (
+            texts.toDF(end, f"{end}_text").join(wanted, end, "left_semi") for end in ("src", "dst")
+        )
+        with_source = pairs.join(sources.hint("merge"), "src")
+        with_both = counting_lookup(with_source, targets, "dst", F.col("src"), sized_by=pairs)
         similarity = text_function(self._similarities, "double")("src_text", "dst_text")
-        scored = pairs.select("src", "dst", similarity.alias("similarity"))
+        scored = with_both.select("src", "dst", similarity.alias("similarity"))
         return materialize_as_table(scored).where("similarity > 0").select("src", "dst")
 
     def _exact_candidates(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:

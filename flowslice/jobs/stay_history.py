@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowslice.functions.clock import date_of, instant
 from flowslice.operators.lookup import lookup
-from flowslice.operators.ordered import following, scan, with_time_blocks
+from flowslice.operators.ordered import following, is_split, scan, with_time_blocks
 from flowslice.plans.movement import POSITION_ORDER
 from flowslice.session import materialize
 from flowslice.sources.stored import PartitionedTable
@@ -60,13 +60,19 @@ def _lasts_until(time: Column) -> Column:
 
 
 def _relink(stays: DataFrame, load: DataFrame, load_id: str) -> DataFrame:
-    """Order stored stays and loaded positions together and end each at the next."""
+    """Order stored stays and loaded positions together and end each at the next.
+
+    Of the rows of one position the last is kept, which is the stored one if there is one. Only a
+    hot user's repeats are merged beforehand.
+    """
     both = stays.select(
         *POSITION_KEY, F.struct("departure_time", "inserted_by", "changed_by").alias("stored")
     ).unionByName(load, allowMissingColumns=True)
-    distinct = both.groupBy(*POSITION_ORDER, "user_id").agg(F.max("stored").alias("stored"))
-    blocked = with_time_blocks(distinct, "user_id", "arrival_time", sized_by=both)
-    linked = scan(blocked, "user_id", POSITION_ORDER, after=following("arrival_time"))
+    blocked = with_time_blocks(both, "user_id", "arrival_time", sized_by=both)
+    rows = blocked.where(~is_split()).union(blocked.where(is_split()).distinct())
+    linked = scan(
+        rows, "user_id", [*POSITION_ORDER, "stored"], after=following(*POSITION_ORDER)
+    ).where(~F.col("after").eqNullSafe(F.struct(*POSITION_ORDER)))
     departure = F.col("after.arrival_time")
     is_changed = F.col("stored").isNull() | ~departure.eqNullSafe(F.col("stored.departure_time"))
     return linked.select(

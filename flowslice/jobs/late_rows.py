@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowslice.feeds import FLOWS
 from flowslice.functions.clock import instant
 from flowslice.jobs.tables import SliceTable, with_end_date
-from flowslice.operators.lookup import lookup
-from flowslice.session import materialize
+from flowslice.operators.lookup import fits_broadcast, lookup
+from flowslice.session import materialize_as_table
 from flowslice.sources.stored import StoredTable
 
 CHANGES_SCHEMA = (
@@ -42,14 +43,17 @@ def repair_slices(
     label = f"merge-{merge_id}"
     slices.recover()
     if not slices.has_applied(label):
-        stale_from = materialize(_stale_from(late_flows, late_positions))
+        stale_from = materialize_as_table(_stale_from(late_flows, late_positions))
+        if fits_broadcast(stale_from):
+            stale_from = F.broadcast(stale_from)
         is_stale = F.coalesce(F.col("flow_end_time") >= F.col("stale_from"), F.lit(False))
         # The overall bound reaches the scan, so older flows are neither read nor shuffled.
         earliest = stale_from.agg(F.min("stale_from")).first()[0] or datetime.max
         recent = flows.where(F.col("flow_end_time") >= instant(earliest))
-        affected = materialize(lookup(recent, stale_from, ["user_id"]).where(is_stale))
+        stale = lookup(recent, stale_from, ["user_id"]).where(is_stale)
+        affected = materialize_as_table(stale.select(*FLOWS.columns))
         their_positions = lookup(positions, stale_from, ["user_id"], "left_semi")
-        after = materialize(slices.slicing().apply(affected, their_positions))
+        after = materialize_as_table(slices.slicing().apply(affected, their_positions))
 
         # Under limits, a late position can take all of a flow's slices away.
         dates = slices.partitions_of(with_end_date(affected))

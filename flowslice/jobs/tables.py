@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from flowslice.plans.lookups import recent_positions
 from flowslice.reports.cells import half_hour_traffic
 from flowslice.sources.paths import StoragePath
 from flowslice.sources.slice_csv import write_hourly_files
-from flowslice.sources.stored import PartitionedTable, StoredFiles, StoredTable
+from flowslice.sources.stored import PartitionedTable, StoredFiles, StoredTable, Writer
 
 SNAPSHOT_SCHEMA = "user_id string, history_rank int, cell_id string, arrival_time timestamp_ntz"
 TRAFFIC_SCHEMA = (
@@ -73,6 +74,10 @@ class SliceTable(PartitionedTable):
             raise ValueError(f"{self.path} was built with {stored}; rebuild it to change that")
         return stored
 
+    def _writer(self, rows: DataFrame) -> Writer:
+        """Repairs rewrite whole dates and keep what they replace, so the files are packed tight."""
+        return partial(super()._writer(rows), compression="zstd")
+
 
 def with_end_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("end_date", date_of("flow_end_time"))

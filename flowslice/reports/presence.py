@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.functions.clock import DAY, HALF_HOUR, HOUR, SECOND, bucket_number, duration_ms
-from flowslice.functions.columns import quotient
+from flowslice.functions.columns import quotient, sum_or_zero
 from flowslice.operators.grid import interval, split_on_grid
 from flowslice.plans.movement import observed_stays, stay_period, visits
 
@@ -17,15 +17,31 @@ WORKING_HOURS = {"from_hour": 9, "to_hour": 17, "days_per_week": 5}
 # The epoch is a Thursday.
 MONDAY_TO_EPOCH = timedelta(days=3)
 
+BUCKETS_PER_STRETCH = 48
+PIECES_PER_TASK = 1_000_000
+
 
 def occupancy(positions: DataFrame, grid: timedelta = HALF_HOUR) -> DataFrame:
-    """The users present in each cell per bucket: at any time, for how long, and at its start."""
+    """The users present in each cell per bucket: at any time, for how long, and at its start.
+
+    A user counts with the first of their stays that reaches a bucket, so no sets of users are
+    held. Tasks are sized by the pieces that the stays will be cut into, not by the stays.
+    """
+    stretches = split_on_grid(observed_stays(positions), stay_period(), grid * BUCKETS_PER_STRETCH)
+    key = ["user_id", "cell_id", "stretch"]
+    stays = stretches.select(
+        "user_id", "cell_id", "bucket_start", "interval_start_time", "interval_end_time"
+    ).toDF(*key, "arrival_time", "departure_time")
+    left_at = F.lag("departure_time").over(Window.partitionBy(*key).orderBy("arrival_time"))
+    is_first = F.isnull("left_at") | (F.col("left_at") <= F.col("bucket_start"))
     there_at_start = F.col("interval_start_time") == F.col("bucket_start")
     return (
-        split_on_grid(observed_stays(positions), stay_period(), grid)
+        stays.repartition(_tasks_for_pieces(positions, grid), *key)
+        .withColumn("left_at", left_at)
+        .transform(split_on_grid, stay_period(), grid)
         .groupBy("cell_id", "bucket_start")
         .agg(
-            F.count_distinct("user_id").alias("user_count"),
+            F.count_if(is_first).alias("user_count"),
             F.sum(interval().milliseconds()).alias("presence_ms"),
             F.count_if(there_at_start).alias("users_at_start"),
         )
@@ -84,6 +100,17 @@ def dwell_percentiles(positions: DataFrame, percents: tuple[int, ...] = (50, 90,
     )
 
 
+def _tasks_for_pieces(positions: DataFrame, grid: timedelta) -> int:
+    """Each position opens a piece, and so does each grid line after a user's first position."""
+    log_end = positions.agg(F.max("arrival_time")).scalar()
+    lines = bucket_number(log_end, grid) - bucket_number("first_seen", grid)
+    users = positions.where(F.isnotnull("user_id")).groupBy("user_id")
+    per_user = users.agg(F.count("*").alias("count"), F.min("arrival_time").alias("first_seen"))
+    pieces = per_user.select((F.col("count") + lines).alias("pieces")).agg(sum_or_zero("pieces"))
+    cores = positions.sparkSession.sparkContext.defaultParallelism
+    return max(cores, pieces.first()[0] // PIECES_PER_TASK + 1)
+
+
 def _seconds_until(time: str, from_hour: int, to_hour: int, days_per_week: int) -> Column:
     """A clock that only runs in the given hours; a stay's overlap with them is a difference."""
     day, week = DAY // SECOND, 7 * DAY // SECOND

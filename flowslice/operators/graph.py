@@ -7,7 +7,7 @@ they meet. Lineage is cut with tables in the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowslice.operators.lookup import counting_lookup, lookup
+from flowslice.operators.lookup import counting_lookup, fits_broadcast, lookup
 from flowslice.session import materialize_as_table
 
 STEPS_PER_CHECK = 5
@@ -38,6 +38,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     The iteration solves ``y = (1 - d) + d P'y``. Jumps from nodes without edges are uniform, so
     they only scale the solution and the final normalization accounts for them. Once no entry
     moves by more than ``e (1 - d)`` in a step, every entry is within the share ``e`` of its limit.
+
+    While one value per node fits a broadcast, the steps leave the edges where they are. Those are
+    stored by destination, so that a step shuffles about one partial sum per node.
     """
     nodes = materialize_as_table(degrees(edges))
     share = damping * F.col("weight") / F.col("out_weight")
@@ -46,6 +49,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         edges.join(nodes, F.col("src") == F.col("node"))
         .select("node", "dst", share.alias("share"))
         .union(nodes.select("node", "node", F.lit(0.0)))
+        .hint("rebalance", "dst")
     )
     step = [
         (1 - damping + F.sum(F.col("share") * F.col("value"))).alias("value"),
@@ -53,10 +57,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ]
     greatest_change = F.max(F.abs(F.col("value") - F.col("before")))
     values = nodes.select("node", F.lit(1.0).alias("value"))
+    is_small = fits_broadcast(values)
     while True:
         for _ in range(STEPS_PER_CHECK):
-            values = lookup(transitions, values, ["node"]).groupBy("dst").agg(*step)
-            values = values.withColumnRenamed("dst", "node")
+            if is_small:
+                sent = transitions.join(F.broadcast(values), "node")
+            else:
+                sent = lookup(transitions, values, ["node"])
+            values = sent.groupBy("dst").agg(*step).withColumnRenamed("dst", "node")
         values = materialize_as_table(values)
         total, change = values.agg(F.sum("value"), greatest_change).first()
         if total is None or change <= (1 - damping) * tolerance / (2 + tolerance):

@@ -55,15 +55,17 @@ def _predict(
     """Per cell and half hour from ``start``, the ``actual_bytes`` and one level per smoothing."""
     traffic = totals.withColumn("actual_bytes", F.greatest("total_bytes", F.lit(0)))
     day = date_of("bucket_start")
-    learning = traffic.where((day >= learn_from) & (day < start))
+    # A cell has no more totals than the calendar has half hours. Once they are together, its
+    # pattern is added up in place, not shuffled as partial sums for every smoothing.
+    learning = traffic.where((day >= learn_from) & (day < start)).repartition("cell_id")
     dates = [learn_from + DAY * offset for offset in range((start - learn_from).days)]
     midnight = instant(datetime.combine(start, time.min))
     return (
         fan_out(learning.select("cell_id").distinct(), days * HALF_HOURS_PER_DAY, "step")
         .withColumn("bucket_start", shift(midnight, F.col("step"), HALF_HOUR))
         .withColumns({"slot": half_hour_of_day(), "weekend": _is_weekend()})
-        .join(_daily_pattern(learning, dates, smoothings), ["cell_id", "slot", "weekend"], "left")
         .join(traffic.where(day >= start), ["cell_id", "bucket_start"], "left")
+        .join(_daily_pattern(learning, dates, smoothings), ["cell_id", "slot", "weekend"], "left")
         .fillna(0, "actual_bytes")
     )
 

@@ -17,7 +17,7 @@ from flowslice.models import (
     whereabouts,
 )
 from flowslice.reports.cells import half_hour_totals
-from flowslice.session import materialize
+from flowslice.session import materialize_as_table
 from flowslice.sources.tables import read_feeds, read_flows, read_positions
 
 LEARN_FROM = date(2025, 3, 3)
@@ -52,7 +52,7 @@ def forecast_cell_traffic(
     test_from: datetime = TEST_FROM,
 ) -> DataFrame:
     """Every cell's forecast and actual traffic for the three days from ``test_from``."""
-    totals = materialize(half_hour_totals(*read_feeds(spark, data_dir)))
+    totals = materialize_as_table(half_hour_totals(*read_feeds(spark, data_dir)))
     return forecast.forecast_traffic(totals, learn_from, test_from.date(), days=3)
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowslice.feeds import flow_period
-from flowslice.operators.lookup import lookup
+from flowslice.operators.lookup import fits_broadcast, lookup
 from flowslice.plans.attribution import locate, sub_flow_period
-from flowslice.session import materialize_as_table
+from flowslice.session import materialize_as_table, materialize_by_key
 
 JOURNEY = ["user_id", "flow_start_time", "flow_end_time"]
 ITERATIONS_PER_CHECKPOINT = 5
@@ -16,7 +16,8 @@ def fit_cell_rates(flows: DataFrame, positions: DataFrame, iterations: int = 10)
     """Alternate between sharing each flow's bytes by rate and deriving the rates from the shares.
 
     A flow that stays in one cell always gives it everything, so it is added up once. Only the
-    flows that move take part in the iterations.
+    flows that move take part in the iterations. They are stored by journey, and are not shuffled
+    again as long as the rates fit a broadcast.
     """
     legs = materialize_as_table(_legs(flows, positions))
     cells = materialize_as_table(
@@ -25,15 +26,19 @@ def fit_cell_rates(flows: DataFrame, positions: DataFrame, iterations: int = 10)
             F.sum(F.when(F.col("moves"), 0.0).otherwise(F.col("located_bytes"))).alias("received"),
         )
     )
-    moving = legs.where("moves").select(*JOURNEY, "cell_id", "seconds", "located_bytes")
+    moving = materialize_by_key(
+        legs.where("moves").select(*JOURNEY, "cell_id", "seconds", "located_bytes"), JOURNEY
+    )
     weight = F.col("seconds") * F.col("bytes_per_second")
     received = F.col("located_bytes") * weight / F.sum(weight).over(Window.partitionBy(*JOURNEY))
     rates = cells.withColumn("bytes_per_second", F.lit(1.0))
+    is_small = fits_broadcast(rates.select("cell_id", "bytes_per_second"))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             rates = materialize_as_table(rates)
+        current = rates.select("cell_id", "bytes_per_second")
         rates = (
-            lookup(moving, rates.select("cell_id", "bytes_per_second"), ["cell_id"])
+            lookup(moving, F.broadcast(current) if is_small else current, ["cell_id"])
             .select("cell_id", received.alias("received"))
             .unionByName(cells, allowMissingColumns=True)
             .groupBy("cell_id")

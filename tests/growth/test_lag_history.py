@@ -5,6 +5,7 @@ import re
 from flowslice.plans import queries
 
 
-def test_each_lag_is_evaluated_once(spark, odd_data, plan_of):
+def test_each_lag_is_evaluated_once(spark, odd_data, plan_of, configure):
+    configure({"spark.sql.debug.maxToStringFields": 1000})
     windows = re.findall("Arguments: .*", plan_of(queries.lag_history(spark, odd_data)))
     assert max(window.count("lag(") for window in windows) == 40

@@ -2,12 +2,13 @@
 
 A conditional random field tags toxic words. The sum of its marginals is the expected number of
 toxic words in a document, and a logistic curve over that number and the document's length is the
-score. Training uses a bounded sample; scoring maps rows to rows and needs no shuffle.
+score. An executor trains on a bounded sample; scoring maps rows to rows and needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from flowslice.llm.fitting import log_loss, minimize, sigmoid
 from flowslice.llm.tables import spread, whole_text
 from flowslice.llm.tasks import lists_of, slices, struct_of, text_function
 from flowslice.llm.words import Words, run_hashes
-from flowslice.session import materialize_as_table
+from flowslice.session import materialize_as_table, share_package
 
 THRESHOLD = 0.5
 PREFIX_SIZES = (7, 5, 3)
@@ -111,6 +112,20 @@ def fit(
     that has seen no toxic word rejects nothing.
     """
     sample = _labelled_sample(documents, labels, spans, max_documents, max_chars)
+    if sample.isEmpty():
+        return _train(sample.toArrow(), spans)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _train(pa.Table.from_batches(batches).sort_by("lot"), spans)
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    # The working arrays are many times the size of the texts, and the driver needs only the model.
+    share_package(documents.sparkSession)
+    (result,) = sample.coalesce(1).mapInArrow(trained, "model binary").collect()
+    return pickle.loads(result.model)
+
+
+def _train(sample: pa.Table, spans: str | None) -> ToxicityModel:
     tokens = Tokens.of(sample["text"].to_pylist())
     toxic = sample["toxic"].to_numpy() == 1
     if spans:
@@ -185,7 +200,7 @@ def _assessment(model: ToxicityModel) -> Column:
 
 def _labelled_sample(
     documents: DataFrame, labels: DataFrame, spans: str | None, max_documents: int, max_chars: int
-) -> pa.Table:
+) -> DataFrame:
     marked = [F.col(spans).alias("marked")] if spans else []
     verdicts = (
         labels.select("doc_id", F.struct(F.col("toxic").cast("int").alias("toxic"), *marked))
@@ -208,8 +223,7 @@ def _labelled_sample(
             room[label] -= length
             lots.append(lot)
     chosen = documents.sparkSession.createDataFrame(pa.table({"lot": pa.array(lots, pa.int64())}))
-    sample = drawn.join(F.broadcast(chosen), "lot").dropDuplicates(["lot"])
-    return sample.toArrow().sort_by("lot")
+    return materialize_as_table(drawn.join(F.broadcast(chosen), "lot").dropDuplicates(["lot"]))
 
 
 def _in_spans(tokens: Tokens, marked: list[list[dict] | None]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The random field against enumeration, and toxicity on held-out and made-up documents."""
 
 import itertools
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -91,3 +92,15 @@ def test_without_labels_nothing_is_rejected(spark):
     model = toxicity.fit(documents, table(spark, [], LABEL_SCHEMA))
     assert toxicity.drop_toxic(documents, model).count() == 2
     assert toxicity.score(table(spark, []), model).isEmpty()
+
+
+def test_training_texts_stay_off_the_driver(spark):
+    documents = table(spark, [(seed, insulting(seed, 5000)[0]) for seed in range(40)])
+    labels = table(spark, [(seed, seed % 2, None) for seed in range(40)], LABEL_SCHEMA)
+    tracemalloc.start()
+    try:
+        toxicity.fit(documents, labels)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 8 << 20

@@ -1,5 +1,11 @@
+import random
+from datetime import datetime, timedelta
+
 import pytest
 
+from flowslice.feeds import FLOWS, POSITIONS
+from tests.support import frame
+
 
 @pytest.fixture
 def stored_by(monkeypatch):
@@ -16,3 +22,23 @@ def stored_by(monkeypatch):
         return frames
 
     return watch
+
+
+@pytest.fixture
+def crowded_feeds(spark, configure, monkeypatch):
+    """Flows and positions around the epoch, with ties, copies, nulls and a user in many blocks."""
+    monkeypatch.setattr("flowslice.operators.ordered.ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr("flowslice.operators.ordered.NOMINAL_SPAN", timedelta(minutes=10))
+    monkeypatch.setattr("flowslice.operators.timeline.ROWS_PER_SIGHTING", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    dice, users = random.Random(3), ["hot"] * 8 + ["a", "b", "é", None]
+
+    def time() -> datetime:
+        return datetime(1970, 1, 1) + timedelta(minutes=dice.randrange(-90, 90))
+
+    flows = [(time(), time(), dice.choice(["f", None]), dice.choice(users), n) for n in range(300)]
+    positions = [(time(), dice.choice(users), dice.choice([*"xyé", None])) for _ in range(500)]
+    return (
+        frame(spark, flows + flows[:20], FLOWS.schema),
+        frame(spark, positions + positions[:8] * 9, POSITIONS.schema),
+    )

@@ -76,7 +76,7 @@ class HandoverRateJob(AppendingJob):
 
     def answer(self, release: Release) -> DataFrame:
         open_periods = self.state_table("open_periods", self.output_schema)
-        moves = handovers(release.positions_of(release.settled_positions()))
+        moves = handovers(release.scan_positions_of(release.settled_positions()))
         ends = F.posexplode(F.array("from_cell_id", "to_cell_id")).alias("entry_count", "cell_id")
         counts = materialize(
             moves.where(release.settled.contains("handover_time"))

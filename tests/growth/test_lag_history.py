@@ -1,11 +1,74 @@
-"""The window of a history is no wider than the history."""
+"""The window of a history is no wider than the history, and its rows are compact when stored."""
 
+import random
 import re
+from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from flowslice.functions.clock import DAY, EPOCH, HOUR, SECOND, TICK, instant, shift
+from flowslice.operators import history
+from flowslice.operators.change_log import ChangeLog
 from flowslice.plans import queries
+from tests.support import assert_same_rows, at, frame
 
 
 def test_each_lag_is_evaluated_once(spark, odd_data, plan_of, configure):
     configure({"spark.sql.debug.maxToStringFields": 1000})
     windows = re.findall("Arguments: .*", plan_of(queries.lag_history(spark, odd_data)))
     assert max(window.count("lag(") for window in windows) == 40
+
+
+def meter_log(spark, days: int) -> ChangeLog:
+    """5,000 meters that each report ten times a day, at some of the day's 5,000 polling times."""
+    meter, day = F.col("id") % 5_000, F.expr("id div 50000")
+    seconds = day * (DAY // SECOND) + F.pmod(F.xxhash64("id"), F.lit(5_000)) * 17
+    rows = spark.range(days * 50_000).select(
+        meter.alias("meter"),
+        shift(instant(at("00:00")), seconds, SECOND).alias("time"),
+        (meter % 100).alias("state"),
+    )
+    return ChangeLog(rows, "meter", "time", "state")
+
+
+def test_a_stored_place_takes_under_four_bytes(spark, tmp_path):
+    columns, table = history.HistoryColumns("was", "at", depth=4), tmp_path / "history"
+    history.lag_history(meter_log(spark, days=12), columns, DAY).write.parquet(str(table))
+    assert spark.read.parquet(str(table)).count() == 600_000
+    stored = sum(file.stat().st_size for file in table.glob("*.parquet"))
+    assert stored / (600_000 * columns.depth) < 4
+
+
+def test_a_large_day_is_shared_among_tasks_by_value(spark, monkeypatch):
+    monkeypatch.setattr(history, "HISTORIES_PER_TASK", 10_000)
+    wide = history.lag_history(meter_log(spark, 1), history.HistoryColumns("was", "at", 2), DAY)
+    by_task = wide.withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, rows, states = zip(*by_task.agg(F.count("*"), F.count_distinct("was_00")).collect())
+    assert sum(rows) == 50_000 and max(rows) < 15_000 and max(states) < 35
+
+
+@pytest.mark.parametrize("depth, within", [(1, DAY), (3, timedelta(0)), (6, DAY), (20, 60 * HOUR)])
+def test_histories_reach_across_days_and_tasks(spark, monkeypatch, depth, within):
+    monkeypatch.setattr(history, "HISTORIES_PER_TASK", 100)
+    dice = random.Random(5)
+    times = [EPOCH + step * 12 * HOUR + nudge * TICK for step in range(-8, 8) for nudge in (-1, 0)]
+    logs = [
+        sorted(
+            ((dice.choice(times), dice.choice(["", "x", "é", None])) for _ in range(count)),
+            key=lambda change: (change[0], change[1] is not None, change[1] or ""),
+        )
+        for count in range(1, 100, 2)
+    ]
+    rows, expected = [(None, EPOCH, "x")], []
+    for meter, changes in enumerate(logs):
+        for place, (now, state) in enumerate(changes):
+            recent = [change for change in changes[place::-1][:depth] if now - change[0] <= within]
+            kept_times, kept_states = zip(*recent, *[(None, None)] * (depth - len(recent)))
+            rows.append((meter, now, state))
+            expected.append((meter, *kept_states, *kept_times))
+    dice.shuffle(rows)
+    table = frame(spark, rows, "meter bigint, time timestamp_ntz, state string")
+    columns = history.HistoryColumns("was", "at", depth)
+    wide = history.lag_history(ChangeLog(table, "meter", "time", "state"), columns, within)
+    assert_same_rows(wide, expected)
